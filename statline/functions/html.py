@@ -9,14 +9,13 @@ Pass a page through `visible` once, cut it into `items`, then read each item's f
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
-from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statline.functions.entities import decode_entities
 from statline.functions.text import empty_to_null
 
 # How deep elements of one name are followed into each other when looking for an end tag.
@@ -35,10 +34,6 @@ _HIDDEN = (
     rf"|(?i:(script|style){_NAME_END}(?:[^<]+|<(?!/\1))*+(?:</\1[^>]*+>)?))"
 )
 
-_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
-# Eight hex digits that name a character: not zero, no surrogate, nothing past the last plane.
-_CODE_POINT = r"(?i)\A(?!0{8}|0000D[89A-F])00(?:0.|10)"
-
 
 @dataclass(frozen=True)
 class Element:
@@ -166,21 +161,3 @@ def all_text(markup: Column, element: Element) -> Column:
     """All text within such elements, joined in order with nothing put in for the tags."""
     joined = F.array_join(F.regexp_extract_all(markup, F.lit(element.whole), 0), "")
     return decode_entities(F.regexp_replace(joined, _ANY_TAG, ""))
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode numeric and named character entities once. Unknown ones stay as written."""
-    pieces = F.regexp_extract_all(text, F.lit("[^&]+|&(?:#?[0-9A-Za-z]++;)?+"), 0)
-    return F.array_join(F.transform(pieces, _decode_piece), "")
-
-
-def _decode_piece(piece: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), piece)
-    digits = F.btrim(piece, F.lit("&#xX;"))
-    number = F.when(piece.rlike(r"\A&#[0-9]{1,8};"), F.conv(digits, 10, 16)).when(
-        piece.rlike(r"\A&#[xX][0-9A-Fa-f]{1,8};"), digits
-    )
-    code = F.lpad(number, 8, "0")
-    numbered = F.when(code.rlike(_CODE_POINT), F.decode(F.unhex(code), "UTF-32"))
-    decoded = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named)
-    return F.coalesce(decoded, piece)

@@ -6,7 +6,10 @@ lost executor costs at most one step, and no node's neighbours are ever held tog
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.operators.reuse import materialize, materialize_measuring
@@ -108,19 +111,23 @@ def pagerank(
 
         score = 1 + damping * (the scores received along the edges),
 
-    so the steps need no global sum, and one division at the end accounts for it.
+    so the steps need no global sum, and one division at the end accounts for it. After every few
+    steps, reduced-rank extrapolation (Sidi, 2008) leaps towards the limit that they point at.
     """
     links = materialize(_passing_shares(edges, damping, max_edges_per_part))
     scores = links.where(F.col("parts").isNotNull()).select(
         F.col("src").alias("node"), "parts", F.lit(1.0).alias("score")
     )
+    last_change, extrapolates = math.inf, True
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            scores = _pass_scores(scores, links)
-        change = F.max(F.abs(1 - F.col("previous") / F.col("score")))
-        scores, found = materialize_measuring(scores, total=F.sum("score"), change=change)
+        walked, found = _walk_scores(scores, links)
         if not found["total"] or found["change"] <= tolerance * (1 - damping):
-            return scores.select("node", (F.col("score") / F.lit(found["total"])).alias("rank"))
+            return walked.select("node", (F.col("score") / F.lit(found["total"])).alias("rank"))
+        # Plain steps always converge, so they take over if extrapolation stops paying.
+        extrapolates = extrapolates and found["change"] < last_change
+        last_change = found["change"]
+        score = _extrapolated(found["products"]) if extrapolates else F.col("score")
+        scores = walked.select("node", "parts", score.alias("score"))
 
 
 def _passing_shares(edges: DataFrame, damping: float, max_edges_per_part: int) -> DataFrame:
@@ -144,18 +151,40 @@ def _passing_shares(edges: DataFrame, damping: float, max_edges_per_part: int) -
     return shares.unionByName(loops, allowMissingColumns=True).fillna(0, ["part", "share"])
 
 
-def _pass_scores(scores: DataFrame, links: DataFrame) -> DataFrame:
-    offered = scores.select(
-        F.col("node").alias("src"),
-        "score",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-    )
-    return (
-        links.join(offered, ["src", "part"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            F.max("parts").alias("parts"),
-            (1 + F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max_by("score", "parts").alias("previous"),
+def _walk_scores(scores: DataFrame, links: DataFrame) -> tuple[DataFrame, dict]:
+    """Take several steps, keeping each node's scores along the way in `trail`.
+
+    Measures the scores' total, the last step's largest relative change, and the inner products
+    of all the steps' relative changes.
+    """
+    walked = scores.withColumn("trail", F.array("score"))
+    for _ in range(_STEPS_PER_PASS):
+        offered = walked.selectExpr(
+            "node AS src", "score", "trail", "explode(sequence(0, parts - 1)) AS part"
         )
+        walked = (
+            links.join(offered, ["src", "part"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                F.max("parts").alias("parts"),
+                F.expr("1 + sum(score * share) AS score"),
+                F.max_by("trail", "parts").alias("trail"),
+            )
+            .withColumn("trail", F.array_append("trail", F.col("score")))
+        )
+    changes = [f"(trail[{n + 1}] - trail[{n}]) / score" for n in range(_STEPS_PER_PASS)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    return materialize_measuring(
+        walked,
+        total=F.sum("score"),
+        change=F.expr(f"max(abs({changes[-1]}))"),
+        products=F.expr(f"array({products})"),
     )
+
+
+def _extrapolated(products: list[float]) -> Column:
+    """The weighted mean of a trail's scores whose changes cancel out best."""
+    gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
+    weights = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(gram)))
+    terms = [F.col("trail")[n + 1] * float(weight) for n, weight in enumerate(weights / weights.sum())]
+    return F.greatest(sum(terms), F.lit(1.0))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.times import format_time
-from statline.operators.reuse import cached
+from statline.operators.reuse import cached, materialize, side_by_side
 from statline.plans.crawl import profiles, season_search, timelines
 from statline.plans.crawl.markup import quarantined
 from statline.plans.posts import files
@@ -61,20 +61,25 @@ def harvest_timelines(
     """
     known = store.read("crawls", like="profile_id bigint, state string, page_cnt int")
     finished = known.where(F.col("state") != timelines.OPEN)
-    first_posts = profiles.with_first_post(profile_pages.join(finished, "profile_id", "left_anti"))
-    all_items = timelines.page_items(timeline_pages.join(finished, "profile_id", "left_anti"))
-    with (
-        cached(first_posts.join(accounts.select("url").distinct(), "url", "left_semi")) as starts,
-        cached(all_items) as items,
-        cached(timelines.page_summaries(items)) as pages,
-        cached(timelines.crawl_states(starts, pages, cutoff)) as crawls,
-        cached(_beyond(timelines.walked_posts(starts, items, pages, crawls), known)) as posts,
-    ):
-        problems = quarantined(starts, "profile_pages", "profile_id").unionByName(
-            quarantined(items.join(starts, "profile_id", "left_semi"), "timeline_pages")
+
+    def read_starts() -> DataFrame:
+        read = profiles.with_first_post(profile_pages.join(finished, "profile_id", "left_anti"))
+        return materialize(read.join(accounts.select("url").distinct(), "url", "left_semi"))
+
+    def read_items() -> DataFrame:
+        return materialize(
+            timelines.page_items(timeline_pages.join(finished, "profile_id", "left_anti"))
         )
-        states = starts.join(crawls, "profile_id", "left").select(*known.columns)
-        stats = profiles.account_stats(starts.join(known, "profile_id", "left_anti"))
+
+    starts, items = side_by_side(store.spark, [read_starts, read_items])
+    pages = timelines.page_summaries(items)
+    crawls = materialize(timelines.crawl_states(starts, pages, cutoff))
+    problems = quarantined(starts, "profile_pages", "profile_id").unionByName(
+        quarantined(items.join(starts, "profile_id", "left_semi"), "timeline_pages")
+    )
+    states = starts.join(crawls, "profile_id", "left").select(*known.columns)
+    stats = profiles.account_stats(starts.join(known, "profile_id", "left_anti"))
+    with cached(_beyond(timelines.walked_posts(starts, items, pages, crawls), known)) as posts:
         store.commit(
             **_post_writes(posts),
             account_files=profiles.appended_as_files(stats),

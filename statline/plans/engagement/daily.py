@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statline.operators.partitioning import lookup_bucket
 from statline.operators.series import every_nth, full_moving_mean
 from statline.operators.statistics import describe
 from statline.plans.games.calendars import SHEETS, TEAM_DAY, calendar_cells
 from statline.plans.posts.records import dated_rows
 from statline.plans.roster import with_team
+from statline.sources.csv_files import WITH_HEADER, in_subfolders
+from statline.sources.store import Write, replace
 
 # Rows in the moving mean of likes, and rows from one axis label to the next.
 MOVING_ROWS = 5
@@ -86,6 +89,19 @@ def summary_stats(series: DataFrame) -> DataFrame:
     return describe(series, ["team_name", "team_id"], measures).drop("team_name")
 
 
+def as_stats_files(stats: DataFrame) -> Write:
+    """The statistics as CSV with a header. A hash of team_id names the folder of a team's rows."""
+    filed = stats.withColumn("team_bucket", lookup_bucket(F.col("team_id")))
+    in_order = filed.hint("rebalance", "team_bucket").sortWithinPartitions("team_bucket", "team_id")
+    return replace(in_order, in_subfolders(WITH_HEADER, "team_bucket"))
+
+
+def stats_of_team(stats_files: DataFrame, team_id: str) -> DataFrame:
+    """One team's rows of `as_stats_files`, read from its folder alone."""
+    in_its_folder = F.col("team_bucket") == lookup_bucket(F.lit(team_id))
+    return stats_files.where(in_its_folder & (F.col("team_id") == team_id)).drop("team_bucket")
+
+
 def chart_series(series: DataFrame) -> DataFrame:
     """One row per team with the arrays that its chart plots, in order of day."""
     points = F.sort_array(F.collect_list(F.struct("day", "win", "like_avg_ma5")))

@@ -8,7 +8,7 @@ from statline.operators.reuse import cached
 from statline.plans import roster
 from statline.plans.engagement import accounts, around_games, daily, leagues, sketches
 from statline.plans.posts.records import undated_rows
-from statline.sources.csv_files import WITH_HEADER, in_subfolders
+from statline.sources.csv_files import WITH_HEADER
 from statline.sources.store import Store, replace
 from statline.sources.tables import read_table, read_tables
 
@@ -33,13 +33,11 @@ def engagement_summary_stats(
 ) -> DataFrame:
     """Summarise every measure of each team's daily engagement, with exact quartiles.
 
-    Stores `summary_stats`, and `summary_stats_csv` with a folder per team.
+    Stores `summary_stats`, and `summary_stats_csv`, from which `daily.stats_of_team` gets one team.
     """
     with cached(daily.summary_stats(_team_series(spark, data_dir))) as stats:
         return Store(spark, out_dir).publish(
-            "summary_stats",
-            stats,
-            summary_stats_csv=replace(stats, in_subfolders(WITH_HEADER, "team_id")),
+            "summary_stats", stats, summary_stats_csv=daily.as_stats_files(stats)
         )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.times import run_stamp
 from statline.functions.urls import fill
+from statline.operators.partitioning import by_folder
 from statline.plans.posts.records import COUNTS, typed_values
 from statline.sources.csv_files import HEADERLESS, POST_FIELDS, in_subfolders
 from statline.sources.store import Write, append
@@ -48,12 +49,9 @@ def loaded_posts(checked: DataFrame) -> DataFrame:
 
 
 def appended_as_files(posts: DataFrame) -> Write:
-    """Append posts as headerless records in a folder per `run_day` and `account`.
-
-    Rebalancing gives an ordinary account one file a day and a hot one as many as it needs.
-    """
-    records = posts.select(*POST_FIELDS, "run_day", "account")
-    return append(records.hint("rebalance", "run_day", "account"), POST_LAYOUT)
+    """Append posts as headerless records in a folder per `run_day` and `account`."""
+    folder = POST_LAYOUT.partition_by
+    return append(by_folder(posts.select(*POST_FIELDS, *folder), folder), POST_LAYOUT)
 
 
 def manifest(exported: DataFrame) -> DataFrame:

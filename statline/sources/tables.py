@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from statline.operators.partitioning import has_idle_cores, over_all_cores
 from statline.sources.folders import Folder
 from statline.sources.schemas import DOCUMENT_KEYS, TABLES
 
@@ -28,7 +29,8 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, ready to be worked on: documents are spread over the cores for parsing."""
-    return _spread(scan_table(spark, data_dir, name), data_dir, name)
+    scan = scan_table(spark, data_dir, name)
+    return _spread(scan, scan, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,19 +46,18 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.
-    return _spread(reader.parquet(table_path(data_dir, "{" + name + "}")), data_dir, name)
+    landing = reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return _spread(landing, scan_table(spark, data_dir, name), name)
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def _spread(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
     """Give every core a share of a document table that has fewer splits than there are cores.
 
     Pages compress so well that one split can hold minutes of parsing. Larger tables are left as
     they are, so their documents are never shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in DOCUMENT_KEYS and scan_table(spark, data_dir, name).rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, DOCUMENT_KEYS[name])
+    if name in DOCUMENT_KEYS and has_idle_cores(scan):
+        return over_all_cores(rows, DOCUMENT_KEYS[name])
     return rows
 
 
