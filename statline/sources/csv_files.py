@@ -46,6 +46,8 @@ RESULT_SHEET_SCHEMA = """
 """
 
 _POST_RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*POST_FIELDS, "malformed"))
+# Spark counts a record's fields only if it parses all of them.
+_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed", "columnPruning": "false"}
 
 
 def in_subfolders(layout: Layout, *columns: str) -> Layout:
@@ -73,7 +75,7 @@ def read_post_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read record by record, so they may be of any length.
     """
-    records = _read(spark, path, _POST_RECORD_SCHEMA, header=False, columnPruning="false")
+    records = _read(spark, path, _POST_RECORD_SCHEMA, header=False, **_KEEP_MALFORMED)
     return records.select(file_path(), file_modified_at(), *POST_FIELDS, "malformed")
 
 
@@ -82,7 +84,7 @@ def post_file_records(post_files: DataFrame) -> DataFrame:
 
     `malformed` holds the text of a record that has too few or too many fields.
     """
-    options = {**DIALECT, "multiLine": "false", "columnNameOfCorruptRecord": "malformed"}
+    options = {**DIALECT, **_KEEP_MALFORMED, "multiLine": "false"}
     records = post_files.withColumn("record", F.explode(csv_records(F.col("csv_text"))))
     parsed = F.from_csv("record", _POST_RECORD_SCHEMA, options)
     return records.select("file_path", "modified_at", F.inline(F.array(parsed)))

@@ -35,6 +35,14 @@ def frame(spark: SparkSession, ddl: str, values: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def write_files(root: Path, texts: dict[str, str]) -> None:
+    """Write each text, line ends unchanged, to its path below `root`."""
+    for name, text in texts.items():
+        file = root / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(text.encode())
+
+
 class Tables:
     """A data folder. Each call of `add` lands one more file."""
 

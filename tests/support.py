@@ -1,17 +1,23 @@
-"""Comparing results with DuckDB's and with expected rows."""
+"""Comparing results with DuckDB's and with expected rows, and stopping jobs half-way."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from statline.sources.folders import Folder
 from statline.sources.schemas import TABLES
+from tests.made_up import frame
 
 
 def given_tables(scale: str) -> str:
@@ -24,12 +30,51 @@ def sql_rows(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if path.is_file() or any(path.glob("*.parquet")):
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
+def applied(spark: SparkSession, function: Callable, values: list, kind: str = "string") -> list:
+    """What a column function makes of each value."""
+    inputs = frame(spark, f"n int, value {kind}", list(enumerate(values)))
+    outputs = inputs.select("n", function(inputs["value"]).alias("output")).toArrow().sort_by("n")
+    return [_plain(value) for value in outputs["output"].to_pylist()]
+
+
+@contextmanager
+def stopped_before_commit(number: int) -> Iterator[None]:
+    """Expect the block's job to die when commit `number` has written its files but is unpublished."""
+    with _stopped(number, published=False):
+        yield
+
+
+@contextmanager
+def stopped_after_commit(number: int) -> Iterator[None]:
+    """Expect the block's job to die right after it has published commit `number`."""
+    with _stopped(number, published=True):
+        yield
+
+
+@contextmanager
+def _stopped(number: int, published: bool) -> Iterator[None]:
+    publish = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = int(Path(name).stem) == number
+        if published or not stops:
+            publish(folder, name, text)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with (
+        patch.object(Folder, "publish_text", publish_or_stop),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples. Times are plain UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
