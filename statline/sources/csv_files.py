@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.documents import csv_fields, csv_records
+from statline.functions.text import empty_to_null
 from statline.sources.landed import file_modified_at, file_path
 from statline.sources.schemas import TABLES
 from statline.sources.store import Layout
@@ -73,10 +74,16 @@ def read_result_sheets(spark: SparkSession, path: str) -> DataFrame:
 def read_post_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records of all post files in a folder tree, shaped like `post_file_records`.
 
-    Files are read record by record, so they may be of any length.
+    Files are read record by record, so they may be of any length. One file may mix LF and CRLF,
+    so a carriage return that ends the last field is taken as part of the line end.
     """
-    records = _read(spark, path, _POST_RECORD_SCHEMA, header=False, **_KEEP_MALFORMED)
-    return records.select(file_path(), file_modified_at(), *POST_FIELDS, "malformed")
+    records = _read(spark, path, _POST_RECORD_SCHEMA, header=False, lineSep="\n", **_KEEP_MALFORMED)
+    is_blank = F.col("malformed").isin("", "\r")
+    return (
+        records.select(file_path(), file_modified_at(), *POST_FIELDS, "malformed")
+        .withColumn("txt", empty_to_null(F.regexp_replace("txt", r"\r\z", "")))
+        .where(F.col("malformed").isNull() | ~is_blank)
+    )
 
 
 def post_file_records(post_files: DataFrame) -> DataFrame:

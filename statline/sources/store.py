@@ -144,7 +144,7 @@ class Store:
     ) -> DataFrame:
         """What a keyed table will hold within `scope` once `rows` are upserted."""
         stored = self.read(table, rows).join(scope, scope.columns, "left_semi")
-        return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+        return _without(stored, rows, keys).unionByName(rows)
 
     def rewritten(
         self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
@@ -154,7 +154,7 @@ class Store:
         `scope` has some of the key columns, such as the accounts that were computed anew.
         """
         stored = self.read(table, rows).join(scope, scope.columns, "left_semi")
-        return upsert(rows, keys, removed=stored.join(rows, list(keys), "left_anti"))
+        return upsert(rows, keys, removed=_without(stored, rows, keys))
 
     def commit(self, marks: Mapping[str, object] | None = None, **writes: Write) -> None:
         """Write the tables side by side, then publish them and `marks` in one step."""
@@ -204,6 +204,11 @@ class Store:
         return f"{self.path}/{table}/{_COMMIT}={commit}"
 
 
+def _without(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key `rows` lacks. Null is a key like any other."""
+    return stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
+
+
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(_COMMIT))
     ranked = changes.withColumn("_age", F.row_number().over(newest_first))

@@ -61,6 +61,7 @@ def test_streaks_run_through_home_and_away_games(tables):
     tables.add("games", *lines, {**lines[0], "game_id": 9})
     assert rows(crowds.attendance_by_streak(tables["games"]), "streak", "attend_mean", "sellout_cnt") == [
         (-3, 105, 1),
+        (-2, 104, 0),
         (0, 100, 0),
         (1, 101, 0),
         (2, 102, 0),
