@@ -1,15 +1,16 @@
-"""Run a statline job and show the first rows of its result."""
+"""Run a statline job, import a delivery of raw files, or list what an output folder holds."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from statline.catalog import all_jobs
+from statline.plans.intake import import_delivery
 from statline.session import build_session
 from statline.sources.store import Store
 from statline.streaming.runner import Pace
@@ -18,11 +19,22 @@ from statline.streaming.runner import Pace
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's settings."""
     parser = argparse.ArgumentParser(prog="statline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    importer = commands.add_parser("import", help="Turn a delivery of raw files into input tables.")
+    importer.set_defaults(run=_import)
+    importer.add_argument("delivery_dir", help="the folder with a subfolder per delivered table")
+    importer.add_argument("data_dir", help="the folder that gets the tables")
+
+    lister = commands.add_parser("tables", help="List the folders of a job's current tables.")
+    lister.set_defaults(run=_list_tables)
+    lister.add_argument("out_dir", help="the job's output folder")
+    lister.add_argument("--superseded", action="store_true", help="list what is no longer used")
+
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
+        command.set_defaults(run=_run_job, job=job)
         command.add_argument("data_dir", help="the folder with the input")
         command.add_argument("--out-dir", help="the folder that keeps the job's tables")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
@@ -49,21 +61,34 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name.
-
-    The result of a job that stores nothing by itself is kept in `--out-dir` under the job's name.
-    """
+    """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, shown, out_dir = options.pop("job"), options.pop("show"), options.pop("out_dir")
+    name = f"statline {options['job'].__name__}" if "job" in options else "statline"
+    options.pop("run")(spark or build_session(name), **options)
+
+
+def _import(spark: SparkSession, delivery_dir: str, data_dir: str) -> None:
+    print(*import_delivery(spark, delivery_dir, data_dir), sep="\n")
+
+
+def _list_tables(spark: SparkSession, out_dir: str, superseded: bool) -> None:
+    store = Store(spark, out_dir)
+    current = [folder for table in store.tables for folder in store.folders(table)]
+    print(*(store.superseded() if superseded else current), sep="\n")
+
+
+def _run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], out_dir: str | None, show: int, **options
+) -> None:
+    """The result of a job that stores nothing by itself is kept in `out_dir` under its name."""
     accepted = inspect.signature(job).parameters
     if "pace" in accepted:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    spark = spark or build_session(f"statline {job.__name__}")
     if "out_dir" in accepted:
         result = job(spark, out_dir=out_dir, **options)
     elif out_dir:
         result = Store(spark, out_dir).publish(job.__name__, job(spark, **options))
     else:
         result = job(spark, **options)
-    if shown:
-        result.show(shown)
+    if show:
+        result.show(show)

@@ -17,7 +17,7 @@ _NAMED = "".join(
     if name.endswith(";")
 )
 
-_DECODE_PIECES = f"""(pieces, named) -> array_join(transform(pieces, piece -> CASE
+_DECODE_PIECE = f"""piece -> CASE
     WHEN NOT (startswith(piece, '&') AND endswith(piece, ';')) THEN piece
     WHEN startswith(piece, '&#') THEN transform(
         array(CASE
@@ -35,11 +35,15 @@ _DECODE_PIECES = f"""(pieces, named) -> array_join(transform(pieces, piece -> CA
     WHEN contains(named, piece)
     THEN substring_index(substr(named, instr(named, piece) + length(piece), 2), ' ', 1)
     ELSE piece
-END), '')"""
+END"""
+_DECODE_TEXT = f"""(text, named) -> if(
+    contains(text, '&'),
+    array_join(transform(regexp_extract_all(text, '{_ENTITY_OR_TEXT}', 0), {_DECODE_PIECE}), ''),
+    text
+)"""
 
 
 def decode_entities(text: Column) -> Column:
     """Decode numeric and named entities once. What names no character stays as written."""
-    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
-    arguments = [F.array(pieces), F.array(F.lit(_NAMED)), F.expr(_DECODE_PIECES)]
+    arguments = [F.array(text), F.array(F.lit(_NAMED)), F.expr(_DECODE_TEXT)]
     return F.get(F.call_function("zip_with", *arguments), 0)

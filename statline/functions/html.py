@@ -4,7 +4,9 @@ Spark's `xpath` functions need well-formed XML, which real pages are not. The pa
 attributes in any order and quoting, skip nested elements and tolerate unclosed ones. Their
 outer loops are possessive, so a long page costs neither backtracking nor stack.
 
-Pass a page through `visible` once, cut it into `items`, then read each item's fields.
+Pass a page through `visible` once, cut it into `items`, then read each item's fields. `visible`
+leaves all tag names in lower case. Every other pattern can therefore begin with a fixed text,
+which the matcher finds in strides and not character by character.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ _FLAT_TAGS = {"a", "button", "h1", "p"}
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*"|'[^']*+'|[^\s>]*+)"""
 _TAG_REST = rf"(?:[^>=]+|=\s*+{_VALUE})*+>"
-_ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
-_TEXT = r"(?:[^<]+|<(?![A-Za-z/!]))*+"
+_ANY_TAG = rf"</?[a-z]{_TAG_REST}"
+_TEXT = r"(?:[^<]+|<(?![a-z/!]))*+"
 _HIDDEN = (
     r"<(?:!--(?:[^-]++|-(?!->))*+(?:-->)?"
-    rf"|(?i:(script|style){_NAME_END}(?:[^<]+|<(?!/\1))*+(?:</\1[^>]*+>)?))"
+    rf"|(script|style){_NAME_END}(?:[^<]+|<(?!/\1))*+(?:</\1[^>]*+>)?)"
 )
+_HIDDEN_STARTS = ("<!--", "<script", "<style")
+_CAPITALISED_TAG = "</?(?:[a-z][a-z0-9]*+)?+[A-Z][A-Za-z0-9]*+"
 
 
 @dataclass(frozen=True)
@@ -47,34 +51,39 @@ class Element:
     @property
     def start(self) -> str:
         """Matches the `<` and the name of such an element's start tag."""
-        start = f"<(?i:{self.tag}){_NAME_END}"
+        return f"<{self._name}"
+
+    @property
+    def whole(self) -> str:
+        """Matches such an element from its start tag up to, but without, its end tag."""
+        return self._whole(guard="")
+
+    @property
+    def item(self) -> str:
+        """Like `whole`, but ends at the latest where the next such element begins."""
+        return self._whole(guard=f"(?!{self._name})")
+
+    @property
+    def _name(self) -> str:
+        name = self.tag + _NAME_END
         if self.equals is not None:
             value = re.escape(self.equals)
             forms = rf"""(?:"{value}"|'{value}'|{value}[\s>])"""
         elif self.contains is not None:
             forms = r"""(?:"[^"]*?|'[^']*?|[^\s>"']*?)""" + re.escape(self.contains)
         else:
-            return start
-        return f"{start}(?={_up_to_value(self.attribute)}{forms})"
+            return name
+        return f"{name}(?={_up_to_value(self.attribute)}{forms})"
 
-    @property
-    def whole(self) -> str:
-        """Matches such an element from its start tag up to, but without, its end tag."""
-        name = f"(?i:{self.tag})"
+    def _whole(self, guard: str) -> str:
         if self.tag in _FLAT_TAGS:
-            content = f"(?:[^<]+|<(?!/?{name}{_NAME_END}))*+"
+            content = f"(?:[^<]+|<(?!/?{self.tag}{_NAME_END}))*+"
         elif self.tag == "li":
-            content = _list_item_content()
+            content = _list_item_content(guard)
         else:
-            content = _content(name)
+            content = _content(self.tag, guard)
         return f"{self.start}{_TAG_REST}{content}"
 
-    @property
-    def up_to_next(self) -> str:
-        """Matches from such an element's start tag up to the next one's."""
-        opening = self.start + _TAG_REST
-        return f"{opening}(?:[^<]+|(?!{opening})<)*+"
-
 
 def _up_to_value(name: str) -> str:
     """Matches a start tag's attributes up to the value of the one called `name`."""
@@ -82,35 +91,55 @@ def _up_to_value(name: str) -> str:
     return rf"(?:{other})*+\s*+(?i:{name})\s*+=\s*+"
 
 
-def _content(name: str) -> str:
-    """Matches up to the end tag that closes an open element whose name matches `name`."""
+def _content(name: str, guard: str = "") -> str:
+    """Matches up to the end tag that closes an open element whose name matches `name`.
+
+    It also ends before any tag at whose name the lookahead `guard` fails.
+    """
     tag = name + _NAME_END
-    content = f"(?:[^<]+|<(?!/{tag}))*+"
+    content = f"(?:[^<]+|<(?!/{tag}){guard})*+"
     for _ in range(_NESTING):
-        content = f"(?:[^<]+|<(?!/?{tag})|<(?!/){content}(?:</[^>]*+>)?+)*+"
+        nested = f"(?!/){content}(?:</[^>]*+>)?+"
+        content = f"(?:[^<]+|<{guard}(?:(?!/?{tag})|{nested}))*+"
     return content
 
 
-def _list_item_content() -> str:
+def _list_item_content(guard: str) -> str:
     """Matches up to the end of a list item, which the end of its list implies too."""
-    lists, item = "(?i:[ou]l)", "(?i:li)"
-    plain = f"[^<]+|<(?!/?(?:{lists}|{item}){_NAME_END})"
-    inner_list = f"<{lists}{_content(lists)}(?:</[^>]*+>)?+"
-    inner_item = rf"<{item}(?:{plain})*+(?:</{item}\s*+>)?+"
+    plain = f"[^<]+|<(?!/?(?:[ou]l|li){_NAME_END})"
+    inner_list = f"<[ou]l{_content('[ou]l', guard)}(?:</[^>]*+>)?+"
+    inner_item = rf"<{guard}li(?:{plain})*+(?:</li\s*+>)?+"
     return f"(?:{plain}|{inner_list}|{inner_item})*+"
 
 
 def _child() -> str:
     """Matches one element of any name. Its name is the pattern's first group."""
-    void = f"<(?i:{_VOID_TAGS}){_NAME_END}{_TAG_REST}"
-    same_name = r"(?i:\1)"
-    paired = rf"<([A-Za-z][^\s/>]*+){_TAG_REST}{_content(same_name)}(?:</[^>]*+>)?+"
+    void = f"<(?:{_VOID_TAGS}){_NAME_END}{_TAG_REST}"
+    same_name = r"\1"
+    paired = rf"<([a-z][^\s/>]*+){_TAG_REST}{_content(same_name)}(?:</[^>]*+>)?+"
     return f"(?:{void}|{paired})"
 
 
 def visible(page: Column) -> Column:
-    """Blank out comments, scripts and styles, whose content only looks like markup."""
-    return F.regexp_replace(page, _HIDDEN, "<wbr>")
+    """Lower-case the tag names and blank out comments, scripts and styles.
+
+    Most pages need neither, and pass through after a quick look.
+    """
+
+    def without_hidden(markup: Column) -> Column:
+        has_hidden = F.greatest(*[markup.contains(start) for start in _HIDDEN_STARTS])
+        return F.when(has_hidden, F.regexp_replace(markup, _HIDDEN, "<wbr>")).otherwise(markup)
+
+    lowered = F.transform(F.array(_with_lower_case_tags(page)), without_hidden)[0]
+    return F.when(page.rlike(_CAPITALISED_TAG), lowered).otherwise(without_hidden(page))
+
+
+def _with_lower_case_tags(page: Column) -> Column:
+    pieces = F.regexp_extract_all(page, F.lit("[^<]+|</?(?:[A-Za-z][A-Za-z0-9]*+)?+"), 0)
+    lowered = F.transform(
+        pieces, lambda piece: F.when(piece.startswith("<"), F.lower(piece)).otherwise(piece)
+    )
+    return F.array_join(lowered, "")
 
 
 def contains(markup: Column, element: Element) -> Column:
@@ -123,13 +152,12 @@ def items(markup: Column, element: Element) -> Column:
 
     An unclosed element ends where the next one begins, so it never swallows its neighbours.
     """
-    pieces = F.regexp_extract_all(markup, F.lit(element.up_to_next), 0)
-    return F.transform(pieces, lambda piece: first(piece, element))
+    return F.regexp_extract_all(markup, F.lit(element.item), 0)
 
 
 def first_item(markup: Column, element: Element) -> Column:
     """The first of `items`, empty if there is none."""
-    return first(F.regexp_extract(markup, element.up_to_next, 0), element)
+    return F.regexp_extract(markup, element.item, 0)
 
 
 def first(markup: Column, element: Element) -> Column:

@@ -16,6 +16,14 @@ _MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]++)"
 _WORD = r"(\p{L}[\p{L}']+\p{L})"
 _NOT_PROSE = r"[#@][\p{L}\p{Nd}_]++|(?<!\S)[^\s/]*+/\S*+"
 
+# Things that a text may carry besides words, and the patterns that find them.
+_ATTACHMENTS = {
+    "picture": r"(?<![A-Za-z0-9_])pic\.[A-Za-z0-9_]",
+    "link": "https?://",
+    "mention": _MENTION,
+    "hashtag": _HASHTAG,
+}
+
 
 def trim(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
@@ -57,6 +65,12 @@ def mentions(text: Column) -> Column:
     return _distinct_lower(text, _MENTION)
 
 
+def attachments(text: Column) -> Column:
+    """Which of picture, link, mention and hashtag a text carries, in this order."""
+    found = [F.when(text.rlike(pattern), name) for name, pattern in _ATTACHMENTS.items()]
+    return F.array_compact(F.array(*found))
+
+
 def words(text: Column) -> Column:
     """The distinct lower-cased words of three letters or more, outside addresses and tags."""
     return _distinct_lower(F.regexp_replace(text, _NOT_PROSE, " "), _WORD)

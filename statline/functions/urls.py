@@ -65,6 +65,11 @@ def handle(profile_url: Column) -> Column:
     return F.substring_index(profile_url, "/", -1)
 
 
+def post_account(post_url: Column) -> Column:
+    """The account that a post's link names."""
+    return handle(F.substring_index(post_url, "/status/", 1))
+
+
 def season_account(url: Column) -> Column:
     """The account whose posts a season search asks for, null if it names none."""
     return capture(url, "(?s)=from%3A(.*?)%20since%3A")

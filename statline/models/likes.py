@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.text import words
+from statline.functions.text import attachments, words
 from statline.functions.times import HOUR, hour_of
 from statline.models.effects import Effects
 from statline.models.holdout import Forecast, fitted_path, save_fitted
@@ -22,9 +22,6 @@ RIDGE = 0.1
 GAME_HOURS = 2
 AFTERGLOW_HOURS = 12
 
-# Things that a text may carry besides words, and the patterns that find them.
-ATTACHMENTS = {"picture": r"\bpic\.\w", "link": "https?://", "mention": r"@\w", "hashtag": r"#\w"}
-
 
 class Likes(Forecast):
     """The account's usual level, plus a ridge regression on the post's cues, on a log scale."""
@@ -35,15 +32,16 @@ class Likes(Forecast):
     def examples(posts: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
         """One example per current post with a valid time and readable likes."""
         liked = dated_posts(posts).where(F.col("likes").isNotNull())
-        timed = with_last_game(liked.select(*POST_KEY, "posted_at", "day", "likes", "txt"), teams, games)
+        kept = liked.select(*POST_KEY, "posted_at", "day", "likes", "txt")
+        timed = with_last_game(kept, teams, games)
         text, hours = F.coalesce("txt", F.lit("")), F.floor(F.col("seconds_since") / HOUR)
         game = F.concat_ws(":", F.lit("game"), hours, F.when(hours >= GAME_HOURS, F.col("won")))
         circumstances = F.array(
             F.concat_ws(":", F.lit("hour"), hour_of(F.col("posted_at"))),
             F.when(hours < AFTERGLOW_HOURS, game),
-            *[F.when(text.rlike(pattern), f"has:{name}") for name, pattern in ATTACHMENTS.items()],
         )
-        cues = F.concat(words(text), F.array_compact(circumstances))
+        carried = F.transform(attachments(text), lambda name: F.concat(F.lit("has:"), name))
+        cues = F.concat(words(text), carried, F.array_compact(circumstances))
         return timed.select(
             *POST_KEY, "day", "likes", F.log1p("likes").alias("label"), cues.alias("cues")
         )

@@ -1,24 +1,29 @@
 """Order-dependent work on groups of any size.
 
 A window sends a whole group to one task. The operators here cut each group into ordered blocks,
-such as the hours of an account, and run the window per block. A second window over one summary
-row per block supplies what the earlier blocks contribute.
+such as the hours of an account, and run the window per block. Only one row of each block meets
+the group's other blocks, to learn what the earlier ones contribute.
 
-A `block` is never null, and never falls as the order rises. Keys are never null.
+A `block` is never null, and never falls as the order rises. Rows that tie in `order` are copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statline.functions.numbers import magnitude
 from statline.functions.times import HOUR, time_slot
 
 _BLOCK = "_block"
+_IS_ENVOY = "_is_envoy"
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_preceding(
@@ -30,43 +35,63 @@ def with_preceding(
     latest: Mapping[str, Column] | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Tell each row about the rows before it in its group.
+    """Tell each row about the rows before it in its group. `rows` is read once.
 
     Each of `totals` becomes a column with the sum over these rows, 0 for the first row; each of
     `latest` a column with the last value among them that is not null.
     """
     totals, latest = totals or {}, latest or {}
-    direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
-    marked = rows.withColumns({_BLOCK: block, **totals, **latest})
-
-    def looking_back(window) -> dict[str, Column]:
-        frame = window.rowsBetween(*_EARLIER_ROWS)
-        sums = {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals}
-        return sums | {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
-
-    summaries = marked.groupBy(*keys, _BLOCK).agg(
-        *[F.sum(name).alias(name) for name in totals],
-        *[
-            last_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
-            for name in latest
-        ],
-    )
-    across = looking_back(Window.partitionBy(*keys).orderBy(direction(_BLOCK)))
-    carried = summaries.select(
-        *keys, _BLOCK, *[value.alias(f"_carried_{name}") for name, value in across.items()]
+    last_known = partial(F.last, ignorenulls=True)
+    folds = dict.fromkeys(totals, F.sum) | dict.fromkeys(latest, last_known)
+    direction = F.desc if descending else F.asc
+    inside = Window.partitionBy(*keys, _BLOCK).orderBy(*map(direction, order))
+    across = _among_envoys(keys).orderBy(direction(_BLOCK)).rowsBetween(*_EARLIER_ROWS)
+
+    # A block's last row sums it up, trades that for the earlier blocks' part, and brings it back.
+    summed, traded, combined = {_IS_ENVOY: F.lead(_BLOCK).over(inside).isNull()}, {}, {}
+    for name, fold in folds.items():
+        carry = f"_carry_{name}"
+        summed[carry] = fold(name).over(inside.rowsBetween(*_ROWS_SO_FAR))
+        traded[carry] = F.when(F.col(_IS_ENVOY), fold(carry).over(across))
+        near = fold(name).over(inside.rowsBetween(*_EARLIER_ROWS))
+        far = last_known(carry).over(inside.rowsBetween(*_ALL_ROWS))
+        combined[name] = (
+            F.zeroifnull(near) + F.zeroifnull(far) if name in totals else F.coalesce(near, far)
+        )
+    return (
+        rows.withColumns({_BLOCK: block, **totals, **latest})
+        .withColumns(summed)
+        .withColumns(traded)
+        .withColumns(combined)
+        .select(*rows.columns, *folds)
     )
-    inside = looking_back(Window.partitionBy(*keys, _BLOCK).orderBy(*map(direction, order)))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **values: Column
+) -> DataFrame:
+    """Add each of `values` as the row before has it, null for a group's first row."""
+    inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    across = _among_envoys(keys).orderBy(*order)
+    opens, closes = F.lag(_BLOCK).over(inside).isNull(), F.lead(_BLOCK).over(inside).isNull()
+    near = {name: F.lag(value).over(inside) for name, value in values.items()}
+    completed = {
+        name: F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col(name))
+        for name, value in values.items()
+    }
     return (
-        marked.withColumns(inside)
-        .join(carried, [*keys, _BLOCK])
-        .select(
-            *rows.columns,
-            *[(F.col(name) + F.col(f"_carried_{name}")).alias(name) for name in totals],
-            *[F.coalesce(name, f"_carried_{name}").alias(name) for name in latest],
-        )
+        rows.withColumn(_BLOCK, block)
+        .withColumns({"_opens": opens, _IS_ENVOY: opens | closes, **near})
+        .withColumns(completed)
+        .select(*rows.columns, *values)
     )
 
 
+def _among_envoys(keys: Sequence[str]) -> WindowSpec:
+    """A group's envoys come together, while all other rows stay with their block."""
+    return Window.partitionBy(*keys, F.when(~F.col(_IS_ENVOY), F.col(_BLOCK)))
+
+
 def as_of_join(
     events: DataFrame,
     states: DataFrame,
@@ -81,29 +106,28 @@ def as_of_join(
     sequence, so the cost is their sum and never their product.
     """
     state_columns = [name for name in states.columns if name not in keys]
-    sequence = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
+    # At any one time the state comes first, and the events follow in an order that a retry keeps.
+    turn = F.xxhash64(*events.columns)
+    sequence = events.withColumns({"_at": F.col(event_time), "_turn": turn}).unionByName(
         states.select(
-            *keys,
-            F.col(state_time).alias("_at"),
-            F.lit(False).alias("_is_event"),
-            F.struct(*state_columns).alias("_state"),
+            *keys, F.col(state_time).alias("_at"), F.struct(*state_columns).alias("_state")
         ),
         allowMissingColumns=True,
     )
     matched = with_preceding(
         sequence,
         keys,
-        order=["_at", "_is_event"],
+        order=["_at", "_turn"],
         block=time_slot(F.col("_at"), block_seconds),
         latest={"_match": F.col("_state")},
     )
-    return matched.where("_is_event").select(*events.columns, "_match.*")
+    return matched.where(F.col("_turn").isNotNull()).select(*events.columns, "_match.*")
 
 
 def with_place_and_share(
     rows: DataFrame, keys: Sequence[str], score: str, tiebreak: Sequence[Column] = ()
 ) -> DataFrame:
-    """Rank each group by descending `score`, which is never null.
+    """Rank each group by descending `score`. Neither keys nor scores are null.
 
     Adds `place`, shared by rows that `tiebreak` leaves level, and `share`, the row's part of the
     group's total score, null if that is 0.

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A folder with more rows than this is written by several tasks.
-ROWS_PER_FILE = 2_000_000
-# The number of folders over which a table is spread that is looked up by a key.
-LOOKUP_BUCKETS = 16
+# About how many rows a lookup by key has to read, unless the key itself has more.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def has_idle_cores(scan: DataFrame) -> bool:
@@ -23,26 +19,33 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def by_folder(
-    rows: DataFrame, folder: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+def with_bucket(
+    rows: DataFrame, key: str, day: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Arrange rows so that an ordinary folder gets one file and a hot one as many as it needs.
+    """Add `bucket`, the folder for a key's rows, for keys too many to have a folder each.
 
-    A small file costs by its being there, not by its bytes, so the number of tasks is fixed
-    here. Left to Spark, thousands of small folders would all go to one task.
+    The table, or each `day` of it, gets as many buckets as its size calls for. Their number is
+    part of the name, as in `3-of-8`, so that `in_bucket_of` needs nothing but folder names.
     """
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    sizes = rows.groupBy(*folder).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    # This has at most one row for every `rows_per_file` rows of the table.
-    hot = F.broadcast(sizes.where(F.col("_files") > 1))
-    file_no = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*rows.columns), "_files"))
-    salted = rows.join(hot, list(folder), "left")
-    return salted.repartition(tasks, *folder, file_no).select(*rows.columns)
-
-
-def lookup_bucket(key: Column) -> Column:
-    """The folder that holds a key's rows, for keys too many to have a folder each."""
-    return F.pmod(F.xxhash64(key), F.lit(LOOKUP_BUCKETS)).cast("int")
+    bucket_cnt = F.ceil(F.count("*") / rows_per_bucket).alias("_buckets")
+    if day:
+        # One row per day, so the calendar bounds what is broadcast.
+        sized = rows.join(F.broadcast(rows.groupBy(day).agg(bucket_cnt)), day, "left")
+    else:
+        sized = rows.withColumn("_buckets", rows.agg(bucket_cnt).scalar())
+    return sized.select(*rows.columns, _bucket(F.col(key), F.col("_buckets")).alias("bucket"))
+
+
+def in_bucket_of(key: str) -> Column:
+    """A filter with which a scan skips all folders but those that can hold this key."""
+    bucket_cnt = F.substring_index("bucket", "-", -1).cast("bigint")
+    return F.col("bucket") == _bucket(F.lit(key), bucket_cnt)
+
+
+def by_folder(rows: DataFrame, *folder: str) -> DataFrame:
+    """Arrange rows so that an ordinary folder gets one file and a hot one as many as it needs."""
+    return rows.hint("rebalance", *folder)
+
+
+def _bucket(key: Column, bucket_cnt: Column) -> Column:
+    return F.concat_ws("-of-", F.pmod(F.xxhash64(key), bucket_cnt), bucket_cnt)

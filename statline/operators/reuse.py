@@ -26,13 +26,14 @@ def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which survives the loss of executors.
 
-    Spark also learns the table's true size and can choose its joins by that.
+    Spark also learns the table's true size and can choose its joins by that. A filter on the
+    columns named in `folders` reads only its part of the table.
     """
     path = new_folder(rows.sparkSession, "work")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,9 +46,13 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block. Lost partitions are computed again."""
+    """Keep `rows` for the length of a block. Lost partitions are computed again.
+
+    The cache is filled first, because writes that start side by side would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

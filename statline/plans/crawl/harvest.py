@@ -101,4 +101,4 @@ def _fetch_ids(items: DataFrame) -> DataFrame:
 
 def _post_writes(posts: DataFrame) -> dict[str, Write]:
     records = posts.withColumn("post_time", format_time(F.col("posted_at")))
-    return {"posts": append(posts), "post_files": files.appended_as_files(records)}
+    return {"posts": append(posts), **files.export_writes(records)}

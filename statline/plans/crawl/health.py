@@ -1,4 +1,4 @@
-"""How well the crawls went: failed fetches, and posts that only one crawl found."""
+"""How well the crawls went: failed fetches, missed posts, and what they say of the roster."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions import html, urls
+from statline.functions.text import trim
 from statline.functions.times import day_of, midnight
+from statline.operators.picking import greatest_by
 from statline.plans.crawl import season_search, timelines
 from statline.plans.crawl.markup import POST_ITEM, is_post, json_page
-from statline.plans.crawl.profiles import profile_name
+from statline.plans.crawl.profiles import profile_name, read_profiles
 from statline.plans.crawl.searches import candidate_links
 from statline.plans.viewership.videos import VIDEO_ITEM
 from statline.season import LISTED_CUTOFF, SEASON_END
+from statline.sources.schemas import PAGE_TABLES
 
-SOURCES = ("account_searches", "profile_pages", "timeline_pages", "season_pages", "game_pages")
+# The roster's follower count is stale once it is off by more than this part of the real one.
+FOLLOWER_TOLERANCE = 0.05
 
 
 def is_good_fetch(source: str) -> Column:
@@ -36,7 +40,7 @@ def is_good_fetch(source: str) -> Column:
         case "game_pages":
             good = html.contains(page, VIDEO_ITEM)
         case _:
-            raise ValueError(f"{source} is none of {', '.join(SOURCES)}")
+            raise ValueError(f"{source} is none of {', '.join(PAGE_TABLES)}")
     return F.coalesce(good, F.lit(False))
 
 
@@ -96,3 +100,36 @@ def source_overlap(
             F.count_if(~season).alias("timeline_only_cnt"),
         )
     )
+
+
+def roster_audit(teams: DataFrame, profile_pages: DataFrame) -> DataFrame:
+    """Each roster team beside the latest page at its link that shows a name.
+
+    `status` is the first that applies of no_link, no_page, renamed, stale and current.
+    """
+    named = read_profiles(profile_pages).where(F.col("account_name").isNotNull())
+    shown = greatest_by(named, ["url"], ["fetched_at", "profile_id"]).select(
+        F.col("url").alias("link"),
+        "fetched_at",
+        trim(F.col("account_name")).alias("shown_name"),
+        F.col("followers_cnt").alias("shown_followers"),
+    )
+    followers = F.col("shown_followers")
+    is_stale = F.abs(F.zeroifnull("follower_cnt") - followers) > FOLLOWER_TOLERANCE * followers
+    status = (
+        F.when(F.col("link").isNull(), "no_link")
+        .when(F.col("fetched_at").isNull(), "no_page")
+        .when(~F.col("shown_name").eqNullSafe(trim(F.col("account_name"))), "renamed")
+        .when(is_stale, "stale")
+        .otherwise("current")
+    )
+    return teams.join(shown, "link", "left").select(
+        "team_name",
+        "link",
+        "fetched_at",
+        "account_name",
+        "shown_name",
+        "follower_cnt",
+        "shown_followers",
+        status.alias("status"),
+    )

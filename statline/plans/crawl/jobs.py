@@ -20,7 +20,8 @@ from statline.plans.crawl import (
 )
 from statline.plans.crawl.markup import quarantined
 from statline.season import LISTED_CUTOFF, OFFICIAL_CUTOFF, PAGE_SIZE, SEASON_END, SEASON_START
-from statline.sources.csv_files import WITH_HEADER
+from statline.sources.csv_files import WITH_HEADER, read_account_list
+from statline.sources.schemas import PAGE_TABLES
 from statline.sources.store import Store, replace
 from statline.sources.tables import read_table, read_tables, scan_table
 
@@ -31,14 +32,20 @@ def crawl_request_list(
     out_dir: str | None = None,
     start: date = SEASON_START,
     end: date = SEASON_END,
+    account_list: str | None = None,
 ) -> DataFrame:
     """List the start urls for the roster's teams and mark those that have landed.
 
-    Stores `requests`, and the others as the fetcher's `work_list`.
+    `account_list`, a headerless CSV file of handles and team names, takes the roster's place.
+    Stores `requests`, and those that have not landed as the fetcher's `work_list`.
     """
-    tables = ["teams", "account_searches", "profile_pages", "season_pages"]
-    scans = [scan_table(spark, data_dir, name) for name in tables]
-    with cached(planning.start_requests(*scans, start, end)) as requests:
+    if account_list:
+        teams = planning.as_roster(read_account_list(spark, account_list))
+    else:
+        teams = scan_table(spark, data_dir, "teams")
+    tables = ["account_searches", "profile_pages", "season_pages"]
+    landed = [scan_table(spark, data_dir, name) for name in tables]
+    with cached(planning.start_requests(teams, *landed, start, end)) as requests:
         missing = requests.where(~F.col("landed")).select("kind", "url")
         return Store(spark, out_dir).publish(
             "requests", requests, work_list=replace(missing, WITH_HEADER)
@@ -192,7 +199,7 @@ def season_window_coverage(
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per source and day the failed and repeated fetches and the urls still unresolved."""
-    return health.daily_health({name: read_table(spark, data_dir, name) for name in health.SOURCES})
+    return health.daily_health({name: read_table(spark, data_dir, name) for name in PAGE_TABLES})
 
 
 def crawl_source_overlap(
@@ -203,5 +210,10 @@ def crawl_source_overlap(
     return health.source_overlap(*pages, scan_table(spark, data_dir, "profile_pages"), start, end)
 
 
+def roster_profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the hand-kept roster's names and follower counts against the latest profile pages."""
+    return health.roster_audit(*read_tables(spark, data_dir, "teams", "profile_pages"))
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.candidates(*read_tables(spark, data_dir, "account_searches", "teams"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import trim
 from statline.functions.times import HOUR, time_slot
-from statline.operators.ordered import with_preceding
+from statline.operators.ordered import with_preceding, with_previous
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import cached, materialize
 from statline.plans.crawl.profiles import profile_names
@@ -24,7 +24,7 @@ def versions(sightings: DataFrame) -> DataFrame:
     name, fetched_at = F.col("account_name"), F.col("fetched_at")
     named = greatest_by(sightings.where(name.isNotNull()), ["url", "fetched_at"], ["profile_id"])
     in_order = (["url"], ["fetched_at"], time_slot(fetched_at, HOUR))
-    compared = with_preceding(named, *in_order, latest={"previous_name": name})
+    compared = with_previous(named, *in_order, previous_name=name)
     opens = ~name.eqNullSafe(F.col("previous_name"))
     numbered = with_preceding(compared, *in_order, totals={"opened_before": opens.cast("int")})
 

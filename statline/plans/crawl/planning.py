@@ -14,6 +14,12 @@ from statline.plans.posts.records import current_posts, dated_posts
 from statline.season import PAGE_SIZE, SEASON_END, SEASON_START
 
 
+def as_roster(account_list: DataFrame) -> DataFrame:
+    """A list of handles and team names with the roster columns that `start_requests` needs."""
+    link = urls.fill(urls.ACCOUNT_URL, F.concat(F.lit("/"), "account"))
+    return account_list.select("team_name", F.col("account").alias("team_id"), link.alias("link"))
+
+
 def start_requests(
     teams: DataFrame,
     account_searches: DataFrame,

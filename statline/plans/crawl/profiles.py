@@ -7,6 +7,7 @@ from statline.functions import html, urls
 from statline.functions.html import Element
 from statline.functions.numbers import whole_number
 from statline.functions.times import day_of, run_stamp
+from statline.operators.partitioning import by_folder
 from statline.operators.reuse import with_once
 from statline.plans.crawl.markup import POST_ITEM, UNREADABLE_PAGE, post_items
 from statline.sources.csv_files import ACCOUNT_FIELDS, HEADERLESS, in_subfolders
@@ -88,4 +89,4 @@ def account_stats(profiles: DataFrame) -> DataFrame:
 def appended_as_files(stats: DataFrame) -> Write:
     """Append statistics as headerless records in a folder per run day."""
     records = stats.select(*ACCOUNT_FIELDS, day_of(F.col("fetched_at")).alias("run_day"))
-    return append(records.hint("rebalance", "run_day"), in_subfolders(HEADERLESS, "run_day"))
+    return append(by_folder(records, "run_day"), in_subfolders(HEADERLESS, "run_day"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions import html, urls
 from statline.functions.html import Element
-from statline.functions.times import day_of
+from statline.functions.times import day_of, format_time
 from statline.operators.graphs import hop_counts
 from statline.operators.reuse import materialize, with_once
 from statline.plans.crawl.markup import (
@@ -17,6 +17,7 @@ from statline.plans.crawl.markup import (
     new_items,
     post_items,
 )
+from statline.sources.schemas import columns_of
 
 # The element of a first page that announces the first cursor.
 STREAM = Element("div", equals="stream-container")
@@ -45,15 +46,27 @@ def page_items(season_pages: DataFrame) -> DataFrame:
     problem = F.when(F.col("account").isNull(), "no_account").when(
         ~F.coalesce(is_readable, F.lit(False)), UNREADABLE_PAGE
     )
-    pages = open_pages(season_pages).withColumn("run_day", day_of(F.col("fetched_at")))
-    return post_items(pages, items, problem, kept=["fetch_id", "account", "run_day"])
+    kept = ["fetch_id", "account", "fetched_at"]
+    return post_items(open_pages(season_pages), items, problem, kept)
 
 
 def posts(items: DataFrame) -> DataFrame:
     """The complete items among `page_items` as post records."""
+    run_day = day_of(F.col("fetched_at")).alias("run_day")
+    return _linked(items).select("fetch_id", "item_no", "account", run_day, *POST_COLUMNS)
+
+
+def as_scrapes(season_pages: DataFrame) -> DataFrame:
+    """The posts on all pages as rows of the `posts` table, scraped when they were fetched."""
+    scrapes = _linked(page_items(season_pages)).withColumns(
+        {"post_time": format_time(F.col("posted_at")), "scraped_at": F.col("fetched_at")}
+    )
+    return scrapes.select(*columns_of("posts"))
+
+
+def _linked(items: DataFrame) -> DataFrame:
     link = urls.fill(urls.SEASON_POST_URL, F.col("account"), F.col("post_id"))
-    complete = items.where(is_post()).withColumn("link", link)
-    return complete.select("fetch_id", "item_no", "account", "run_day", *POST_COLUMNS)
+    return items.where(is_post()).withColumn("link", link)
 
 
 def fetches(season_pages: DataFrame) -> DataFrame:

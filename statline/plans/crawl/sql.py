@@ -78,6 +78,21 @@ SELECT profile_id, account_name, url AS link, tweets_cnt, followers_cnt, fetched
 FROM {PROFILES} WHERE account_name IS NOT NULL
 """
 
+ROSTER_PROFILE_AUDIT = f"""
+WITH shown AS (
+    SELECT url AS link, fetched_at, {trimmed("account_name")} AS shown_name,
+           followers_cnt AS shown_followers
+    FROM {PROFILES} WHERE account_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, profile_id DESC) = 1
+)
+SELECT team_name, link, fetched_at, account_name, shown_name, follower_cnt, shown_followers,
+       CASE WHEN link IS NULL THEN 'no_link' WHEN fetched_at IS NULL THEN 'no_page'
+            WHEN shown_name IS DISTINCT FROM {trimmed("account_name")} THEN 'renamed'
+            WHEN 20 * abs(coalesce(follower_cnt, 0) - shown_followers) > shown_followers
+            THEN 'stale' ELSE 'current' END AS status
+FROM teams LEFT JOIN shown USING (link)
+"""
+
 ACCOUNT_NAME_HISTORY = f"""
 WITH named AS (
     SELECT url, fetched_at, {trimmed("account_name")} AS shown

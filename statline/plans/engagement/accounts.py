@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions.times import DAY, day_of, seconds_between
-from statline.operators.ordered import as_of_join
+from statline.functions.times import DAY, HOUR, day_of, seconds_between, time_slot
+from statline.operators.ordered import as_of_join, with_previous
 from statline.operators.picking import greatest_by, top_by
 from statline.plans.crawl.profiles import follower_snapshots
 from statline.plans.games.results import results, sides
@@ -73,25 +73,31 @@ def spikes(posts: DataFrame) -> DataFrame:
 def like_growth(posts: DataFrame) -> DataFrame:
     """How likes change from one scrape of a post to the next, by the post's age at the first."""
     posted_at, scraped_at, likes = F.col("posted_at"), F.col("scraped_at"), F.col("likes")
+    age = F.floor(seconds_between(posted_at, scraped_at) / DAY).cast("int")
     scrapes = (
         dated_rows(posts)
         .where(likes.isNotNull() & (posted_at <= scraped_at))
-        .select(*SCRAPE_KEY, "posted_at", "likes")
+        .select(*SCRAPE_KEY, "likes", age.alias("age"))
         .distinct()
     )
-    later = F.lead("likes").over(Window.partitionBy(*POST_KEY).orderBy("scraped_at"))
-    age_days = F.floor(seconds_between(posted_at, scraped_at) / DAY).cast("int")
+    pairs = with_previous(
+        scrapes,
+        POST_KEY,
+        ["scraped_at"],
+        time_slot(scraped_at, HOUR),
+        earlier=likes,
+        age_days=F.col("age"),
+    )
     return (
-        scrapes.withColumn("later", later)
-        .where(F.col("later").isNotNull())
-        .groupBy(age_days.alias("age_days"))
+        pairs.where(F.col("earlier").isNotNull())
+        .groupBy("age_days")
         .agg(
             F.count("*").alias("pair_cnt"),
-            F.count_if(F.col("later") > likes).alias("grew_cnt"),
-            F.count_if(F.col("later") < likes).alias("fell_cnt"),
-            F.sum("likes").alias("likes_before"),
-            F.sum("later").alias("likes_after"),
-            F.try_divide(F.sum("later"), F.sum("likes")).alias("growth_ratio"),
+            F.count_if(likes > F.col("earlier")).alias("grew_cnt"),
+            F.count_if(likes < F.col("earlier")).alias("fell_cnt"),
+            F.sum("earlier").alias("likes_before"),
+            F.sum("likes").alias("likes_after"),
+            F.try_divide(F.sum("likes"), F.sum("earlier")).alias("growth_ratio"),
         )
     )
 

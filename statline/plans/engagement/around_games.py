@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statline.functions.times import HOUR, plus_seconds, seconds_between, time_slot
 from statline.operators.ordered import as_of_join
 from statline.operators.picking import least_by
+from statline.plans.engagement.leagues import like_lift
 from statline.plans.games.calendars import TEAM_DAY, team_days
 from statline.plans.games.results import results, sides
 from statline.plans.posts.records import POST_KEY, dated_posts
@@ -14,6 +15,8 @@ from statline.plans.roster import team_accounts, with_team
 # The windows around a game's start, each this long, and their place relative to the start.
 WINDOW_SECONDS = 3 * HOUR
 WINDOWS = {"before": -1, "during": 0, "after": 1}
+# How long after its start a game's effect on likes is followed.
+AFTERGLOW_HOURS = 24
 
 _MEANS = {"likes": "like_avg", "comments": "comment_avg", "retweets": "retweet_avg"}
 
@@ -73,6 +76,23 @@ def last_game_of_posts(posts: DataFrame, teams: DataFrame, games: DataFrame) ->
     return with_last_game(team_posts, teams, games)
 
 
+def afterglow(
+    posts: DataFrame, teams: DataFrame, games: DataFrame, hours: int = AFTERGLOW_HOURS
+) -> DataFrame:
+    """The `like_lift` of each hour since the start of a won or lost game.
+
+    An account's usual likes are those of all its dated posts, near a game or not.
+    """
+    elapsed = F.floor(F.col("seconds_since") / HOUR)
+    team_posts = with_team(dated_posts(posts), teams).select(
+        "account", "league_id", "posted_at", "likes"
+    )
+    timed = with_last_game(team_posts, teams, games).withColumn(
+        "hours_since", F.when(elapsed < hours, elapsed).cast("int")
+    )
+    return like_lift(timed, "won", "hours_since").where(F.col("hours_since").isNotNull())
+
+
 def window_buzz(posts: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
     """Each side's posts and likes in the windows before, during and after every game.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.operators.partitioning import lookup_bucket
+from statline.operators.partitioning import by_folder, in_bucket_of, with_bucket
 from statline.operators.series import every_nth, full_moving_mean
 from statline.operators.statistics import describe
-from statline.plans.games.calendars import SHEETS, TEAM_DAY, calendar_cells
+from statline.plans.games.calendars import SHEETS, TEAM_DAY, team_days
 from statline.plans.posts.records import dated_rows
 from statline.plans.roster import with_team
 from statline.sources.csv_files import WITH_HEADER, in_subfolders
@@ -50,13 +50,14 @@ def account_days(posts: DataFrame) -> DataFrame:
 def team_series(posts: DataFrame, teams: DataFrame, calendars: DataFrame) -> DataFrame:
     """One row per team with posts and day that its posts or its calendars know.
 
-    `has_game` and `win` are bar heights on the scale of the team's best day. Posts are reduced
-    to days before they meet anything else, so a hot account weighs no more than another. The
-    outer joins with both calendars are one union and one aggregation.
+    `has_game` and `win` are bar heights on the scale of the team's best day. Posts and calendars
+    are reduced to days before they meet, so a hot account weighs no more than another. Their
+    outer join is a union and an aggregation, which shares one shuffle with the windows.
     """
     posted = with_team(account_days(posts), teams).select("account", *TEAM_DAY, *POST_MEASURES)
     days = (
-        posted.unionByName(calendar_cells(calendars), allowMissingColumns=True)
+        posted.unionByName(team_days(calendars), allowMissingColumns=True)
+        .repartition("team_name")
         .groupBy(*TEAM_DAY)
         .agg(*[F.max(name).alias(name) for name in ["account", *DAY_MEASURES]])
     )
@@ -91,15 +92,15 @@ def summary_stats(series: DataFrame) -> DataFrame:
 
 def as_stats_files(stats: DataFrame) -> Write:
     """The statistics as CSV with a header. A hash of team_id names the folder of a team's rows."""
-    filed = stats.withColumn("team_bucket", lookup_bucket(F.col("team_id")))
-    in_order = filed.hint("rebalance", "team_bucket").sortWithinPartitions("team_bucket", "team_id")
-    return replace(in_order, in_subfolders(WITH_HEADER, "team_bucket"))
+    filed = by_folder(with_bucket(stats, "team_id"), "bucket")
+    return replace(
+        filed.sortWithinPartitions("bucket", "team_id"), in_subfolders(WITH_HEADER, "bucket")
+    )
 
 
 def stats_of_team(stats_files: DataFrame, team_id: str) -> DataFrame:
     """One team's rows of `as_stats_files`, read from its folder alone."""
-    in_its_folder = F.col("team_bucket") == lookup_bucket(F.lit(team_id))
-    return stats_files.where(in_its_folder & (F.col("team_id") == team_id)).drop("team_bucket")
+    return stats_files.where(in_bucket_of(team_id) & (F.col("team_id") == team_id)).drop("bucket")
 
 
 def chart_series(series: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statline.operators.reuse import cached
 from statline.plans import roster
+from statline.plans.crawl import season_search
 from statline.plans.engagement import accounts, around_games, daily, leagues, sketches
 from statline.plans.posts.records import undated_rows
 from statline.sources.csv_files import WITH_HEADER
@@ -46,6 +47,16 @@ def engagement_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.chart_series(_team_series(spark, data_dir))
 
 
+def season_search_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily engagement table straight from the landed pages of the season search.
+
+    This is the whole way from page to chart in one plan, with no export in between. Texts and
+    authors are not needed, and so are never extracted.
+    """
+    pages, teams, calendars = read_tables(spark, data_dir, "season_pages", "teams", "calendars")
+    return daily.team_series(season_search.as_scrapes(pages), teams, calendars)
+
+
 def game_outcome_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each team's engagement on win, loss and other game days with its days off."""
     return around_games.outcome_lift(*read_tables(spark, data_dir, "posts", "teams", "calendars"))
@@ -56,6 +67,13 @@ def post_last_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return around_games.last_game_of_posts(*read_tables(spark, data_dir, "posts", "teams", "games"))
 
 
+def post_game_afterglow(
+    spark: SparkSession, data_dir: str, hours: int = around_games.AFTERGLOW_HOURS
+) -> DataFrame:
+    """Show hour by hour how far a win or a loss lifts likes, to tell when posting pays."""
+    return around_games.afterglow(*read_tables(spark, data_dir, "posts", "teams", "games"), hours)
+
+
 def game_window_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each side's posts and likes in the three hours before, during and after a game."""
     return around_games.window_buzz(*read_tables(spark, data_dir, "posts", "teams", "games"))
@@ -81,6 +99,11 @@ def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.by_hashtag(*read_tables(spark, data_dir, "posts", "teams"))
 
 
+def post_format_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether pictures, links, mentions and hashtags draw more likes than plain text."""
+    return leagues.by_format(*read_tables(spark, data_dir, "posts", "teams"))
+
+
 def top_posts(spark: SparkSession, data_dir: str, count: int = accounts.TOP_POSTS) -> DataFrame:
     """List every account's most liked posts with their share of its likes."""
     return accounts.most_liked(read_table(spark, data_dir, "posts"), count)

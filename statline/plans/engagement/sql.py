@@ -1,8 +1,15 @@
 """What the engagement jobs return, in DuckDB's SQL."""
 
-from statline.plans.crawl.sql import PROFILES
+from statline.plans.crawl.sql import PROFILES, SEASON_POST_HARVEST
 from statline.plans.games.sql import CALENDAR_LONG
-from statline.plans.sql import CURRENT_POSTS, DATED_TEAM_POSTS, SIDES, TEAM_ACCOUNTS, TYPED_POSTS
+from statline.plans.sql import (
+    CURRENT_POSTS,
+    DATED_TEAM_POSTS,
+    SIDES,
+    TEAM_ACCOUNTS,
+    TEAM_POSTS,
+    TYPED_POSTS,
+)
 
 ACCOUNT_DAYS = f"""
 SELECT account, day, avg(comments) AS comment_avg, avg(likes) AS like_avg,
@@ -28,6 +35,15 @@ SELECT account AS team_id, day, team_name, {_DAY_MEASURES},
 FROM days WINDOW five AS (PARTITION BY account ORDER BY day ROWS 4 PRECEDING)
 """
 
+SEASON_SEARCH_ENGAGEMENT = f"""
+WITH posts AS (
+    SELECT * EXCLUDE (posted_at), posted_at::VARCHAR AS post_time,
+           run_day::TIMESTAMPTZ AS scraped_at
+    FROM ({SEASON_POST_HARVEST})
+)
+FROM ({DAILY_ENGAGEMENT})
+"""
+
 ENGAGEMENT_SUMMARY_STATS = f"""
 SELECT team_id, measure, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
@@ -66,6 +82,30 @@ FROM {DATED_TEAM_POSTS} p LEFT JOIN {SIDES} s ON s.team_name = p.team_name AND s
 QUALIFY row_number() OVER (PARTITION BY account, post_id ORDER BY start_at DESC, game_id) = 1
 """
 
+_LIKE_RATIO = "likes / nullif(avg(likes) OVER (PARTITION BY account), 0) AS ratio"
+_LIKE_LIFT = "count(*) AS post_cnt, avg(likes) AS like_avg, avg(ratio) AS like_lift"
+
+POST_GAME_AFTERGLOW = f"""
+SELECT league_id, won, (seconds_since // 3600)::INT AS hours_since, {_LIKE_LIFT}
+FROM (
+    SELECT *, {_LIKE_RATIO} FROM ({POST_LAST_GAME}) JOIN teams USING (team_name)
+    WHERE likes IS NOT NULL
+)
+WHERE seconds_since < 24 * 3600 GROUP BY ALL
+"""
+
+POST_FORMAT_LIFT = rf"""
+SELECT league_id, coalesce(nullif(concat_ws(
+           '+',
+           if(regexp_matches(txt, '(^|\W)pic\.\w'), 'picture', NULL),
+           if(regexp_matches(txt, 'https?://'), 'link', NULL),
+           if(regexp_matches(txt, '(^|\W)@\w'), 'mention', NULL),
+           if(regexp_matches(txt, '#[\pL\p{{Nd}}_]'), 'hashtag', NULL)
+       ), ''), 'plain') AS format, {_LIKE_LIFT}
+FROM (SELECT *, {_LIKE_RATIO} FROM {TEAM_POSTS} WHERE likes IS NOT NULL)
+GROUP BY ALL
+"""
+
 GAME_WINDOW_BUZZ = f"""
 SELECT game_id, side, team_name, won,
        count(*) FILTER (span = -1) AS before_posts, count(*) FILTER (span = 0) AS during_posts,

@@ -83,6 +83,11 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.league_table(read_table(spark, data_dir, "games"))
 
 
+def rest_day_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether teams that play on successive days win less than rested ones."""
+    return standings.results_by_rest(read_table(spark, data_dir, "games"))
+
+
 def streak_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how full arenas are after the host's winning and losing streaks."""
     return crowds.attendance_by_streak(read_table(spark, data_dir, "games"))

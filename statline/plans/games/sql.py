@@ -116,3 +116,17 @@ FROM (
 )
 GROUP BY league_id, visitor
 """
+
+REST_DAY_RESULTS = f"""
+WITH played AS {SIDES}, rested AS (
+    SELECT *, (
+               SELECT max(game_date) FROM played earlier
+               WHERE earlier.league_id = played.league_id AND earlier.team_name = played.team_name
+                 AND earlier.game_date < played.game_date
+           ) AS last_played
+    FROM played
+)
+SELECT league_id, side, least(game_date - last_played - 1, 3)::INT AS rest_days,
+       count(*) AS game_cnt, avg(won::INT) AS win_rate, avg(margin) AS margin_mean
+FROM rested WHERE last_played IS NOT NULL GROUP BY ALL
+"""

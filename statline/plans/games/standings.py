@@ -1,12 +1,15 @@
 """Season tables: what each team won and how many came to watch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.operators.ordered import with_place_and_share, with_preceding
 from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides, typed_games
 from statline.season import NOMINAL_AWAY_GAMES
 
+# Longer breaks between two games count as this many days of rest.
+FULLY_RESTED_DAYS = 3
+
 
 def season_stats(
     teams: DataFrame, games: DataFrame, away_games: int = NOMINAL_AWAY_GAMES
@@ -84,3 +87,32 @@ def league_table(games: DataFrame) -> DataFrame:
     )
     tiebreak = [F.desc("point_diff"), F.asc("team_name")]
     return with_place_and_share(table, ["league_id"], "win_cnt", tiebreak).drop("share")
+
+
+def results_by_rest(games: DataFrame) -> DataFrame:
+    """How hosts and visitors fare by their free days since the last date on which they played.
+
+    A team's first date is left out. The window sees at most two rows per date, one for each side.
+    """
+    days = (
+        sides(results(games))
+        .groupBy(*TEAM_KEY, "side", "game_date")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if("won").alias("wins"),
+            F.sum("margin").alias("margin"),
+        )
+    )
+    day = F.unix_date("game_date")
+    earlier = Window.partitionBy(*TEAM_KEY).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    rest_days = F.least("free_days", F.lit(FULLY_RESTED_DAYS))
+    return (
+        days.withColumn("free_days", day - F.max(day).over(earlier) - 1)
+        .where(F.col("free_days").isNotNull())
+        .groupBy("league_id", "side", rest_days.alias("rest_days"))
+        .agg(
+            F.sum("games").alias("game_cnt"),
+            (F.sum("wins") / F.sum("games")).alias("win_rate"),
+            (F.sum("margin") / F.sum("games")).alias("margin_mean"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""The game-level mart."""
+"""The game-level mart, and its games summed up by pair of teams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +38,17 @@ def game_audience(
     return social.join(watched, FIXTURE_KEY, "left").select(
         "game_id", *FIXTURE_KEY, "margin", "attendance", "mid", "viewer_avg", "post_cnt", "like_sum"
     )
+
+
+def rivalries(mart: DataFrame) -> DataFrame:
+    """The record and the audiences of each two teams that have met, whoever was the host."""
+    first, second = F.least("home", "visitor"), F.greatest("home", "visitor")
+    first_won = (F.col("margin") >= 0) == (F.col("home") == first)
+    return mart.groupBy("league_id", first.alias("team_name"), second.alias("rival")).agg(
+        F.count("*").alias("game_cnt"),
+        F.count_if(first_won).alias("win_cnt"),
+        F.avg(F.abs("margin")).alias("margin_mean"),
+        F.avg("attendance").alias("attend_mean"),
+        F.avg("viewer_avg").alias("viewer_avg"),
+        F.avg("like_sum").alias("likes_per_game"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statline.operators.reuse import side_by_side
 from statline.plans.marts.correlations import value_correlations
-from statline.plans.marts.games import game_audience
+from statline.plans.marts.games import game_audience, rivalries
 from statline.plans.marts.teams import MART_INPUTS, STAGES, assemble, read_mart
 from statline.sources.store import Store, replace
 from statline.sources.tables import fingerprint, read_table, read_tables, validate_tables
@@ -30,8 +30,12 @@ def team_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def game_audience_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each game's crowd, replay viewers and social engagement as `game_audience`."""
-    tables = read_tables(spark, data_dir, "games", "schedule_feeds", "game_pages", "posts", "teams")
-    return Store(spark, out_dir).publish("game_audience", game_audience(*tables))
+    return Store(spark, out_dir).publish("game_audience", _game_audience(spark, data_dir))
+
+
+def rivalry_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each pair of teams its record, crowds, viewers and likes, to pick games to feature."""
+    return rivalries(_game_audience(spark, data_dir))
 
 
 def value_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,11 @@ def value_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_correlations(read_mart(spark, data_dir))
 
 
+def _game_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, "games", "schedule_feeds", "game_pages", "posts", "teams")
+    return game_audience(*tables)
+
+
 def _stored_stage(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
     build, inputs = STAGES[name]
     store = Store(spark, f"{out_dir}/stages/{name}")

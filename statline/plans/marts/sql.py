@@ -40,6 +40,15 @@ LEFT JOIN {TEAM_POSTS} ON day = game_date AND team_name IN (home, visitor)
 GROUP BY ALL
 """
 
+RIVALRY_AUDIENCE = f"""
+SELECT s.league_id, team_name, opponent AS rival, count(*) AS game_cnt,
+       count(*) FILTER (won) AS win_cnt, avg(abs(s.margin)) AS margin_mean,
+       avg(s.attendance) AS attend_mean, avg(viewer_avg) AS viewer_avg,
+       avg(like_sum) AS likes_per_game
+FROM {SIDES} s JOIN ({GAME_AUDIENCE_MART}) USING (game_id) WHERE team_name < opponent
+GROUP BY s.league_id, team_name, opponent
+"""
+
 _FACTORS = ["follower_cnt", "win_cnt", "home_attend_mean", "post_cnt", "like_avg", "viewer_avg"]
 
 VALUE_DRIVER_CORRELATIONS = f"""

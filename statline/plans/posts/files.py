@@ -1,20 +1,28 @@
-"""Per-account post files: typing the records of delivered ones and writing new ones."""
+"""Post files: typing the records of delivered ones, and exporting posts in the same form.
+
+A file for every account and day would mean millions of tiny files. An export therefore has a
+folder per run day and hash bucket of accounts, and tells a record's account from its link.
+"""
+
+from __future__ import annotations
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.times import run_stamp
-from statline.functions.urls import fill
-from statline.operators.partitioning import by_folder
+from statline.functions.urls import fill, post_account
+from statline.operators.partitioning import by_folder, in_bucket_of, with_bucket
 from statline.plans.posts.records import COUNTS, typed_values
 from statline.sources.csv_files import HEADERLESS, POST_FIELDS, in_subfolders
-from statline.sources.store import Write, append
+from statline.sources.store import Store, Write, append, replace
 
 # A delivered file is named after its account and the day and month of its run.
 NAME_MARKER = " Tweets"
 FILE_NAME = "{}" + NAME_MARKER + " ({}).csv"
 
-POST_LAYOUT = in_subfolders(HEADERLESS, "run_day", "account")
+_EXPORT_FOLDER = ("run_day", "bucket")
 
 
 def file_account(file_path: Column) -> Column:
@@ -23,10 +31,12 @@ def file_account(file_path: Column) -> Column:
     return F.when(name.contains(NAME_MARKER), F.substring_index(name, NAME_MARKER, 1))
 
 
-def check_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, need_id: bool = False) -> DataFrame:
     """Add to file records their `account` and, if they cannot be loaded, a `problem`."""
-    problem = F.when(F.col("account").isNull(), "file_name").when(
-        F.col("malformed").isNotNull(), "field_count"
+    problem = (
+        F.when(F.col("account").isNull(), "file_name")
+        .when(F.col("malformed").isNotNull(), "field_count")
+        .when(F.col("post_id").isNull() & F.lit(need_id), "post_id")
     )
     named = records.withColumn("account", file_account(F.col("file_path")))
     return named.withColumn("problem", problem)
@@ -48,18 +58,49 @@ def loaded_posts(checked: DataFrame) -> DataFrame:
     ).withColumnsRenamed(COUNTS)
 
 
-def appended_as_files(posts: DataFrame) -> Write:
-    """Append posts as headerless records in a folder per `run_day` and `account`."""
-    folder = POST_LAYOUT.partition_by
-    return append(by_folder(posts.select(*POST_FIELDS, *folder), folder), POST_LAYOUT)
+def export_writes(posts: DataFrame) -> dict[str, Write]:
+    """Append posts, which have an `account` and a `run_day`, to `post_files` as headerless CSV.
+
+    The few whose link does not name their account go to `unlinked_post_files`, which has the
+    account as a ninth field.
+    """
+    filed = with_bucket(posts, "account", day="run_day")
+    is_linked = post_account(F.col("link")).eqNullSafe(F.col("account"))
+
+    def records(condition: Column, *fields: str) -> Write:
+        chosen = filed.where(condition).select(*fields, *_EXPORT_FOLDER)
+        layout = in_subfolders(HEADERLESS, *_EXPORT_FOLDER)
+        return append(by_folder(chosen, *_EXPORT_FOLDER), layout)
+
+    return {
+        "post_files": records(is_linked, *POST_FIELDS),
+        "unlinked_post_files": records(~is_linked, *POST_FIELDS, "account"),
+    }
+
+
+def read_export(store: Store, account: str | None = None, run_day: date | None = None) -> DataFrame:
+    """The exported records. Given an account or a run day, only its folders are read."""
+    linked = store.read("post_files").withColumn("account", post_account(F.col("link")))
+    # CSV cannot tell an empty account from a missing one, and none is ever missing.
+    records = linked.unionByName(store.read("unlinked_post_files")).fillna({"account": ""})
+    if account is not None:
+        records = records.where(in_bucket_of(account) & (F.col("account") == account))
+    if run_day is not None:
+        records = records.where(F.col("run_day") == run_day)
+    return records.drop("bucket")
+
+
+def as_delivery(exported: DataFrame) -> Write:
+    """Exported records with a folder for each account and run day, to hand over as they are."""
+    folder = ("account", "run_day")
+    records = by_folder(exported.select(*POST_FIELDS, *folder), *folder)
+    return replace(records, in_subfolders(HEADERLESS, *folder))
 
 
 def manifest(exported: DataFrame) -> DataFrame:
     """Count the records, posts and text of an export per account and run day."""
-    # A folder name cannot tell an empty account from a missing one, and none is ever missing.
-    records = exported.fillna({"account": ""})
     return (
-        records.groupBy("account", "run_day")
+        exported.groupBy("account", "run_day")
         .agg(
             F.count("*").alias("record_cnt"),
             F.count_distinct(F.coalesce("post_id", F.lit(""))).alias("post_cnt"),

@@ -77,9 +77,7 @@ def post_files_merge(
     store.commit(post_counts=upsert(unseen, POST_KEY))
 
     target = store.read("post_counts")
-    problem = F.coalesce("problem", F.when(F.col("post_id").isNull(), "post_id"))
-    delivered = _delivered_records(spark, data_dir, folder).withColumn("problem", problem)
-    with cached(delivered) as checked:
+    with cached(_delivered_records(spark, data_dir, folder, need_id=True)) as checked:
         incoming = merging.delivered_counts(files.loaded_posts(checked))
         store.commit(
             post_counts=upsert(merging.newer_counts(target, incoming), POST_KEY),
@@ -89,20 +87,26 @@ def post_files_merge(
     return merging.merge_outcomes(target, store.read("delivered_counts"))
 
 
-def post_files_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def post_files_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliver: list[str] | None = None
+) -> DataFrame:
     """Append scraped posts to CSV by run day and account, and count what reads back.
 
     A later run adds only the scrapes that `exported_scrapes` does not list yet to `post_files`.
+    The accounts in `deliver` also get files of their own, one per run day, in `delivery`.
     """
     posts = read_table(spark, data_dir, "posts")
     store = Store(spark, out_dir)
-    exported = store.read("exported_scrapes", like=posts.select(*SCRAPE_KEY))
-    fresh = posts.join(exported, SCRAPE_KEY, "left_anti")
+    done = store.read("exported_scrapes", like=posts.select(*SCRAPE_KEY))
+    fresh = posts.join(done, SCRAPE_KEY, "left_anti")
     store.commit(
-        post_files=files.appended_as_files(fresh.withColumn("run_day", day_of(fresh.scraped_at))),
+        **files.export_writes(fresh.withColumn("run_day", day_of(F.col("scraped_at")))),
         exported_scrapes=append(fresh.select(*SCRAPE_KEY).distinct()),
     )
-    return files.manifest(store.read("post_files"))
+    exported = files.read_export(store)
+    if deliver:
+        store.commit(delivery=files.as_delivery(exported.where(F.col("account").isin(deliver))))
+    return files.manifest(exported)
 
 
 def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,9 +116,7 @@ def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     posts = read_table(spark, data_dir, "posts")
     store = Store(spark, out_dir)
-    for month, row_cnt in merging.scrape_months(posts).items():
-        if store.marks.get(str(month)) != row_cnt:
-            merging.merge_scrapes(store, merging.scraped_in(posts, month), {str(month): row_cnt})
+    merging.merge_by_month(store, posts)
     if merging.POST_STORE not in store:
         merging.merge_scrapes(store, posts)
     return store.read(merging.POST_STORE)
@@ -137,7 +139,11 @@ def daily_rollup_refresh(
     return rollup.changes(old, store.read("daily_rollup"))
 
 
-def _delivered_records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _delivered_records(
+    spark: SparkSession, data_dir: str, folder: str | None, need_id: bool = False
+) -> DataFrame:
     if folder:
-        return files.check_records(read_post_folder(spark, folder))
-    return files.check_records(post_file_records(read_table(spark, data_dir, "post_files")))
+        records = read_post_folder(spark, folder)
+    else:
+        records = post_file_records(read_table(spark, data_dir, "post_files"))
+    return files.check_records(records, need_id)

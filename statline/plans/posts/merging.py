@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.times import day_of, midnight
+from statline.functions.times import day_of
 from statline.operators.picking import greatest_by
+from statline.operators.reuse import materialize
 from statline.plans.posts.records import COUNTS, POST_KEY, current_posts, typed_posts
 from statline.sources.store import Store
 
@@ -17,22 +16,38 @@ POST_STORE = "post_store"
 _SIGHTING = ["seen_at", *COUNTS.values()]
 
 
-def scrape_months(posts: DataFrame) -> dict[date, int]:
-    """The row count of each calendar month of scraped_at, oldest first."""
-    month = F.trunc(day_of(F.col("scraped_at")), "month")
-    return dict(sorted(posts.groupBy(month).count().collect()))
-
+def merge_by_month(store: Store, posts: DataFrame) -> None:
+    """Merge one batch per calendar month of scraped_at, oldest first, each in its own commit.
 
-def scraped_in(posts: DataFrame, month: date) -> DataFrame:
-    """One month's rows. The bounds are constants, so the scan can skip the other months."""
-    following = (month + timedelta(days=31)).replace(day=1)
-    scraped_at = F.col("scraped_at")
-    return posts.where((scraped_at >= midnight(month)) & (scraped_at < midnight(following)))
+    A commit notes its month's row count, so months that have not grown since are skipped. One
+    pass over `posts` prepares all the other batches.
+    """
+    scrapes = _as_stored(posts).withColumn(
+        "month", F.trunc(day_of(F.col("last_scraped_at")), "month").cast("string")
+    )
+    sizes = dict(scrapes.groupBy("month").count().collect())
+    pending = sorted(month for month, size in sizes.items() if store.marks.get(month) != size)
+    if not pending:
+        return
+    batches = materialize(
+        _one_per_post(scrapes.where(F.col("month").isin(pending)), "month"), folders=["month"]
+    )
+    for month in pending:
+        batch = batches.where(F.col("month") == month).drop("month")
+        _merge_batch(store, batch, {month: sizes[month]})
 
 
-def merge_scrapes(store: Store, posts: DataFrame, marks: dict[str, object] | None = None) -> None:
+def merge_scrapes(store: Store, posts: DataFrame) -> None:
     """Insert new posts and update known ones. Neither order nor repetition of batches matters."""
-    incoming = typed_posts(posts).select(
+    _merge_batch(store, _one_per_post(_as_stored(posts)), {})
+
+
+def _merge_batch(store: Store, batch: DataFrame, marks: dict[str, object]) -> None:
+    store.commit(marks, **{POST_STORE: store.merged(POST_STORE, batch, POST_KEY, _one_per_post)})
+
+
+def _as_stored(posts: DataFrame) -> DataFrame:
+    return typed_posts(posts).select(
         *POST_KEY,
         F.col("scraped_at").alias("first_scraped_at"),
         F.col("scraped_at").alias("last_scraped_at"),
@@ -40,12 +55,11 @@ def merge_scrapes(store: Store, posts: DataFrame, marks: dict[str, object] | Non
         "posted_at",
         "txt",
     )
-    store.commit(marks, **{POST_STORE: store.merged(POST_STORE, incoming, POST_KEY, _one_per_post)})
 
 
-def _one_per_post(rows: DataFrame) -> DataFrame:
+def _one_per_post(rows: DataFrame, *within: str) -> DataFrame:
     values = [*COUNTS.values(), "posted_at", "txt"]
-    return rows.groupBy(*POST_KEY).agg(
+    return rows.groupBy(*within, *POST_KEY).agg(
         F.min("first_scraped_at").alias("first_scraped_at"),
         F.max("last_scraped_at").alias("last_scraped_at"),
         *[F.max_by(name, "last_scraped_at").alias(name) for name in values],

@@ -18,6 +18,7 @@ CELLS = {
     "rev_per_fan": ("per_fan", 1),
     "rev_total": ("totals", 1),
 }
+COMPONENTS = ["sport", "market", "stadium", "brand"]
 
 
 def aligned_lines(charts: DataFrame) -> DataFrame:
@@ -80,5 +81,30 @@ def value_growth(charts: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def value_makeup(charts: DataFrame) -> DataFrame:
+    """Each component's share of a line whose four are all readable, and how far the total is off.
+
+    Totals are rounded at the source, so small gaps are normal. The total is found by name, and a
+    large gap therefore points at a wrong figure and not at grids in different order.
+    """
+    figures = [whole_number(F.col(name)).alias(name) for name in COMPONENTS]
+    lines = (
+        valuation_table(charts)
+        .select("chart_id", "line_no", F.col("team").alias("team_name"), "edition", *figures)
+        .dropna()
+        .withColumn("component_sum", sum(F.col(name) for name in COMPONENTS))
+    )
+    return lines.join(team_values(charts), ["team_name", "edition"], "left").select(
+        "chart_id",
+        "line_no",
+        "team_name",
+        "edition",
+        *[F.try_divide(name, "component_sum").alias(f"{name}_share") for name in COMPONENTS],
+        "component_sum",
+        "total_value",
+        (F.col("total_value") - F.col("component_sum")).alias("gap"),
+    )
+
+
 def _cell(grid: str, position: int) -> Column:
     return F.get(F.col("lines")[grid], position)

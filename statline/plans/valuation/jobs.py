@@ -33,3 +33,8 @@ def valuation_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def valuation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each team's value over the editions, with growth, league place and league share."""
     return charts.value_growth(*read_tables(spark, data_dir, "valuation_charts", "teams"))
+
+
+def valuation_makeup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each team's value into sport, market, stadium and brand, and check the total."""
+    return charts.value_makeup(read_table(spark, data_dir, "valuation_charts"))

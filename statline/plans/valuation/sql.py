@@ -37,3 +37,17 @@ SELECT v.team_name, v.edition, v.league_id, v.total_value,
 FROM valued v LEFT JOIN valued prior ON prior.team_name = v.team_name AND prior.edition = v.edition - 1
 WINDOW league AS (PARTITION BY v.league_id, v.edition)
 """
+
+VALUATION_MAKEUP = f"""
+WITH lines AS (
+    SELECT chart_id, line_no, team AS team_name, edition, {whole("sport")} AS a,
+           {whole("market")} AS b, {whole("stadium")} AS c, {whole("brand")} AS d,
+           a + b + c + d AS component_sum, nullif(component_sum, 0) AS divisor
+    FROM ({TEAM_VALUATION})
+)
+SELECT chart_id, line_no, team_name, edition, a / divisor AS sport_share,
+       b / divisor AS market_share, c / divisor AS stadium_share, d / divisor AS brand_share,
+       component_sum, total_value, total_value - component_sum AS gap
+FROM lines LEFT JOIN {TEAM_VALUES} USING (team_name, edition)
+WHERE team_name IS NOT NULL AND component_sum IS NOT NULL
+"""

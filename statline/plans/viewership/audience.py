@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from statline.functions import urls
 from statline.operators.picking import least_by, with_membership
+from statline.operators.statistics import lift_by
 from statline.plans.games.results import FIXTURE_KEY, results
 from statline.plans.viewership import feeds, videos
 from statline.season import RESUME_OFFSET
 
 TO_FETCH = "to_fetch"
 
+# How close a game was, by the smallest difference in points that each name stands for.
+FINISHES = {"thriller": 0, "close": 4, "clear": 10, "rout": 20}
+
 
 def viewer_records(scheduled: DataFrame, game_pages: DataFrame, how: str = "inner") -> DataFrame:
     """Each wanted game of `feeds.scheduled_games` with its fixture, link and replay figures.
@@ -61,6 +65,16 @@ def by_team(records: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def by_finish(records: DataFrame) -> DataFrame:
+    """Per league and kind of finish: the mean audience, also as a multiple of the hosts' usual."""
+    margin = F.abs(F.col("home_score") - F.col("visit_score"))
+    widest_first = reversed(FINISHES.items())
+    finish = F.coalesce(*[F.when(margin >= least, name) for name, least in widest_first])
+    scored = records.withColumn("finish", finish).dropna(subset=["home", "finish"])
+    lifts = lift_by(scored, ["league_id"], "home", ["finish"], "viewer_avg")
+    return lifts.withColumnsRenamed({"n": "game_cnt", "mean": "viewer_avg", "lift": "viewer_lift"})
+
+
 def feed_fixtures(scheduled: DataFrame) -> DataFrame:
     """The current regular-season entries, keyed like results; of equal ones the smallest mid."""
     named = scheduled.where(feeds.is_regular()).dropna(subset=["home", "visit"])

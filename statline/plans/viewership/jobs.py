@@ -74,6 +74,16 @@ def team_viewership(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.by_team(_viewer_records(spark, data_dir), read_table(spark, data_dir, "teams"))
 
 
+def close_game_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether close games draw more replay viewers than the same hosts' routs."""
+    return audience.by_finish(_viewer_records(spark, data_dir))
+
+
+def replay_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fast replays still gain views, to tell whether fetching pages again pays."""
+    return videos.view_growth(read_table(spark, data_dir, "game_pages"))
+
+
 def feed_results_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the video site's games to the result sheets and show gaps and score conflicts."""
     scheduled = feeds.scheduled_games(_parsed_feeds(spark, data_dir))

@@ -114,3 +114,31 @@ FROM (
     FROM ({SCHEDULE_FLATTEN}) WHERE feed_id IN {_LATEST_FEEDS}
 )
 """
+
+CLOSE_GAME_AUDIENCE = f"""
+SELECT league_id, CASE WHEN margin < 4 THEN 'thriller' WHEN margin < 10 THEN 'close'
+                       WHEN margin < 20 THEN 'clear' ELSE 'rout' END AS finish,
+       count(*) AS game_cnt, avg(viewer_avg) AS viewer_avg, avg(ratio) AS viewer_lift
+FROM (
+    SELECT *, abs(home_score - visit_score) AS margin,
+           viewer_avg / nullif(avg(viewer_avg) OVER (PARTITION BY league_id, home), 0) AS ratio
+    FROM ({GAME_VIEWER_RECORDS}) WHERE home IS NOT NULL AND margin IS NOT NULL
+)
+GROUP BY league_id, finish
+"""
+
+REPLAY_VIEW_GROWTH = f"""
+WITH fetches AS (
+    SELECT mid, fetch_id, {utc("fetched_at")} AS seen_at, max(views) AS views
+    FROM ({VIDEO_ITEM_EXTRACT}) JOIN game_pages USING (fetch_id)
+    WHERE tag = '回放' AND views IS NOT NULL AND mid IS NOT NULL GROUP BY ALL
+), spans AS (
+    SELECT mid, count(*) AS fetch_cnt, min(seen_at) AS first_fetched_at,
+           max(seen_at) AS last_fetched_at, first(views ORDER BY seen_at, fetch_id) AS first_views,
+           last(views ORDER BY seen_at, fetch_id) AS last_views
+    FROM fetches GROUP BY mid
+)
+SELECT * EXCLUDE (elapsed), (last_views - first_views) * 86400 / elapsed AS views_per_day
+FROM (SELECT *, date_sub('second', first_fetched_at, last_fetched_at) AS elapsed FROM spans)
+WHERE elapsed > 0
+"""

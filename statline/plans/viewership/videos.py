@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statline.functions import html, urls
 from statline.functions.html import Element
 from statline.functions.numbers import abbreviated_count
+from statline.functions.times import DAY, seconds_between
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import with_once
 
@@ -68,6 +69,26 @@ def latest_replays(game_pages: DataFrame) -> DataFrame:
     return latest_of(page_replays(game_pages))
 
 
+def view_growth(game_pages: DataFrame) -> DataFrame:
+    """How a mid's most watched replay grew from its first fetch with a replay to its last."""
+    fetch = F.struct("fetched_at", "fetch_id", "viewer_max")
+    spans = (
+        page_replays(game_pages)
+        .groupBy("mid")
+        .agg(F.count("*").alias("fetch_cnt"), F.min(fetch).alias("old"), F.max(fetch).alias("new"))
+    )
+    days = seconds_between(F.col("old.fetched_at"), F.col("new.fetched_at")) / DAY
+    return spans.where(days > 0).select(
+        "mid",
+        "fetch_cnt",
+        F.col("old.fetched_at").alias("first_fetched_at"),
+        F.col("new.fetched_at").alias("last_fetched_at"),
+        F.col("old.viewer_max").alias("first_views"),
+        F.col("new.viewer_max").alias("last_views"),
+        ((F.col("new.viewer_max") - F.col("old.viewer_max")) / days).alias("views_per_day"),
+    )
+
+
 def _mid() -> Column:
     return urls.parameter(F.col("url"), "mid")
 

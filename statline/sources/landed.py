@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.documents import parse_json
+from statline.functions.numbers import whole_number
+from statline.functions.text import capture
 from statline.functions.urls import percent_decode
 from statline.sources.schemas import TABLES
 
@@ -32,6 +34,38 @@ def read_fetch_log(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.json(path, recursiveFileLookup=True)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Pulls saved in folders `league_id=<id>` as the `schedule_feeds` table."""
+    return read_documents(spark, path).select(
+        _file_id().alias("feed_id"),
+        _folder_number("league_id").alias("league_id"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("text").alias("body"),
+    )
+
+
+def read_chart_files(spark: SparkSession, path: str) -> DataFrame:
+    """Chart data saved in folders `league_id=<id>/edition=<year>` as `valuation_charts`."""
+    charts = read_documents(spark, path).select(
+        _file_id().alias("chart_id"),
+        _folder_number("league_id").alias("league_id"),
+        _folder_number("edition").cast("int").alias("edition"),
+        "text",
+    )
+    return chart_grids(charts)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("file_path")
+
+
+def _folder_number(name: str) -> Column:
+    """The number in the folder `<name>=<number>` above a file, which must lie in one."""
+    number = whole_number(capture(F.col("file_path"), f"/{name}=([^/]*)/"))
+    complaint = F.concat("file_path", F.lit(f" is in no folder {name}=<number>"))
+    return F.coalesce(number, F.raise_error(complaint))
+
+
 def chart_grids(charts: DataFrame) -> DataFrame:
     """Turn published chart data into the `valuation_charts` table.
 

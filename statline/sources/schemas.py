@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is ever inferred."""
 
+from pyspark.sql.types import StructType
+
 TABLES = {
     "teams": """
         team_name string, account_name string, team_id string, team_city string, link string,
@@ -33,13 +35,22 @@ TABLES = {
     """,
 }
 
-# Tables whose rows are whole documents, and the column that identifies a document.
+# The tables with one row per fetch of a url.
+PAGE_TABLES = ("account_searches", "profile_pages", "timeline_pages", "season_pages", "game_pages")
+
+# Tables whose rows each unfold into many, and the columns that tell such documents apart.
 DOCUMENT_KEYS = {
-    "post_files": "file_path",
-    "account_searches": "search_id",
-    "profile_pages": "profile_id",
-    "timeline_pages": "fetch_id",
-    "season_pages": "fetch_id",
-    "schedule_feeds": "feed_id",
-    "game_pages": "fetch_id",
+    "post_files": ["file_path"],
+    "account_searches": ["search_id"],
+    "profile_pages": ["profile_id"],
+    "timeline_pages": ["fetch_id"],
+    "season_pages": ["fetch_id"],
+    "calendars": ["league_id", "day_label"],
+    "schedule_feeds": ["feed_id"],
+    "game_pages": ["fetch_id"],
 }
+
+
+def columns_of(table: str) -> list[str]:
+    """A table's column names, in order."""
+    return StructType.fromDDL(TABLES[table]).names

@@ -29,6 +29,9 @@ MAX_KEYED_FOLDERS = 16
 _COMMIT = "commit"
 _REMOVED = "is_removed"
 
+# Reduces rows to one per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -124,20 +127,20 @@ class Store:
             rows = _newest(rows, keys)
         return rows.where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED)
 
+    def folded(
+        self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
+    ) -> DataFrame:
+        """Fold into `incoming`, which has one row per key, a keyed table's rows with its keys."""
+        if table not in self:
+            return incoming
+        known = self.read(table).join(incoming, list(keys), "left_semi")
+        return combine(known.unionByName(incoming))
+
     def merged(
-        self,
-        table: str,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
+        self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
     ) -> Write:
-        """The upsert that folds `incoming` into a keyed table.
-
-        `combine` reduces rows to one per key. Only the keys that `incoming` names are written.
-        """
-        named = incoming.select(*keys).distinct()
-        known = self.read(table, incoming).join(named, list(keys), "left_semi")
-        return upsert(combine(known.unionByName(incoming)), keys)
+        """The upsert of `folded` rows. Only the keys that `incoming` names are written."""
+        return upsert(self.folded(table, incoming, keys, combine), keys)
 
     def overlaid(
         self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]

@@ -57,7 +57,7 @@ def _spread(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
     they are, so their documents are never shuffled.
     """
     if name in DOCUMENT_KEYS and has_idle_cores(scan):
-        return over_all_cores(rows, DOCUMENT_KEYS[name])
+        return over_all_cores(rows, *DOCUMENT_KEYS[name])
     return rows
 
 

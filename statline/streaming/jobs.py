@@ -73,17 +73,20 @@ def stream_scrape_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch the scrapes for unreadable values and long delays, by the hour, in `scrape_hours`."""
-    hours = posts.scrape_hours(stream_table(spark, data_dir, "posts", pace.files_per_batch))
-    return keep_table(hours, Store(spark, out_dir), "scrape_hours", ["hour_start"], pace)
+    store = Store(spark, out_dir)
+    scrapes = posts.new_scrapes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
+    run_stream(scrapes, store, partial(posts.apply_to_hours, store), pace)
+    return store.read("scrape_hours", like=posts.scrape_hours(scrapes))
 
 
 def stream_viral_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep in `alerts` one row per post whose likes reach one percent of its team's followers."""
-    rows = stream_table(spark, data_dir, "posts", pace.files_per_batch)
-    alerts = posts.viral_alerts(rows, read_table(spark, data_dir, "teams"))
-    return keep_table(alerts, Store(spark, out_dir), "alerts", POST_KEY, pace)
+    store, teams = Store(spark, out_dir), read_table(spark, data_dir, "teams")
+    likes = posts.scraped_likes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
+    run_stream(likes, store, partial(posts.apply_to_alerts, store, teams), pace)
+    return store.read("alerts", like=posts.viral_alerts(likes, teams))
 
 
 def stream_posting_bursts(
@@ -91,9 +94,9 @@ def stream_posting_bursts(
 ) -> DataFrame:
     """Keep in `bursts` the runs of posts at most half an hour apart; late posts may join two."""
     store = Store(spark, out_dir)
-    slots = posts.posting_slots(stream_table(spark, data_dir, "posts", pace.files_per_batch))
-    run_stream(slots, store, partial(posts.apply_to_bursts, store), pace)
-    return store.read("bursts", like=posts.bursts(slots))
+    events = posts.new_events(stream_table(spark, data_dir, "posts", pace.files_per_batch))
+    run_stream(events, store, partial(posts.apply_to_bursts, store), pace)
+    return store.read("bursts", like=posts.bursts(posts.posting_slots(events)))
 
 
 def stream_crawl_progress(
@@ -114,5 +117,5 @@ def stream_game_viewership(
     parsed = feeds.parsed_feeds(read_table(spark, data_dir, "schedule_feeds"))
     wanted = materialize(feeds.regular_entries(parsed).select("mid").distinct())
     replays = videos.page_replays(stream_table(spark, data_dir, "game_pages", pace.files_per_batch))
-    latest = videos.latest_of(replays.join(wanted, "mid", "left_semi"))
+    latest = videos.latest_of(replays).join(wanted, "mid", "left_semi")
     return keep_table(latest, Store(spark, out_dir), "viewership", ["mid"], pace)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.times import DAY, hour_start, plus_seconds, seconds_between, time_slot
 from statline.operators.picking import greatest_by, least_by
 from statline.operators.reuse import cached
 from statline.plans.posts.records import COUNTS, POST_KEY, SCRAPE_KEY, dated_rows, typed_posts
-from statline.plans.roster import team_accounts
+from statline.plans.roster import with_team
 from statline.sources.store import Store, upsert
-from statline.streaming.runner import Commit
+from statline.streaming.runner import Commit, first_arrivals
 
 # A scrape is late if it comes more than this long after the post.
 LATE_SECONDS = 15 * DAY
@@ -30,34 +30,61 @@ _SUMS = {"likes": "like_sum", "comments": "comment_sum", "retweets": "retweet_su
 _SLOT_KEY = ["account", "slot"]
 
 
-def scrape_hours(posts: DataFrame) -> DataFrame:
-    """Per hour of scraping: the distinct scrapes, the bad and the late ones, the longest delay."""
-    posted_at, scraped_at = F.col("posted_at"), F.col("scraped_at")
+def new_scrapes(posts: DataFrame) -> DataFrame:
+    """Each scrape of a stream once, with its posted_at and whether any value is unreadable."""
     is_bad = F.greatest(*[F.col(name).isNull() for name in [*COUNTS, "posted_at"]])
-    return (
-        typed_posts(posts)
-        .select(*SCRAPE_KEY, "posted_at", is_bad.alias("is_bad"))
-        .dropDuplicates(SCRAPE_KEY)
-        .groupBy(hour_start(scraped_at).alias("hour_start"))
-        .agg(
-            F.count("*").alias("scrape_cnt"),
-            F.count_if("is_bad").alias("bad_cnt"),
-            F.count_if(plus_seconds(posted_at, LATE_SECONDS) < scraped_at).alias("late_cnt"),
-            F.max(seconds_between(posted_at, scraped_at)).alias("max_delay_seconds"),
-        )
+    scrapes = typed_posts(posts).select(*SCRAPE_KEY, "posted_at", is_bad.alias("is_bad"))
+    return first_arrivals(scrapes)
+
+
+def scrape_hours(scrapes: DataFrame) -> DataFrame:
+    """Per hour of `new_scrapes`: their number, the bad and the late ones, the longest delay."""
+    posted_at, scraped_at = F.col("posted_at"), F.col("scraped_at")
+    return scrapes.groupBy(hour_start(scraped_at).alias("hour_start")).agg(
+        F.count("*").alias("scrape_cnt"),
+        F.count_if("is_bad").alias("bad_cnt"),
+        F.count_if(plus_seconds(posted_at, LATE_SECONDS) < scraped_at).alias("late_cnt"),
+        F.max(seconds_between(posted_at, scraped_at)).alias("max_delay_seconds"),
     )
 
 
-def viral_alerts(posts: DataFrame, teams: DataFrame) -> DataFrame:
-    """The earliest scrape at which each post was viral. Only such posts take up state."""
+def apply_to_hours(store: Store, scrapes: DataFrame, commit: Commit) -> None:
+    """Add a batch of `new_scrapes` to the stored `scrape_hours`."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ["scrape_cnt", "bad_cnt", "late_cnt"]]
+        longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+        return rows.groupBy("hour_start").agg(*sums, longest)
+
+    with cached(scrape_hours(scrapes)) as hours:
+        commit(scrape_hours=store.merged("scrape_hours", hours, ["hour_start"], add_up))
+
+
+def scraped_likes(posts: DataFrame) -> DataFrame:
+    """The likes of every scrape, null if unreadable."""
+    return typed_posts(posts).select(*SCRAPE_KEY, "likes")
+
+
+def viral_alerts(likes: DataFrame, teams: DataFrame) -> DataFrame:
+    """The earliest of `scraped_likes` at which each post was viral."""
     followers = F.col("follower_cnt")
-    viral = (
-        typed_posts(posts)
-        .join(team_accounts(teams).where(followers > 0), "account")
-        .where(F.col("likes") * FOLLOWERS_PER_VIRAL_LIKE >= followers)
-        .select(*POST_KEY, "team_name", "follower_cnt", "scraped_at", "likes")
-    )
-    return least_by(viral, POST_KEY, ["scraped_at"])
+    is_viral = (followers > 0) & (F.col("likes") * FOLLOWERS_PER_VIRAL_LIKE >= followers)
+    viral = with_team(likes, teams).where(is_viral)
+    return _earliest(viral.select(*POST_KEY, "team_name", "follower_cnt", "scraped_at", "likes"))
+
+
+def apply_to_alerts(store: Store, teams: DataFrame, likes: DataFrame, commit: Commit) -> None:
+    """Merge a batch's alerts into `alerts`.
+
+    The roster is joined per batch and the table serves as the state, because Spark splits a hot
+    account's join partition only in a query without state of its own.
+    """
+    with cached(viral_alerts(likes, teams)) as alerts:
+        commit(alerts=store.merged("alerts", alerts, POST_KEY, _earliest))
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    return least_by(alerts, POST_KEY, ["scraped_at"])
 
 
 def scraped_counts(posts: DataFrame) -> DataFrame:
@@ -101,26 +128,41 @@ def apply_to_totals(store: Store, counts: DataFrame, commit: Commit) -> None:
         )
 
 
-def posting_slots(posts: DataFrame) -> DataFrame:
-    """The first and last time and the number of distinct posts per account and slot.
+def new_events(posts: DataFrame) -> DataFrame:
+    """Each post of a stream once for every valid time that its scrapes give it."""
+    return first_arrivals(dated_rows(posts).select(*POST_KEY, "posted_at"))
+
+
+def posting_slots(events: DataFrame) -> DataFrame:
+    """The first and last time and the number of `new_events` per account and slot.
 
     A slot is as long as the gap that ends a burst, so its posts all belong to one burst, and an
     account has a bounded number of slots however much it posts.
     """
-    slot = time_slot(F.col("posted_at"), BURST_GAP_SECONDS)
-    return (
-        dated_rows(posts)
-        .select(*POST_KEY, "posted_at")
-        .dropDuplicates()
-        .groupBy("account", slot.alias("slot"))
-        .agg(
-            F.min("posted_at").alias("started_at"),
-            F.max("posted_at").alias("ended_at"),
-            F.count("*").alias("post_cnt"),
+    posted_at = F.col("posted_at")
+    return _one_per_slot(
+        events.select(
+            "account",
+            time_slot(posted_at, BURST_GAP_SECONDS).alias("slot"),
+            posted_at.alias("started_at"),
+            posted_at.alias("ended_at"),
+            F.lit(1).alias("post_cnt"),
         )
     )
 
 
+def _one_per_slot(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*_SLOT_KEY).agg(*_joint_span())
+
+
+def _joint_span() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("post_cnt").alias("post_cnt"),
+    ]
+
+
 def bursts(slots: DataFrame) -> DataFrame:
     """Chain `posting_slots` into bursts."""
     in_order = Window.partitionBy("account").orderBy("slot")
@@ -129,19 +171,18 @@ def bursts(slots: DataFrame) -> DataFrame:
         slots.withColumn("after_gap", F.col("started_at") > reach)
         .withColumn("burst", F.count_if("after_gap").over(in_order))
         .groupBy("account", "burst")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("post_cnt").alias("post_cnt"),
-        )
+        .agg(*_joint_span())
         .where(F.col("post_cnt") >= BURST_POSTS)
         .drop("burst")
     )
 
 
-def apply_to_bursts(store: Store, slots: DataFrame, commit: Commit) -> None:
-    """Store changed `slots` and replace the `bursts` of their accounts, which may have merged."""
-    with cached(slots):
+def apply_to_bursts(store: Store, events: DataFrame, commit: Commit) -> None:
+    """Add `new_events` to `slots`, and replace their accounts' `bursts`, which may have merged."""
+    with (
+        cached(posting_slots(events)) as added,
+        cached(store.folded("slots", added, _SLOT_KEY, _one_per_slot)) as slots,
+    ):
         accounts = slots.select("account").distinct()
         with cached(bursts(store.overlaid("slots", accounts, slots, _SLOT_KEY))) as current:
             commit(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statline.sources.store import Store, upsert
 
@@ -29,6 +30,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate folds them where
+    they are read. Its times are those of the batches, which a restart keeps.
+    """
+    return (
+        rows.withColumn("_batch_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_at") == F.max("_batch_at")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def run_stream(
     changes: DataFrame, store: Store, apply: Callable[[DataFrame, Commit], None], pace: Pace
 ) -> None:

@@ -8,6 +8,8 @@ from tests.made_up import Tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.default.parallelism": "4",

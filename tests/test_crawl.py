@@ -3,6 +3,7 @@
 import pytest
 
 from statline.plans.crawl import jobs
+from statline.plans.posts.files import read_export
 from statline.sources.csv_files import ACCOUNT_FIELDS, POST_FIELDS
 from statline.sources.store import Store
 from tests.made_up import (
@@ -77,7 +78,7 @@ def test_the_season_harvest_appends_each_fetch_once(spark, tables, out_dir):
 
     assert rows(posts, "fetch_id", "item_no", "post_id") == [(1, 2, "1"), (5, 1, "2")]
     store = Store(spark, out_dir)
-    first_day = store.read("post_files").where("account = 'owls' AND run_day = '2019-04-28'")
+    first_day = read_export(store, "owls", day("2019-04-28"))
     link = "http://social.example/owls/status/1"
     assert rows(first_day, *POST_FIELDS) == [
         ("0", "1", "1.2千", link, "0", "2019-03-01 00:00:00", "Owls", "a, b")
@@ -161,7 +162,7 @@ def test_an_open_crawl_continues_where_the_last_harvest_ended(spark, tables, out
     harvest()
     assert rows(harvest(), "page_no", "post_id") == [(0, "9"), (1, "7"), (2, "5"), (2, "6")]
     store = Store(spark, out_dir)
-    assert rows(store.read("post_files"), "account", "run_day") == [("owls", day("2019-04-30"))] * 4
+    assert rows(read_export(store), "account", "run_day") == [("owls", day("2019-04-30"))] * 4
     assert rows(store.read("account_files"), *ACCOUNT_FIELDS) == [(12, f"{SITE}/owls", " Owls", None)]
     assert rows(store.read("quarantine")) == [("timeline_pages", 2, None, "unreadable_page")]
 

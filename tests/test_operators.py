@@ -1,5 +1,6 @@
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statline.operators import ordered, partitioning, picking, series
-from statline.operators.statistics import describe, middle_value, with_mean_rank
+from statline.operators.statistics import describe, lift_by, middle_value, with_mean_rank
 from tests.made_up import at, frame
 from tests.support import applied, assert_same_rows, rows
 
@@ -42,6 +43,24 @@ def test_blocks_give_what_one_window_gives(numbers, descending, block_size):
     assert_same_rows(blocked, plain)
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 1_000])
+def test_the_previous_row_is_found_across_blocks(numbers, block_size):
+    block = F.floor(F.col("n") / block_size)
+    blocked = ordered.with_previous(numbers, ["key"], ["n"], block, before=F.col("value"))
+    before = F.lag("value").over(Window.partitionBy("key").orderBy("n"))
+    assert_same_rows(blocked, numbers.withColumn("before", before))
+
+
+def test_lift_compares_values_with_their_own_owners_mean(spark):
+    large, small = [("large", "a", 300), ("large", "b", 100)], [("small", "b", 1)]
+    odd = [("small", "a", None), ("silent", "b", 0)]
+    values = frame(spark, "owner string, kind string, value int", large + small + odd)
+    assert rows(lift_by(values, [], "owner", ["kind"], "value")) == [
+        ("a", 1, 300, 1.5),
+        ("b", 3, pytest.approx(101 / 3), 0.75),
+    ]
+
+
 def test_places_shares_and_mean_ranks_match_a_count(numbers):
     scored = numbers.dropna()
     ranked = with_mean_rank(
@@ -116,11 +135,26 @@ def test_medians_from_counts_are_exact(numbers, groups):
 
 
 def test_only_a_hot_folder_is_shared_between_tasks(spark):
-    folder = F.when(F.col("id") < 3_000, -1).otherwise(F.col("id") % 100)
-    records = spark.range(9_000).withColumn("folder", folder)
-    arranged = partitioning.by_folder(records, ["folder"], rows_per_file=100)
-    placed = arranged.withColumn("task", F.spark_partition_id())
-    tasks = dict(rows(placed.groupBy("folder").agg(F.count_distinct("task"))))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4kb")
+    session.conf.set("spark.sql.shuffle.partitions", "997")
+    folder = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    records = session.range(9_000, numPartitions=4).withColumn("folder", folder)
+    placed = partitioning.by_folder(records, "folder").withColumn("task", F.spark_partition_id())
+    found = rows(placed, "id", "folder", "task")
+    tasks = Counter(folder for folder, _ in {row[1:] for row in found})
     assert tasks.pop(-1) > 1
     assert set(tasks.values()) == {1}
-    assert_same_rows(arranged, records)
+    assert [row[:2] for row in found] == rows(records)
+
+
+def test_a_lookup_reads_one_bucket_of_each_day(spark, tmp_path):
+    records = spark.range(1_050).selectExpr("string(id % 50) AS key", "id DIV 1000 AS day")
+    filed = partitioning.with_bucket(records, "key", "day", rows_per_bucket=200)
+    partitioning.by_folder(filed, "day", "bucket").write.partitionBy("day", "bucket").parquet(
+        f"{tmp_path}/table"
+    )
+    assert [len(list(tmp_path.glob(f"table/day={n}/bucket=*"))) for n in (0, 1)] == [5, 1]
+    read = spark.read.parquet(f"{tmp_path}/table").where(partitioning.in_bucket_of("7"))
+    assert len(set(rows(read, "day", "bucket"))) == 2
+    assert read.where("key = '7'").count() == 21

@@ -1,14 +1,16 @@
 import csv
+import io
 from pathlib import Path
 
 import pytest
 
 from statline.plans.posts import jobs, merging
+from statline.plans.posts.files import read_export
 from statline.plans.roster import UnmatchedAccountsError
 from statline.sources.csv_files import POST_FIELDS
 from statline.sources.store import Store
 from statline.sources.tables import read_table
-from tests.made_up import at, day, post, team, write_files
+from tests.made_up import SITE, at, day, post, team, write_files
 from tests.support import assert_same_rows, given_tables, rows, stopped_before_commit
 
 NOON = "2019-01-05 12:00:00"
@@ -102,10 +104,16 @@ def test_stale_files_never_overwrite_and_a_second_merge_changes_nothing(spark, t
 
 
 def test_an_export_reads_back_exactly_and_grows_by_appending(spark, tables, out_dir):
-    texts = ['a,"b"', "back\\slash\\", " outer ", "a\nb", "a\r\nb", "a\rb", "\r", '"', "赢🏀", "\x00", None]
+    texts = ['a,"b"', "back\\slash\\", " outer ", "a\nb", "a\r\nb", "a\rb", "\r", '"', "赢🏀"]
+    texts += ["\x00", None]
     accounts = ["owls", "Owls", "007", "a/b=c d%20", "é", "_x", ""]
-    tables.add("posts", *[post(who, n, NOON, txt=txt) for who in accounts for n, txt in enumerate(texts)])
-    jobs.post_files_export(spark, tables.path, out_dir)
+    posts = [
+        post(who, n, NOON, txt=txt, link=[f"{SITE}/{who}/status/{n}", f"{SITE}/other", None][n % 3])
+        for who in accounts
+        for n, txt in enumerate(texts)
+    ]
+    tables.add("posts", *posts)
+    jobs.post_files_export(spark, tables.path, out_dir, deliver=accounts)
     earlier = {file: file.read_bytes() for file in Path(out_dir).rglob("*.csv")}
 
     later = post("owls", 0, NOON, txt="later", scraped="2019-03-20 23:59:59", comment_cnt="#")
@@ -114,14 +122,20 @@ def test_an_export_reads_back_exactly_and_grows_by_appending(spark, tables, out_
     assert rows(manifest.where("account = 'owls'"), "file_name", "record_cnt", "post_cnt") == [
         ("owls Tweets (2003).csv", len(texts) + 2, len(texts))
     ]
-    columns = ["account", *POST_FIELDS]
-    exported = Store(spark, out_dir).read("post_files").fillna({"account": ""})
-    assert rows(exported, *columns) == rows(tables["posts"], *columns)
-    assert len(earlier) == len(accounts)
-    for file, content in earlier.items():
-        assert file.read_bytes() == content
-        with file.open(newline="", encoding="utf-8") as lines:
-            assert {record[7] or None for record in csv.reader(lines)} == set(texts)
+    store, columns = Store(spark, out_dir), ["account", *POST_FIELDS]
+    assert rows(read_export(store), *columns) == rows(tables["posts"], *columns)
+    assert read_export(store, "Owls", day("2019-03-20")).count() == len(texts)
+    assert all(file.read_bytes() == content for file, content in earlier.items())
+    linked = [record for file in csv_files(out_dir, "post_files") for record in file]
+    assert {len(record) for record in linked} == {len(POST_FIELDS)}
+    delivered = [{record[7] or None for record in file} for file in csv_files(out_dir, "delivery")]
+    assert delivered == [set(texts)] * len(accounts)
+
+
+def csv_files(out_dir: str, table: str) -> list[list[list[str]]]:
+    """The records of each of a table's files, as the standard library reads them."""
+    texts = [file.read_bytes().decode() for file in Path(out_dir, table).rglob("*.csv")]
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
 
 
 def test_the_post_store_resumes_after_a_stop_in_mid_batch(spark, tables, out_dir):
@@ -142,7 +156,7 @@ def test_the_post_store_resumes_after_a_stop_in_mid_batch(spark, tables, out_dir
     ]
     store = Store(spark, out_dir)
     assert len(store.folders("post_store")) == 2
-    merging.merge_scrapes(store, merging.scraped_in(tables["posts"], day("2019-01-01")))
+    merging.merge_scrapes(store, tables["posts"].where("txt = 'first'"))
     assert_same_rows(store.read("post_store"), stored)
 
 
