@@ -3,12 +3,14 @@
 
 def whole(text: str) -> str:
     """A whole number, or null."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,10}}') THEN TRY_CAST({text} AS BIGINT) END"
+    fits = f"regexp_full_match({text}, '[0-9]{{1,10}}')"
+    return f"CASE WHEN {fits} THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def count(text: str) -> str:
     """A count that may be abbreviated, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,10}}(\.[0-9]+)?[千万]?') THEN CAST(trunc(
+    fits = rf"regexp_full_match({text}, '[0-9]{{1,10}}(\.[0-9]+)?[千万]?')"
+    return f"""CASE WHEN {fits} THEN CAST(trunc(
         TRY_CAST(regexp_extract({text}, '[0-9.]+') AS DOUBLE)
         * CASE right({text}, 1) WHEN '千' THEN 1000 WHEN '万' THEN 10000 ELSE 1 END
     ) AS BIGINT) END"""

@@ -1,4 +1,4 @@
-"""Forecasts of a game's audience, in the arena and on video, from who plays and on which weekday."""
+"""Forecasts of a game's audience, in the arena and on video, from its teams and its weekday."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

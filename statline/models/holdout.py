@@ -59,7 +59,8 @@ class Forecast(ABC):
             scored = scored.join(means, self.baseline_key, "left")
             baseline = F.coalesce("own_mean", baseline)
         model, naive = [
-            F.sqrt(F.avg(F.pow(F.col(name) - F.col("label"), 2))) for name in ("estimate", "baseline")
+            F.sqrt(F.avg(F.pow(F.col(name) - F.col("label"), 2)))
+            for name in ("estimate", "baseline")
         ]
         return scored.withColumn("baseline", baseline).agg(
             F.count("label").alias("scored_cnt"),

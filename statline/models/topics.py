@@ -51,7 +51,8 @@ def with_topic(posts: DataFrame, teams: DataFrame, topics: int = TOPICS) -> Data
             *kept, nothing.cast("int").alias("topic"), nothing.cast("string").alias("terms")
         )
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    vectors = counter.transform(documents)
     model = LDA(
         k=topics,
         seed=_SEED,

@@ -47,7 +47,8 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
             .join(onward, "dst")
             .select("src", F.col("beyond").alias("dst"), (F.col("hops") + stride).alias("hops"))
         )
-        shortest = settled.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        known = settled.unionByName(longer)
+        shortest = known.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         if not doubles:
             shortest = shortest.unionByName(jumps)
         paths, found = materialize_measuring(shortest, **measures)
@@ -186,5 +187,6 @@ def _extrapolated(products: list[float]) -> Column:
     """The weighted mean of a trail's scores whose changes cancel out best."""
     gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
     weights = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(gram)))
-    terms = [F.col("trail")[n + 1] * float(weight) for n, weight in enumerate(weights / weights.sum())]
+    weights /= weights.sum()
+    terms = [F.col("trail")[n + 1] * float(weight) for n, weight in enumerate(weights)]
     return F.greatest(sum(terms), F.lit(1.0))

@@ -25,7 +25,8 @@ _NOT_STARTED = "not_started"
 def harvest_season(store: Store, season_pages: DataFrame) -> None:
     """Append the new fetches' posts to `posts` and `post_files`, and the rest to `quarantine`."""
     done = store.read("harvested", like="fetch_id bigint")
-    with cached(season_search.page_items(season_pages.join(done, "fetch_id", "left_anti"))) as items:
+    fresh = season_pages.join(done, "fetch_id", "left_anti")
+    with cached(season_search.page_items(fresh)) as items:
         store.commit(
             **_post_writes(season_search.posts(items)),
             quarantine=append(quarantined(items, "season_pages")),
@@ -36,7 +37,8 @@ def harvest_season(store: Store, season_pages: DataFrame) -> None:
 def harvest_account_stats(store: Store, profile_pages: DataFrame) -> None:
     """Append the new fetches to `account_stats` and `account_files`, or else to `quarantine`."""
     done = store.read("harvested", like="profile_id bigint")
-    with cached(profiles.read_profiles(profile_pages.join(done, "profile_id", "left_anti"))) as read:
+    fresh = profile_pages.join(done, "profile_id", "left_anti")
+    with cached(profiles.read_profiles(fresh)) as read:
         stats = profiles.account_stats(read)
         store.commit(
             account_stats=append(stats),

@@ -161,10 +161,9 @@ def timeline_frontier(
     starts = profiles.with_first_post(profile_pages)
     pages = timelines.page_summaries(timelines.page_items(timeline_pages))
     with cached(timelines.crawl_states(starts, pages, cutoff)) as crawls:
-        open_crawls = crawls.where(F.col("state") == timelines.OPEN).select("profile_id", "next_url")
-        return Store(spark, out_dir).publish(
-            "crawls", crawls, work_list=replace(open_crawls, WITH_HEADER)
-        )
+        open_crawls = crawls.where(F.col("state") == timelines.OPEN)
+        work_list = replace(open_crawls.select("profile_id", "next_url"), WITH_HEADER)
+        return Store(spark, out_dir).publish("crawls", crawls, work_list=work_list)
 
 
 def season_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

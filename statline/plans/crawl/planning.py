@@ -49,7 +49,7 @@ def start_requests(
 
 
 def refresh_pages(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Cut each account's known posts into pages, newest first, each with the cursor that gets it."""
+    """Cut each account's known posts into pages, newest first, each with its cursor."""
     numbered = with_preceding(
         dated_posts(posts).select("account", "post_id", "posted_at"),
         ["account"],

@@ -142,7 +142,7 @@ def progress(cursors: DataFrame) -> DataFrame:
 
 
 def page_numbers(season_pages: DataFrame) -> DataFrame:
-    """Number the landed cursors by their shortest chain from a first page; null if none leads there."""
+    """Number the landed cursors by their shortest chain from a first page, if there is one."""
     is_first = F.col("page_cursor").isNull()
     links = materialize(
         fetches(season_pages)

@@ -26,14 +26,17 @@ def _items(pages: str) -> str:
     timestamp = captured("item", '(<span[^>]*class="[^"]*_timestamp[^>]*>)')
     return f"""(
         SELECT *, {captured("item", '^[^>]*data-item-id="([^"]+)"')} AS post_id,
-               make_timestamp(1000000 * {whole(captured(timestamp, 'data-time="([^"]*)"'))}) AS posted_at,
-               {decoded(captured("item", "<strong[^>]*fullname show-popup-with-id[^>]*>([^<]+)"))} AS tweeter,
+               make_timestamp(1000000 * {whole(captured(timestamp, 'data-time="([^"]*)"'))})
+                   AS posted_at,
+               {decoded(captured("item", "<strong[^>]*fullname show-popup-with-id[^>]*>([^<]+)"))}
+                   AS tweeter,
                coalesce(replace({text}, chr(10), ' '), '') AS txt,
                {_label('"ProfileTweet-reply"')} AS comment_cnt,
                {_label('"ProfileTweet-retweet"')} AS retweet_cnt,
                {_label(' js-actionFavorite"')} AS liked_cnt
         FROM (
-            SELECT * EXCLUDE (items), unnest(items) AS item, generate_subscripts(items, 1)::INT AS item_no
+            SELECT * EXCLUDE (items), unnest(items) AS item,
+                   generate_subscripts(items, 1)::INT AS item_no
             FROM (
                 SELECT * EXCLUDE (markup), string_split(
                     regexp_replace(markup, '{_POST_START}', chr(1) || '\\0', 'g'), chr(1)
@@ -66,8 +69,10 @@ def _total(name: str) -> str:
 
 
 PROFILES = f"""(
-    SELECT profile_id, url, string_split(url, '/')[-1] AS account, {utc("fetched_at")} AS fetched_at,
-           {decoded(captured("html", 'class="ProfileHeaderCard-name">[^<]*<a[^>]*>([^<]+)'))} AS account_name,
+    SELECT profile_id, url, string_split(url, '/')[-1] AS account,
+           {utc("fetched_at")} AS fetched_at,
+           {decoded(captured("html", 'class="ProfileHeaderCard-name">[^<]*<a[^>]*>([^<]+)'))}
+               AS account_name,
            {_total("tweets")} AS tweets_cnt, {_total("followers")} AS followers_cnt
     FROM profile_pages
 )"""
@@ -102,7 +107,8 @@ WITH named AS (
     SELECT *, shown IS DISTINCT FROM lag(shown) OVER (PARTITION BY url ORDER BY fetched_at) AS opens
     FROM named
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY url ORDER BY fetched_at)::INT AS version_no FROM marked
+    SELECT *, sum(opens::INT) OVER (PARTITION BY url ORDER BY fetched_at)::INT AS version_no
+    FROM marked
 )
 SELECT url, version_no, shown AS account_name, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY url ORDER BY version_no) AS valid_to,
@@ -138,14 +144,17 @@ QUALIFY candidate_no = min(candidate_no) OVER (PARTITION BY search_id)
 # DuckDB counts edits in bytes, so each character of the two names is first given a byte of its own.
 UNMATCHED_SEARCHES = f"""
 WITH lettered AS (
-    SELECT *, array_to_string(list_distinct(string_split(lower(name || searched_name), '')), '') AS letters,
+    SELECT *, array_to_string(list_distinct(string_split(lower(name || searched_name), '')), '')
+        AS letters,
            array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
     FROM {_CANDIDATES} WHERE name IS NOT NULL AND searched_name IS NOT NULL
 ), closest AS (
     SELECT search_id, name AS suggested_name, link AS suggested_link, levenshtein(
-               translate(lower(name), letters, bytes), translate(lower(searched_name), letters, bytes)
+               translate(lower(name), letters, bytes),
+               translate(lower(searched_name), letters, bytes)
            )::INT AS distance
-    FROM lettered QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY distance, candidate_no) = 1
+    FROM lettered
+    QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY distance, candidate_no) = 1
 )
 SELECT search_id, url, searched_name, coalesce(len(links), 0)::INT AS candidate_cnt,
        suggested_name, suggested_link, distance
@@ -187,12 +196,14 @@ GROUP BY account, page_cursor
 """
 
 CRAWL_PROGRESS = f"""
-SELECT account, count(*) AS fetch_cnt, count(DISTINCT page_cursor) FILTER (landed) AS landed_cursors,
+SELECT account, count(*) AS fetch_cnt,
+       count(DISTINCT page_cursor) FILTER (landed) AS landed_cursors,
        coalesce(any_value(still_open), 0) AS open_cursors,
        CASE WHEN open_cursors > 0 THEN 'open' WHEN bool_or(landed AND NOT has_more) THEN 'finished'
             ELSE 'stalled' END AS state
 FROM {_SEASON_PAGES}
-LEFT JOIN (SELECT account, count(*) AS still_open FROM ({SEASON_FRONTIER}) GROUP BY ALL) USING (account)
+LEFT JOIN (SELECT account, count(*) AS still_open FROM ({SEASON_FRONTIER}) GROUP BY ALL)
+    USING (account)
 GROUP BY account
 """
 
@@ -255,7 +266,8 @@ def _walk(cutoff: str) -> str:
 TIMELINE_FRONTIER = f"""{_walk("2019-01-01")}
 SELECT profile_id, state, page_no AS page_cnt, post_id AS last_post_id, posted_at AS last_posted_at,
        if(state = 'open', replace(url, 'social.example', 'social.example/i/profiles/show')
-          || '/timeline/tweets?{_PAGING}' || post_id || '&reset_error_state=false', NULL) AS next_url
+          || '/timeline/tweets?{_PAGING}' || post_id || '&reset_error_state=false',
+          NULL) AS next_url
 FROM walk JOIN profile_pages USING (profile_id) WHERE state IS NOT NULL
 """
 
@@ -293,11 +305,13 @@ WHERE url IS NOT NULL GROUP BY kind, url
 
 CRAWL_HEALTH = f"""
 WITH fetches AS (
-    SELECT 'account_searches' AS source, url, fetched_at, regexp_matches(html, '{_CANDIDATE}') AS good
+    SELECT 'account_searches' AS source, url, fetched_at,
+           regexp_matches(html, '{_CANDIDATE}') AS good
     FROM account_searches
     UNION ALL SELECT 'profile_pages', url, fetched_at,
         profile_id IN (SELECT profile_id FROM ({ACCOUNT_STATS_HARVEST})) FROM profile_pages
-    UNION ALL SELECT 'timeline_pages', url, fetched_at, readable FROM {_json_pages("timeline_pages")}
+    UNION ALL SELECT 'timeline_pages', url, fetched_at, readable
+    FROM {_json_pages("timeline_pages")}
     UNION ALL SELECT 'season_pages', url, fetched_at,
         if(contains(url, 'max_position='), readable, regexp_matches(body, '{_POST_START}'))
         FROM {_json_pages("season_pages")}
@@ -330,9 +344,11 @@ REFRESH_CURSOR_PLAN = f"""
 SELECT *, lag(last_post_id) OVER (PARTITION BY account ORDER BY page_no) AS max_position
 FROM (
     SELECT account, ((n - 1) // 20 + 1)::INT AS page_no, count(*)::INT AS post_cnt,
-           max(posted_at) AS newest_at, min(posted_at) AS oldest_at, arg_max(post_id, n) AS last_post_id
+           max(posted_at) AS newest_at, min(posted_at) AS oldest_at,
+           arg_max(post_id, n) AS last_post_id
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY account ORDER BY posted_at DESC, post_id DESC) AS n
+        SELECT *, row_number() OVER (PARTITION BY account ORDER BY posted_at DESC, post_id DESC)
+            AS n
         FROM {CURRENT_POSTS} WHERE posted_at IS NOT NULL
     )
     GROUP BY ALL
@@ -349,11 +365,15 @@ WITH placed AS (
     EXCEPT SELECT account, day FROM placed
 ), gaps AS (
     SELECT account, count(*)::INT AS gap, min(day) AS gap_start
-    FROM (SELECT *, day - row_number() OVER (PARTITION BY account ORDER BY day)::INT AS run FROM idle)
-    GROUP BY account, run QUALIFY row_number() OVER (PARTITION BY account ORDER BY gap DESC, run) = 1
+    FROM (
+        SELECT *, day - row_number() OVER (PARTITION BY account ORDER BY day)::INT AS run FROM idle
+    )
+    GROUP BY account, run
+    QUALIFY row_number() OVER (PARTITION BY account ORDER BY gap DESC, run) = 1
 )
 SELECT account, count(*) FILTER (inside) AS inside_cnt, count(*) FILTER (NOT inside) AS outside_cnt,
        count(*) FILTER (day IS NULL) AS undated_cnt,
-       (count(DISTINCT day) FILTER (inside))::INT AS active_days, coalesce(gap, 0) AS gap_days, gap_start
+       (count(DISTINCT day) FILTER (inside))::INT AS active_days, coalesce(gap, 0) AS gap_days,
+       gap_start
 FROM placed LEFT JOIN gaps USING (account) GROUP BY account, gap, gap_start
 """

@@ -117,10 +117,11 @@ def crawl_states(starts: DataFrame, pages: DataFrame, cutoff: date) -> DataFrame
 def walked_posts(
     starts: DataFrame, items: DataFrame, pages: DataFrame, crawls: DataFrame
 ) -> DataFrame:
-    """The posts of `crawls`: each profile's first post as page 0, then those of its walked pages."""
+    """The posts of `crawls`: each profile's first post as page 0, then its walked pages."""
     parents = starts.select("profile_id", "url", "account_name")
+    reaches = crawls.select("profile_id", "page_cnt").join(parents, "profile_id")
     walked = (
-        pages.join(crawls.select("profile_id", "page_cnt").join(parents, "profile_id"), "profile_id")
+        pages.join(reaches, "profile_id")
         .where(F.col("page_no") <= F.col("page_cnt"))
         .select("fetch_id", "url", "account_name")
     )

@@ -56,7 +56,8 @@ def spikes(posts: DataFrame) -> DataFrame:
     )
     compared = days.withColumn("recent", F.sort_array(F.collect_list("like_sum").over(recent)))
     size = F.size("recent")
-    median = (F.get("recent", F.shiftright(size - 1, 1)) + F.get("recent", F.shiftright(size, 1))) / 2
+    lower, upper = ((size - 1) / 2).cast("int"), (size / 2).cast("int")
+    median = (F.get("recent", lower) + F.get("recent", upper)) / 2
     return compared.select(
         "account",
         "day",

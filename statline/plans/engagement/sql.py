@@ -23,7 +23,9 @@ _DAY_MEASURES = """comment_avg, like_avg, retweet_avg, comment_max, liked_max, r
 
 DAILY_ENGAGEMENT = f"""
 WITH posted AS (FROM ({ACCOUNT_DAYS}) JOIN {TEAM_ACCOUNTS} USING (account)),
-listed AS (FROM ({CALENDAR_LONG}) JOIN (SELECT DISTINCT account, team_name FROM posted) USING (team_name)),
+listed AS (
+    FROM ({CALENDAR_LONG}) JOIN (SELECT DISTINCT account, team_name FROM posted) USING (team_name)
+),
 days AS (
     SELECT *, max(like_avg) OVER (PARTITION BY account) AS best
     FROM posted FULL JOIN listed USING (account, team_name, day)
@@ -59,7 +61,9 @@ ENGAGEMENT_CHART_SERIES = f"""
 SELECT team_id, team_name, count(*)::INT AS point_cnt, list(day::VARCHAR ORDER BY day) AS days,
        list(win ORDER BY day) AS win_bars, list(like_avg_ma5 ORDER BY day) AS like_line,
        list(day::VARCHAR ORDER BY day) FILTER (n % 14 = 1) AS tick_labels
-FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY day) AS n FROM ({DAILY_ENGAGEMENT}))
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY day) AS n FROM ({DAILY_ENGAGEMENT})
+)
 GROUP BY team_id, team_name
 """
 
@@ -123,11 +127,14 @@ GROUP BY game_id, side, team_name, won
 WEEKLY_LEAGUE_RANKING = f"""
 WITH weeks AS (
     SELECT team_name, date_trunc('week', day)::DATE AS week_start, league_id, count(*) AS post_cnt,
-           sum(coalesce(likes, 0) + coalesce(comments, 0) + coalesce(retweets, 0))::BIGINT AS interactions
+           sum(coalesce(likes, 0) + coalesce(comments, 0) + coalesce(retweets, 0))::BIGINT
+               AS interactions
     FROM {DATED_TEAM_POSTS} GROUP BY ALL
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY league_id, week_start ORDER BY interactions DESC)::INT AS place,
-           interactions / nullif(sum(interactions) OVER (PARTITION BY league_id, week_start), 0) AS share
+    SELECT *, rank() OVER (PARTITION BY league_id, week_start ORDER BY interactions DESC)::INT
+        AS place,
+           interactions / nullif(sum(interactions) OVER (PARTITION BY league_id, week_start), 0)
+               AS share
     FROM weeks
 )
 SELECT r.*, prior.place - r.place AS places_gained
@@ -202,7 +209,8 @@ SELECT account, month_start, count(*) AS post_cnt, count(followers_cnt) AS rated
 FROM (
     SELECT p.account, month_start, likes, followers_cnt
     FROM {CURRENT_POSTS} p
-    LEFT JOIN {PROFILES} s ON s.account = p.account AND followers_cnt > 0 AND fetched_at <= posted_at
+    LEFT JOIN {PROFILES} s ON s.account = p.account AND followers_cnt > 0
+        AND fetched_at <= posted_at
     WHERE posted_at IS NOT NULL AND likes IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY p.account, post_id ORDER BY fetched_at DESC, profile_id DESC
@@ -215,7 +223,9 @@ FOLLOWER_GROWTH = f"""
 WITH kept AS (
     SELECT account, fetched_at::DATE AS day, followers_cnt AS followers
     FROM {PROFILES} WHERE followers_cnt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account, day ORDER BY fetched_at DESC, profile_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account, day ORDER BY fetched_at DESC, profile_id DESC
+    ) = 1
 ), steps AS (
     SELECT *, lag(day) OVER days AS previous_day, followers - lag(followers) OVER days AS gain
     FROM kept WINDOW days AS (PARTITION BY account ORDER BY day)

@@ -43,7 +43,8 @@ def unreadable_lines(calendars: DataFrame) -> DataFrame:
 
 def rebuilt_calendars(games: DataFrame) -> DataFrame:
     """Both sheets of every league as its results imply them, one line per day of its season."""
-    outcomes = sides(results(games)).groupBy(*TEAM_KEY, "game_date").agg(_day_outcome().alias("win"))
+    played = sides(results(games))
+    outcomes = played.groupBy(*TEAM_KEY, "game_date").agg(_day_outcome().alias("win"))
     seasons = outcomes.groupBy(*TEAM_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("game_date", "win"))).alias("win_by_day")
     )

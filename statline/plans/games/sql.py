@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT sheet, flags, try_strptime(day_label, '%d-%b-%y')::DATE AS day,
            unnest(team_names) AS team_name, generate_subscripts(team_names, 1) AS position
     FROM calendars
-    WHERE sheet IN ('game', 'win') AND regexp_full_match(day_label, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}')
+    WHERE sheet IN ('game', 'win')
+        AND regexp_full_match(day_label, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}')
 )
 SELECT team_name, day, max(flags[position]) FILTER (sheet = 'game') AS game_flag,
        max(flags[position]) FILTER (sheet = 'win') AS win_flag
@@ -16,7 +17,8 @@ FROM cells WHERE team_name IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 
 CALENDARS_FROM_GAMES = f"""
 WITH sides AS {SIDES}, days AS (
-    SELECT league_id, unnest(generate_series(min(game_date), max(game_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT league_id,
+           unnest(generate_series(min(game_date), max(game_date), INTERVAL 1 DAY))::DATE AS day
     FROM sides GROUP BY league_id
 ), cells AS (
     FROM days JOIN (SELECT DISTINCT league_id, team_name FROM sides) USING (league_id)
@@ -69,14 +71,16 @@ JOIN {_side_stats("visitor", "home")} v USING (team_name)
 # Each side of a result with the signed length of the run that it extends.
 _RUNS = f"""(
     WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY league_id, team_name ORDER BY game_date, game_id) AS n
+        SELECT *, row_number() OVER (PARTITION BY league_id, team_name ORDER BY game_date, game_id)
+            AS n
         FROM {SIDES}
     ), runs AS (
         SELECT *, n - row_number() OVER (PARTITION BY league_id, team_name, won ORDER BY n) AS run
         FROM numbered
     )
     SELECT *, if(won, 1, -1)
-              * row_number() OVER (PARTITION BY league_id, team_name, won, run ORDER BY n) AS run_length
+              * row_number() OVER (PARTITION BY league_id, team_name, won, run ORDER BY n)
+                  AS run_length
     FROM runs
 )"""
 
@@ -87,7 +91,8 @@ SELECT *, row_number() OVER (
 FROM (
     SELECT league_id, team_name, count(*) FILTER (won) AS win_cnt,
            count(*) FILTER (NOT won) AS loss_cnt, win_cnt / count(*) AS win_rate,
-           sum(margin)::BIGINT AS point_diff, greatest(max(run_length), 0)::INT AS longest_win_streak
+           sum(margin)::BIGINT AS point_diff,
+           greatest(max(run_length), 0)::INT AS longest_win_streak
     FROM {_RUNS} GROUP BY league_id, team_name
 )
 """
@@ -96,7 +101,8 @@ STREAK_ATTENDANCE = f"""
 SELECT league_id, streak, count(*) AS game_cnt, avg(attendance) AS attend_mean,
        avg(attendance / largest) AS fill_mean, count(*) FILTER (attendance = largest) AS sellout_cnt
 FROM (
-    SELECT *, lag(run_length, 1, 0) OVER (PARTITION BY league_id, team_name ORDER BY n)::INT AS streak,
+    SELECT *, lag(run_length, 1, 0) OVER (PARTITION BY league_id, team_name ORDER BY n)::INT
+        AS streak,
            max(attendance) OVER (PARTITION BY league_id, team_name, side) AS largest
     FROM {_RUNS}
 )

@@ -26,7 +26,9 @@ def value_correlations(mart: DataFrame) -> DataFrame:
         .dropna()
         .withColumn("level", F.round("value", RANK_DECIMALS))
     )
-    ranked = with_mean_rank(pairs, ["measure"], {"factor_rank": "level", "value_rank": "total_value"})
+    ranked = with_mean_rank(
+        pairs, ["measure"], {"factor_rank": "level", "value_rank": "total_value"}
+    )
     both_vary = (F.min("value") < F.max("value")) & (F.min("total_value") < F.max("total_value"))
     found = ranked.groupBy(F.col("measure").alias("driver")).agg(
         F.count("*").alias("n"),

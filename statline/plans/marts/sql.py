@@ -19,14 +19,16 @@ LEFT JOIN (
     FROM {SIDES} GROUP BY team_name
 ) USING (team_name)
 LEFT JOIN (
-    SELECT team_name, count(*) AS posted, avg(likes) AS like_avg FROM {TEAM_POSTS} GROUP BY team_name
+    SELECT team_name, count(*) AS posted, avg(likes) AS like_avg FROM {TEAM_POSTS}
+    GROUP BY team_name
 ) USING (team_name)
 LEFT JOIN (
     SELECT team_name, avg(viewer_avg) AS viewer_avg
     FROM teams JOIN ({GAME_VIEWER_RECORDS}) ON team_name IN (home, visit) GROUP BY team_name
 ) USING (team_name)
 LEFT JOIN (
-    SELECT team_name, arg_max(total_value, edition) AS total_value FROM {TEAM_VALUES} GROUP BY team_name
+    SELECT team_name, arg_max(total_value, edition) AS total_value FROM {TEAM_VALUES}
+    GROUP BY team_name
 ) USING (team_name)
 """
 
@@ -62,7 +64,8 @@ WITH pairs AS (
     FROM pairs
     WINDOW by_x AS (PARTITION BY driver ORDER BY level), by_y AS (PARTITION BY driver ORDER BY y)
 ), measured AS (
-    SELECT driver, corr(y, x) AS pearson, corr(y_rank, x_rank) AS spearman, regr_slope(y, x) AS slope
+    SELECT driver, corr(y, x) AS pearson, corr(y_rank, x_rank) AS spearman,
+           regr_slope(y, x) AS slope
     FROM ranked GROUP BY driver HAVING count(DISTINCT x) > 1 AND count(DISTINCT y) > 1
 )
 SELECT driver, (SELECT count(*) FROM pairs WHERE pairs.driver = factors.driver) AS n,

@@ -13,7 +13,7 @@ MIN_MUTUAL_POSTS = 3
 
 
 def mention_edges(posts: DataFrame) -> DataFrame:
-    """An edge from each account to every other handle it mentions, weighted by its posts that do."""
+    """An edge from each account to every other handle it mentions, weighted by such posts."""
     mentioned = current_posts(posts, handles=mentions(F.col("txt"))).select(
         F.lower("account").alias("src"), F.explode("handles").alias("dst")
     )

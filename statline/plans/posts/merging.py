@@ -93,7 +93,8 @@ def merge_outcomes(target: DataFrame, incoming: DataFrame, how: str = "full") ->
         .when(F.col("offered.seen_at") > F.col("stored.seen_at"), "updated")
         .otherwise("stale")
     )
-    winner = F.when(outcome.isin("inserted", "updated"), F.col("offered")).otherwise(F.col("stored"))
+    is_taken = outcome.isin("inserted", "updated")
+    winner = F.when(is_taken, F.col("offered")).otherwise(F.col("stored"))
     return both.select(*POST_KEY, outcome.alias("outcome"), winner.alias("winner")).select(
         *POST_KEY, "outcome", "winner.*"
     )

@@ -6,7 +6,8 @@ from statline.plans.sql import CURRENT_POSTS, TYPED_POSTS
 CLEAN_POSTS = f"""
 SELECT DISTINCT account, post_id, scraped_at, comments AS comment_cnt, likes AS liked_cnt,
        retweets AS retweet_cnt, posted_at, day, hour(posted_at)::INT AS hour_of_day,
-       concat_ws(',', if(comments IS NULL, 'comment_cnt', NULL), if(likes IS NULL, 'liked_cnt', NULL),
+       concat_ws(',', if(comments IS NULL, 'comment_cnt', NULL),
+                 if(likes IS NULL, 'liked_cnt', NULL),
                  if(retweets IS NULL, 'retweet_cnt', NULL), if(day IS NULL, 'post_time', NULL)
        ) AS problems
 FROM {TYPED_POSTS}
@@ -30,7 +31,8 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^,\r\n]*)'
 _FILE_POSTS = rf"""(
     WITH records AS (
         SELECT file_path, modified_at, string_split(file_path, '/')[-1] AS file_name,
-               unnest(regexp_extract_all(csv_text, '({_FIELD}(?:,{_FIELD})*)(?:\r?\n|$)', 1)) AS line
+               unnest(regexp_extract_all(csv_text, '({_FIELD}(?:,{_FIELD})*)(?:\r?\n|$)', 1))
+                   AS line
         FROM post_files
     ), fields AS (
         SELECT *, [
@@ -68,7 +70,8 @@ FROM decided
 """
 
 POST_FILES_EXPORT = f"""
-SELECT account, run_day, account || ' Tweets (' || strftime(run_day, '%d%m') || ').csv' AS file_name,
+SELECT account, run_day,
+       account || ' Tweets (' || strftime(run_day, '%d%m') || ').csv' AS file_name,
        count(*) AS record_cnt, count(DISTINCT post_id) AS post_cnt,
        coalesce(sum(length(txt)), 0)::BIGINT AS txt_chars
 FROM (SELECT *, {utc("scraped_at")}::DATE AS run_day FROM posts)

@@ -67,7 +67,7 @@ def team_values(charts: DataFrame) -> DataFrame:
 
 
 def value_growth(charts: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each roster team's value per edition, its growth in a year, and its league place and share."""
+    """Each roster team's value per edition, its yearly growth, and its league place and share."""
     valued = team_values(charts).join(teams.select("team_name", "league_id"), "team_name")
     year_before = Window.partitionBy("team_name").orderBy("edition").rangeBetween(-1, -1)
     return with_place_and_share(valued, ["league_id", "edition"], "total_value").select(

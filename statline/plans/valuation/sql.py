@@ -34,7 +34,8 @@ SELECT v.team_name, v.edition, v.league_id, v.total_value,
        v.total_value / nullif(prior.total_value, 0) AS growth_ratio,
        rank() OVER (league ORDER BY v.total_value DESC)::INT AS place,
        v.total_value / nullif(sum(v.total_value) OVER league, 0) AS league_share
-FROM valued v LEFT JOIN valued prior ON prior.team_name = v.team_name AND prior.edition = v.edition - 1
+FROM valued v
+LEFT JOIN valued prior ON prior.team_name = v.team_name AND prior.edition = v.edition - 1
 WINDOW league AS (PARTITION BY v.league_id, v.edition)
 """
 

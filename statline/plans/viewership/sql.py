@@ -24,7 +24,8 @@ _ENTRIES = f"""(
            {whole("(entry ->> 'visit_score')")} AS visit_score,
            {whole("(entry ->> 'home_score')")} AS home_score
     FROM (
-        SELECT feed_id, league_id, fetched_at, listed.key AS game_date, unnest(listed.value) AS entry,
+        SELECT feed_id, league_id, fetched_at, listed.key AS game_date,
+               unnest(listed.value) AS entry,
                generate_subscripts(listed.value, 1)::INT AS entry_no
         FROM (SELECT * EXCLUDE (days), unnest(map_entries(days)) AS listed FROM {_FEEDS})
     )

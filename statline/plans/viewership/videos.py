@@ -46,7 +46,8 @@ def page_replays(game_pages: DataFrame) -> DataFrame:
     """The replay figures of every fetch that has a mid and a replay, worked out within its row."""
     replays = F.filter(_items(), lambda item: html.first_text(item, TAG) == REPLAY_TAG)
     labels = F.transform(replays, lambda item: html.first_text(item, VIEWS))
-    pages = with_once(game_pages, mid=_mid(), views=F.array_compact(F.transform(labels, view_count)))
+    readable = F.array_compact(F.transform(labels, view_count))
+    pages = with_once(game_pages, mid=_mid(), views=readable)
     total = F.aggregate("views", F.lit(0.0), lambda so_far, views: so_far + views)
     return pages.where(F.col("mid").isNotNull() & (F.size("views") > 0)).select(
         "mid",

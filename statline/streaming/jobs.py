@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statline.operators.reuse import materialize, side_by_side
 from statline.plans.crawl import season_search
 from statline.plans.engagement.daily import account_days
-from statline.plans.posts.records import POST_KEY, undated_rows
+from statline.plans.posts.records import undated_rows
+from statline.plans.posts.rollup import DAY_KEY
 from statline.plans.viewership import feeds, videos
 from statline.sources.store import Store, append
 from statline.sources.tables import read_table, scan_table, stream_table
@@ -52,7 +53,7 @@ def stream_daily_engagement(
     days, _ = side_by_side(
         spark,
         [
-            partial(keep_table, account_days(rows), store, "account_days", ["account", "day"], pace),
+            partial(keep_table, account_days(rows), store, "account_days", DAY_KEY, pace),
             partial(run_stream, undated_rows(rows), quarantine, set_aside, pace),
         ],
     )

@@ -39,7 +39,9 @@ def apply_to_posts(profiles: DataFrame, items: DataFrame, commit: Commit) -> Non
     """Append a batch of items to `posts`, and what gave no post to `quarantine`."""
     with cached(items):
         season, timeline = _by_source(items)
-        problems = quarantined(season, "season_pages").union(quarantined(timeline, "timeline_pages"))
+        problems = quarantined(season, "season_pages").union(
+            quarantined(timeline, "timeline_pages")
+        )
         commit(posts=append(ingested_posts(items, profiles)), quarantine=append(problems))
 
 

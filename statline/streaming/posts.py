@@ -105,7 +105,7 @@ def total_changes(newer: DataFrame) -> DataFrame:
 
 
 def newer_scrapes(counts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each post's latest scrape if it is newer than the stored one, which comes along as `known`."""
+    """Each post's latest scrape if it is newer than the stored one, which becomes `known`."""
     known = stored.select(*POST_KEY, F.struct("scraped_at", *COUNTS).alias("known"))
     return (
         greatest_by(counts, POST_KEY, ["scraped_at"])
@@ -122,10 +122,8 @@ def apply_to_totals(store: Store, counts: DataFrame, commit: Commit) -> None:
         return rows.groupBy("account").agg(*sums, F.max("last_scraped_at").alias("last_scraped_at"))
 
     with cached(newer_scrapes(counts, store.read("post_counts", like=counts))) as newer:
-        commit(
-            post_counts=upsert(newer.drop("known"), POST_KEY),
-            account_totals=store.merged("account_totals", total_changes(newer), ["account"], add_up),
-        )
+        totals = store.merged("account_totals", total_changes(newer), ["account"], add_up)
+        commit(post_counts=upsert(newer.drop("known"), POST_KEY), account_totals=totals)
 
 
 def new_events(posts: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ WITH moments AS (
            epoch(posted_at - lag(posted_at) OVER (PARTITION BY account ORDER BY posted_at)) AS gap
     FROM {TYPED_POSTS} WHERE posted_at IS NOT NULL GROUP BY account, posted_at
 )
-SELECT account, min(posted_at) AS started_at, max(posted_at) AS ended_at, sum(posted)::BIGINT AS post_cnt
+SELECT account, min(posted_at) AS started_at, max(posted_at) AS ended_at,
+       sum(posted)::BIGINT AS post_cnt
 FROM (
     SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY account ORDER BY posted_at) AS burst
     FROM moments

@@ -64,7 +64,9 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         content = self.open[-1].content
         if self.open[-1].tag != "script":
-            content.append((content.pop() if content and isinstance(content[-1], str) else "") + data)
+            content.append(
+                (content.pop() if content and isinstance(content[-1], str) else "") + data
+            )
 
 
 def parse(page: str | None) -> Node:

@@ -45,7 +45,7 @@ def applied(spark: SparkSession, function: Callable, values: list, kind: str = "
 
 @contextmanager
 def stopped_before_commit(number: int) -> Iterator[None]:
-    """Expect the block's job to die when commit `number` has written its files but is unpublished."""
+    """Expect the block's job to die when commit `number` is written but not yet published."""
     with _stopped(number, published=False):
         yield
 

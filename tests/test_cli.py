@@ -9,7 +9,9 @@ def test_every_job_is_a_command_with_its_settings():
     parser = build_parser()
     for name, job in all_jobs().items():
         assert parser.parse_args([name, "data"]).job is job
-    options = parser.parse_args("listed_account_harvest data --accounts a b --cutoff 2019-02-03".split())
+    options = parser.parse_args(
+        "listed_account_harvest data --accounts a b --cutoff 2019-02-03".split()
+    )
     assert (options.accounts, options.cutoff) == (["a", "b"], day("2019-02-03"))
 
 
@@ -23,5 +25,8 @@ def test_a_report_is_shown_and_kept_in_the_output_folder(spark, tables, out_dir,
 def test_a_stream_takes_its_pace(spark, tables, out_dir):
     tables.add("posts", post("owls", 1, None, 9))
     tables.add("posts", post("owls", 2, None, 8))
-    main(["stream_account_totals", tables.path, "--files-per-batch", "1", "--out-dir", out_dir], spark)
+    main(
+        ["stream_account_totals", tables.path, "--files-per-batch", "1", "--out-dir", out_dir],
+        spark,
+    )
     assert Store(spark, out_dir).marks == {"batch_id": 1}

@@ -45,11 +45,21 @@ def test_each_search_is_either_matched_or_up_for_review(spark, tables, out_dir):
     fan = account_box("Owls", "/fan", verified=False)
     tables.add(
         "account_searches",
-        search_page(1, "Owls", fan, account_box("\n Fox &amp; Co&nbsp;", "/fox"), account_box("Owls", "/o")),
-        search_page(2, "%C3%96wls", account_box("Elks", "/e"), account_box("OWLS", "/a"), account_box("owls", "/b")),
+        search_page(
+            1, "Owls", fan, account_box("\n Fox &amp; Co&nbsp;", "/fox"), account_box("Owls", "/o")
+        ),
+        search_page(
+            2,
+            "%C3%96wls",
+            account_box("Elks", "/e"),
+            account_box("OWLS", "/a"),
+            account_box("owls", "/b"),
+        ),
         search_page(3, "Owls", ERROR_PAGE),
     )
-    assert rows(jobs.account_match(spark, tables.path)) == [(1, "Owls", 1, "Fox & Co", f"{SITE}/fox", False)]
+    assert rows(jobs.account_match(spark, tables.path)) == [
+        (1, "Owls", 1, "Fox & Co", f"{SITE}/fox", False)
+    ]
     own = jobs.account_match(spark, tables.path, same_team_only=True)
     assert rows(own, "candidate_no", "is_searched_team") == [(2, True)]
     jobs.unmatched_searches(spark, tables.path, out_dir)
@@ -93,7 +103,9 @@ def test_the_season_harvest_appends_each_fetch_once(spark, tables, out_dir):
 
 def test_cursors_are_numbered_through_circles_and_open_ones_listed(spark, tables, out_dir):
     follows = [("A", "B"), ("A", "B"), ("B", "A"), ("B", "lost"), ("island", "never")]
-    pages = [season_page(n, "owls", own, json_body(cursor=then)) for n, (own, then) in enumerate(follows)]
+    pages = [
+        season_page(n, "owls", own, json_body(cursor=then)) for n, (own, then) in enumerate(follows)
+    ]
     tables.add(
         "season_pages",
         *pages,
@@ -124,7 +136,9 @@ def test_a_timeline_crawl_stops_for_the_first_reason_on_its_way(spark, tables, o
     }
     fetches = [(crawl, *page) for crawl, pages in crawls.items() for page in pages]
     tables.add("timeline_pages", *[timeline_page(n, *fetch) for n, fetch in enumerate(fetches)])
-    tables.add("profile_pages", *[profile_page(n, "owls", "Owls", post_item(9)) for n in range(1, 6)])
+    tables.add(
+        "profile_pages", *[profile_page(n, "owls", "Owls", post_item(9)) for n in range(1, 6)]
+    )
     tables.add("profile_pages", profile_page(6, "owls", "Owls", post_item(None), post_item(9)))
     frontier = jobs.timeline_frontier(spark, tables.path, out_dir)
     assert rows(frontier, "profile_id", "state", "page_cnt", "last_post_id") == [
@@ -163,21 +177,33 @@ def test_an_open_crawl_continues_where_the_last_harvest_ended(spark, tables, out
     assert rows(harvest(), "page_no", "post_id") == [(0, "9"), (1, "7"), (2, "5"), (2, "6")]
     store = Store(spark, out_dir)
     assert rows(read_export(store), "account", "run_day") == [("owls", day("2019-04-30"))] * 4
-    assert rows(store.read("account_files"), *ACCOUNT_FIELDS) == [(12, f"{SITE}/owls", " Owls", None)]
+    assert rows(store.read("account_files"), *ACCOUNT_FIELDS) == [
+        (12, f"{SITE}/owls", " Owls", None)
+    ]
     assert rows(store.read("quarantine")) == [("timeline_pages", 2, None, "unreadable_page")]
 
 
 def test_the_official_harvest_reports_searches_without_an_account(spark, tables, out_dir):
     tables.add("teams", team("Owls"), team("Foxes", "foxes"))
-    tables.add("account_searches", search_page(1, "Owls", account_box("Owls", "/owls")), search_page(2, "Foxes"))
-    tables.add("profile_pages", *[profile_page(n, who, who, post_item(n)) for n, who in enumerate(["owls", "foxes"])])
+    tables.add(
+        "account_searches",
+        search_page(1, "Owls", account_box("Owls", "/owls")),
+        search_page(2, "Foxes"),
+    )
+    tables.add(
+        "profile_pages",
+        *[profile_page(n, who, who, post_item(n)) for n, who in enumerate(["owls", "foxes"])],
+    )
     posts = jobs.official_account_harvest(spark, tables.path, out_dir)
     assert rows(posts, "link") == [(f"{SITE}/owls/status/0",)]
     assert rows(Store(spark, out_dir).read("review_list"), "searched_name") == [("Foxes",)]
 
 
 def test_posts_of_a_page_without_a_profile_stay_and_are_reported(spark, tables, out_dir):
-    tables.add("timeline_pages", timeline_page(1, 7, 1, json_body(post_item(1), post_item(2, None), declared=5)))
+    tables.add(
+        "timeline_pages",
+        timeline_page(1, 7, 1, json_body(post_item(1), post_item(2, None), declared=5)),
+    )
     posts = jobs.timeline_post_extract(spark, tables.path, out_dir)
     assert rows(posts, "post_id", "account_name", "link") == [("1", None, None)]
     store = Store(spark, out_dir)
@@ -186,19 +212,31 @@ def test_posts_of_a_page_without_a_profile_stay_and_are_reported(spark, tables,
 
 
 def test_account_statistics_are_appended_once_by_run_day(spark, tables, out_dir):
-    tables.add("profile_pages", profile_page(1, "owls", "Owls", followers="1.2万"), profile_page(2, "owls", None))
+    tables.add(
+        "profile_pages",
+        profile_page(1, "owls", "Owls", followers="1.2万"),
+        profile_page(2, "owls", None),
+    )
     jobs.account_stats_harvest(spark, tables.path, out_dir)
     tables.add("profile_pages", profile_page(3, "owls", "Owls", followers=7, fetched="2020-04-30"))
     stats = jobs.account_stats_harvest(spark, tables.path, out_dir)
-    assert rows(stats, "profile_id", "followers_cnt", "run_stamp") == [(1, None, "3004"), (3, 7, "3004")]
+    assert rows(stats, "profile_id", "followers_cnt", "run_stamp") == [
+        (1, None, "3004"),
+        (3, 7, "3004"),
+    ]
     store = Store(spark, out_dir)
-    assert rows(store.read("account_files"), "run_day") == [(day("2019-04-30"),), (day("2020-04-30"),)]
+    assert rows(store.read("account_files"), "run_day") == [
+        (day("2019-04-30"),),
+        (day("2020-04-30"),),
+    ]
     assert rows(store.read("quarantine"), "profile_id") == [(2,)]
 
 
 def test_later_and_late_fetches_are_merged_into_the_name_history(spark, tables, out_dir):
     def merge(*fetches):
-        pages = [profile_page(n, "owls", name, fetched=f"2019-01-0{date}") for n, date, name in fetches]
+        pages = [
+            profile_page(n, "owls", name, fetched=f"2019-01-0{date}") for n, date, name in fetches
+        ]
         tables.add("profile_pages", *pages)
         history = jobs.account_name_history(spark, tables.path, out_dir)
         return rows(history, "version_no", "account_name", "valid_to", "fetch_cnt")
@@ -215,7 +253,10 @@ def test_later_and_late_fetches_are_merged_into_the_name_history(spark, tables,
 
 @pytest.mark.parametrize("minutes_apart", [0, 25])
 def test_refresh_pages_chain_their_cursors(spark, tables, minutes_apart):
-    times = [f"2019-01-05 {n * minutes_apart // 60:02d}:{n * minutes_apart % 60:02d}:00" for n in range(7)]
+    times = [
+        f"2019-01-05 {n * minutes_apart // 60:02d}:{n * minutes_apart % 60:02d}:00"
+        for n in range(7)
+    ]
     tables.add("posts", *[post("owls", n, time) for n, time in enumerate(times)])
     plan = jobs.refresh_cursor_plan(spark, tables.path, page_size=3)
     assert rows(plan, "page_no", "post_cnt", "last_post_id", "max_position") == [

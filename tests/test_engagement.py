@@ -44,7 +44,8 @@ def test_the_daily_table_overlays_calendars_and_replaces_itself(spark, league, o
     )
     jobs.daily_engagement(spark, league.path, out_dir)
     series = jobs.daily_engagement(spark, league.path, out_dir)
-    assert [row[1:] for row in rows(series, "day", "tweets_cnt", "has_game", "win", "like_avg_ma5")] == [
+    by_day = rows(series, "day", "tweets_cnt", "has_game", "win", "like_avg_ma5")
+    assert [row[1:] for row in by_day] == [
         (1, 0, 0, None),
         (1, 90, 30, None),
         (1, 0, 90, None),

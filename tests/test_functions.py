@@ -47,7 +47,10 @@ def test_grouped_numbers_lose_their_commas(check):
 def test_only_real_instants_in_the_exact_form_are_times(check):
     check(
         times.parse_time,
-        {"2019-03-10 02:30:00": at("2019-03-10 02:30"), "2020-02-29 00:00:59": at("2020-02-29 00:00:59")}
+        {
+            "2019-03-10 02:30:00": at("2019-03-10 02:30"),
+            "2020-02-29 00:00:59": at("2020-02-29 00:00:59"),
+        }
         | dict.fromkeys(["2019-02-30 00:00:00", "2019-01-01 24:00:00", "2019-01-01 00:00:60"])
         | dict.fromkeys(["2019-1-01 00:00:00", "2019-01-01", "2019-01-01 00:00:00\n", None]),
     )
@@ -85,11 +88,15 @@ def test_hashtags_and_mentions_count_once_in_any_case(check):
 def test_percent_coding_agrees_with_the_standard_library(check):
     names = ["Sotó & Sons", "a+b*c~d-e_f.g", "100%", "St. O'Hare/北"]
     check(urls.percent_encode, {name: quote(name, safe="") for name in names})
-    check(urls.percent_decode, {x: unquote(x) for x in ["a+b%20c", "%C3%A9", "50%", "%zz%4", "%FF"]})
+    check(
+        urls.percent_decode, {x: unquote(x) for x in ["a+b%20c", "%C3%A9", "50%", "%zz%4", "%FF"]}
+    )
 
 
 def test_keys_are_read_out_of_urls(check):
-    check(urls.season_account, {"?q=from%3Aowls%20since%3Ax%20since%3A": "owls", "?q=from%3Ax": None})
+    check(
+        urls.season_account, {"?q=from%3Aowls%20since%3Ax%20since%3A": "owls", "?q=from%3Ax": None}
+    )
     check(urls.cursor, {"?max_position=A-1&x": "A-1", "?max_position=": "", "?x=1": None})
     check(lambda url: urls.parameter(url, "mid"), {"?amid=1&mid=7:1 2#x": "7:1 2", "/index": None})
 
@@ -101,7 +108,16 @@ def test_every_entity_decodes_as_in_the_standard_library(check):
 
 
 def test_entities_that_name_no_character_stay(check):
-    kept = ["&#0;", "&#xD800;", "&#x110000;", "&#99999999999999999999;", "&#x;", "&#12ab;", "", None]
+    kept = [
+        "&#0;",
+        "&#xD800;",
+        "&#x110000;",
+        "&#99999999999999999999;",
+        "&#x;",
+        "&#12ab;",
+        "",
+        None,
+    ]
     check(decode_entities, {entity: entity for entity in kept})
 
 
@@ -117,12 +133,15 @@ def test_csv_is_cut_and_written_as_by_the_standard_library(spark):
     chance = random.Random(3)
 
     def field():
-        return "".join(chance.choices(['"', ",", "\n", "\r\n", "\\", " ", "é"], k=chance.randrange(4)))
+        return "".join(
+            chance.choices(['"', ",", "\n", "\r\n", "\\", " ", "é"], k=chance.randrange(4))
+        )
 
     files = [[[field() for _ in range(3)] for _ in range(4)] for _ in range(200)]
     texts = []
     for records in files:
-        csv.writer(buffer := io.StringIO(), lineterminator=chance.choice(["\n", "\r\n"])).writerows(records)
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator=chance.choice(["\n", "\r\n"])).writerows(records)
         texts.append(buffer.getvalue())
 
     def parse(file):

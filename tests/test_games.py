@@ -59,7 +59,8 @@ def test_streaks_run_through_home_and_away_games(tables):
     ]
     lines[3] = game(3, "2019-01-04", "Foxes", "Owls")
     tables.add("games", *lines, {**lines[0], "game_id": 9})
-    assert rows(crowds.attendance_by_streak(tables["games"]), "streak", "attend_mean", "sellout_cnt") == [
+    by_streak = crowds.attendance_by_streak(tables["games"])
+    assert rows(by_streak, "streak", "attend_mean", "sellout_cnt") == [
         (-3, 105, 1),
         (-2, 104, 0),
         (0, 100, 0),
@@ -81,7 +82,12 @@ def season(request, tables):
     chance = random.Random(6)
     names = ["Hub"] * 6 + list("ABCDEFGH")
     lines = [
-        game(n, f"2019-01-{chance.randint(10, 20)}", *chance.sample(names, 2), (chance.randrange(3), 1))
+        game(
+            n,
+            f"2019-01-{chance.randint(10, 20)}",
+            *chance.sample(names, 2),
+            (chance.randrange(3), 1),
+        )
         for n in range(60)
     ]
     apart = [game(70, "2019-01-01", "X", "Y"), game(71, "2019-01-01", "A", "B", league_id=2)]
@@ -105,7 +111,9 @@ def test_strength_ratings_solve_their_equations(spark, season):
         wins[league, home if home_won else visitor] += 1
     assert [row[:4] for row in found] == sorted((*key, len(met[key]), wins[key]) for key in met)
     for league, name, played, won, rating in found:
-        assert (2 + played) * rating == pytest.approx(1 + won - played / 2 + sum(met[league, name]), abs=1e-9)
+        assert (2 + played) * rating == pytest.approx(
+            1 + won - played / 2 + sum(met[league, name]), abs=1e-9
+        )
 
 
 def test_elo_ratings_match_a_replay_of_the_season(spark, season):
@@ -116,6 +124,8 @@ def test_elo_ratings_match_a_replay_of_the_season(spark, season):
         chance = 1 / (1 + 10 ** ((guest - host - 100) / 400))
         ratings[league, home] += 20 * (home_won - chance)
         ratings[league, visitor] -= 20 * (home_won - chance)
-        expected.append((game_id, league, host, guest, chance, ratings[league, home], ratings[league, visitor]))
+        expected.append(
+            (game_id, league, host, guest, chance, ratings[league, home], ratings[league, visitor])
+        )
     found = rows(elo.rating_history(read_table(spark, data_dir, "games"), *limit))
     assert found == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]

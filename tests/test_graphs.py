@@ -66,7 +66,9 @@ def test_components_are_named_after_their_least_node(spark):
         pytest.param([(0, 1, 1)], id="one edge"),
         pytest.param([(0, 1, 1), (1, 0, 5)], id="pair"),
         pytest.param([(n, (n + 1) % 5, 1) for n in range(5)] + [(9, 0, 1)], id="circle"),
-        pytest.param([(0, n, n) for n in range(1, 40)] + [(n, 0, 1) for n in range(1, 30)], id="hub"),
+        pytest.param(
+            [(0, n, n) for n in range(1, 40)] + [(n, 0, 1) for n in range(1, 30)], id="hub"
+        ),
     ],
 )
 def test_pagerank_solves_its_equations(spark, edges):
@@ -85,7 +87,9 @@ def test_influence_on_the_given_posts(spark):
 
 def test_a_link_needs_three_posts_each_way(spark, tables):
     said = [("Owls", "@FOX @elk @owls", 3), ("fox", "@owls @owls", 3), ("elk", "@owls @owls", 2)]
-    tables.add("posts", *[post(who, n, None, txt=txt) for who, txt, times in said for n in range(times)])
+    tables.add(
+        "posts", *[post(who, n, None, txt=txt) for who, txt, times in said for n in range(times)]
+    )
     assert rows(jobs.mention_circles(spark, tables.path)) == [
         ("elk", "elk", 1, 0),
         ("fox", "fox", 2, 1),

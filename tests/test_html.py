@@ -16,8 +16,17 @@ from tests import page_tree
 from tests.made_up import account_box, game_page, post_item, profile_page, season_page, video
 from tests.support import applied, given_tables, rows
 
+EPOCH = datetime(1970, 1, 1)
 BOX = Element("div", equals="box")
-ITEM_FIELDS = ["fetch_id", "item_no", "post_id", "posted_at", "tweeter", "txt", *markup.COUNT_BUTTONS]
+ITEM_FIELDS = [
+    "fetch_id",
+    "item_no",
+    "post_id",
+    "posted_at",
+    "tweeter",
+    "txt",
+    *markup.COUNT_BUTTONS,
+]
 
 
 def test_first_text_is_the_first_own_text_node(spark):
@@ -31,6 +40,7 @@ def test_first_text_is_the_first_own_text_node(spark):
         '<div data-class="box">x</div><div title=\'class="box"\'>x</div>': None,
         '<div class="box wide">x</div><divider class="box">x</divider>': None,
         '<script>"<div class="box">x"</script><!-- <div class="box">y --><div class="box">a': "a",
+        '<SCRIPT><div class="box">x</Script><dIV class="box"><B>x</b>A<BR>b</Div>': "A",
         None: None,
     }
     found = applied(spark, lambda page: html.first_text(html.visible(page), BOX), list(cases))
@@ -42,7 +52,9 @@ def test_a_huge_page_needs_no_stack(spark):
     page = f'{filler}<div class="box">{"<i>x</i><div></div>" * 100_000}end</div>'
 
     def texts(column):
-        return F.transform(html.items(html.visible(column), BOX), lambda box: html.first_text(box, BOX))
+        return F.transform(
+            html.items(html.visible(column), BOX), lambda box: html.first_text(box, BOX)
+        )
 
     assert applied(spark, texts, [page]) == [["end"]]
 
@@ -70,7 +82,9 @@ def test_no_total_comes_from_a_neighbouring_link(tables):
 
 def test_no_views_come_from_outside_a_video(tables):
     bare = '<div class="active video-item"><div><div class="tag"></div></div></div>'
-    tables.add("game_pages", game_page(1, "m", video("29.01万"), bare, '<span class="views">9</span>'))
+    tables.add(
+        "game_pages", game_page(1, "m", video("29.01万"), bare, '<span class="views">9</span>')
+    )
     found = videos.video_items(tables["game_pages"])
     assert rows(found, "item_no", "tag", "views") == [(1, "回放", 290_100), (2, None, None)]
 
@@ -102,8 +116,12 @@ def untidy_item(chance: random.Random) -> str:
 
     parts = [
         tag("strong", noise(), class_=f"x {markup.AUTHOR.contains}"),
-        tag("span", "then", class_="_timestamp", data_time=chance.choice(["1550000000", "soon", ""])),
-        tag("div", tag("p", noise()) + "\n" + tag("p", noise()), class_=markup.TEXT_CONTAINER.equals),
+        tag(
+            "span", "then", class_="_timestamp", data_time=chance.choice(["1550000000", "soon", ""])
+        ),
+        tag(
+            "div", tag("p", noise()) + "\n" + tag("p", noise()), class_=markup.TEXT_CONTAINER.equals
+        ),
         tag("div", tag("p", "preview"), class_="card"),
         tag("ul", "<li>copy" + tag("li", tag("ul", tag("li", "deep")))),
         *map(button, markup.COUNT_BUTTONS.values()),
@@ -124,7 +142,7 @@ def items_by_tree(fetch_id: int, body: str | None) -> list[tuple]:
                 fetch_id,
                 number,
                 item.attributes.get("data-item-id"),
-                datetime(1970, 1, 1) + timedelta(seconds=int(seconds)) if seconds.isdigit() else None,
+                EPOCH + timedelta(seconds=int(seconds)) if seconds.isdigit() else None,
                 item.first(markup.AUTHOR).first_text(),
                 "".join(paragraph.text() for paragraph in paragraphs).strip().replace("\n", " "),
                 *[button.first(markup.COUNT_LABEL).first_text() or "0" for button in buttons],
@@ -137,7 +155,9 @@ def test_post_items_agree_with_a_tree_parser(tables):
     chance = random.Random(5)
     bodies = [f"<ol>{''.join(untidy_item(chance) for _ in range(8))}</ol>" for _ in range(200)]
     bodies += pq.read_table(f"{given_tables('sf0.01')}/profile_pages.parquet")["html"].to_pylist()
-    tables.add("season_pages", *[season_page(n, "owls", None, body) for n, body in enumerate(bodies)])
+    tables.add(
+        "season_pages", *[season_page(n, "owls", None, body) for n, body in enumerate(bodies)]
+    )
     items = season_search.page_items(tables["season_pages"]).where("item_no IS NOT NULL")
     expected = [item for n, body in enumerate(bodies) for item in items_by_tree(n, body)]
     assert rows(items, *ITEM_FIELDS) == expected
@@ -146,7 +166,12 @@ def test_post_items_agree_with_a_tree_parser(tables):
 def test_video_items_agree_with_a_tree_parser(spark):
     pages = read_table(spark, given_tables("sf0.01"), "game_pages")
     expected = [
-        (fetch_id, number, item.first(videos.TAG).first_text(), item.first(videos.VIEWS).first_text())
+        (
+            fetch_id,
+            number,
+            item.first(videos.TAG).first_text(),
+            item.first(videos.VIEWS).first_text(),
+        )
         for fetch_id, page in rows(pages, "fetch_id", "html")
         for number, item in enumerate(page_tree.parse(page).all(videos.VIDEO_ITEM), start=1)
     ]

@@ -41,7 +41,9 @@ def results(spark, folders, request):
     def run(name, data):
         return JOBS[name](spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

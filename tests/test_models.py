@@ -91,7 +91,9 @@ def test_a_games_own_figures_do_not_move_its_forecast(spark, tables, name):
     first_changed = min(line["game_date"] for line in games if line["game_date"] >= changed_from)
     kept = [line["game_id"] for line in games if line["game_date"] <= first_changed]
     before, after = [getattr(jobs, name)(spark, folder) for folder in (data, tables.path)]
-    assert_same_rows(*[run.where(run.game_id.isin(kept)).drop(run.columns[1]) for run in (before, after)])
+    assert_same_rows(
+        *[run.where(run.game_id.isin(kept)).drop(run.columns[1]) for run in (before, after)]
+    )
 
 
 def test_team_values_are_estimated_better_than_by_their_mean(spark, out_dir):
@@ -103,7 +105,8 @@ def test_team_values_are_estimated_better_than_by_their_mean(spark, out_dir):
     assert rows(store.read("errors"), "model_rmse", "baseline_rmse") == [
         pytest.approx((rmse(estimates, values), values.std()))
     ]
-    assert sorted(dict(rows(store.read("feature_weights"), "feature", "weight"))) == sorted(teams.VALUE_FEATURES)
+    weights = dict(rows(store.read("feature_weights"), "feature", "weight"))
+    assert sorted(weights) == sorted(teams.VALUE_FEATURES)
 
 
 @pytest.mark.parametrize("team_cnt", [1, 12])
@@ -122,7 +125,8 @@ def test_a_teams_own_value_does_not_move_its_estimate(spark, team_cnt):
 def test_segments_are_tight_and_leave_out_incomplete_teams(spark, out_dir):
     data = given_tables("sf0.01")
     mart = sql_rows(data, TEAM_MART).to_pandas().set_index("team_name")
-    features = np.log1p(mart[teams.AUDIENCE_FEATURES]).assign(rate=mart.win_cnt / mart.game_cnt).dropna()
+    audiences = np.log1p(mart[teams.AUDIENCE_FEATURES])
+    features = audiences.assign(rate=mart.win_cnt / mart.game_cnt).dropna()
     points = (features - features.mean()) / features.std(ddof=0)
     segments = pd.Series(dict(rows(jobs.team_segments(spark, data, out_dir))))
     assert set(segments.index) == set(mart.index)
@@ -139,10 +143,19 @@ def test_segments_are_tight_and_leave_out_incomplete_teams(spark, out_dir):
 
 
 def test_planted_themes_are_found_with_their_engagement(spark, tables):
-    themes = {300: "victory comeback buzzer trophy celebrate streak", 100: "tickets store jackets sale seats discount"}
+    themes = {
+        300: "victory comeback buzzer trophy celebrate streak",
+        100: "tickets store jackets sale seats discount",
+    }
     chance = random.Random(9)
     posts = [
-        post("owls", f"{likes}-{n}", None, likes, txt=" and the ".join(chance.sample(words.split(), 4)))
+        post(
+            "owls",
+            f"{likes}-{n}",
+            None,
+            likes,
+            txt=" and the ".join(chance.sample(words.split(), 4)),
+        )
         for likes, words in themes.items()
         for n in range(100)
     ]

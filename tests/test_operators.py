@@ -38,7 +38,10 @@ def test_blocks_give_what_one_window_gives(numbers, descending, block_size):
     in_order = Window.partitionBy("key").orderBy(F.desc("n") if descending else "n")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     plain = numbers.withColumns(
-        {"total": F.zeroifnull(F.sum(value).over(earlier)), "last": F.last(value, True).over(earlier)}
+        {
+            "total": F.zeroifnull(F.sum(value).over(earlier)),
+            "last": F.last(value, True).over(earlier),
+        }
     )
     assert_same_rows(blocked, plain)
 
@@ -79,7 +82,11 @@ def test_as_of_join_takes_the_latest_state_at_or_before(spark):
     chance = random.Random(2)
     moments = [at("2019-01-01") + timedelta(minutes=20 * n) for n in range(200)]
     events = [(chance.choice("abz"), chance.choice(moments)) for _ in range(300)]
-    states = [(key, time, chance.choice([1, 2, None])) for key in "ab" for time in chance.sample(moments, 15)]
+    states = [
+        (key, time, chance.choice([1, 2, None]))
+        for key in "ab"
+        for time in chance.sample(moments, 15)
+    ]
     joined = ordered.as_of_join(
         frame(spark, "key string, seen timestamp", events),
         frame(spark, "key string, since timestamp, level int", states),
@@ -96,7 +103,9 @@ def test_as_of_join_takes_the_latest_state_at_or_before(spark):
 
 
 def test_picking_keeps_the_chosen_rows_nulls(spark):
-    records = frame(spark, "key int, n int, value string", [(1, 1, "old"), (1, 2, None), (2, 5, "x")])
+    records = frame(
+        spark, "key int, n int, value string", [(1, 1, "old"), (1, 2, None), (2, 5, "x")]
+    )
     assert rows(picking.greatest_by(records, ["key"], ["n"])) == [(1, 2, None), (2, 5, "x")]
     assert rows(picking.least_by(records, ["key"], ["n"])) == [(1, 1, "old"), (2, 5, "x")]
     assert rows(picking.unambiguous(records, "key")) == [(2, 5, "x")]
@@ -111,7 +120,13 @@ def test_a_moving_mean_needs_a_full_window(spark):
 def test_the_longest_gap_is_the_earliest_and_may_touch_an_end(spark):
     taken = [[], [0, 1, 2, 3, 4], [2], [3, 0], [0]]
     gaps = applied(spark, lambda days: series.longest_gap(days, 5), taken, "array<int>")
-    assert [(gap["start"], gap["length"]) for gap in gaps] == [(0, 5), (0, 0), (0, 2), (1, 2), (1, 4)]
+    assert [(gap["start"], gap["length"]) for gap in gaps] == [
+        (0, 5),
+        (0, 0),
+        (0, 2),
+        (1, 2),
+        (1, 4),
+    ]
 
 
 def test_describe_interpolates_and_keeps_empty_measures(spark):

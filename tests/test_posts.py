@@ -49,7 +49,9 @@ def test_strict_lookup_fails_on_any_account_without_its_one_team(spark, tables):
 
 
 @pytest.mark.parametrize("as_folder", [False, True])
-def test_files_load_by_position_and_the_rest_is_quarantined(spark, tables, tmp_path, out_dir, as_folder):
+def test_files_load_by_position_and_the_rest_is_quarantined(
+    spark, tables, tmp_path, out_dir, as_folder
+):
     # Made-up exports, damaged on purpose.
     quoted = f'1,7,3万,,x,{NOON},Owls," a,""b""\\\nc\r\nd "'
     files = {
@@ -59,7 +61,9 @@ def test_files_load_by_position_and_the_rest_is_quarantined(spark, tables, tmp_p
         "empty Tweets (0105).csv": "",
     }
     write_files(tmp_path / "exports", files)
-    tables.add("post_files", *[post_file(*file) for file in files.items()], post_file("x Tweets", None))
+    tables.add(
+        "post_files", *[post_file(*file) for file in files.items()], post_file("x Tweets", None)
+    )
     folder = str(tmp_path / "exports") if as_folder else None
     loaded = jobs.post_files_load(spark, tables.path, out_dir, folder)
     assert rows(loaded, "account", "post_id", "liked_cnt", "retweet_cnt", "tweeter", "txt") == [
@@ -73,7 +77,10 @@ def test_files_load_by_position_and_the_rest_is_quarantined(spark, tables, tmp_p
 
 def test_a_folder_tree_loads_like_the_table_of_its_files(spark, tmp_path):
     data = given_tables("sf0.01")
-    write_files(tmp_path, dict(rows(read_table(spark, data, "post_files").dropna(), "file_path", "csv_text")))
+    write_files(
+        tmp_path,
+        dict(rows(read_table(spark, data, "post_files").dropna(), "file_path", "csv_text")),
+    )
     assert_same_rows(
         jobs.post_files_load(spark, data, folder=str(tmp_path)).drop("file_path"),
         jobs.post_files_load(spark, data).drop("file_path"),
@@ -165,7 +172,10 @@ def test_a_refresh_moves_posts_between_days_once(spark, tables, out_dir):
         return post("owls", post_id, f"2019-01-0{date} 10:00:00", likes, scraped)
 
     tables.add("posts", on(1, "moved", 5), on(2, "grown", 5), on(3, "kept", "?"), on(4, "idle", 5))
-    tables.add("posts", *[on(*row, "2019-04-01") for row in [(5, "moved", 5), (2, "grown", 9), (3, "kept", "")]])
+    tables.add(
+        "posts",
+        *[on(*row, "2019-04-01") for row in [(5, "moved", 5), (2, "grown", 9), (3, "kept", "")]],
+    )
     refreshed = jobs.daily_rollup_refresh(spark, tables.path, out_dir)
     assert [row[1:] for row in rows(refreshed, "day", "like_sum", "change")] == [
         (None, "removed"),

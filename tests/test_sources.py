@@ -75,7 +75,11 @@ def test_a_fetch_log_becomes_a_page_table(spark, tmp_path):
 
 
 def test_published_chart_data_becomes_a_valuation(spark):
-    grids = [[["", "Sport"], ["Owls", "1", "2", "3", "4"]], [[""], ["Owls", "5"]], [[""], ["Owls", "10"]]]
+    grids = [
+        [["", "Sport"], ["Owls", "1", "2", "3", "4"]],
+        [[""], ["Owls", "5"]],
+        [[""], ["Owls", "10"]],
+    ]
     columns = "chart_id bigint, league_id bigint, edition int, text string"
     charts = frame(spark, columns, [(1, 1, 2019, json.dumps(grids)), (2, 1, 2019, "[[[")])
     assert rows(valuation_table(landed.chart_grids(charts))) == [

@@ -72,13 +72,19 @@ def test_a_late_post_joins_two_bursts(spark, tables, out_dir):
         tables.add("posts", *[post("owls", time, f"2019-01-05 {time}") for time in times])
         return [row[1:] for row in rows(jobs.stream_posting_bursts(spark, tables.path, out_dir))]
 
-    assert len(land("10:00:00", "10:00:01", "10:30:01", "11:30:01", "11:40:00", "11:50:00", "12:20:01")) == 2
+    apart = land("10:00:00", "10:00:01", "10:30:01", "11:30:01", "11:40:00", "11:50:00", "12:20:01")
+    assert len(apart) == 2
     assert land("11:00:01", "10:00:00") == [(at("2019-01-05 10:00"), at("2019-01-05 11:50"), 7)]
 
 
 def test_an_alert_moves_to_an_earlier_scrape_and_is_never_withdrawn(spark, tables, out_dir):
     tables.add("teams", team("Owls", "owls", follower_cnt=1_000))
-    for likes, scraped in [(50, "2019-02-01"), (10, "2019-01-15"), (9, "2019-01-01"), (0, "2019-03-01")]:
+    for likes, scraped in [
+        (50, "2019-02-01"),
+        (10, "2019-01-15"),
+        (9, "2019-01-01"),
+        (0, "2019-03-01"),
+    ]:
         tables.add("posts", post("owls", 1, None, likes, scraped))
     alerts = jobs.stream_viral_alerts(spark, tables.path, out_dir, FILE_BY_FILE)
     assert rows(alerts, "scraped_at", "likes") == [(at("2019-01-15"), 10)]

@@ -24,7 +24,9 @@ def test_grids_are_paired_by_position_and_disagreements_reported(spark, tables,
     tables.add("valuation_charts", chart(2019, totals, components, [["Owls", "5"], ["Foxes"]]))
     valuation.team_valuation(spark, tables.path, out_dir)
     store = Store(spark, out_dir)
-    assert rows(store.read("valuation_csv"), "line_no", "team", "brand", "rev_per_fan", "rev_total") == [
+    assert rows(
+        store.read("valuation_csv"), "line_no", "team", "brand", "rev_per_fan", "rev_total"
+    ) == [
         (1, "Owls", "n/a", "5", "10"),
         (2, "Foxes", None, None, "20"),
         (3, None, None, None, "30"),
@@ -39,7 +41,9 @@ def test_grids_are_paired_by_position_and_disagreements_reported(spark, tables,
 def test_growth_needs_a_value_exactly_one_year_earlier(spark, tables):
     tables.add("teams", team("Owls"))
     values = {2015: ["0"], 2016: ["100", "n/a", "90"], 2017: ["150"], 2019: ["300"]}
-    tables.add("valuation_charts", *[chart(year, [["Owls", x] for x in xs]) for year, xs in values.items()])
+    tables.add(
+        "valuation_charts", *[chart(year, [["Owls", x] for x in xs]) for year, xs in values.items()]
+    )
     growth = valuation.valuation_growth(spark, tables.path)
     assert rows(growth, "total_value", "growth_ratio", "league_share") == [
         (0, None, None),
@@ -76,7 +80,11 @@ def test_a_restart_of_the_mart_redoes_only_stages_with_new_input(spark, tables,
 
 def test_correlations_are_null_without_variation(spark):
     columns = ", ".join(f"{name} double" for name in ["total_value", *VALUE_FACTORS])
-    teams = [(1, 1, 5, None, 3, 7, 0.1), (2, 10, 5, None, 2, None, 0.1), (3, 100, 5, None, 1, None, 0.1)]
+    teams = [
+        (1, 1, 5, None, 3, 7, 0.1),
+        (2, 10, 5, None, 2, None, 0.1),
+        (3, 100, 5, None, 1, None, 0.1),
+    ]
     found = {row[0]: row[1:] for row in rows(value_correlations(frame(spark, columns, teams)))}
     assert found["follower_cnt"][2] == pytest.approx(1)
     assert found["post_cnt"] == pytest.approx((3, -1, -1, -1))

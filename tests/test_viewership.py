@@ -23,13 +23,17 @@ def test_only_a_whole_first_line_of_distinct_dates_is_a_feed(spark, tables, out_
     tables.add("schedule_feeds", *[feed(n, "2019-04-01", body) for n, body in enumerate(bodies)])
     jobs.schedule_flatten(spark, tables.path, out_dir)
     store = Store(spark, out_dir)
-    assert rows(store.read("schedule_csv")) == [(0, day("2019-01-05"), 2, 1, "m", None, None, None, None)]
+    assert rows(store.read("schedule_csv")) == [
+        (0, day("2019-01-05"), 2, 1, "m", None, None, None, None)
+    ]
     assert rows(store.read("quarantined_feeds"), "feed_id") == [(n,) for n in range(2, len(bodies))]
 
 
 def test_pulls_merge_in_any_order_and_only_once(spark, tables, out_dir):
     newer = feed(2, "2019-02-01", {"2019-01-09": [entry("moved", home="Old"), entry("moved", "3")]})
-    older = feed(1, "2019-01-01", {"2019-01-05": [entry("moved", home="Owls"), entry("gone"), entry(None)]})
+    older = feed(
+        1, "2019-01-01", {"2019-01-05": [entry("moved", home="Owls"), entry("gone"), entry(None)]}
+    )
     for pulls in ([newer], [older, feed(3, "2019-03-01", '{"2019-')], []):
         tables.add("schedule_feeds", *pulls)
         schedule = jobs.schedule_upsert(spark, tables.path, out_dir)
@@ -54,7 +58,8 @@ def test_a_later_page_without_replays_hides_nothing(spark, tables, out_dir):
     jobs.game_viewership(spark, tables.path, out_dir)
     store = Store(spark, out_dir)
     [folder] = store.folders("viewership_csv")
-    assert "".join(file.read_text() for file in Path(folder).glob("*.csv")) == "seen,10000,400,6800.0\n"
+    written = "".join(file.read_text() for file in Path(folder).glob("*.csv"))
+    assert written == "seen,10000,400,6800.0\n"
     assert rows(store.read("games_without_replay"), "mid") == [("unseen",)]
 
 
@@ -80,8 +85,15 @@ def test_feeds_and_sheets_are_reconciled_by_fixture(spark, tables):
     def hosted(mid, home, score):
         return entry(mid, home=home, visit="Foxes", home_score=score, visit_score="0")
 
-    listed = [hosted("9", "A", "2"), hosted("10", "A", "1"), hosted("b", "B", "2"), hosted("c", "C", "")]
-    tables.add("schedule_feeds", feed(1, "2019-02-01", {"2019-01-05": [*listed, hosted("d", "D", "1")]}))
+    listed = [
+        hosted("9", "A", "2"),
+        hosted("10", "A", "1"),
+        hosted("b", "B", "2"),
+        hosted("c", "C", ""),
+    ]
+    tables.add(
+        "schedule_feeds", feed(1, "2019-02-01", {"2019-01-05": [*listed, hosted("d", "D", "1")]})
+    )
     tables.add("games", *[game(n, "2019-01-05", home, "Foxes") for n, home in enumerate("ABCE")])
     assert rows(jobs.feed_results_reconcile(spark, tables.path), "home", "mid", "status") == [
         ("A", "10", "agree"),
