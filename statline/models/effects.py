@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize
 from statline.sources.store import Store, Write, replace
 
@@ -38,7 +39,7 @@ class Effects:
         """Add the column `estimate`."""
         joined, estimate = rows, F.lit(self.mean)
         for term, table in self.tables.items():
-            joined = joined.join(table, term, "left")
+            joined = look_up(joined, table, [term], "left")
             estimate += F.zeroifnull(f"{term}_effect")
         return joined.select(*rows.columns, estimate.alias("estimate"))
 

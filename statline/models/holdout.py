@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.models.effects import Effects
+from statline.operators.lookups import look_up
 from statline.operators.reuse import cached, materialize
 from statline.sources.csv_files import WITH_HEADER
 from statline.sources.store import Store, replace
@@ -56,7 +57,7 @@ class Forecast(ABC):
         baseline = training.agg(F.avg("label")).scalar()
         if self.baseline_key:
             means = training.groupBy(self.baseline_key).agg(F.avg("label").alias("own_mean"))
-            scored = scored.join(means, self.baseline_key, "left")
+            scored = look_up(scored, means, [self.baseline_key], "left")
             baseline = F.coalesce("own_mean", baseline)
         model, naive = [
             F.sqrt(F.avg(F.pow(F.col(name) - F.col("label"), 2)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.numbers import clamp
 from statline.models.holdout import Forecast, fitted_path, save_fitted
+from statline.operators.lookups import look_up
 from statline.plans.games.results import TEAM_KEY, results, sides
 from statline.sources.store import Store
 
@@ -44,7 +45,7 @@ class HomeWins(Forecast):
         towards_home = F.when(F.col("side") == "home", 1).otherwise(-1)
         leads = [F.sum(towards_home * F.zeroifnull(name)) for name in measures]
         return (
-            played.join(form, team_day)
+            look_up(played, form, team_day)
             .groupBy(
                 "game_id",
                 F.col("game_date").alias("day"),

@@ -88,7 +88,8 @@ def value_estimates(examples: DataFrame, folds: DataFrame) -> DataFrame:
     """Each team's value as estimated by the model that has not seen it."""
     terms = F.zip_with("scores", "weights", lambda score, weight: score * weight)
     estimate = F.aggregate(terms, F.col("intercept"), lambda total, term: total + term)
-    return examples.join(folds, "fold").select(
+    # `folds` has one row for each of the FOLDS models.
+    return examples.join(F.broadcast(folds), "fold").select(
         "team_name", "total_value", F.exp(estimate).alias("predicted_value")
     )
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize, materialize_measuring
 
 # Strides stop doubling once branches have multiplied the jumps by this much.
@@ -81,13 +82,13 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    moved = look_up(links, _lowest_neighbours(links, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links, "high"), "high")
+    moved = look_up(links, _lowest_neighbours(links, "high"), ["high"])
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -143,7 +144,7 @@ def _passing_shares(edges: DataFrame, damping: float, max_edges_per_part: int) -
         (F.floor(F.sum("is_source") / max_edges_per_part) + 1).alias("parts"),
     )
     loops = nodes.select("src", F.col("src").alias("dst"), "parts")
-    shares = edges.join(nodes, "src").select(
+    shares = look_up(edges, nodes, ["src"]).select(
         "src",
         "dst",
         F.pmod(F.xxhash64("dst"), "parts").alias("part"),

@@ -14,9 +14,9 @@ def has_idle_cores(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def over_all_cores(rows: DataFrame) -> DataFrame:
     """Give each core a share of rows that are few in bytes but costly to work on."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_bucket(

@@ -1,4 +1,4 @@
-"""Choosing one row per key and looking rows up by key."""
+"""Choosing one row, or a few, per key."""
 
 from __future__ import annotations
 
@@ -42,11 +42,3 @@ def unambiguous(rows: DataFrame, key: str) -> DataFrame:
     others = [F.first(name).alias(name) for name in rows.columns if name != key]
     counted = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"), *others)
     return counted.where(F.col("_n") == 1).select(*rows.columns)
-
-
-def with_membership(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add the column `name`, which tells whether `members` has a row with the same keys."""
-    known = members.select(*keys).distinct().withColumn(name, F.lit(True))
-    return rows.join(known, list(keys), "left").fillna({name: False})

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from statline.operators.lookups import look_up
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -20,6 +22,6 @@ def by_group_size(
     oversized = sized.where("_is_large").select(*keys)
     if oversized.isEmpty():
         return small(rows)
-    return small(rows.join(oversized, list(keys), "left_anti")).unionByName(
-        large(rows.join(oversized, list(keys), "left_semi"))
+    return small(look_up(rows, oversized, keys, "left_anti")).unionByName(
+        large(look_up(rows, oversized, keys, "left_semi"))
     )

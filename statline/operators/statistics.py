@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.numbers import magnitude
+from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding
 
+_QUANTILES = {"min_value": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1.0}
+
 
 def to_long(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row of `measure` and `value`, a double, per row and measure. Null values stay."""
@@ -20,22 +23,36 @@ def to_long(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
 def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per key and measure.
 
-    A key's distinct values are held together, so this is for bounded groups such as a team's
-    days. `DataFrame.summary` would not do: it neither groups nor interpolates.
+    A key's values are held together, so this is for bounded groups such as a team's days.
+    `DataFrame.summary` would not do: it neither groups nor interpolates.
     """
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75])
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.sort_array(F.collect_list(value)).alias("values"),
+        ).alias(name)
+
+    values = F.col("summary.values")
+
+    def quantile(share: float) -> Column:
+        position = (F.size(values) - 1) * share
+        below, above = (F.get(values, end(position).cast("int")) for end in (F.floor, F.ceil))
+        return below + (above - below) * (position % 1)
+
     return (
-        to_long(rows, keys, measures)
-        .groupBy(*keys, "measure")
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            quartiles[0].alias("p25"),
-            quartiles[1].alias("p50"),
-            quartiles[2].alias("p75"),
-            F.max("value").alias("max_value"),
+        rows.groupBy(*keys)
+        .agg(*map(summary, measures))
+        .unpivot(list(keys), list(measures), "measure", "summary")
+        .select(
+            *keys,
+            "measure",
+            F.size(values).cast("bigint").alias("n"),
+            "summary.mean",
+            "summary.std",
+            *[quantile(share).alias(name) for name, share in _QUANTILES.items()],
         )
     )
 
@@ -66,7 +83,7 @@ def with_mean_rank(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str
             counts, keys, [value], magnitude(F.col(value)), totals={"_below": F.col("_ties")}
         )
         rank = F.col("_below") + (F.col("_ties") + 1) / 2
-        ranked = ranked.join(placed.select(*keys, value, rank.alias(name)), [*keys, value])
+        ranked = look_up(ranked, placed.select(*keys, value, rank.alias(name)), [*keys, value])
     return ranked
 
 

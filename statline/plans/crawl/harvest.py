@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.times import format_time
+from statline.operators.lookups import look_up
 from statline.operators.reuse import cached, materialize, side_by_side
 from statline.plans.crawl import profiles, season_search, timelines
 from statline.plans.crawl.markup import quarantined
@@ -24,8 +25,7 @@ _NOT_STARTED = "not_started"
 
 def harvest_season(store: Store, season_pages: DataFrame) -> None:
     """Append the new fetches' posts to `posts` and `post_files`, and the rest to `quarantine`."""
-    done = store.read("harvested", like="fetch_id bigint")
-    fresh = season_pages.join(done, "fetch_id", "left_anti")
+    fresh = store.unlisted("harvested", season_pages, ["fetch_id"])
     with cached(season_search.page_items(fresh)) as items:
         store.commit(
             **_post_writes(season_search.posts(items)),
@@ -36,8 +36,7 @@ def harvest_season(store: Store, season_pages: DataFrame) -> None:
 
 def harvest_account_stats(store: Store, profile_pages: DataFrame) -> None:
     """Append the new fetches to `account_stats` and `account_files`, or else to `quarantine`."""
-    done = store.read("harvested", like="profile_id bigint")
-    fresh = profile_pages.join(done, "profile_id", "left_anti")
+    fresh = store.unlisted("harvested", profile_pages, ["profile_id"])
     with cached(profiles.read_profiles(fresh)) as read:
         stats = profiles.account_stats(read)
         store.commit(
@@ -66,12 +65,11 @@ def harvest_timelines(
 
     def read_starts() -> DataFrame:
         read = profiles.with_first_post(profile_pages.join(finished, "profile_id", "left_anti"))
-        return materialize(read.join(accounts.select("url").distinct(), "url", "left_semi"))
+        return materialize(look_up(read, accounts.select("url").distinct(), ["url"], "left_semi"))
 
     def read_items() -> DataFrame:
-        return materialize(
-            timelines.page_items(timeline_pages.join(finished, "profile_id", "left_anti"))
-        )
+        unfinished = look_up(timeline_pages, finished, ["profile_id"], "left_anti")
+        return materialize(timelines.page_items(unfinished))
 
     starts, items = side_by_side(store.spark, [read_starts, read_items])
     pages = timelines.page_summaries(items)
@@ -93,7 +91,7 @@ def harvest_timelines(
 
 def _beyond(posts: DataFrame, known: DataFrame) -> DataFrame:
     """The posts of the pages that earlier runs have not walked."""
-    with_reach = posts.join(known.select("profile_id", "page_cnt"), "profile_id", "left")
+    with_reach = look_up(posts, known.select("profile_id", "page_cnt"), ["profile_id"], "left")
     return with_reach.where(F.col("page_no") > F.coalesce("page_cnt", F.lit(-1))).drop("page_cnt")
 
 

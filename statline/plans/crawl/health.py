@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statline.functions import html, urls
 from statline.functions.text import trim
 from statline.functions.times import day_of, midnight
+from statline.operators.lookups import look_up
 from statline.operators.picking import greatest_by
 from statline.plans.crawl import season_search, timelines
 from statline.plans.crawl.markup import POST_ITEM, is_post, json_page
@@ -123,7 +124,7 @@ def roster_audit(teams: DataFrame, profile_pages: DataFrame) -> DataFrame:
         .when(is_stale, "stale")
         .otherwise("current")
     )
-    return teams.join(shown, "link", "left").select(
+    return look_up(teams, shown, ["link"], "left").select(
         "team_name",
         "link",
         "fetched_at",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import trim
 from statline.functions.times import HOUR, time_slot
+from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding, with_previous
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import cached, materialize
@@ -52,10 +53,12 @@ def merge_fetches(store: Store, profile_pages: DataFrame) -> None:
     Only their urls are worked out again, from the stored sightings. A changed name thus closes
     the open version, and a fetch that lands late still falls into its place.
     """
-    known = store.read("name_sightings", like=name_sightings(profile_pages))
-    fresh = materialize(name_sightings(profile_pages.join(known, "profile_id", "left_anti")))
+    unread = store.unlisted("name_sightings", profile_pages, ["profile_id"])
+    fresh = materialize(name_sightings(unread))
+    known = store.read("name_sightings", like=fresh)
     touched = fresh.select("url").distinct()
-    with cached(versions(known.join(touched, "url", "left_semi").unionByName(fresh))) as history:
+    sightings = look_up(known, touched, ["url"], "left_semi").unionByName(fresh)
+    with cached(versions(sightings)) as history:
         store.commit(
             name_sightings=append(fresh),
             name_history=store.rewritten("name_history", touched, history, VERSION_KEY),

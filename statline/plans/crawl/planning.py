@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from statline.functions import urls
 from statline.functions.times import HOUR, time_slot
+from statline.operators.lookups import with_membership
 from statline.operators.ordered import with_preceding
-from statline.operators.picking import with_membership
 from statline.operators.series import longest_gap
 from statline.plans.posts.records import current_posts, dated_posts
 from statline.season import PAGE_SIZE, SEASON_END, SEASON_START

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from statline.functions import html, urls
 from statline.functions.html import Element
 from statline.functions.text import trim
-from statline.operators.picking import least_by, with_membership
+from statline.operators.lookups import with_membership
+from statline.operators.picking import least_by
 from statline.operators.reuse import with_once
 
 # A verified account is such a link directly within such a box.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statline.functions import urls
 from statline.functions.times import day_of, midnight
+from statline.operators.lookups import look_up
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import with_once
 from statline.plans.crawl.markup import (
@@ -36,7 +37,8 @@ def page_items(timeline_pages: DataFrame) -> DataFrame:
 
 def with_link(items: DataFrame, parents: DataFrame) -> DataFrame:
     """The complete items with the columns of their crawl's profile and a link below its url."""
-    return items.where(is_post()).join(parents, "profile_id", "left").withColumn("link", _link())
+    complete = look_up(items.where(is_post()), parents, ["profile_id"], "left")
+    return complete.withColumn("link", _link())
 
 
 def posts(items: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def posts(items: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def orphan_pages(items: DataFrame, profiles: DataFrame) -> DataFrame:
     """The fetches whose crawl began at no known profile."""
-    orphans = items.join(profiles.select("profile_id"), "profile_id", "left_anti")
+    orphans = look_up(items, profiles.select("profile_id"), ["profile_id"], "left_anti")
     return orphans.select("fetch_id", *PAGE_KEY).distinct()
 
 
@@ -121,7 +123,7 @@ def walked_posts(
     parents = starts.select("profile_id", "url", "account_name")
     reaches = crawls.select("profile_id", "page_cnt").join(parents, "profile_id")
     walked = (
-        pages.join(reaches, "profile_id")
+        look_up(pages, reaches, ["profile_id"])
         .where(F.col("page_no") <= F.col("page_cnt"))
         .select("fetch_id", "url", "account_name")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.times import HOUR, plus_seconds, seconds_between, time_slot
+from statline.operators.lookups import look_up
 from statline.operators.ordered import as_of_join
 from statline.operators.picking import least_by
 from statline.plans.engagement.leagues import like_lift
@@ -60,7 +61,7 @@ def outcome_lift(posts: DataFrame, teams: DataFrame, calendars: DataFrame) -> Da
 def with_last_game(timed_posts: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
     """Add the result that a post's team had last started by posted_at, and `seconds_since`."""
     started = least_by(_started_sides(games), ["team_name", "start_at"], ["game_id"])
-    starts = started.join(team_accounts(teams), "team_name").select(
+    starts = look_up(started, team_accounts(teams), ["team_name"]).select(
         "account", "start_at", "game_id", "opponent", "won"
     )
     matched = as_of_join(timed_posts, starts, ["account"], "posted_at", "start_at")

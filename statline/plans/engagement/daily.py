@@ -106,7 +106,7 @@ def stats_of_team(stats_files: DataFrame, team_id: str) -> DataFrame:
 def chart_series(series: DataFrame) -> DataFrame:
     """One row per team with the arrays that its chart plots, in order of day."""
     points = F.sort_array(F.collect_list(F.struct("day", "win", "like_avg_ma5")))
-    charts = series.groupBy("team_id", "team_name").agg(points.alias("points"))
+    charts = series.groupBy("team_name", "team_id").agg(points.alias("points"))
     days = F.col("points.day").cast("array<string>")
     return charts.select(
         "team_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.documents import csv_record
 from statline.functions.times import day_label, parse_day_label
+from statline.operators.lookups import look_up
 from statline.operators.reuse import with_once
 from statline.plans.games.results import TEAM_KEY, results, sides
 from statline.sources.store import Layout, Write, replace
@@ -53,7 +54,7 @@ def rebuilt_calendars(games: DataFrame) -> DataFrame:
     )
     cell = F.struct("team_name", F.try_element_at("win_by_day", F.col("day")).alias("win"))
     lines = (
-        seasons.join(spans, "league_id")
+        look_up(seasons, spans, ["league_id"])
         .withColumn("day", F.explode("days"))
         .withColumn("day", F.date_from_unix_date("day"))
         .groupBy("league_id", "day")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding
 from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides
 
@@ -26,9 +27,7 @@ def attendance_by_streak(games: DataFrame) -> DataFrame:
     is_counted = (F.col("side") == "home") & (F.col("attendance") > 0)
     arenas = played.where(is_counted).groupBy(*TEAM_KEY).agg(F.max("attendance").alias("capacity"))
     return (
-        with_streak(played)
-        .where(is_counted)
-        .join(arenas, TEAM_KEY)
+        look_up(with_streak(played).where(is_counted), arenas, TEAM_KEY)
         .groupBy("league_id", "streak")
         .agg(
             F.count("*").alias("game_cnt"),
@@ -57,7 +56,7 @@ def draw_by_visitor(games: DataFrame) -> DataFrame:
     meetings, crowd = F.col("meetings"), F.col("crowd")
     baseline = (F.col("host_crowd") - crowd) / (F.col("host_games") - meetings)
     return (
-        pairings.join(hosts, host)
+        look_up(pairings, hosts, host)
         .where(F.col("host_games") > meetings)
         .groupBy("league_id", "visitor")
         .agg(

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize, materialize_measuring
 from statline.operators.sizing import by_group_size
 from statline.plans.games.results import TEAM_KEY, results, sides
@@ -96,7 +97,7 @@ def _solve_by_conjugate_gradients(pairings: DataFrame) -> DataFrame:
 def _with_image(state: DataFrame, pairings: DataFrame) -> DataFrame:
     """Set `image` to the system's matrix times `direction`. The matrix is symmetric."""
     received = (
-        pairings.join(state.select(*TEAM_KEY, "direction"), TEAM_KEY)
+        look_up(pairings, state.select(*TEAM_KEY, "direction"), TEAM_KEY)
         .groupBy("league_id", F.col("opponent").alias("team_name"))
         .agg(F.sum(F.col("meetings") * F.col("direction")).alias("received"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.plans.games.results import FIXTURE_KEY, results, sides
 from statline.plans.posts.records import current_posts
 from statline.plans.posts.rollup import daily_likes
@@ -24,8 +25,7 @@ def game_audience(
         "team_name", F.col("day").alias("game_date"), "post_cnt", "like_sum"
     )
     social = (
-        sides(results(games))
-        .join(team_days, ["team_name", "game_date"], "left")
+        look_up(sides(results(games)), team_days, ["team_name", "game_date"], "left")
         .groupBy(*FIXTURE_KEY)
         .agg(
             F.first("game_id").alias("game_id"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import mentions
 from statline.operators.graphs import connected_components, pagerank
+from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize
 from statline.plans.posts.records import current_posts
 
@@ -48,7 +49,7 @@ def circles(posts: DataFrame, min_posts: int = MIN_MUTUAL_POSTS) -> DataFrame:
     components = connected_components(links)
     sizes = components.groupBy("component").agg(F.count("*").alias("circle_size"))
     degrees = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
-    linked = components.join(sizes, "component").join(degrees, "node")
+    linked = look_up(components, sizes, ["component"]).join(degrees, "node")
     accounts = posts.select(F.lower("account").alias("node")).distinct()
     return accounts.join(linked, "node", "left").select(
         F.col("node").alias("handle"),

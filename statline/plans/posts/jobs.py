@@ -97,8 +97,7 @@ def post_files_export(
     """
     posts = read_table(spark, data_dir, "posts")
     store = Store(spark, out_dir)
-    done = store.read("exported_scrapes", like=posts.select(*SCRAPE_KEY))
-    fresh = posts.join(done, SCRAPE_KEY, "left_anti")
+    fresh = store.unlisted("exported_scrapes", posts, SCRAPE_KEY)
     store.commit(
         **files.export_writes(fresh.withColumn("run_day", day_of(F.col("scraped_at")))),
         exported_scrapes=append(fresh.select(*SCRAPE_KEY).distinct()),

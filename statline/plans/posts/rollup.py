@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
 from statline.operators.reuse import cached
 from statline.plans.posts.records import POST_KEY, current_posts
 from statline.sources.store import Store, upsert
@@ -49,7 +50,8 @@ def refresh_rollup(store: Store, posts: DataFrame) -> None:
         affected = changed.select("account", F.explode(F.array("day", "known_day")).alias("day"))
         affected = affected.distinct()
         newer = changed.select(*rolled.columns)
-        unchanged = rolled.join(affected, DAY_KEY, "left_semi").join(changed, POST_KEY, "left_anti")
+        on_these_days = look_up(rolled, affected, DAY_KEY, "left_semi")
+        unchanged = on_these_days.join(changed, POST_KEY, "left_anti")
         days = daily_likes(unchanged.unionByName(newer))
         store.commit(
             rolled_posts=upsert(newer, POST_KEY),

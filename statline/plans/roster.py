@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.text import ascii_lower
-from statline.operators.picking import unambiguous, with_membership
+from statline.operators.lookups import look_up, with_membership
+from statline.operators.picking import unambiguous
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -22,12 +23,8 @@ def team_accounts(teams: DataFrame) -> DataFrame:
 
 
 def with_team(rows: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
-    """Add team_name, league_id and follower_cnt by `account`.
-
-    The roster grows with the data, so nothing is hinted: Spark broadcasts it while its measured
-    size allows, and beyond that shuffles and splits the partitions of hot accounts.
-    """
-    return rows.join(team_accounts(teams), "account", how)
+    """Add team_name, league_id and follower_cnt by `account`."""
+    return look_up(rows, team_accounts(teams), ["account"], how)
 
 
 def check_accounts(posts: DataFrame, teams: DataFrame) -> DataFrame:

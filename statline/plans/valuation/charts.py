@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.numbers import whole_number
+from statline.operators.lookups import look_up
 from statline.operators.ordered import with_place_and_share
 
 GRIDS = ["components", "per_fan", "totals"]
@@ -94,7 +95,7 @@ def value_makeup(charts: DataFrame) -> DataFrame:
         .dropna()
         .withColumn("component_sum", sum(F.col(name) for name in COMPONENTS))
     )
-    return lines.join(team_values(charts), ["team_name", "edition"], "left").select(
+    return look_up(lines, team_values(charts), ["team_name", "edition"], "left").select(
         "chart_id",
         "line_no",
         "team_name",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import urls
-from statline.operators.picking import least_by, with_membership
+from statline.operators.lookups import with_membership
+from statline.operators.picking import least_by
 from statline.operators.statistics import lift_by
 from statline.plans.games.results import FIXTURE_KEY, results
 from statline.plans.viewership import feeds, videos

@@ -7,6 +7,7 @@ from statline.functions.documents import parse_json
 from statline.functions.numbers import whole_number
 from statline.functions.text import first_line
 from statline.functions.times import parse_date
+from statline.operators.lookups import look_up
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import cached, with_once
 from statline.sources.store import Store, append
@@ -102,8 +103,7 @@ def _one_per_game(listed: DataFrame) -> DataFrame:
 
 def merge_pulls(store: Store, feeds: DataFrame) -> None:
     """Merge the pulls that `pulls` does not list yet into `schedule`, in any order."""
-    done = store.read("pulls", like="feed_id bigint")
-    with cached(parsed_feeds(feeds.join(done, "feed_id", "left_anti"))) as parsed:
+    with cached(parsed_feeds(store.unlisted("pulls", feeds, ["feed_id"]))) as parsed:
         store.commit(
             schedule=store.merged("schedule", scheduled_games(parsed), ["mid"], _one_per_game),
             pulls=append(parsed.select(*_PULL, F.col("days").isNotNull().alias("readable"))),
@@ -114,19 +114,16 @@ def merge_pulls(store: Store, feeds: DataFrame) -> None:
 def stored_schedule(store: Store) -> DataFrame:
     """The merged games, marked if they changed their date or left their league's latest pull."""
     latest = greatest_by(store.read("pulls").where("readable"), ["league_id"], PULL_ORDER)
-    return (
-        store.read("schedule")
-        .join(latest.select("league_id", F.col("feed_id").alias("latest_feed_id")), "league_id")
-        .select(
-            "mid",
-            "feed_id",
-            "league_id",
-            "game_date",
-            "match_type",
-            *FIXTURE,
-            (F.col("first_date") != F.col("last_date")).alias("moved"),
-            (F.col("feed_id") != F.col("latest_feed_id")).alias("dropped"),
-        )
+    latest_ids = latest.select("league_id", F.col("feed_id").alias("latest_feed_id"))
+    return look_up(store.read("schedule"), latest_ids, ["league_id"]).select(
+        "mid",
+        "feed_id",
+        "league_id",
+        "game_date",
+        "match_type",
+        *FIXTURE,
+        (F.col("first_date") != F.col("last_date")).alias("moved"),
+        (F.col("feed_id") != F.col("latest_feed_id")).alias("dropped"),
     )
 
 

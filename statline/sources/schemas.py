@@ -38,17 +38,8 @@ TABLES = {
 # The tables with one row per fetch of a url.
 PAGE_TABLES = ("account_searches", "profile_pages", "timeline_pages", "season_pages", "game_pages")
 
-# Tables whose rows each unfold into many, and the columns that tell such documents apart.
-DOCUMENT_KEYS = {
-    "post_files": ["file_path"],
-    "account_searches": ["search_id"],
-    "profile_pages": ["profile_id"],
-    "timeline_pages": ["fetch_id"],
-    "season_pages": ["fetch_id"],
-    "calendars": ["league_id", "day_label"],
-    "schedule_feeds": ["feed_id"],
-    "game_pages": ["fetch_id"],
-}
+# The tables whose rows are whole documents, each of which unfolds into many rows.
+DOCUMENT_TABLES = (*PAGE_TABLES, "post_files", "schedule_feeds", "calendars")
 
 
 def columns_of(table: str) -> list[str]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statline.operators.lookups import look_up
 from statline.operators.reuse import side_by_side
 from statline.sources.folders import Folder, new_folder
 
@@ -127,6 +128,18 @@ class Store:
             rows = _newest(rows, keys)
         return rows.where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED)
 
+    def unlisted(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys a table does not list yet.
+
+        The last key is an id or a time that tends to rise. Its least new value, found from the
+        keys alone, lets the scan skip old files, whose documents are then not shuffled.
+        """
+        if table not in self:
+            return rows
+        listed, rising = self.read(table).select(*keys), keys[-1]
+        least_new = rows.join(listed, list(keys), "left_anti").agg(F.min(rising)).scalar()
+        return rows.where(F.col(rising) >= least_new).join(listed, list(keys), "left_anti")
+
     def folded(
         self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
     ) -> DataFrame:
@@ -146,7 +159,7 @@ class Store:
         self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
     ) -> DataFrame:
         """What a keyed table will hold within `scope` once `rows` are upserted."""
-        stored = self.read(table, rows).join(scope, scope.columns, "left_semi")
+        stored = look_up(self.read(table, rows), scope, scope.columns, "left_semi")
         return _without(stored, rows, keys).unionByName(rows)
 
     def rewritten(
@@ -156,7 +169,7 @@ class Store:
 
         `scope` has some of the key columns, such as the accounts that were computed anew.
         """
-        stored = self.read(table, rows).join(scope, scope.columns, "left_semi")
+        stored = look_up(self.read(table, rows), scope, scope.columns, "left_semi")
         return upsert(rows, keys, removed=_without(stored, rows, keys))
 
     def commit(self, marks: Mapping[str, object] | None = None, **writes: Write) -> None:

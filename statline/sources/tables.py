@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from statline.operators.partitioning import has_idle_cores, over_all_cores
 from statline.sources.folders import Folder
-from statline.sources.schemas import DOCUMENT_KEYS, TABLES
+from statline.sources.schemas import DOCUMENT_TABLES, TABLES
 
 
 class SchemaError(ValueError):
@@ -56,8 +56,8 @@ def _spread(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
     Pages compress so well that one split can hold minutes of parsing. Larger tables are left as
     they are, so their documents are never shuffled.
     """
-    if name in DOCUMENT_KEYS and has_idle_cores(scan):
-        return over_all_cores(rows, *DOCUMENT_KEYS[name])
+    if name in DOCUMENT_TABLES and has_idle_cores(scan):
+        return over_all_cores(rows)
     return rows
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -43,6 +44,13 @@ def applied(spark: SparkSession, function: Callable, values: list, kind: str = "
     return [_plain(value) for value in outputs["output"].to_pylist()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after `collect`, the one that was run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def stopped_before_commit(number: int) -> Iterator[None]:
     """Expect the block's job to die when commit `number` is written but not yet published."""

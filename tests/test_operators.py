@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statline.operators import ordered, partitioning, picking, series
+from statline.operators.lookups import look_up
 from statline.operators.statistics import describe, lift_by, middle_value, with_mean_rank
 from tests.made_up import at, frame
-from tests.support import applied, assert_same_rows, rows
+from tests.support import applied, assert_same_rows, plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -149,10 +150,35 @@ def test_medians_from_counts_are_exact(numbers, groups):
         assert median == statistics.median(value for other, value in values if other == key)
 
 
-def test_only_a_hot_folder_is_shared_between_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4kb")
-    session.conf.set("spark.sql.shuffle.partitions", "997")
+@pytest.fixture
+def session(spark):
+    """A session in which a few kilobytes are a hot partition and nothing is broadcast."""
+    tiny = spark.newSession()
+    tiny.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4kb")
+    tiny.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4kb")
+    tiny.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    tiny.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tiny.conf.set("spark.sql.shuffle.partitions", "997")
+    return tiny
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_what_a_join_gives(numbers, how):
+    table = numbers.where("n < 8").groupBy("key", "value").count()
+    found = look_up(numbers, table, ["key", "value"], how)
+    assert_same_rows(found, numbers.join(table, ["key", "value"], how).select(*found.columns))
+
+
+def test_a_lookup_between_two_aggregations_splits_its_hot_key(session):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    records = session.range(9_000, numPartitions=4).withColumn("key", key)
+    sizes = records.groupBy("key").count()
+    totals = look_up(records, sizes, ["key"]).groupBy("key").agg(F.sum("id"), F.max("count"))
+    assert len(totals.collect()) == 6_001
+    assert "skew=true" in plan_of(totals)
+
+
+def test_only_a_hot_folder_is_shared_between_tasks(session):
     folder = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
     records = session.range(9_000, numPartitions=4).withColumn("folder", folder)
     placed = partitioning.by_folder(records, "folder").withColumn("task", F.spark_partition_id())
