@@ -11,14 +11,15 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Patterns begin with their fixed text and look behind afterwards, which is far quicker.
 _HASHTAG = r"#([\p{L}\p{Nd}_]++)"
-_MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]++)"
+_MENTION = r"@(?<!\w@)(\w++)"
 _WORD = r"(\p{L}[\p{L}']+\p{L})"
 _NOT_PROSE = r"[#@][\p{L}\p{Nd}_]++|(?<!\S)[^\s/]*+/\S*+"
 
 # Things that a text may carry besides words, and the patterns that find them.
 _ATTACHMENTS = {
-    "picture": r"(?<![A-Za-z0-9_])pic\.[A-Za-z0-9_]",
+    "picture": r"pic\.(?<!\wpic\.)\w",
     "link": "https?://",
     "mention": _MENTION,
     "hashtag": _HASHTAG,
@@ -57,12 +58,12 @@ def capture(text: Column, pattern: str) -> Column:
 
 def hashtags(text: Column) -> Column:
     """The distinct hashtags of a text, lower-cased and without the `#`."""
-    return _distinct_lower(text, _HASHTAG)
+    return _marked_tokens(text, "#", _HASHTAG)
 
 
 def mentions(text: Column) -> Column:
     """The distinct handles that a text mentions, lower-cased. Mail addresses are no mentions."""
-    return _distinct_lower(text, _MENTION)
+    return _marked_tokens(text, "@", _MENTION)
 
 
 def attachments(text: Column) -> Column:
@@ -73,9 +74,12 @@ def attachments(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The distinct lower-cased words of three letters or more, outside addresses and tags."""
-    return _distinct_lower(F.regexp_replace(text, _NOT_PROSE, " "), _WORD)
+    found = F.regexp_extract_all(F.lower(text), F.lit(f"{_NOT_PROSE}|{_WORD}"), 1)
+    return F.array_distinct(F.array_remove(found, ""))
 
 
-def _distinct_lower(text: Column, pattern: str) -> Column:
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
+def _marked_tokens(text: Column, mark: str, pattern: str) -> Column:
+    """Most texts lack the mark, and are not searched."""
+    searched = F.when(~text.contains(mark), "").otherwise(text)
+    found = F.regexp_extract_all(searched, F.lit(pattern), 1)
     return F.array_distinct(F.transform(found, lambda token: F.lower(token)))

@@ -30,30 +30,24 @@ def describe(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
     def summary(name: str) -> Column:
         value = F.col(name).cast("double")
         return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(value).alias("n"),
             F.avg(value).alias("mean"),
             F.stddev_samp(value).alias("std"),
             F.sort_array(F.collect_list(value)).alias("values"),
-        ).alias(name)
-
-    values = F.col("summary.values")
+        )
 
     def quantile(share: float) -> Column:
-        position = (F.size(values) - 1) * share
-        below, above = (F.get(values, end(position).cast("int")) for end in (F.floor, F.ceil))
+        position = (F.col("n") - 1) * share
+        below, above = (F.get("values", end(position).cast("int")) for end in (F.floor, F.ceil))
         return below + (above - below) * (position % 1)
 
+    quantiles = [quantile(share).alias(name) for name, share in _QUANTILES.items()]
     return (
         rows.groupBy(*keys)
-        .agg(*map(summary, measures))
-        .unpivot(list(keys), list(measures), "measure", "summary")
-        .select(
-            *keys,
-            "measure",
-            F.size(values).cast("bigint").alias("n"),
-            "summary.mean",
-            "summary.std",
-            *[quantile(share).alias(name) for name, share in _QUANTILES.items()],
-        )
+        .agg(F.array(*map(summary, measures)).alias("summaries"))
+        .select(*keys, F.inline("summaries"))
+        .select(*keys, "measure", "n", "mean", "std", *quantiles)
     )
 
 

@@ -51,16 +51,10 @@ def team_series(posts: DataFrame, teams: DataFrame, calendars: DataFrame) -> Dat
     """One row per team with posts and day that its posts or its calendars know.
 
     `has_game` and `win` are bar heights on the scale of the team's best day. Posts and calendars
-    are reduced to days before they meet, so a hot account weighs no more than another. Their
-    outer join is a union and an aggregation, which shares one shuffle with the windows.
+    are reduced to days before they meet, so a hot account weighs no more than another.
     """
     posted = with_team(account_days(posts), teams).select("account", *TEAM_DAY, *POST_MEASURES)
-    days = (
-        posted.unionByName(team_days(calendars), allowMissingColumns=True)
-        .repartition("team_name")
-        .groupBy(*TEAM_DAY)
-        .agg(*[F.max(name).alias(name) for name in ["account", *DAY_MEASURES]])
-    )
+    days = posted.join(team_days(calendars), TEAM_DAY, "full")
     series = Window.partitionBy("team_name").orderBy("day")
     season = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     smoothed = days.withColumns(

@@ -9,7 +9,7 @@ from statline.functions.times import day_of
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import materialize
 from statline.plans.posts.records import COUNTS, POST_KEY, current_posts, typed_posts
-from statline.sources.store import Store
+from statline.sources.store import Store, upsert
 
 POST_STORE = "post_store"
 
@@ -29,9 +29,7 @@ def merge_by_month(store: Store, posts: DataFrame) -> None:
     pending = sorted(month for month, size in sizes.items() if store.marks.get(month) != size)
     if not pending:
         return
-    batches = materialize(
-        _one_per_post(scrapes.where(F.col("month").isin(pending)), "month"), folders=["month"]
-    )
+    batches = materialize(scrapes.where(F.col("month").isin(pending)), folders=["month"])
     for month in pending:
         batch = batches.where(F.col("month") == month).drop("month")
         _merge_batch(store, batch, {month: sizes[month]})
@@ -39,11 +37,12 @@ def merge_by_month(store: Store, posts: DataFrame) -> None:
 
 def merge_scrapes(store: Store, posts: DataFrame) -> None:
     """Insert new posts and update known ones. Neither order nor repetition of batches matters."""
-    _merge_batch(store, _one_per_post(_as_stored(posts)), {})
+    _merge_batch(store, _as_stored(posts), {})
 
 
 def _merge_batch(store: Store, batch: DataFrame, marks: dict[str, object]) -> None:
-    store.commit(marks, **{POST_STORE: store.merged(POST_STORE, batch, POST_KEY, _one_per_post)})
+    known = store.within(POST_STORE, batch.select(*POST_KEY).distinct(), like=batch)
+    store.commit(marks, **{POST_STORE: upsert(_one_per_post(known.unionByName(batch)), POST_KEY)})
 
 
 def _as_stored(posts: DataFrame) -> DataFrame:
@@ -57,9 +56,9 @@ def _as_stored(posts: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_post(rows: DataFrame, *within: str) -> DataFrame:
+def _one_per_post(rows: DataFrame) -> DataFrame:
     values = [*COUNTS.values(), "posted_at", "txt"]
-    return rows.groupBy(*within, *POST_KEY).agg(
+    return rows.groupBy(*POST_KEY).agg(
         F.min("first_scraped_at").alias("first_scraped_at"),
         F.max("last_scraped_at").alias("last_scraped_at"),
         *[F.max_by(name, "last_scraped_at").alias(name) for name in values],

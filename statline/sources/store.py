@@ -140,13 +140,17 @@ class Store:
         least_new = rows.join(listed, list(keys), "left_anti").agg(F.min(rising)).scalar()
         return rows.where(F.col(rising) >= least_new).join(listed, list(keys), "left_anti")
 
+    def within(self, table: str, scope: DataFrame, like: DataFrame) -> DataFrame:
+        """The stored rows that `scope` names. It has distinct rows of some of the key columns."""
+        return look_up(self.read(table, like), scope, scope.columns, "left_semi")
+
     def folded(
         self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
     ) -> DataFrame:
         """Fold into `incoming`, which has one row per key, a keyed table's rows with its keys."""
         if table not in self:
             return incoming
-        known = self.read(table).join(incoming, list(keys), "left_semi")
+        known = self.within(table, incoming.select(*keys), incoming)
         return combine(known.unionByName(incoming))
 
     def merged(
@@ -159,17 +163,14 @@ class Store:
         self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
     ) -> DataFrame:
         """What a keyed table will hold within `scope` once `rows` are upserted."""
-        stored = look_up(self.read(table, rows), scope, scope.columns, "left_semi")
+        stored = self.within(table, scope, rows)
         return _without(stored, rows, keys).unionByName(rows)
 
     def rewritten(
         self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
     ) -> Write:
-        """The upsert after which `rows` are all that a keyed table holds within `scope`.
-
-        `scope` has some of the key columns, such as the accounts that were computed anew.
-        """
-        stored = look_up(self.read(table, rows), scope, scope.columns, "left_semi")
+        """The upsert after which `rows` are all that a keyed table holds within `scope`."""
+        stored = self.within(table, scope, rows)
         return upsert(rows, keys, removed=_without(stored, rows, keys))
 
     def commit(self, marks: Mapping[str, object] | None = None, **writes: Write) -> None:

@@ -12,6 +12,9 @@ from statline.operators.partitioning import has_idle_cores, over_all_cores
 from statline.sources.folders import Folder
 from statline.sources.schemas import DOCUMENT_TABLES, TABLES
 
+# Stored types that read as another without loss. A time without a zone is taken as UTC.
+_READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 class SchemaError(ValueError):
     """An input table is missing, or lacks a declared column of the declared type."""
@@ -72,7 +75,7 @@ def validate_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
             continue
         for field in StructType.fromDDL(TABLES[name]):
             declared, stored = field.dataType.simpleString(), found.get(field.name, "missing")
-            if stored != declared:
+            if declared not in (stored, _READS_AS.get(stored)):
                 problems.append(f"{name}.{field.name}: should be {declared}, is {stored}")
     if problems:
         raise SchemaError("; ".join(problems))

@@ -10,16 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.operators.reuse import materialize, side_by_side
+from statline.operators.reuse import materialize
 from statline.plans.crawl import season_search
 from statline.plans.engagement.daily import account_days
 from statline.plans.posts.records import undated_rows
 from statline.plans.posts.rollup import DAY_KEY
 from statline.plans.viewership import feeds, videos
-from statline.sources.store import Store, append
+from statline.sources.store import Store
 from statline.sources.tables import read_table, scan_table, stream_table
 from statline.streaming import pages, posts
-from statline.streaming.runner import CATCH_UP, Commit, Pace, keep_table, run_stream
+from statline.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_to,
+    await_streams,
+    mirror_in,
+    run_stream,
+    start_stream,
+)
 
 
 def stream_page_ingest(
@@ -45,19 +53,12 @@ def stream_daily_engagement(
     """
     store = Store(spark, out_dir)
     rows = stream_table(spark, data_dir, "posts", pace.files_per_batch)
-
-    def set_aside(undated: DataFrame, commit: Commit) -> None:
-        commit(undated_posts=append(undated))
-
-    quarantine = Store(spark, f"{store.path}/quarantine")
-    days, _ = side_by_side(
-        spark,
-        [
-            partial(keep_table, account_days(rows), store, "account_days", DAY_KEY, pace),
-            partial(run_stream, undated_rows(rows), quarantine, set_aside, pace),
-        ],
+    days, quarantine = account_days(rows), Store(spark, f"{store.path}/quarantine")
+    await_streams(
+        start_stream(days, store, mirror_in("account_days", DAY_KEY), pace),
+        start_stream(undated_rows(rows), quarantine, append_to("undated_posts"), pace),
     )
-    return days
+    return store.read("account_days", like=days)
 
 
 def stream_account_totals(
@@ -119,4 +120,6 @@ def stream_game_viewership(
     wanted = materialize(feeds.regular_entries(parsed).select("mid").distinct())
     replays = videos.page_replays(stream_table(spark, data_dir, "game_pages", pace.files_per_batch))
     latest = videos.latest_of(replays).join(wanted, "mid", "left_semi")
-    return keep_table(latest, Store(spark, out_dir), "viewership", ["mid"], pace)
+    store = Store(spark, out_dir)
+    run_stream(latest, store, mirror_in("viewership", ["mid"]), pace)
+    return store.read("viewership", like=latest)

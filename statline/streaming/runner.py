@@ -8,11 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from statline.sources.store import Store, upsert
+from statline.sources.store import Store, append, upsert
 
 # Takes the writes of one batch, by table name.
 Commit = Callable[..., None]
+# Takes a batch, and commits what follows from it.
+Apply = Callable[[DataFrame, Commit], None]
 
 
 @dataclass(frozen=True)
@@ -45,10 +48,8 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_stream(
-    changes: DataFrame, store: Store, apply: Callable[[DataFrame, Commit], None], pace: Pace
-) -> None:
-    """Hand each batch of `changes` to `apply`, which commits what follows from it.
+def start_stream(changes: DataFrame, store: Store, apply: Apply, pace: Pace) -> StreamingQuery:
+    """Begin to hand each batch of `changes` to `apply`.
 
     The stream's checkpoint lies in the store, and each commit notes its batch. Spark repeats a
     batch that was cut short; if its commit had got through, the tables are left alone.
@@ -62,22 +63,36 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    return (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.path}/_checkpoint")
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()
     )
+
+
+def await_streams(*queries: StreamingQuery) -> None:
+    """Wait until all have ended. If one fails, the others are stopped."""
     try:
-        query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def run_stream(changes: DataFrame, store: Store, apply: Apply, pace: Pace) -> None:
+    """Start a stream and wait for its end."""
+    await_streams(start_stream(changes, store, apply, pace))
+
+
+def mirror_in(table: str, keys: Sequence[str]) -> Apply:
+    """Keep a streaming aggregate in a keyed table, writing only the rows that a batch changes."""
+    return lambda batch, commit: commit(**{table: upsert(batch, keys)})
 
 
-def keep_table(
-    aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace
-) -> DataFrame:
-    """Mirror a streaming aggregate in a keyed table, writing only the rows that a batch changes."""
-    run_stream(aggregate, store, lambda batch, commit: commit(**{table: upsert(batch, keys)}), pace)
-    return store.read(table, like=aggregate)
+def append_to(table: str) -> Apply:
+    """Add each batch to a table."""
+    return lambda batch, commit: commit(**{table: append(batch)})

@@ -12,6 +12,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
+        # Generated code that does not compile fails the test instead of running slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and off the full hour, to show that no result depends on the zone.

@@ -10,7 +10,7 @@ from statline.plans.games import jobs as games
 from statline.plans.valuation.charts import valuation_table
 from statline.sources import csv_files, landed
 from statline.sources.store import Store
-from statline.sources.tables import SchemaError, validate_tables
+from statline.sources.tables import SchemaError, read_table, validate_tables
 from tests.made_up import at, day, frame, team, write_files
 from tests.support import rows
 
@@ -93,3 +93,12 @@ def test_validation_lists_every_mismatch(spark, tables):
     pq.write_table(pa.table({"game_id": ["1"]}), f"{tables.path}/games.parquet/odd.parquet")
     with pytest.raises(SchemaError, match="game_id: should be bigint, is string.*missing.*posts"):
         validate_tables(spark, tables.path, "teams", "games", "posts")
+
+
+def test_narrower_ids_and_times_without_a_zone_are_accepted(spark, tmp_path):
+    columns = {"fetch_id": pa.array([4], pa.int32()), "url": ["u"], "html": [""]}
+    stored = pa.table({**columns, "fetched_at": [at("2019-04-30 05:10")]})
+    pq.write_table(stored, tmp_path / "game_pages.parquet")
+    validate_tables(spark, str(tmp_path), "game_pages")
+    pages = read_table(spark, str(tmp_path), "game_pages")
+    assert rows(pages) == [(4, "u", at("2019-04-30 05:10"), "")]

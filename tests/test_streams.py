@@ -103,3 +103,14 @@ def test_what_a_stream_cannot_use_is_quarantined(spark, tables, tmp_path):
         ("season_pages", "unreadable_page"),
         ("timeline_pages", "incomplete_item"),
     ]
+
+
+def test_a_failing_stream_stops_its_companion(spark, tables, out_dir, monkeypatch):
+    def fail(batch, commit):
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(jobs, "append_to", lambda table: fail)
+    tables.add("posts", post("owls", 1, "soon"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        jobs.stream_daily_engagement(spark, tables.path, out_dir, Pace(every="1 second"))
+    assert not spark.streams.active
