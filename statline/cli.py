@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -63,6 +64,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("statline").setLevel(logging.INFO)
     name = f"statline {options['job'].__name__}" if "job" in options else "statline"
     options.pop("run")(spark or build_session(name), **options)
 

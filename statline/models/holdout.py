@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statline.models.effects import Effects
 from statline.operators.lookups import look_up
-from statline.operators.reuse import cached, materialize
+from statline.operators.reuse import materialize
 from statline.sources.csv_files import WITH_HEADER
 from statline.sources.store import Store, replace
 
@@ -49,9 +49,9 @@ class Forecast(ABC):
         training = examples.where(is_early & F.col("label").isNotNull())
         if retrain or store.marks.get("trained_before") != str(holdout_start):
             self.train(training, store, {"trained_before": str(holdout_start)})
-        with cached(self.score(examples.where(~is_early), store)) as scored:
-            errors = replace(self._errors(training, scored), WITH_HEADER)
-            return store.publish("predictions", self.present(scored), errors=errors)
+        scored = store.stage("scored_examples", self.score(examples.where(~is_early), store))
+        errors = replace(self._errors(training, scored), WITH_HEADER)
+        return store.publish("predictions", self.present(scored), errors=errors)
 
     def _errors(self, training: DataFrame, scored: DataFrame) -> DataFrame:
         baseline = training.agg(F.avg("label")).scalar()

@@ -6,6 +6,7 @@ lost executor costs at most one step, and no node's neighbours are ever held tog
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize, materialize_measuring
 
+logger = logging.getLogger(__name__)
+
 # Strides stop doubling once branches have multiplied the jumps by this much.
 _MAX_JUMP_GROWTH = 4
 
@@ -54,6 +57,7 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
             shortest = shortest.unionByName(jumps)
         paths, found = materialize_measuring(shortest, **measures)
         horizon += stride
+        logger.info("followed chains for %d hops", horizon)
         stride *= 2 if doubles else 1
     return paths.where(~is_jump).select(F.col("dst").alias("node"), "hops")
 
@@ -123,6 +127,7 @@ def pagerank(
     last_change, extrapolates = math.inf, True
     while True:
         walked, found = _walk_scores(scores, links)
+        logger.info("largest relative change of a rank: %s", found["change"])
         if not found["total"] or found["change"] <= tolerance * (1 - damping):
             return walked.select("node", (F.col("score") / F.lit(found["total"])).alias("rank"))
         # Plain steps always converge, so they take over if extrapolation stops paying.

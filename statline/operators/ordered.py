@@ -124,13 +124,11 @@ def as_of_join(
     return matched.where(F.col("_turn").isNotNull()).select(*events.columns, "_match.*")
 
 
-def with_place_and_share(
-    rows: DataFrame, keys: Sequence[str], score: str, tiebreak: Sequence[Column] = ()
-) -> DataFrame:
+def with_place_and_share(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Rank each group by descending `score`. Neither keys nor scores are null.
 
-    Adds `place`, shared by rows that `tiebreak` leaves level, and `share`, the row's part of the
-    group's total score, null if that is 0.
+    Adds `place`, which level rows share, and `share`, the row's part of the group's total score,
+    null if that is 0.
     """
     marked = rows.withColumn(_BLOCK, magnitude(F.col(score)))
     group = Window.partitionBy(*keys)
@@ -145,7 +143,7 @@ def with_place_and_share(
             F.sum("_score").over(group).alias("_total"),
         )
     )
-    inside = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(score), *tiebreak)
+    inside = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(score))
     return (
         marked.withColumn("_rank", F.rank().over(inside))
         .join(blocks, [*keys, _BLOCK])

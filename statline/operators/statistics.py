@@ -81,29 +81,32 @@ def with_mean_rank(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str
     return ranked
 
 
-def lift_by(
-    rows: DataFrame, keys: Sequence[str], owner: str, kinds: Sequence[str], value: str
+def relative_to_owner(
+    rows: DataFrame, owner: Sequence[str], kinds: Sequence[str], value: str
 ) -> DataFrame:
-    """Per key and kind: `n` values, their `mean`, and `lift`, their mean ratio to the owner's mean.
+    """Per owner and kind: `n` values, their `total`, and their summed `ratios` to the owner's mean.
 
-    A kind thus does not look strong merely because large owners favour it. Null values are
-    skipped, and an owner whose mean is 0 has no part in the lift. There must be few kinds: the
-    window sees one row for each.
+    Null values are skipped, and `ratios` is null where that mean is 0. There must be few kinds:
+    the window sees one row for each.
     """
     cells = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, owner, *kinds)
+        .groupBy(*owner, *kinds)
         .agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     )
-    own = Window.partitionBy(*keys, owner)
-    ratios = F.try_divide("total", F.sum("total").over(own) / F.sum("n").over(own))
+    own = Window.partitionBy(*owner)
+    usual = F.sum("total").over(own) / F.sum("n").over(own)
+    return cells.withColumn("ratios", F.try_divide("total", usual))
+
+
+def lift_by(cells: DataFrame, *keys: str) -> DataFrame:
+    """Sum `relative_to_owner` up to `n` values, their `mean`, and `lift`, their mean ratio.
+
+    Unlike the mean, the lift of a kind is not high merely because large owners favour it.
+    """
     rated = F.sum(F.when(F.col("ratios").isNotNull(), F.col("n")))
-    return (
-        cells.withColumn("ratios", ratios)
-        .groupBy(*keys, *kinds)
-        .agg(
-            F.sum("n").alias("n"),
-            (F.sum("total") / F.sum("n")).alias("mean"),
-            F.try_divide(F.sum("ratios"), rated).alias("lift"),
-        )
+    return cells.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        (F.sum("total") / F.sum("n")).alias("mean"),
+        F.try_divide(F.sum("ratios"), rated).alias("lift"),
     )

@@ -45,11 +45,11 @@ def crawl_request_list(
         teams = scan_table(spark, data_dir, "teams")
     tables = ["account_searches", "profile_pages", "season_pages"]
     landed = [scan_table(spark, data_dir, name) for name in tables]
-    with cached(planning.start_requests(teams, *landed, start, end)) as requests:
-        missing = requests.where(~F.col("landed")).select("kind", "url")
-        return Store(spark, out_dir).publish(
-            "requests", requests, work_list=replace(missing, WITH_HEADER)
-        )
+    store = Store(spark, out_dir)
+    requests = store.stage("requests", planning.start_requests(teams, *landed, start, end))
+    missing = requests.where(~F.col("landed")).select("kind", "url")
+    store.commit(work_list=replace(missing, WITH_HEADER))
+    return requests
 
 
 def account_match(spark: SparkSession, data_dir: str, same_team_only: bool = False) -> DataFrame:
@@ -62,10 +62,10 @@ def unmatched_searches(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stores `unmatched_searches` and, as CSV, `review_list`.
     """
-    with cached(searches.unmatched(_candidates(spark, data_dir))) as unmatched:
-        return Store(spark, out_dir).publish(
-            "unmatched_searches", unmatched, review_list=replace(unmatched, WITH_HEADER)
-        )
+    store = Store(spark, out_dir)
+    unmatched = store.stage("unmatched_searches", searches.unmatched(_candidates(spark, data_dir)))
+    store.commit(review_list=replace(unmatched, WITH_HEADER))
+    return unmatched
 
 
 def account_stats_harvest(
@@ -160,10 +160,11 @@ def timeline_frontier(
     timeline_pages, profile_pages = read_tables(spark, data_dir, "timeline_pages", "profile_pages")
     starts = profiles.with_first_post(profile_pages)
     pages = timelines.page_summaries(timelines.page_items(timeline_pages))
-    with cached(timelines.crawl_states(starts, pages, cutoff)) as crawls:
-        open_crawls = crawls.where(F.col("state") == timelines.OPEN)
-        work_list = replace(open_crawls.select("profile_id", "next_url"), WITH_HEADER)
-        return Store(spark, out_dir).publish("crawls", crawls, work_list=work_list)
+    store = Store(spark, out_dir)
+    crawls = store.stage("crawls", timelines.crawl_states(starts, pages, cutoff))
+    open_crawls = crawls.where(F.col("state") == timelines.OPEN).select("profile_id", "next_url")
+    store.commit(work_list=replace(open_crawls, WITH_HEADER))
+    return crawls
 
 
 def season_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,9 +173,10 @@ def season_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Stores `open_cursors`, and their urls as the fetcher's `work_list`.
     """
     cursors = season_search.cursor_states(read_table(spark, data_dir, "season_pages"))
-    with cached(season_search.frontier(cursors)) as frontier:
-        work_list = replace(frontier.select("account", "next_url"), WITH_HEADER)
-        return Store(spark, out_dir).publish("open_cursors", frontier, work_list=work_list)
+    store = Store(spark, out_dir)
+    frontier = store.stage("open_cursors", season_search.frontier(cursors))
+    store.commit(work_list=replace(frontier.select("account", "next_url"), WITH_HEADER))
+    return frontier
 
 
 def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:

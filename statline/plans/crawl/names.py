@@ -8,7 +8,7 @@ from statline.functions.times import HOUR, time_slot
 from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding, with_previous
 from statline.operators.picking import greatest_by
-from statline.operators.reuse import cached, materialize
+from statline.operators.reuse import materialize
 from statline.plans.crawl.profiles import profile_names
 from statline.sources.store import Store, append
 
@@ -58,8 +58,8 @@ def merge_fetches(store: Store, profile_pages: DataFrame) -> None:
     known = store.read("name_sightings", like=fresh)
     touched = fresh.select("url").distinct()
     sightings = look_up(known, touched, ["url"], "left_semi").unionByName(fresh)
-    with cached(versions(sightings)) as history:
-        store.commit(
-            name_sightings=append(fresh),
-            name_history=store.rewritten("name_history", touched, history, VERSION_KEY),
-        )
+    history = materialize(versions(sightings))
+    store.commit(
+        name_sightings=append(fresh),
+        name_history=store.rewritten("name_history", touched, history, VERSION_KEY),
+    )

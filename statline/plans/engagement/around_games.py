@@ -85,13 +85,11 @@ def afterglow(
     An account's usual likes are those of all its dated posts, near a game or not.
     """
     elapsed = F.floor(F.col("seconds_since") / HOUR)
-    team_posts = with_team(dated_posts(posts), teams).select(
-        "account", "league_id", "posted_at", "likes"
-    )
-    timed = with_last_game(team_posts, teams, games).withColumn(
+    dated = dated_posts(posts).select("account", "posted_at", "likes")
+    timed = with_last_game(dated, teams, games).withColumn(
         "hours_since", F.when(elapsed < hours, elapsed).cast("int")
     )
-    return like_lift(timed, "won", "hours_since").where(F.col("hours_since").isNotNull())
+    return like_lift(timed, teams, "won", "hours_since").where(F.col("hours_since").isNotNull())
 
 
 def window_buzz(posts: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.operators.reuse import cached
 from statline.plans import roster
 from statline.plans.crawl import season_search
 from statline.plans.engagement import accounts, around_games, daily, leagues, sketches
@@ -36,10 +35,10 @@ def engagement_summary_stats(
 
     Stores `summary_stats`, and `summary_stats_csv`, from which `daily.stats_of_team` gets one team.
     """
-    with cached(daily.summary_stats(_team_series(spark, data_dir))) as stats:
-        return Store(spark, out_dir).publish(
-            "summary_stats", stats, summary_stats_csv=daily.as_stats_files(stats)
-        )
+    store = Store(spark, out_dir)
+    stats = store.stage("summary_stats", daily.summary_stats(_team_series(spark, data_dir)))
+    store.commit(summary_stats_csv=daily.as_stats_files(stats))
+    return stats
 
 
 def engagement_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statline.functions.text import attachments, hashtags
 from statline.functions.times import hour_of
 from statline.operators.ordered import with_place_and_share
-from statline.operators.statistics import lift_by, middle_value
+from statline.operators.statistics import lift_by, middle_value, relative_to_owner
 from statline.plans.posts.records import COUNTS, current_posts, dated_posts
 from statline.plans.roster import with_team
 
@@ -117,9 +117,10 @@ def by_hashtag(posts: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def like_lift(team_posts: DataFrame, *kinds: str) -> DataFrame:
+def like_lift(current: DataFrame, teams: DataFrame, *kinds: str) -> DataFrame:
     """Per league and kind of post: the mean likes, also as a multiple of their accounts' usual."""
-    lifts = lift_by(team_posts, ["league_id"], "account", kinds, "likes")
+    cells = relative_to_owner(current, ["account"], kinds, "likes")
+    lifts = lift_by(with_team(cells, teams), "league_id", *kinds)
     return lifts.withColumnsRenamed({"n": "post_cnt", "mean": "like_avg", "lift": "like_lift"})
 
 
@@ -127,4 +128,4 @@ def by_format(posts: DataFrame, teams: DataFrame) -> DataFrame:
     """The `like_lift` of each format, such as `picture+hashtag` or `plain`."""
     carried = F.array_join(attachments(F.col("txt")), "+")
     formats = current_posts(posts, format=carried).replace("", "plain", subset=["format"])
-    return like_lift(with_team(formats, teams), "format")
+    return like_lift(formats, teams, "format")

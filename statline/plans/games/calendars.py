@@ -82,17 +82,16 @@ def as_sheet_files(calendars: DataFrame) -> Write:
     Every file has a header of its own, which Spark's CSV writer cannot do, so lines go as text.
     """
     sheet = _SHEET_FILES.partition_by
-    headers = calendars.groupBy(*sheet).agg(
-        F.array_prepend(F.first("team_names"), "Date").alias("fields")
-    )
+    header = csv_record(F.array_prepend(F.first("team_names"), "Date"))
+    headers = calendars.groupBy(*sheet).agg(header.alias("value"))
     cells = F.array_prepend(F.col("flags").cast("array<string>"), F.col("day_label"))
-    lines = calendars.select(*sheet, "day", cells.alias("fields"))
+    lines = calendars.select(*sheet, "day", F.array_join(cells, ",", "").alias("value"))
     ordered = (
         lines.unionByName(headers, allowMissingColumns=True)
         .repartition(*sheet)
         .sortWithinPartitions(*sheet, F.asc_nulls_first("day"))
     )
-    return replace(ordered.select(csv_record(F.col("fields")).alias("value"), *sheet), _SHEET_FILES)
+    return replace(ordered.select("value", *sheet), _SHEET_FILES)
 
 
 def disagreements(calendars: DataFrame, games: DataFrame) -> DataFrame:

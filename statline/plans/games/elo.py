@@ -7,6 +7,7 @@ own games against the latest estimate of its opponents, until no estimate moves
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from statline.operators.reuse import materialize, materialize_measuring
 from statline.operators.sizing import by_group_size
 from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides
 
+logger = logging.getLogger(__name__)
+
 START_RATING = 1500.0
 HOME_ADVANTAGE = 100.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -108,6 +111,7 @@ def _replay_by_team(played: DataFrame) -> DataFrame:
         replayed, moved = materialize_measuring(
             _replay_own_games(state), most=F.max(F.abs(F.col("revised") - F.col("own")))
         )
+        logger.info("largest revision of a rating: %s", moved["most"])
         # Each row changes hands and so tells the opponent the revised rating.
         state = replayed.select(
             "league_id",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.operators.reuse import cached
 from statline.plans.games import calendars, crowds, elo, results, standings, strength
 from statline.season import NOMINAL_AWAY_GAMES
 from statline.sources.csv_files import WITH_HEADER, read_calendar_sheets, read_result_sheets
@@ -18,11 +17,10 @@ def result_sheets_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stores `games` and, for review, `problem_games`.
     """
-    games = results.checked_games(read_result_sheets(spark, data_dir))
-    problems = games.where(F.col("problem").isNotNull())
-    return Store(spark, out_dir).publish(
-        "games", games, problem_games=replace(problems, WITH_HEADER)
-    )
+    store = Store(spark, out_dir)
+    games = store.stage("games", results.checked_games(read_result_sheets(spark, data_dir)))
+    store.commit(problem_games=replace(games.where(F.col("problem").isNotNull()), WITH_HEADER))
+    return games
 
 
 def calendar_sheets_load(
@@ -50,10 +48,10 @@ def calendars_from_games(
 
     Stores `calendars`, and `calendar_sheets` with one CSV file per league and sheet.
     """
-    with cached(calendars.rebuilt_calendars(read_table(spark, data_dir, "games"))) as lines:
-        return Store(spark, out_dir).publish(
-            "calendars", lines, calendar_sheets=calendars.as_sheet_files(lines)
-        )
+    store, games = Store(spark, out_dir), read_table(spark, data_dir, "games")
+    lines = store.stage("calendars", calendars.rebuilt_calendars(games))
+    store.commit(calendar_sheets=calendars.as_sheet_files(lines))
+    return lines
 
 
 def calendar_results_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +70,10 @@ def team_season_stats(
     Stores `season_stats` and, with a header, `season_stats_csv`.
     """
     teams, games = read_tables(spark, data_dir, "teams", "games")
-    with cached(standings.season_stats(teams, games, away_games)) as stats:
-        return Store(spark, out_dir).publish(
-            "season_stats", stats, season_stats_csv=replace(stats, WITH_HEADER)
-        )
+    store = Store(spark, out_dir)
+    stats = store.stage("season_stats", standings.season_stats(teams, games, away_games))
+    store.commit(season_stats_csv=replace(stats, WITH_HEADER))
+    return stats
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.operators.ordered import with_place_and_share, with_preceding
+from statline.functions.numbers import magnitude
+from statline.operators.ordered import with_preceding
 from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides, typed_games
 from statline.season import NOMINAL_AWAY_GAMES
 
@@ -85,8 +86,15 @@ def league_table(games: DataFrame) -> DataFrame:
         F.sum("margin").alias("point_diff"),
         F.max("wins").cast("int").alias("longest_win_streak"),
     )
-    tiebreak = [F.desc("point_diff"), F.asc("team_name")]
-    return with_place_and_share(table, ["league_id"], "win_cnt", tiebreak).drop("share")
+    deficits = {"wins_behind": -F.col("win_cnt"), "points_behind": -F.col("point_diff")}
+    placed = with_preceding(
+        table.withColumns(deficits),
+        ["league_id"],
+        ["wins_behind", "points_behind", "team_name"],
+        block=F.struct("wins_behind", magnitude(F.col("points_behind"))),
+        totals={"teams_ahead": F.lit(1)},
+    )
+    return placed.select(*table.columns, (F.col("teams_ahead") + 1).cast("int").alias("place"))
 
 
 def results_by_rest(games: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ one task is solved by conjugate gradients, in joins and aggregations.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ from statline.operators.reuse import materialize, materialize_measuring
 from statline.operators.sizing import by_group_size
 from statline.plans.games.results import TEAM_KEY, results, sides
 
+logger = logging.getLogger(__name__)
+
 # The largest league that one task solves; its matrix takes 8 MB.
 MAX_TEAMS_IN_TASK = 1_000
 
@@ -81,6 +85,7 @@ def _solve_by_conjugate_gradients(pairings: DataFrame) -> DataFrame:
             residual_image=F.sum(residual * image),
             image_image=F.sum(image * image),
         )
+        logger.info("squared residual: %s", sums["error"])
         if sums["error"] <= _RESIDUAL_TOLERANCE**2:
             return state.select(*TEAM_KEY, "game_cnt", "win_cnt", "rating")
         step = sums["error"] / sums["curvature"]

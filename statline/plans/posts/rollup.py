@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.operators.lookups import look_up
-from statline.operators.reuse import cached
+from statline.operators.reuse import materialize
 from statline.plans.posts.records import POST_KEY, current_posts
 from statline.sources.store import Store, upsert
 
@@ -30,10 +30,8 @@ def daily_likes(posts: DataFrame) -> DataFrame:
 
 def start_rollup(store: Store, posts: DataFrame) -> None:
     """Store `daily_rollup`, and in `rolled_posts` what each post contributes to it."""
-    with cached(_contributions(posts)) as rolled:
-        store.commit(
-            rolled_posts=upsert(rolled, POST_KEY), daily_rollup=upsert(daily_likes(rolled), DAY_KEY)
-        )
+    store.commit(rolled_posts=upsert(_contributions(posts), POST_KEY))
+    store.commit(daily_rollup=upsert(daily_likes(store.read("rolled_posts")), DAY_KEY))
 
 
 def refresh_rollup(store: Store, posts: DataFrame) -> None:
@@ -46,17 +44,16 @@ def refresh_rollup(store: Store, posts: DataFrame) -> None:
         *POST_KEY, F.col("scraped_at").alias("known_at"), F.col("day").alias("known_day")
     )
     is_newer = F.col("known_at").isNull() | (F.col("scraped_at") > F.col("known_at"))
-    with cached(_contributions(posts).join(before, POST_KEY, "left").where(is_newer)) as changed:
-        affected = changed.select("account", F.explode(F.array("day", "known_day")).alias("day"))
-        affected = affected.distinct()
-        newer = changed.select(*rolled.columns)
-        on_these_days = look_up(rolled, affected, DAY_KEY, "left_semi")
-        unchanged = on_these_days.join(changed, POST_KEY, "left_anti")
-        days = daily_likes(unchanged.unionByName(newer))
-        store.commit(
-            rolled_posts=upsert(newer, POST_KEY),
-            daily_rollup=store.rewritten("daily_rollup", affected, days, DAY_KEY),
-        )
+    changed = materialize(_contributions(posts).join(before, POST_KEY, "left").where(is_newer))
+    either_day = F.explode(F.array("day", "known_day")).alias("day")
+    affected = changed.select("account", either_day).distinct()
+    newer = changed.select(*rolled.columns)
+    unchanged = look_up(rolled, affected, DAY_KEY, "left_semi").join(changed, POST_KEY, "left_anti")
+    days = materialize(daily_likes(unchanged.unionByName(newer)))
+    store.commit(
+        rolled_posts=upsert(newer, POST_KEY),
+        daily_rollup=store.rewritten("daily_rollup", affected, days, DAY_KEY),
+    )
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statline.functions import urls
 from statline.operators.lookups import with_membership
 from statline.operators.picking import least_by
-from statline.operators.statistics import lift_by
+from statline.operators.statistics import lift_by, relative_to_owner
 from statline.plans.games.results import FIXTURE_KEY, results
 from statline.plans.viewership import feeds, videos
 from statline.season import RESUME_OFFSET
@@ -72,7 +72,8 @@ def by_finish(records: DataFrame) -> DataFrame:
     widest_first = reversed(FINISHES.items())
     finish = F.coalesce(*[F.when(margin >= least, name) for name, least in widest_first])
     scored = records.withColumn("finish", finish).dropna(subset=["home", "finish"])
-    lifts = lift_by(scored, ["league_id"], "home", ["finish"], "viewer_avg")
+    cells = relative_to_owner(scored, ["league_id", "home"], ["finish"], "viewer_avg")
+    lifts = lift_by(cells, "league_id", "finish")
     return lifts.withColumnsRenamed({"n": "game_cnt", "mean": "viewer_avg", "lift": "viewer_lift"})
 
 

@@ -43,23 +43,23 @@ def video_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_viewership(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the largest, smallest and mean replay views of each regular-season game.
 
-    Stores `viewership`, the headerless `viewership_csv`, `games_without_replay` and
-    `quarantined_feeds`.
+    Stores all such games as `wanted_games`, those with figures as the headerless `viewership_csv`,
+    the others as `games_without_replay`, and `quarantined_feeds`.
     """
     pages = read_table(spark, data_dir, "game_pages")
     with cached(_parsed_feeds(spark, data_dir)) as parsed:
         records = audience.viewer_records(feeds.scheduled_games(parsed), pages, "left")
-        with cached(records.select("mid", "link", *videos.FIGURES)) as wanted:
-            has_replay = F.col("viewer_max").isNotNull()
-            viewership = wanted.where(has_replay).drop("link")
-            missing = wanted.where(~has_replay).select("mid", "link")
-            return Store(spark, out_dir).publish(
-                "viewership",
-                viewership,
-                viewership_csv=replace(viewership, HEADERLESS),
-                games_without_replay=replace(missing, WITH_HEADER),
-                quarantined_feeds=replace(feeds.unreadable(parsed)),
-            )
+        store = Store(spark, out_dir)
+        wanted = store.stage("wanted_games", records.select("mid", "link", *videos.FIGURES))
+        has_replay = F.col("viewer_max").isNotNull()
+        viewership = wanted.where(has_replay).drop("link")
+        missing = wanted.where(~has_replay).select("mid", "link")
+        store.commit(
+            viewership_csv=replace(viewership, HEADERLESS),
+            games_without_replay=replace(missing, WITH_HEADER),
+            quarantined_feeds=replace(feeds.unreadable(parsed)),
+        )
+    return viewership
 
 
 def game_viewer_records(
@@ -98,11 +98,11 @@ def viewership_resume_plan(
     Stores `resume_plan`, and the games to fetch as the fetcher's `work_list`.
     """
     pages = read_table(spark, data_dir, "game_pages")
-    with cached(audience.resume_plan(_parsed_feeds(spark, data_dir), pages, offset)) as plan:
-        to_fetch = plan.where(F.col("state") == audience.TO_FETCH).select("mid", "url").distinct()
-        return Store(spark, out_dir).publish(
-            "resume_plan", plan, work_list=replace(to_fetch, WITH_HEADER)
-        )
+    store, parsed = Store(spark, out_dir), _parsed_feeds(spark, data_dir)
+    plan = store.stage("resume_plan", audience.resume_plan(parsed, pages, offset))
+    to_fetch = plan.where(F.col("state") == audience.TO_FETCH).select("mid", "url").distinct()
+    store.commit(work_list=replace(to_fetch, WITH_HEADER))
+    return plan
 
 
 def _parsed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

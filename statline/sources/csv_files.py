@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.documents import csv_fields, csv_records
 from statline.functions.text import empty_to_null
+from statline.operators.partitioning import has_idle_cores, over_all_cores
 from statline.sources.landed import file_modified_at, file_path
 from statline.sources.schemas import TABLES
 from statline.sources.store import Layout
@@ -87,12 +88,15 @@ def read_post_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def post_file_records(post_files: DataFrame) -> DataFrame:
-    """The records of post files that arrive as table rows, one row per file.
+    """The records of post files that arrive as a scan of table rows, one row per file.
 
-    `malformed` holds the text of a record that has too few or too many fields.
+    `malformed` holds the text of a record that has too few or too many fields. One file can be a
+    large part only of a table with few splits, whose records are therefore dealt out to all cores.
     """
     options = {**DIALECT, **_KEEP_MALFORMED, "multiLine": "false"}
     records = post_files.withColumn("record", F.explode(csv_records(F.col("csv_text"))))
+    if has_idle_cores(post_files):
+        records = over_all_cores(records.drop("csv_text"))
     parsed = F.from_csv("record", _POST_RECORD_SCHEMA, options)
     return records.select("file_path", "modified_at", F.inline(F.array(parsed)))
 

@@ -38,8 +38,8 @@ TABLES = {
 # The tables with one row per fetch of a url.
 PAGE_TABLES = ("account_searches", "profile_pages", "timeline_pages", "season_pages", "game_pages")
 
-# The tables whose rows are whole documents, each of which unfolds into many rows.
-DOCUMENT_TABLES = (*PAGE_TABLES, "post_files", "schedule_feeds", "calendars")
+# The tables whose rows are documents that have to be parsed in one piece.
+DOCUMENT_TABLES = (*PAGE_TABLES, "schedule_feeds", "calendars")
 
 
 def columns_of(table: str) -> list[str]:

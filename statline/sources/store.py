@@ -11,6 +11,7 @@ One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from statline.operators.lookups import look_up
 from statline.operators.reuse import side_by_side
 from statline.sources.folders import Folder, new_folder
 
+logger = logging.getLogger(__name__)
+
 # A keyed table is written out afresh once its changes are spread over this many folders.
 MAX_KEYED_FOLDERS = 16
 
@@ -83,6 +86,7 @@ class Store:
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
         self._log = Folder(spark, f"{self.path}/_commits")
         self._state = {"number": 0, "tables": {}, "marks": {}}
+        self._staged: dict[str, dict] = {}
         if published := [name for name in self._log.names() if name.endswith(".json")]:
             self._state = json.loads(self._log.read_text(published[-1]))
 
@@ -121,7 +125,8 @@ class Store:
             schema = StructType.fromDDL(like) if isinstance(like, str) else like.schema
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        rows, keys = self._scan(table), self._state["tables"][table]["keys"]
+        entry = self._state["tables"][table]
+        rows, keys = self._scan(table, entry), entry["keys"]
         if not keys:
             return rows.drop(_COMMIT)
         if len(self.folders(table)) > 1:
@@ -173,31 +178,41 @@ class Store:
         stored = self.within(table, scope, rows)
         return upsert(rows, keys, removed=_without(stored, rows, keys))
 
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write what replaces a Parquet table with the next commit, and read it back.
+
+        Copies and reports of the result then come from these files and compute nothing again.
+        """
+        self._staged[table] = self._write(table, replace(rows))
+        return self._scan(table, self._staged[table]).drop(_COMMIT)
+
     def commit(self, marks: Mapping[str, object] | None = None, **writes: Write) -> None:
-        """Write the tables side by side, then publish them and `marks` in one step."""
+        """Write the tables side by side, then publish them, staged ones and `marks` in one step."""
+        tasks = [partial(self._write, table, write) for table, write in writes.items()]
+        written = self._staged | dict(zip(writes, side_by_side(self.spark, tasks), strict=True))
         number = self._state["number"] + 1
-        commit = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        tasks = [partial(self._write, table, write, commit) for table, write in writes.items()]
-        written = dict(zip(writes, side_by_side(self.spark, tasks), strict=True))
         state = {
             "number": number,
             "tables": {**self._state["tables"], **written},
             "marks": {**self._state["marks"], **(marks or {})},
         }
         self._log.publish_text(f"{number:010d}.json", json.dumps(state))
-        self._state = state
+        self._state, self._staged = state, {}
+        logger.info("commit %d in %s: %s", number, self.path, ", ".join(written))
 
     def publish(self, table: str, rows: DataFrame, **others: Write) -> DataFrame:
-        """Replace a Parquet table, along with any other writes, and read it back."""
+        """Replace a Parquet table, along with writes that do not build on it, and read it back."""
         self.commit(**{table: replace(rows)}, **others)
         return self.read(table)
 
-    def _write(self, table: str, write: Write, commit: str) -> dict:
+    def _write(self, table: str, write: Write) -> dict:
+        commit = f"{self._state['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows, layout = write.rows, write.layout
         keeps_earlier = write.keeps_earlier and table in self
         earlier = self._state["tables"][table]["commits"] if keeps_earlier else []
         if write.keys and len(earlier) >= MAX_KEYED_FOLDERS:
-            history = self._scan(table).unionByName(rows.withColumn(_COMMIT, F.lit(commit)))
+            stored = self._scan(table, self._state["tables"][table])
+            history = stored.unionByName(rows.withColumn(_COMMIT, F.lit(commit)))
             rows = _newest(history, write.keys).where(~F.col(_REMOVED)).drop(_COMMIT)
             earlier = []
         writer = rows.write.format(layout.format).options(**layout.options)
@@ -210,11 +225,11 @@ class Store:
             "commits": [*earlier, commit],
         }
 
-    def _scan(self, table: str) -> DataFrame:
-        entry = self._state["tables"][table]
+    def _scan(self, table: str, entry: dict) -> DataFrame:
+        folders = [self._folder(table, commit) for commit in entry["commits"]]
         schema = StructType.fromJson(entry["schema"]).add(_COMMIT, "string")
         reader = self.spark.read.format(entry["format"]).options(**entry["options"]).schema(schema)
-        rows = reader.option("basePath", f"{self.path}/{table}").load(self.folders(table))
+        rows = reader.option("basePath", f"{self.path}/{table}").load(folders)
         return rows.select(*schema.names)
 
     def _folder(self, table: str, commit: str) -> str:

@@ -20,6 +20,8 @@ def test_a_report_is_shown_and_kept_in_the_output_folder(spark, tables, out_dir,
     main(["top_posts", tables.path, "--count", "1", "--out-dir", out_dir], spark)
     assert "best" in capsys.readouterr().out
     assert rows(Store(spark, out_dir).read("top_posts"), "post_id") == [("best",)]
+    main(["tables", out_dir], spark)
+    assert capsys.readouterr().out.split() == Store(spark, out_dir).folders("top_posts")
 
 
 def test_a_stream_takes_its_pace(spark, tables, out_dir):

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from statline.operators import ordered, partitioning, picking, series
 from statline.operators.lookups import look_up
-from statline.operators.statistics import describe, lift_by, middle_value, with_mean_rank
+from statline.operators.statistics import (
+    describe,
+    lift_by,
+    middle_value,
+    relative_to_owner,
+    with_mean_rank,
+)
 from tests.made_up import at, frame
 from tests.support import applied, assert_same_rows, plan_of, rows
 
@@ -59,7 +65,7 @@ def test_lift_compares_values_with_their_own_owners_mean(spark):
     large, small = [("large", "a", 300), ("large", "b", 100)], [("small", "b", 1)]
     odd = [("small", "a", None), ("silent", "b", 0)]
     values = frame(spark, "owner string, kind string, value int", large + small + odd)
-    assert rows(lift_by(values, [], "owner", ["kind"], "value")) == [
+    assert rows(lift_by(relative_to_owner(values, ["owner"], ["kind"], "value"), "kind")) == [
         ("a", 1, 300, 1.5),
         ("b", 3, pytest.approx(101 / 3), 0.75),
     ]
@@ -156,7 +162,6 @@ def session(spark):
     tiny = spark.newSession()
     tiny.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4kb")
     tiny.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4kb")
-    tiny.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     tiny.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tiny.conf.set("spark.sql.shuffle.partitions", "997")
     return tiny

@@ -37,6 +37,15 @@ def test_a_failed_commit_changes_no_table_and_no_mark(spark, out_dir, pairs):
     assert rows(store.read("good")) == [("a", 1)]
 
 
+def test_a_staged_table_becomes_current_only_with_the_commit(spark, out_dir, pairs):
+    store = Store(spark, out_dir)
+    staged = store.stage("result", pairs(("a", 1)))
+    assert Store(spark, out_dir).tables == []
+    store.commit(copy=replace(staged, HEADERLESS))
+    later = Store(spark, out_dir)
+    assert rows(later.read("result")) == rows(later.read("copy")) == [("a", 1)]
+
+
 def test_upserts_and_removals_survive_compaction(spark, out_dir, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_KEYED_FOLDERS", 2)
     store = Store(spark, out_dir)
