@@ -4,8 +4,8 @@ Each league is one linear system, with an equation per team:
 
     (2 + games) * rating - the sum of the opponents' ratings = 1 + wins - games / 2
 
-Leagues of ordinary size are solved directly, many at a time. A league with too many teams for
-one task is solved by conjugate gradients, in joins and aggregations.
+It is solved by conjugate gradients: within a task for leagues of ordinary size, many at a time,
+and in joins and aggregations for a league that is too large for one task.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ from statline.plans.games.results import TEAM_KEY, results, sides
 
 logger = logging.getLogger(__name__)
 
-# The largest league that one task solves; its matrix takes 8 MB.
-MAX_TEAMS_IN_TASK = 1_000
+# The most pairings of a team and an opponent in a league that one task solves.
+MAX_PAIRINGS_IN_TASK = 500_000
 
 # The matrix has no eigenvalue below 2, so no rating is off by more than half this residual.
 _RESIDUAL_TOLERANCE = 1e-10
 _SCHEMA = "league_id bigint, team_name string, game_cnt bigint, win_cnt bigint, rating double"
 
 
-def colley_ratings(games: DataFrame, max_teams_in_task: int = MAX_TEAMS_IN_TASK) -> DataFrame:
+def colley_ratings(games: DataFrame, max_pairings_in_task: int = MAX_PAIRINGS_IN_TASK) -> DataFrame:
     """The games, wins and rating of every team of every league."""
     pairings = materialize(
         sides(results(games))
@@ -42,33 +42,39 @@ def colley_ratings(games: DataFrame, max_teams_in_task: int = MAX_TEAMS_IN_TASK)
     return by_group_size(
         pairings,
         ["league_id"],
-        is_large=F.count_distinct("team_name") > max_teams_in_task,
+        is_large=F.count("*") > max_pairings_in_task,
         small=_solve_in_tasks,
-        large=_solve_by_conjugate_gradients,
+        large=_solve_in_joins,
     )
 
 
 def _solve_in_tasks(pairings: DataFrame) -> DataFrame:
     def solve(league: pd.DataFrame) -> pd.DataFrame:
         team, names = pd.factorize(league["team_name"])
-        meetings = np.zeros((len(names), len(names)), dtype=np.int64)
-        meetings[team, names.get_indexer(league["opponent"])] = league["meetings"]
-        played = meetings.sum(axis=1)
+        opponent, meetings = names.get_indexer(league["opponent"]), league["meetings"].to_numpy()
+        played = np.bincount(team, meetings).astype(np.int64)
         won = np.bincount(team, league["wins"]).astype(np.int64)
+        rating = np.full(len(names), 0.5)
+        residual = direction = won - played / 2
+        while (error := residual @ residual) > _RESIDUAL_TOLERANCE**2:
+            image = (2 + played) * direction - np.bincount(team, meetings * direction[opponent])
+            step = error / (direction @ image)
+            rating, residual = rating + step * direction, residual - step * image
+            direction = residual + (residual @ residual) / error * direction
         return pd.DataFrame(
             {
                 "league_id": league["league_id"].iloc[0],
                 "team_name": names,
                 "game_cnt": played,
                 "win_cnt": won,
-                "rating": np.linalg.solve(np.diag(2.0 + played) - meetings, 1 + won - played / 2),
+                "rating": rating,
             }
         )
 
     return pairings.groupBy("league_id").applyInPandas(solve, _SCHEMA)
 
 
-def _solve_by_conjugate_gradients(pairings: DataFrame) -> DataFrame:
+def _solve_in_joins(pairings: DataFrame) -> DataFrame:
     """Treat all leagues as one block-diagonal system, starting from ratings of one half."""
     surplus = F.col("win_cnt") - F.col("game_cnt") / 2
     state = (

@@ -11,6 +11,9 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column makes plans a quarter slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and batches repeat their plans; with these two they reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.

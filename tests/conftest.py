@@ -8,8 +8,8 @@ from tests.made_up import Tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests write thousands of tiny files, which need no checksum file each.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         # Generated code that does not compile fails the test instead of running slowly.
