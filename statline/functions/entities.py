@@ -17,6 +17,8 @@ _NAMED = "".join(
     if name.endswith(";")
 )
 
+# These are SQL lambdas because every extracted field uses them, and Spark parses one string much
+# faster than Python builds the same sixty calls.
 _DECODE_PIECE = f"""piece -> CASE
     WHEN NOT (startswith(piece, '&') AND endswith(piece, ';')) THEN piece
     WHEN startswith(piece, '&#') THEN transform(

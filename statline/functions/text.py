@@ -15,7 +15,7 @@ WHITE_SPACE = (
 _HASHTAG = r"#([\p{L}\p{Nd}_]++)"
 _MENTION = r"@(?<!\w@)(\w++)"
 _WORD = r"(\p{L}[\p{L}']+\p{L})"
-_NOT_PROSE = r"[#@][\p{L}\p{Nd}_]++|(?<!\S)[^\s/]*+/\S*+"
+_NOT_PROSE = r"[#@][\p{L}\p{Nd}_]++|(?<!\S)[^\s/@]*+[/@]\S*+"
 
 # Things that a text may carry besides words, and the patterns that find them.
 _ATTACHMENTS = {

@@ -1,7 +1,8 @@
 """Entry points of the models.
 
 The four forecasts store their model, `predictions` and `errors` in the output folder. A later run
-with that folder scores with the stored model unless it is told to `retrain`.
+with that folder scores with the stored model unless it is told to `retrain`. The two models of
+teams take the output folder of `team_mart` as `mart_dir`, and otherwise compute the mart.
 """
 
 from __future__ import annotations
@@ -70,12 +71,14 @@ def post_likes_model(
     return Likes().run(examples, Store(spark, out_dir), holdout_start, retrain)
 
 
-def team_value_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def team_value_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
     """Estimate each team's value from its audience and success, without seeing its own value.
 
     Stores `predictions`, `errors` and `feature_weights`.
     """
-    examples = teams.value_examples(read_mart(spark, data_dir))
+    examples = teams.value_examples(read_mart(spark, data_dir, mart_dir))
     folds = teams.fit_folds(examples)
     estimates = teams.value_estimates(examples, folds)
     return Store(spark, out_dir).publish(
@@ -86,12 +89,14 @@ def team_value_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def team_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def team_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
     """Cluster the teams into four audience segments; a team that lacks a feature gets none.
 
     Stores `segments` and `segment_profiles`.
     """
-    members = teams.segmented(read_mart(spark, data_dir))
+    members = teams.segmented(read_mart(spark, data_dir, mart_dir))
     roster = read_table(spark, data_dir, "teams")
     return Store(spark, out_dir).publish(
         "segments",

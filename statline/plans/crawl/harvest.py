@@ -6,7 +6,9 @@ repeated or restarted takes up only what is new.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,25 +59,28 @@ def harvest_timelines(
 ) -> None:
     """Append the statistics and the posts back to `cutoff` of the accounts, given by `url`.
 
-    `crawls` keeps how far each crawl was taken. Finished ones are not read again, and an open
-    one adds only the pages that have landed since.
+    `crawls` keeps how far each crawl was taken. Neither finished crawls nor those of other accounts
+    are parsed, and an open one adds only the pages that have landed since.
     """
     known = store.read("crawls", like="profile_id bigint, state string, page_cnt int")
     finished = known.where(F.col("state") != timelines.OPEN)
-
-    def read_starts() -> DataFrame:
-        read = profiles.with_first_post(profile_pages.join(finished, "profile_id", "left_anti"))
-        return materialize(look_up(read, accounts.select("url").distinct(), ["url"], "left_semi"))
-
-    def read_items() -> DataFrame:
-        unfinished = look_up(timeline_pages, finished, ["profile_id"], "left_anti")
-        return materialize(timelines.page_items(unfinished))
-
-    starts, items = side_by_side(store.spark, [read_starts, read_items])
+    listed = look_up(profile_pages, accounts.select("url").distinct(), ["url"], "left_semi")
+    wanted = materialize(listed.select("profile_id").join(finished, "profile_id", "left_anti"))
+
+    def read(parse: Callable[[DataFrame], DataFrame], landed: DataFrame) -> DataFrame:
+        return materialize(parse(look_up(landed, wanted, ["profile_id"], "left_semi")))
+
+    starts, items = side_by_side(
+        store.spark,
+        [
+            partial(read, profiles.with_first_post, profile_pages),
+            partial(read, timelines.page_items, timeline_pages),
+        ],
+    )
     pages = timelines.page_summaries(items)
     crawls = materialize(timelines.crawl_states(starts, pages, cutoff))
     problems = quarantined(starts, "profile_pages", "profile_id").unionByName(
-        quarantined(items.join(starts, "profile_id", "left_semi"), "timeline_pages")
+        quarantined(items, "timeline_pages")
     )
     states = starts.join(crawls, "profile_id", "left").select(*known.columns)
     stats = profiles.account_stats(starts.join(known, "profile_id", "left_anti"))

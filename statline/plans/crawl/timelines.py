@@ -70,7 +70,7 @@ def crawl_states(starts: DataFrame, pages: DataFrame, cutoff: date) -> DataFrame
     (a page is missing), exhausted, empty, or has reached the cutoff. The page that crosses the
     cutoff still counts.
 
-    Each page is judged on its own, together with the gap after it if there is one. The walk
+    Each page is looked at on its own, together with the gap after it if there is one. The walk
     ends at the first of these stops, which an aggregate finds without ordering any crawl.
     """
     own, previous = F.col("own"), F.col("previous")

@@ -20,7 +20,7 @@ from statline.plans.roster import team_accounts, with_team
 TOP_POSTS = 10
 
 # A spike has this many times the median likes of the active days in the look-back, of which
-# there must be enough to judge by.
+# there must be enough for a baseline.
 SPIKE_FACTOR = 5
 LOOK_BACK_DAYS = 14
 MIN_BASELINE_DAYS = 5

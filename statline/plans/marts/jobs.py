@@ -38,9 +38,14 @@ def rivalry_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivalries(_game_audience(spark, data_dir))
 
 
-def value_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how team value goes with followers, wins, crowds, posting, likes and viewers."""
-    return value_correlations(read_mart(spark, data_dir))
+def value_driver_correlations(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Measure how team value goes with followers, wins, crowds, posting, likes and viewers.
+
+    With `mart_dir`, the output folder of `team_mart`, the mart is not computed again.
+    """
+    return value_correlations(read_mart(spark, data_dir, mart_dir))
 
 
 def _game_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from statline.plans.posts.records import current_posts
 from statline.plans.roster import with_team
 from statline.plans.valuation.charts import team_values
 from statline.plans.viewership.audience import landed_viewer_records
+from statline.sources.store import Store
 from statline.sources.tables import read_table, read_tables
 
 MART_COLUMNS = [
@@ -88,7 +89,9 @@ def assemble(teams: DataFrame, stages: Iterable[DataFrame]) -> DataFrame:
     return mart.select(*MART_COLUMNS).fillna(0, ["game_cnt", "win_cnt", "post_cnt"])
 
 
-def read_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart as one plan over the input tables, with nothing stored."""
+def read_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The mart that `team_mart` has stored in `mart_dir`, or else one plan over the inputs."""
+    if mart_dir:
+        return Store(spark, mart_dir).read("team_mart")
     stages = [build(*read_tables(spark, data_dir, *inputs)) for build, inputs in STAGES.values()]
     return assemble(read_table(spark, data_dir, "teams"), stages)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.times import day_of
+from statline.functions.times import day_of, midnight
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import materialize
 from statline.plans.posts.records import COUNTS, POST_KEY, current_posts, typed_posts
@@ -29,7 +31,10 @@ def merge_by_month(store: Store, posts: DataFrame) -> None:
     pending = sorted(month for month, size in sizes.items() if store.marks.get(month) != size)
     if not pending:
         return
-    batches = materialize(scrapes.where(F.col("month").isin(pending)), folders=["month"])
+    # Unlike the month, a constant bound on the time lets the scan skip old files.
+    is_recent = F.col("last_scraped_at") >= midnight(date.fromisoformat(pending[0]))
+    wanted = scrapes.where(is_recent & F.col("month").isin(pending))
+    batches = materialize(wanted, folders=["month"])
     for month in pending:
         batch = batches.where(F.col("month") == month).drop("month")
         _merge_batch(store, batch, {month: sizes[month]})

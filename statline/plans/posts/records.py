@@ -38,8 +38,9 @@ def dated_rows(posts: DataFrame) -> DataFrame:
 
 
 def undated_rows(posts: DataFrame) -> DataFrame:
-    """The raw rows that `dated_rows` leaves out."""
-    return posts.where(parse_time(F.col("post_time")).isNull())
+    """The key and raw values of the rows that `dated_rows` leaves out. No text is read for it."""
+    undated = posts.where(parse_time(F.col("post_time")).isNull())
+    return undated.select(*SCRAPE_KEY, *COUNTS.values(), "post_time")
 
 
 def current_posts(posts: DataFrame, **from_text: Column) -> DataFrame:

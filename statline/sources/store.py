@@ -121,7 +121,9 @@ class Store:
 
         With `like`, a frame or a DDL schema, a table that was never written reads as empty.
         """
-        if table not in self and like is not None:
+        if table not in self:
+            if like is None:
+                raise LookupError(f"{self.path} holds no table {table}")
             schema = StructType.fromDDL(like) if isinstance(like, str) else like.schema
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))

@@ -56,11 +56,14 @@ def start_stream(changes: DataFrame, store: Store, apply: Apply, pace: Pace) ->
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get("batch_id", -1):
+        applied = store.marks.get("batch_id", -1)
+        if batch_id > applied:
             apply(batch, partial(store.commit, {"batch_id": batch_id}))
-        else:
+        elif batch_id == applied:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the checkpoint in {store.path} is older than its tables")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

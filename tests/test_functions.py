@@ -83,6 +83,7 @@ def test_hashtags_and_mentions_count_once_in_any_case(check):
     check(text.hashtags, {"a#Go #GO! ##Équipe_2 #赢 # x": ["go", "équipe_2", "赢"], None: None})
     check(text.mentions, {"@Owls, @owls me@mail.example @@fox é@Elk @": ["owls", "fox", "elk"]})
     check(text.words, {"Won, WON it! #Go @owls pic.example/x didn't": ["won", "didn't"]})
+    check(text.words, {"Mail desk@club.example": ["mail"]})
 
 
 def test_percent_coding_agrees_with_the_standard_library(check):

@@ -9,7 +9,19 @@ from statline.plans.crawl.sql import SEASON_FRONTIER
 from statline.sources.store import Store
 from statline.streaming import jobs, sql
 from statline.streaming.runner import Pace
-from tests.made_up import at, json_body, post, post_item, season_page, team, timeline_page
+from tests.made_up import (
+    at,
+    entry,
+    feed,
+    game_page,
+    json_body,
+    post,
+    post_item,
+    season_page,
+    team,
+    timeline_page,
+    video,
+)
 from tests.support import (
     assert_same_rows,
     given_tables,
@@ -90,6 +102,30 @@ def test_an_alert_moves_to_an_earlier_scrape_and_is_never_withdrawn(spark, table
     assert rows(alerts, "scraped_at", "likes") == [(at("2019-01-15"), 10)]
 
 
+def test_a_scrape_counts_once_in_whichever_batches_its_copies_come(spark, tables, out_dir):
+    copied, other = post("owls", 1, "2019-03-04 23:59:59"), post("owls", 2, "soon")
+    for batch in ([copied, copied], [copied, other], [copied]):
+        tables.add("posts", *batch)
+    hours = jobs.stream_scrape_monitor(spark, tables.path, out_dir, FILE_BY_FILE)
+    assert rows(hours) == [(at("2019-03-20"), 2, 1, 1, 15 * 86_400 + 1)]
+
+
+def test_pages_may_land_while_no_game_is_scheduled(spark, tables, out_dir):
+    tables.add("game_pages", game_page(1, "friendly", video("5")))
+    assert jobs.stream_game_viewership(spark, tables.path, out_dir).isEmpty()
+    tables.add("schedule_feeds", feed(1, "2019-01-01", {"2019-01-05": [entry("m")]}))
+    tables.add("game_pages", game_page(2, "m", video("7")))
+    found = jobs.stream_game_viewership(spark, tables.path, out_dir)
+    assert rows(found, "mid", "viewer_max") == [("m", 7)]
+
+
+def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(spark, tables, out_dir):
+    Store(spark, out_dir).commit({"batch_id": 3})
+    tables.add("posts", post("owls", 1, None))
+    with pytest.raises(Exception, match="older than its tables"):
+        jobs.stream_account_totals(spark, tables.path, out_dir)
+
+
 def test_what_a_stream_cannot_use_is_quarantined(spark, tables, tmp_path):
     tables.add("posts", post("owls", 1, "soon"))
     jobs.stream_daily_engagement(spark, tables.path, f"{tmp_path}/days")

@@ -76,6 +76,8 @@ def test_a_restart_of_the_mart_redoes_only_stages_with_new_input(spark, tables,
     second, after = run()
     assert second == [(1, 1, 8.0, None, 7)]
     assert [name for name in STAGES if before[name] != after[name]] == ["season"]
+    reused = marts.value_driver_correlations(spark, "nowhere", mart_dir=out_dir)
+    assert dict(rows(reused, "driver", "n"))["like_avg"] == 1
 
 
 def test_correlations_are_null_without_variation(spark):
