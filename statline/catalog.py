@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 SUBJECTS = (
+    "plans.quality",
     "plans.crawl",
     "plans.posts",
     "plans.engagement",

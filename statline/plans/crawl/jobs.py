@@ -53,7 +53,11 @@ def crawl_request_list(
 
 
 def account_match(spark: SparkSession, data_dir: str, same_team_only: bool = False) -> DataFrame:
-    """Pick on each search page the first verified account that bears a roster name."""
+    """Pick on each search page the first verified account that bears a roster name.
+
+    That may be another team than the one searched for, which `is_searched_team` shows and
+    `same_team_only` rules out. Searches without a match are left to `unmatched_searches`.
+    """
     return searches.matches(_candidates(spark, data_dir), same_team_only)
 
 
@@ -71,7 +75,11 @@ def unmatched_searches(spark: SparkSession, data_dir: str, out_dir: str | None =
 def account_stats_harvest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append the name, post total and follower total on every profile page, by run day."""
+    """Append the name, post total and follower total on every profile page, by run day.
+
+    Totals are the pages' exact figures, not their abbreviated labels. Appends to `account_stats`,
+    to the headerless `account_files` and, for pages without a name, to `quarantine`.
+    """
     store = Store(spark, out_dir)
     harvest.harvest_account_stats(store, read_table(spark, data_dir, "profile_pages"))
     return store.read("account_stats")
@@ -80,7 +88,11 @@ def account_stats_harvest(
 def account_name_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each account's display names with their periods of validity in `name_history`."""
+    """Keep each account's display names with their periods of validity in `name_history`.
+
+    Exports are filed under the display name, so old names must stay traceable. A name that comes
+    back is a new version, and the current version has no end.
+    """
     store = Store(spark, out_dir)
     names.merge_fetches(store, read_table(spark, data_dir, "profile_pages"))
     return store.read("name_history")
@@ -89,7 +101,11 @@ def account_name_history(
 def season_post_harvest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append the posts on the pages of the season search, by account and run day."""
+    """Append the posts on the pages of the season search, by account and run day.
+
+    Every item with an id and a time is a row, so a page fetched twice gives its posts twice. Counts
+    stay text. Appends to `posts`, to the headerless `post_files` and to `quarantine`.
+    """
     store = Store(spark, out_dir)
     harvest.harvest_season(store, read_table(spark, data_dir, "season_pages"))
     return store.read("posts")
@@ -100,6 +116,9 @@ def official_account_harvest(
 ) -> DataFrame:
     """Append the statistics and the posts back to `cutoff` of the accounts that searches found.
 
+    A crawl begins with the profile's first post as page 0 and follows the timeline until a page is
+    missing, is the last, or ends at or before the cutoff. That page still counts in full.
+
     Searches that found none go to `review_list`.
     """
     store = Store(spark, out_dir)
@@ -120,6 +139,8 @@ def listed_account_harvest(
 ) -> DataFrame:
     """Append the statistics and the posts back to `cutoff` of a list of profile urls.
 
+    No search is needed. Crawls are followed as in `official_account_harvest`.
+
     Without `accounts`, the list is the roster's links.
     """
     if accounts is None:
@@ -137,6 +158,8 @@ def timeline_post_extract(
 ) -> DataFrame:
     """Extract the posts of all timeline pages, each with the account whose crawl found it.
 
+    Unlike the harvests, it takes every readable fetch and knows no cutoff.
+
     Stores `timeline_posts`, `quarantine` and `orphan_pages`.
     """
     timeline_pages, profile_pages = read_tables(spark, data_dir, "timeline_pages", "profile_pages")
@@ -155,6 +178,8 @@ def timeline_frontier(
 ) -> DataFrame:
     """Tell for each timeline crawl whether it is finished, and else which url continues it.
 
+    `state` is open if a page is missing, and otherwise exhausted, empty or cutoff.
+
     Stores `crawls`, and the open ones as the fetcher's `work_list`.
     """
     timeline_pages, profile_pages = read_tables(spark, data_dir, "timeline_pages", "profile_pages")
@@ -180,39 +205,61 @@ def season_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def cursor_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the pages of the season search along their cursors, and expose cut-off ones."""
+    """Number the pages of the season search along their cursors, and expose cut-off ones.
+
+    A page's number is its shortest chain from the account's first page, so circles do no harm. It
+    is null if no chain leads to the page.
+    """
     return season_search.page_numbers(read_table(spark, data_dir, "season_pages"))
 
 
 def refresh_cursor_plan(
     spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Cut each account's known posts into pages whose counts can be fetched again in parallel."""
+    """Cut each account's known posts into pages whose counts can be fetched again in parallel.
+
+    Pages run from the newest post back. `max_position` is the cursor that asks for a page: the last
+    post of the page before.
+    """
     return planning.refresh_pages(read_table(spark, data_dir, "posts"), page_size)
 
 
 def season_window_coverage(
     spark: SparkSession, data_dir: str, start: date = SEASON_START, end: date = SEASON_END
 ) -> DataFrame:
-    """Check how fully each account's posts cover the season, and find its longest gap."""
+    """Check how fully each account's posts cover the season, and find its longest gap.
+
+    A gap is a run of days without a post, and the longest is the first to crawl again.
+    """
     return planning.window_coverage(read_table(spark, data_dir, "posts"), start, end)
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per source and day the failed and repeated fetches and the urls still unresolved."""
+    """Report per source and day the failed and repeated fetches and the urls still unresolved.
+
+    A fetch is good if it holds what it was made for, such as a profile name or a video. A url is
+    unresolved if none of its fetches, on any day, was good.
+    """
     return health.daily_health({name: read_table(spark, data_dir, name) for name in PAGE_TABLES})
 
 
 def crawl_source_overlap(
     spark: SparkSession, data_dir: str, start: date = LISTED_CUTOFF, end: date = SEASON_END
 ) -> DataFrame:
-    """Compare per account what the season search and the timeline crawl found."""
+    """Compare per account what the season search and the timeline crawl found.
+
+    Only posts from `start` up to `end` count, the span that both crawls are meant to cover.
+    """
     pages = read_tables(spark, data_dir, "season_pages", "timeline_pages")
     return health.source_overlap(*pages, scan_table(spark, data_dir, "profile_pages"), start, end)
 
 
 def roster_profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the hand-kept roster's names and follower counts against the latest profile pages."""
+    """Check the hand-kept roster's names and follower counts against the latest profile pages.
+
+    Every team gets a `status`: no_link, no_page, renamed, stale if its followers are off by more
+    than five percent, or current.
+    """
     return health.roster_audit(*read_tables(spark, data_dir, "teams", "profile_pages"))
 
 

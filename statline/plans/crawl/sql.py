@@ -93,7 +93,7 @@ WITH shown AS (
 SELECT team_name, link, fetched_at, account_name, shown_name, follower_cnt, shown_followers,
        CASE WHEN link IS NULL THEN 'no_link' WHEN fetched_at IS NULL THEN 'no_page'
             WHEN shown_name IS DISTINCT FROM {trimmed("account_name")} THEN 'renamed'
-            WHEN 20 * abs(coalesce(follower_cnt, 0) - shown_followers) > shown_followers
+            WHEN abs(coalesce(follower_cnt, 0) - shown_followers) > shown_followers / 20
             THEN 'stale' ELSE 'current' END AS status
 FROM teams LEFT JOIN shown USING (link)
 """
@@ -242,7 +242,7 @@ def _walk(cutoff: str) -> str:
     WITH RECURSIVE starts AS MATERIALIZED
         {_posts("(SELECT profile_id, url, html AS markup, 1 AS item_limit FROM profile_pages)")},
     latest AS MATERIALIZED (
-        FROM {_TIMELINE_PAGES} QUALIFY row_number() OVER (
+        FROM {_TIMELINE_PAGES} WHERE page_no >= 1 QUALIFY row_number() OVER (
             PARTITION BY profile_id, page_no ORDER BY fetched_at DESC, fetch_id DESC
         ) = 1
     ), below AS MATERIALIZED {_posts("latest")},

@@ -16,6 +16,11 @@ from statline.sources.tables import read_table, read_tables
 def daily_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay each team's daily engagement over its games and wins, with a moving mean of likes.
 
+    A team with posts gets a row for every day that it posted on or that a calendar lists. Every
+    scraped row counts, repeats too. `has_game` and `win` are bar heights: the team's best mean
+    likes for a game or a win, a third of that for a loss. The moving mean is null unless five
+    successive rows have likes.
+
     Stores `daily_engagement`, sorted so that a filter on team_id skips the other teams, and what
     could not be used as `unmatched_accounts` and `undated_posts`.
     """
@@ -33,6 +38,8 @@ def engagement_summary_stats(
 ) -> DataFrame:
     """Summarise every measure of each team's daily engagement, with exact quartiles.
 
+    There is one row per team and measure. It stays, with n = 0, if the measure has no value.
+
     Stores `summary_stats`, and `summary_stats_csv`, from which `daily.stats_of_team` gets one team.
     """
     store = Store(spark, out_dir)
@@ -42,7 +49,10 @@ def engagement_summary_stats(
 
 
 def engagement_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's chart as arrays: win bars, the line of likes and the axis labels."""
+    """Give each team's chart as arrays: win bars, the line of likes and the axis labels.
+
+    The arrays are in order of day and keep their nulls, so they line up. Every 14th row is a label.
+    """
     return daily.chart_series(_team_series(spark, data_dir))
 
 
@@ -57,12 +67,20 @@ def season_search_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_outcome_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each team's engagement on win, loss and other game days with its days off."""
+    """Compare each team's engagement on win, loss and other game days with its days off.
+
+    The calendars decide the kind of a day. `like_lift` is that kind's likes per post as a multiple
+    of those on days off.
+    """
     return around_games.outcome_lift(*read_tables(spark, data_dir, "posts", "teams", "calendars"))
 
 
 def post_last_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every team post the team's most recent game, its outcome and the time since."""
+    """Attach to every team post the team's most recent game, its outcome and the time since.
+
+    Games are matched by their start and not by date, so a post after midnight still finds the
+    evening's game. Posts before a team's first game stay, without one.
+    """
     return around_games.last_game_of_posts(*read_tables(spark, data_dir, "posts", "teams", "games"))
 
 
@@ -74,27 +92,44 @@ def post_game_afterglow(
 
 
 def game_window_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each side's posts and likes in the three hours before, during and after a game."""
+    """Count each side's posts and likes in the three hours before, during and after a game.
+
+    There is one row per result with a start and side, with zeros if nothing was posted. Where two
+    games' windows overlap, a post counts for both.
+    """
     return around_games.window_buzz(*read_tables(spark, data_dir, "posts", "teams", "games"))
 
 
 def weekly_league_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each league's teams by weekly interactions, with their share and movement."""
+    """Rank each league's teams by weekly interactions, with their share and movement.
+
+    Weeks begin on Monday, and interactions are likes, comments and retweets together. Level teams
+    share a place. A team that was silent the week before has no movement.
+    """
     return leagues.weekly_ranking(*read_tables(spark, data_dir, "posts", "teams"))
 
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the engagement by team and month, with subtotals per team, league and overall."""
+    """Total the engagement by team and month, with subtotals per team, league and overall.
+
+    `level` tells the four kinds of row apart. Active days are distinct, and so do not add up.
+    """
     return leagues.rollup(*read_tables(spark, data_dir, "posts", "teams"))
 
 
 def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which weekday and hour each league's posts draw the most likes."""
+    """Show at which weekday and hour each league's posts draw the most likes.
+
+    Weekday 1 is Monday. The exact median stands beside the mean, which one viral post can carry.
+    """
     return leagues.by_hour(*read_tables(spark, data_dir, "posts", "teams"))
 
 
 def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each league uses a hashtag and how many likes it draws."""
+    """Show how often each league uses a hashtag and how many likes it draws.
+
+    Case is ignored, and a post counts once for a hashtag however often it repeats it.
+    """
     return leagues.by_hashtag(*read_tables(spark, data_dir, "posts", "teams"))
 
 
@@ -104,42 +139,69 @@ def post_format_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_posts(spark: SparkSession, data_dir: str, count: int = accounts.TOP_POSTS) -> DataFrame:
-    """List every account's most liked posts with their share of its likes."""
+    """List every account's most liked posts with their share of its likes.
+
+    Only a post's latest scrape counts. Of equally liked posts, the smaller id comes first.
+    """
     return accounts.most_liked(read_table(spark, data_dir, "posts"), count)
 
 
 def engagement_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which an account's likes jump, and the post behind each jump."""
+    """Find the days on which an account's likes jump, and the post behind each jump.
+
+    A jump is more than five times the median of the account's active days in the two weeks before,
+    of which there must be at least five.
+    """
     return accounts.spikes(read_table(spark, data_dir, "posts"))
 
 
 def like_growth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much likes still move as posts age, to tell when another scrape pays."""
+    """Measure how much likes still move as posts age, to tell when another scrape pays.
+
+    Each scrape is compared with the post's next one. The pairs are grouped by the post's age in
+    days at the earlier scrape.
+    """
     return accounts.like_growth(read_table(spark, data_dir, "posts"))
 
 
 def engagement_per_follower(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account's monthly likes per thousand followers at the time of posting."""
+    """Give each account's monthly likes per thousand followers at the time of posting.
+
+    A post is measured against the last profile fetched before it, never a later one. `rated_cnt`
+    tells how many posts had such a fetch.
+    """
     return accounts.likes_per_follower(*read_tables(spark, data_dir, "posts", "profile_pages"))
 
 
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put follower gains between profile fetches beside the games won in between."""
+    """Put follower gains between profile fetches beside the games won in between.
+
+    A day's last fetch stands for the day. `win_cnt` is null for an account without a team.
+    """
     return accounts.follower_gains(*read_tables(spark, data_dir, "profile_pages", "teams", "games"))
 
 
 def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and 99th percentile of likes per league and month."""
+    """Estimate the quartiles and 99th percentile of likes per league and month.
+
+    Each estimate is a value that occurs, and its rank is off by at most a thousandth.
+    """
     return sketches.like_quantiles(*read_tables(spark, data_dir, "posts", "teams"))
 
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different posts each league's crawls saw per month and so far."""
+    """Estimate how many different posts each league's crawls saw per month and so far.
+
+    A post that is scraped again counts once. The estimates are good to about one percent.
+    """
     return sketches.distinct_posts(*read_tables(spark, data_dir, "posts", "teams"))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's dominant hashtags, with estimated counts."""
+    """Find each month's dominant hashtags, with estimated counts.
+
+    Every hashtag with one percent of a month's uses is reported, and none with under half of that.
+    """
     return sketches.top_hashtags(read_table(spark, data_dir, "posts"))
 
 

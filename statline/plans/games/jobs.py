@@ -36,6 +36,8 @@ def calendar_sheets_load(
 def calendar_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the wide game and win calendars into one row per team and day.
 
+    A listed day stays even if its cells are empty. Where lines disagree, the largest flag counts.
+
     Stores `team_days` and `quarantined_lines`.
     """
     return _store_team_days(Store(spark, out_dir), read_table(spark, data_dir, "calendars"))
@@ -46,6 +48,8 @@ def calendars_from_games(
 ) -> DataFrame:
     """Rebuild each league's wide calendars from its results.
 
+    There is one line per sheet and day of the league's season, idle days included.
+
     Stores `calendars`, and `calendar_sheets` with one CSV file per league and sheet.
     """
     store, games = Store(spark, out_dir), read_table(spark, data_dir, "games")
@@ -55,7 +59,10 @@ def calendars_from_games(
 
 
 def calendar_results_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the team-days on which the hand-kept calendars and the results disagree."""
+    """List the team-days on which the hand-kept calendars and the results disagree.
+
+    Each row puts what the results imply beside what the sheets say. An empty cell counts as 0.
+    """
     return calendars.disagreements(*read_tables(spark, data_dir, "calendars", "games"))
 
 
@@ -67,6 +74,9 @@ def team_season_stats(
 ) -> DataFrame:
     """Put each team's wins, mean crowds and best-attended games beside its roster entry.
 
+    Every line of the sheets counts, repeated and unfinished ones too. `visit_win` assumes
+    `away_games` for every team, while `visit_win_counted` counts them.
+
     Stores `season_stats` and, with a header, `season_stats_csv`.
     """
     teams, games = read_tables(spark, data_dir, "teams", "games")
@@ -77,7 +87,10 @@ def team_season_stats(
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each league's teams, with points difference and longest winning streak."""
+    """Rank each league's teams, with points difference and longest winning streak.
+
+    Places go by wins, then points difference, then name.
+    """
     return standings.league_table(read_table(spark, data_dir, "games"))
 
 
@@ -87,22 +100,37 @@ def rest_day_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streak_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how full arenas are after the host's winning and losing streaks."""
+    """Show how full arenas are after the host's winning and losing streaks.
+
+    A streak counts home and away games, and is negative for losses. The host's largest crowd stands
+    in for the arena's capacity.
+    """
     return crowds.attendance_by_streak(read_table(spark, data_dir, "games"))
 
 
 def visitor_draw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each visitor lifts its hosts' crowds above their usual size."""
+    """Measure how far each visitor lifts its hosts' crowds above their usual size.
+
+    A host's usual crowd is its mean against all other visitors, so a visitor is never compared with
+    itself.
+    """
     return crowds.draw_by_visitor(read_table(spark, data_dir, "games"))
 
 
 def team_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate teams by their record and the strength of their opponents."""
+    """Rate teams by their record and the strength of their opponents.
+
+    This is Colley's rating. Leagues are rated apart, and each averages 0.5.
+    """
     return strength.colley_ratings(read_table(spark, data_dir, "games"))
 
 
 def elo_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each team's Elo rating through the season, with every game's expected outcome."""
+    """Follow each team's Elo rating through the season, with every game's expected outcome.
+
+    There is one row per result. Teams start at 1500 in each league, and hosts get 100 points'
+    advantage.
+    """
     return elo.rating_history(read_table(spark, data_dir, "games"))
 
 

@@ -29,12 +29,18 @@ def team_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def game_audience_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each game's crowd, replay viewers and social engagement as `game_audience`."""
+    """Store each game's crowd, replay viewers and social engagement as `game_audience`.
+
+    Every result gets a row. Its posts are those of both teams on the game's date.
+    """
     return Store(spark, out_dir).publish("game_audience", _game_audience(spark, data_dir))
 
 
 def rivalry_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pair of teams its record, crowds, viewers and likes, to pick games to feature."""
+    """Give each pair of teams its record, crowds, viewers and likes, to pick games to feature.
+
+    A pair appears once, under the name that sorts first; `win_cnt` is that team's.
+    """
     return rivalries(_game_audience(spark, data_dir))
 
 

@@ -7,12 +7,19 @@ from statline.sources.tables import read_table
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every handle by its PageRank in the network of who mentions whom."""
+    """Score every handle by its PageRank in the network of who mentions whom.
+
+    An edge weighs as much as the posts that make the mention. The scores sum to 1.
+    """
     return mentions.influence(read_table(spark, data_dir, "posts"))
 
 
 def mention_circles(
     spark: SparkSession, data_dir: str, min_posts: int = mentions.MIN_MUTUAL_POSTS
 ) -> DataFrame:
-    """Group accounts into circles that are tied by repeated mutual mentions."""
+    """Group accounts into circles that are tied by repeated mutual mentions.
+
+    Two accounts are tied if each mentions the other in `min_posts` posts. A circle is named after
+    its smallest handle, and an account without ties is its own.
+    """
     return mentions.circles(read_table(spark, data_dir, "posts"), min_posts)

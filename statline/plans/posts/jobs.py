@@ -21,6 +21,8 @@ from statline.sources.tables import read_table, read_tables
 def clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type every scrape once and name the values in it that cannot be read.
 
+    Copies of a row collapse, while later scrapes of a post stay. The result has good and bad rows.
+
     Stores the good rows as `clean_posts` and the others, raw, as `quarantined_posts`.
     """
     posts = read_table(spark, data_dir, "posts")
@@ -111,6 +113,8 @@ def post_files_export(
 def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the scrapes, month by month, into `post_store`, one up-to-date row per post.
 
+    Counts, time and text all come from the latest scrape, even where they are lower or missing.
+
     A restart skips the months that were merged and have not grown since.
     """
     posts = read_table(spark, data_dir, "posts")
@@ -126,6 +130,9 @@ def daily_rollup_refresh(
 ) -> DataFrame:
     """Apply the scrapes from `since` on to `daily_rollup` and tell which days this run changed.
 
+    Only the days that these scrapes touch are computed again. `change` is added, removed, changed
+    or same; a day is removed when all its posts turn out to belong to other days.
+
     An empty output folder is first filled from the earlier scrapes.
     """
     posts = read_table(spark, data_dir, "posts")

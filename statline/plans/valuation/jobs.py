@@ -13,6 +13,8 @@ from statline.sources.tables import read_table, read_tables
 def team_valuation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join each chart's three grids by position into one valuation table.
 
+    Cells stay text. `rev_total` holds the team's total value.
+
     Stores `valuation`, `valuation_csv`, and as `misaligned_lines` where the grids disagree.
     """
     published = read_table(spark, data_dir, "valuation_charts")
@@ -26,12 +28,18 @@ def team_valuation(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def valuation_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the positions at which a chart's three grids do not name the same team."""
+    """Find the positions at which a chart's three grids do not name the same team.
+
+    At these positions `team_valuation` may give a team another one's figures.
+    """
     return charts.misaligned_lines(read_table(spark, data_dir, "valuation_charts"))
 
 
 def valuation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each team's value over the editions, with growth, league place and league share."""
+    """Follow each team's value over the editions, with growth, league place and league share.
+
+    Values are found by name, so grids in different order do no harm.
+    """
     return charts.value_growth(*read_tables(spark, data_dir, "valuation_charts", "teams"))
 
 

@@ -16,6 +16,8 @@ from statline.sources.tables import read_table, read_tables
 def schedule_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested feeds into one row per regular-season entry.
 
+    A game that several pulls list appears once for each. `schedule_upsert` gives one row per game.
+
     Stores `schedule`, `schedule_csv` and `quarantined_feeds`.
     """
     with cached(_parsed_feeds(spark, data_dir)) as parsed:
@@ -29,7 +31,11 @@ def schedule_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def schedule_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the pulls into one stored row per game, and show which moved or were dropped."""
+    """Merge the pulls into one stored row per game, and show which moved or were dropped.
+
+    A game's values are all from the latest pull that lists it. Pulls may come in any order. Keeps
+    `schedule`, and sets unreadable pulls aside in `quarantined_feeds`.
+    """
     store = Store(spark, out_dir)
     feeds.merge_pulls(store, read_table(spark, data_dir, "schedule_feeds"))
     return feeds.stored_schedule(store)
@@ -43,6 +49,8 @@ def video_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_viewership(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the largest, smallest and mean replay views of each regular-season game.
 
+    The figures come from the game's latest page that has a replay, so an error page hides nothing.
+
     Stores all such games as `wanted_games`, those with figures as the headerless `viewership_csv`,
     the others as `games_without_replay`, and `quarantined_feeds`.
     """
@@ -85,7 +93,11 @@ def replay_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_results_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the video site's games to the result sheets and show gaps and score conflicts."""
+    """Link the video site's games to the result sheets and show gaps and score conflicts.
+
+    The two share no key, so games are matched on league, date and both names. `status` is agree,
+    score_differs, no_score, feed_only or sheet_only.
+    """
     scheduled = feeds.scheduled_games(_parsed_feeds(spark, data_dir))
     return audience.reconcile(scheduled, read_table(spark, data_dir, "games"))
 

@@ -19,6 +19,8 @@ START_SETTINGS = {
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The usual 4,096 rows at a time would be gigabytes where every row is a whole document.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The streams never expire state, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

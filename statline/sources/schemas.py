@@ -35,6 +35,28 @@ TABLES = {
     """,
 }
 
+# All that the jobs take for granted: these columns are never null, and these keys are unique.
+# Only posts may repeat under their key, and then as exact copies.
+REQUIRED = {
+    "teams": ["team_name", "league_id"],
+    "posts": ["account", "post_id", "scraped_at"],
+    "post_files": ["file_path", "modified_at"],
+    "account_searches": ["search_id", "url", "fetched_at"],
+    "profile_pages": ["profile_id", "url", "fetched_at"],
+    "timeline_pages": ["fetch_id", "profile_id", "page_no", "url", "fetched_at"],
+    "season_pages": ["fetch_id", "url", "fetched_at"],
+    "calendars": ["league_id", "sheet", "team_names", "flags"],
+    "games": ["game_id", "league_id", "game_date"],
+    "schedule_feeds": ["feed_id", "league_id", "fetched_at"],
+    "game_pages": ["fetch_id", "url", "fetched_at"],
+    "valuation_charts": ["chart_id", "league_id", "edition", "components", "per_fan", "totals"],
+}
+KEYS = {
+    **{table: columns[:1] for table, columns in REQUIRED.items()},
+    "posts": REQUIRED["posts"],
+    "calendars": [],
+}
+
 # The tables with one row per fetch of a url.
 PAGE_TABLES = ("account_searches", "profile_pages", "timeline_pages", "season_pages", "game_pages")
 

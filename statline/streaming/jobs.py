@@ -33,7 +33,10 @@ from statline.streaming.runner import (
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the posts of season and timeline pages to `posts` as the pages land."""
+    """Append the posts of season and timeline pages to `posts` as the pages land.
+
+    `source` tells the two crawls apart. What gives no post goes to `quarantine`.
+    """
     store = Store(spark, out_dir)
     items = pages.landed_items(
         stream_table(spark, data_dir, "season_pages", pace.files_per_batch),
@@ -74,7 +77,10 @@ def stream_account_totals(
 def stream_scrape_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Watch the scrapes for unreadable values and long delays, by the hour, in `scrape_hours`."""
+    """Watch the scrapes for unreadable values and long delays, by the hour, in `scrape_hours`.
+
+    Copies of a row count once, in whichever batches they come. A scrape is late after 15 days.
+    """
     store = Store(spark, out_dir)
     scrapes = posts.new_scrapes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(scrapes, store, partial(posts.apply_to_hours, store), pace)
@@ -84,7 +90,10 @@ def stream_scrape_monitor(
 def stream_viral_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep in `alerts` one row per post whose likes reach one percent of its team's followers."""
+    """Keep in `alerts` one row per post whose likes reach one percent of its team's followers.
+
+    An alert shows the earliest scrape that reached the mark, and is never withdrawn.
+    """
     store, teams = Store(spark, out_dir), read_table(spark, data_dir, "teams")
     likes = posts.scraped_likes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(likes, store, partial(posts.apply_to_alerts, store, teams), pace)
@@ -94,7 +103,10 @@ def stream_viral_alerts(
 def stream_posting_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep in `bursts` the runs of posts at most half an hour apart; late posts may join two."""
+    """Keep in `bursts` the runs of posts at most half an hour apart; late posts may join two.
+
+    A burst has at least three posts, and is a sign of live coverage.
+    """
     store = Store(spark, out_dir)
     events = posts.new_events(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(events, store, partial(posts.apply_to_bursts, store), pace)
@@ -104,7 +116,11 @@ def stream_posting_bursts(
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track each account's season crawl in `progress`, and what to fetch in `open_cursors`."""
+    """Track each account's season crawl in `progress`, and what to fetch in `open_cursors`.
+
+    A crawl is open while an announced cursor has not landed. After that it is finished if it has
+    seen a last page, and else stalled.
+    """
     store = Store(spark, out_dir)
     landed = stream_table(spark, data_dir, "season_pages", pace.files_per_batch)
     cursors = season_search.cursor_states(landed)

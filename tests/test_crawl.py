@@ -264,3 +264,27 @@ def test_refresh_pages_chain_their_cursors(spark, tables, minutes_apart):
         (2, 3, "1", "4"),
         (3, 1, "0", "1"),
     ]
+
+
+def test_the_roster_is_checked_against_the_latest_page_with_a_name(spark, tables):
+    shown = {"current": (" Name ", 104), "stale": ("Name", 106), "renamed": ("New", 100)}
+    handles = [*shown, "no_page", None]
+    roster = [team(who or "no_link", who, account_name="Name", follower_cnt=100) for who in handles]
+    pages = [
+        profile_page(n, who, name, followers=followers)
+        for n, (who, (name, followers)) in enumerate(shown.items())
+    ]
+    tables.add("teams", *roster)
+    tables.add("profile_pages", *pages, profile_page(9, "current", None, fetched="2019-05-01"))
+    audit = rows(jobs.roster_profile_audit(spark, tables.path), "team_name", "status")
+    assert [name == status for name, status in audit] == [True] * 5
+
+
+def test_a_list_of_accounts_may_stand_in_for_the_roster(spark, tables, tmp_path):
+    listed = tmp_path / "accounts.csv"
+    listed.write_text("owls,The Owls\n")
+    requests = jobs.crawl_request_list(spark, tables.path, account_list=str(listed))
+    urls = dict(rows(requests, "kind", "url"))
+    assert urls["profile"] == f"{SITE}/owls"
+    assert "q=The%20Owls&" in urls["account_search"]
+    assert "from%3Aowls%20" in urls["season_search"]

@@ -102,6 +102,21 @@ def test_a_post_belongs_to_the_last_game_that_has_started(league):
     ]
 
 
+def test_the_afterglow_is_measured_against_all_of_an_accounts_posts(league):
+    likes_at = {"05 10:00:00": 50, "05 22:59:59": 300, "06 19:59:59": 0, "06 20:00:00": 50}
+    league.add("posts", *[post("owls", at, f"2019-01-{at}", n) for at, n in likes_at.items()])
+    league.add("games", game(1, "2019-01-05 20:00", "Owls", "Foxes"))
+    found = around_games.afterglow(league["posts"], league["teams"], league["games"])
+    assert rows(found, "won", "hours_since", "like_lift") == [(True, 2, 3.0), (True, 23, 0.0)]
+
+
+def test_a_format_names_all_that_a_post_carries(league):
+    likes_for = {"#Go pic.example/1": 40, "mail desk@club.example": 10, None: 10}
+    league.add("posts", *[post("owls", txt, None, n, txt=txt) for txt, n in likes_for.items()])
+    formats = leagues.by_format(league["posts"], league["teams"])
+    assert rows(formats, "format", "like_lift") == [("picture+hashtag", 2.0), ("plain", 0.5)]
+
+
 def test_level_teams_share_a_place_and_a_missed_week_has_no_movement(league):
     owls, foxes = [(7, 5), (14, 0), (28, 0)], [(13, 5), (20, 8)]
     league.add("posts", *[january(date, date, likes) for date, likes in owls])

@@ -155,3 +155,8 @@ def test_csv_is_cut_and_written_as_by_the_standard_library(spark):
     assert applied(spark, parse, texts) == expected
     rewritten = applied(spark, rewrite, texts)
     assert [list(csv.reader(io.StringIO(file, newline=""))) for file in rewritten] == files
+
+
+def test_a_huge_field_needs_no_stack(check):
+    huge = '1,"' + 'x""\n' * 200_000 + '"\n2,y'
+    check(lambda file: F.size(documents.csv_records(file)), {huge: 2})

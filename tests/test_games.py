@@ -129,3 +129,14 @@ def test_elo_ratings_match_a_replay_of_the_season(spark, season):
         )
     found = rows(elo.rating_history(read_table(spark, data_dir, "games"), *limit))
     assert found == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
+
+
+def test_rest_counts_free_days_since_any_game_and_levels_off(tables):
+    dates = ["2019-01-01", "2019-01-02", "2019-01-02", "2019-01-30"]
+    guests = ["Foxes", "Elks", "Newts", "Voles"]
+    lines = [game(n, dates[n], "Owls", guests[n], (n, 2)) for n in range(4)]
+    tables.add("games", *lines)
+    assert rows(standings.results_by_rest(tables["games"])) == [
+        (1, "home", 0, 2, 0.5, -0.5),
+        (1, "home", 3, 1, 1.0, 1.0),
+    ]

@@ -19,7 +19,13 @@ REPORTS = {
     for name, job in all_jobs().items()
     if "out_dir" not in inspect.signature(job).parameters
 }
-READ_POST_TEXTS = {"top_posts", "hashtag_engagement", "approx_top_hashtags", "post_format_lift"}
+READ_POST_TEXTS = {
+    "top_posts",
+    "hashtag_engagement",
+    "approx_top_hashtags",
+    "post_format_lift",
+    "input_audit",
+}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +39,10 @@ def large(spark):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_has_no_bottleneck_and_reads_no_needless_text(large, name):
     plan = plan_of(REPORTS[name](large, given_tables("sf0.001")))
-    assert not re.search("Cartesian|Broadcast|SinglePartition|EvalPython", plan)
+    assert not re.search("Cartesian|Broadcast|EvalPython", plan)
+    # Only the partial sums of a grand total may meet in one task.
+    gathered = re.findall(r"SinglePartition.*\n\W*(.*)", plan)
+    assert all(source.startswith("HashAggregate(keys=[]") for source in gathered)
     assert ("txt#" in plan) == (name in READ_POST_TEXTS)
 
 

@@ -53,6 +53,16 @@ def test_growth_needs_a_value_exactly_one_year_earlier(spark, tables):
     ]
 
 
+def test_the_makeup_finds_its_total_by_name(spark, tables):
+    components = [["Owls", "1", "2", "3", "4"], ["Foxes", "1", "n/a", "3", "4"], ["Elks", *"0000"]]
+    tables.add("valuation_charts", chart(2019, [["Foxes", "20"], ["Owls", "11"]], components))
+    makeup = valuation.valuation_makeup(spark, tables.path)
+    assert rows(makeup, "team_name", "brand_share", "gap") == [
+        ("Elks", None, None),
+        ("Owls", 0.4, 1),
+    ]
+
+
 def test_the_mart_writes_nothing_if_an_input_is_invalid(spark, tables, out_dir):
     with pytest.raises(SchemaError, match="games"):
         marts.team_mart(spark, tables.path, out_dir)
