@@ -13,7 +13,7 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and batches repeat their plans; with these two they reuse the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "500",
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.

@@ -10,6 +10,8 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests write thousands of tiny files, which need no checksum file each.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Small jobs run more steadily when they reuse the same memory than while the heap grows.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         # Generated code that does not compile fails the test instead of running slowly.
