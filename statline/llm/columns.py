@@ -26,15 +26,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Doubles its reach with every pass, so n values cost n log n steps. Appending one result at a
     time would copy the array n times.
     """
-    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
-    reaches = F.transform(F.sequence(F.lit(0), passes - 1), lambda n: F.pow(2, n).cast("int"))
-    return F.aggregate(
-        reaches,
-        values,
-        lambda found, reach: F.transform(
-            found, lambda value, at: combine(value, F.coalesce(F.get(found, at - reach), F.lit(0)))
-        ),
-    )
+
+    def reach_further(found: Column, power: Column) -> Column:
+        def extended(value: Column, at: Column) -> Column:
+            earlier = F.get(found, at - F.call_function("shiftleft", F.lit(1), power))
+            return combine(value, F.coalesce(earlier, F.lit(0)))
+
+        return F.transform(found, extended)
+
+    def scan(given: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int"))
+        return F.aggregate(powers, given, reach_further)
+
+    return bind(values, scan)
 
 
 def document_key(*content: Column | str) -> Column:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm import mixing, packing, quality, url_filter, winnowing
+from statline.llm import (
+    lm_scoring,
+    mixing,
+    near_copies,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    url_filter,
+    winnowing,
+)
 from statline.llm.subwords import Tokenizer
-from statline.llm.tables import read_corpus
+from statline.llm.tables import is_held_out, read_corpus
 from statline.llm.url_filter import ALLOW, BLOCK, SiteRule
 from statline.llm.warc_reader import read_warc, with_originals
 from statline.llm.warc_writer import write_warc
@@ -60,6 +70,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_corpus(spark, data_dir))
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id among its exact and near copies."""
+    return near_copies.near_copy_classes(read_corpus(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, and count and digest the certain ones."""
+
+    def written(spans: Column) -> Column:
+        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    found = pii.find_personal_data(read_corpus(spark, data_dir), pii.default_pii_model(spark))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(written(certain), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, max_labelled: int = toxicity.MAX_LABELLED
+) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the documents' labels held out."""
+    docs, held_out = read_corpus(spark, data_dir), is_held_out(5)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_labelled))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Score every document with a language model that has learnt from nine tenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), is_held_out(10)
+    model = lm_scoring.train_language_model(docs.where(~held_out), Tokenizer.load(vocabulary))
+    scored = lm_scoring.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Decide the copies of each document in a mix whose sources weigh 1, 2 and 3 in turn."""
     docs = read_corpus(spark, data_dir)

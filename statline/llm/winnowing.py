@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from statline.llm.columns import bind, whole_text
 
-GRAM, WINDOW = 4, 6
+GRAM, WINDOW = 4, 8
 
-# One kana or ideograph, or a run of other characters between white space and punctuation.
-TOKEN = r"[^\s\p{Punct}　-鿿]++|[぀-鿿]"
+# One kana or ideograph, or a run of letters and digits.
+TOKEN = r"(?U)[\u3040-\u9fff]|\w++"
 
 # A hash rolls on for this many tokens and then starts anew, since each step copies those before.
-_STRETCH = 24
+_STRETCH = 16
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -106,7 +106,7 @@ def _gram_hashes(tokens: Column, gram: int) -> Column:
     def roll(hashes: Column, start: Column) -> Column:
         leaving, entering = _rotate(tokens[start - 1], gram), tokens[start + (gram - 1)]
         rolled = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(leaving).bitwiseXOR(entering)
-        return F.concat(hashes, F.array(rolled))
+        return F.array_append(hashes, rolled)
 
     def stretch(start: Column) -> Column:
         starts = F.sequence(start, F.least(start + (_STRETCH - 1), last))
@@ -122,18 +122,19 @@ def _rotate(value: Column, bits: int) -> Column:
 
 
 def _winnow(hashes: Column, window: int) -> Column:
-    count = F.size(hashes)
+    """Find every window's minimum by merging those of two narrower windows, again and again."""
 
-    def chosen_positions(backwards: Column) -> Column:
-        # The first minimum of a window that is read backwards is its rightmost.
-        def rightmost_minimum(skipped: Column) -> Column:
-            members = F.slice(backwards, skipped + 1, window)
-            return count - skipped - F.array_position(members, F.array_min(members)).cast("int")
+    def widen(chosen: Column, by: Column) -> Column:
+        def lesser(left: Column, right: Column) -> Column:
+            return F.when(hashes[right] <= hashes[left], right).otherwise(left)
 
-        from_first_window = F.sequence(F.greatest(count - window, F.lit(0)), F.lit(0), F.lit(-1))
-        return F.array_distinct(F.transform(from_first_window, rightmost_minimum))
+        return F.zip_with(chosen, F.slice(chosen, by + 1, F.size(chosen)), lesser)
 
+    widths = [1 << power for power in range((window - 1).bit_length())]
+    steps = F.array(*[F.lit(min(width, window - width)) for width in widths]).cast("array<int>")
+    alone = F.sequence(F.lit(0), F.size(hashes) - 1).cast("array<int>")
+    whole_windows = F.greatest(F.size(hashes) - (window - 1), F.lit(1))
     return F.transform(
-        bind(F.reverse(hashes), chosen_positions),
+        F.array_distinct(F.slice(F.aggregate(steps, alone, widen), 1, whole_windows)),
         lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")),
     )
