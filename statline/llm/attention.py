@@ -8,18 +8,21 @@ the whole vocabulary, and cheap enough to train on and score every token of a co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from statline.llm.chunks import ranges, starts_of
 
-# Scores are clipped to this before the exponential, which spares a pass for their maximum.
-_SCORE_LIMIT = 30
-_WINDOWS_PER_BATCH = 64
+# Scores are exponents of 2. They are clipped to this, which spares a pass for their maximum.
+_SCORE_LIMIT = 40
+_LN_2 = math.log(2)
+_TOKENS_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,7 @@ class _Layers(NamedTuple):
 class _Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
@@ -119,8 +123,9 @@ class AttentionModel:
         order = shuffler.permutation(len(owners)) if shuffler else np.arange(len(owners))
         places = np.arange(context)
         runs = np.lib.stride_tricks.sliding_window_view(stream, context + 1)
-        for first in range(0, len(order), _WINDOWS_PER_BATCH):
-            chosen = order[first : first + _WINDOWS_PER_BATCH]
+        size = max(1, _TOKENS_PER_BATCH // context)
+        for first in range(0, len(order), size):
+            chosen = order[first : first + size]
             tokens, repeated = runs[starts[chosen]], overlap * (offsets[chosen, None] > 0)
             counted = (places >= repeated) & (places < left[chosen, None])
             yield Windows(tokens[:, :-1], tokens[:, 1:], counted, owners[chosen])
@@ -137,7 +142,7 @@ class AttentionModel:
         layers, found = self._layers, self._forward(batch.inputs)
         embedded, attention = found.embedded, found.attention
         shape, width = embedded.shape, self.architecture.width
-        counted = batch.counted.ravel().astype(np.float32)
+        counted = batch.counted.ravel().astype(embedded.dtype) * _LN_2
 
         d_logits = found.odds
         d_logits *= counted / (self.class_shares @ d_logits)
@@ -146,8 +151,9 @@ class AttentionModel:
         d_hidden = d_logits.T @ layers.output
 
         d_attended = d_hidden @ layers.value.T
-        d_scores = d_attended.reshape(shape) @ embedded.mT
-        d_scores -= np.einsum("nw,nw->n", d_attended, found.attended).reshape(*shape[:2], 1)
+        scaled = d_attended * _LN_2
+        d_scores = scaled.reshape(shape) @ found.keys
+        d_scores -= np.einsum("nw,nw->n", scaled, found.attended).reshape(*shape[:2], 1)
         d_scores *= attention
         d_queries = (d_scores @ embedded).reshape(-1, width)
 
@@ -155,17 +161,18 @@ class AttentionModel:
         d_embedded += d_scores.mT @ found.queries
         d_embedded += (d_queries @ layers.query.T + d_hidden).reshape(shape)
 
-        used, places = np.unique(batch.inputs.ravel(), return_inverse=True)
-        by_axis = np.ascontiguousarray(d_embedded.reshape(-1, width).T)
+        inputs = batch.inputs.astype(np.min_scalar_type(len(self.class_of))).ravel()
+        order = np.argsort(inputs, kind="stable")
+        firsts = np.append(0, np.flatnonzero(np.diff(inputs[order])) + 1)
         gradient = _Layers(
             positions=d_embedded.sum(axis=0),
             query=embedded.reshape(-1, width).T @ d_queries,
             value=found.attended.T @ d_hidden,
             output=d_logits @ found.hidden,
-            embeddings=np.array([np.bincount(places, axis) for axis in by_axis]).T,
+            embeddings=np.add.reduceat(d_embedded.reshape(-1, width).take(order, axis=0), firsts),
         )
         dense = len(self.weights) - len(self.class_of)
-        rows = np.append(np.arange(dense), dense + used)
+        rows = np.append(np.arange(dense), dense + inputs[order[firsts]].astype(np.int64))
         return rows, np.concatenate(gradient, dtype=self.weights.dtype)
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
@@ -175,7 +182,8 @@ class AttentionModel:
         flat = embedded.reshape(-1, width)
         # With one head, the query and key projections amount to a single matrix.
         queries = (flat @ layers.query).reshape(embedded.shape)
-        attention = _exponential(queries @ embedded.mT)
+        keys = np.ascontiguousarray(embedded.mT)
+        attention = _exponential(queries @ keys)
         attention *= self._causal_mask
         rows = attention.reshape(len(flat), -1)
         rows *= (1 / (rows @ self._causal_mask[-1]))[:, None]
@@ -183,13 +191,13 @@ class AttentionModel:
         hidden = attended @ layers.value
         hidden += flat
         odds = _exponential(layers.output @ hidden.T)
-        return _Activations(embedded, queries, attention, attended, hidden, odds)
+        return _Activations(embedded, queries, keys, attention, attended, hidden, odds)
 
     @property
     def _layers(self) -> _Layers:
         sizes = self.architecture
-        bounds = np.cumsum([sizes.context, sizes.width, sizes.width, sizes.classes])
-        return _Layers(*np.split(self.weights, bounds))
+        rows = [0, sizes.context, sizes.width, sizes.width, sizes.classes, len(self.class_of)]
+        return _Layers(*[self.weights[start:stop] for start, stop in pairwise(accumulate(rows))])
 
     @cached_property
     def _causal_mask(self) -> np.ndarray:
@@ -218,7 +226,7 @@ class Trainer:
 
 
 def _exponential(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
 def _even_bins(shares: np.ndarray, count: int) -> np.ndarray:
