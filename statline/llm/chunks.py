@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statline.llm.columns import whole_text
+from statline.shipping import ship_package
 
 CHUNK_BYTES = 2 << 20
 
@@ -43,6 +44,7 @@ def measure_texts(
     rows: DataFrame, measure: Measure, columns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Replace `text` with the `columns`, given as DDL, that `measure` makes of a chunk of texts."""
+    ship_package(rows.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 

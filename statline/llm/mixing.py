@@ -19,6 +19,7 @@ from statline.llm.columns import document_key, matching, whole_text
 from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding
 from statline.operators.reuse import materialize, materialize_measuring
+from statline.shipping import ship_package
 
 MAX_COPIES = 3
 BLOCK_SIZE = 10_000
@@ -161,6 +162,7 @@ def _round_up_the_tree(units: DataFrame, blocks: int, block_size: int, seed: int
     """Round `chance` in ever fewer blocks, until one row per source at most has a fraction."""
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     settled = []
+    ship_package(units.sparkSession)
     while blocks > 1:
         bits = F.xxhash64("key", F.lit(seed), F.lit(len(settled)))
         level = units.withColumns(

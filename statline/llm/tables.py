@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.shipping import ship_package
 from statline.sources.tables import table_path
 
 TABLES = {
@@ -15,7 +16,8 @@ TABLES = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A scan of a corpus table with its declared schema."""
+    """A scan of a corpus table with its declared schema, for tasks that can import this package."""
+    ship_package(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
