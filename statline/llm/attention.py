@@ -22,6 +22,8 @@ from statline.llm.chunks import ranges, starts_of
 # Scores are exponents of 2. They are clipped to this, which spares a pass for their maximum.
 _SCORE_LIMIT = 40
 _LN_2 = math.log(2)
+# Attention has to sharpen more slowly than the embeddings grow, or it fixes on one place for good.
+_QUERY_SCALE = 1 / 4
 _TOKENS_PER_BATCH = 4096
 
 
@@ -159,14 +161,14 @@ class AttentionModel:
 
         d_embedded = attention.mT @ d_attended.reshape(shape)
         d_embedded += d_scores.mT @ found.queries
-        d_embedded += (d_queries @ layers.query.T + d_hidden).reshape(shape)
+        d_embedded += (d_queries @ (layers.query.T * _QUERY_SCALE) + d_hidden).reshape(shape)
 
         inputs = batch.inputs.astype(np.min_scalar_type(len(self.class_of))).ravel()
         order = np.argsort(inputs, kind="stable")
         firsts = np.append(0, np.flatnonzero(np.diff(inputs[order])) + 1)
         gradient = _Layers(
             positions=d_embedded.sum(axis=0),
-            query=embedded.reshape(-1, width).T @ d_queries,
+            query=embedded.reshape(-1, width).T @ d_queries * _QUERY_SCALE,
             value=found.attended.T @ d_hidden,
             output=d_logits @ found.hidden,
             embeddings=np.add.reduceat(d_embedded.reshape(-1, width).take(order, axis=0), firsts),
@@ -181,7 +183,7 @@ class AttentionModel:
         embedded += layers.positions
         flat = embedded.reshape(-1, width)
         # With one head, the query and key projections amount to a single matrix.
-        queries = (flat @ layers.query).reshape(embedded.shape)
+        queries = (flat @ (layers.query * _QUERY_SCALE)).reshape(embedded.shape)
         keys = np.ascontiguousarray(embedded.mT)
         attention = _exponential(queries @ keys)
         attention *= self._causal_mask
