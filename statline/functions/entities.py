@@ -1,14 +1,22 @@
 """Decoding HTML character entities without leaving the JVM."""
 
 import sys
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENTITY_OR_TEXT = "[^&]+|&(?:#?[0-9A-Za-z]++;)?+"
+_ENTITY_OR_TEXT = "[^&]+|&(?:(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[0-9A-Za-z]++);?+)?+"
 _SURROGATES = (0xD800, 0xDFFF)
 
+# The codes from 128 to 159 are control characters, but pages mean those of Windows-1252 by them.
+_WINDOWS_CODES = range(0x80, 0xA0)
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{code};") for code in _WINDOWS_CODES)
+
+# The old entities that need no semicolon, longest first.
+_OPEN_ENDED = "|".join(sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True))
+
 # Every named entity followed by its text and a space, in order of code point, which puts the
 # common ones first. Tasks receive one string far faster than a map of two thousand entries.
 _NAMED = "".join(
@@ -19,24 +27,43 @@ _NAMED = "".join(
 
 # These are SQL lambdas because every extracted field uses them, and Spark parses one string much
 # faster than Python builds the same sixty calls.
+_DECODE_NUMBER = f"""code -> CASE
+    WHEN code IS NULL OR code NOT BETWEEN 1 AND {sys.maxunicode}
+        OR code BETWEEN {_SURROGATES[0]} AND {_SURROGATES[1]} THEN '\N{REPLACEMENT CHARACTER}'
+    WHEN code BETWEEN {_WINDOWS_CODES[0]} AND {_WINDOWS_CODES[-1]}
+    THEN substr('{_WINDOWS_CHARACTERS}', int(code) - {_WINDOWS_CODES[0] - 1}, 1)
+    WHEN code < 32 AND code NOT IN (9, 10, 12, 13) OR code = 127
+        OR code BETWEEN {0xFDD0} AND {0xFDEF} OR code % {0x10000} >= {0xFFFE} THEN ''
+    WHEN code = {0xFEFF} THEN '\N{ZERO WIDTH NO-BREAK SPACE}'
+    ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32')
+END"""
+_DECODE_NAME = """name -> if(
+    name = '',
+    piece,
+    substring_index(
+        substr(named, instr(named, name || ';') + length(name) + 1, 2), ' ', 1
+    ) || if(piece = name || ';', '', substr(piece, length(name) + 1))
+)"""
 _DECODE_PIECE = f"""piece -> CASE
-    WHEN NOT (startswith(piece, '&') AND endswith(piece, ';')) THEN piece
+    WHEN NOT startswith(piece, '&') THEN piece
     WHEN startswith(piece, '&#') THEN transform(
-        array(CASE
-            WHEN piece RLIKE '^&#[0-9]{{1,8}};' THEN bigint(btrim(piece, '&#;'))
-            WHEN piece RLIKE '(?i)^&#x[0-9a-f]{{1,8}};'
-            THEN bigint(conv(btrim(piece, '&#xX;'), 16, 10))
-        END),
-        code -> if(
-            code BETWEEN 1 AND {sys.maxunicode}
-                AND code NOT BETWEEN {_SURROGATES[0]} AND {_SURROGATES[1]},
-            decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32'),
-            piece
-        )
+        array(try_cast(
+            if(
+                piece RLIKE '^&#[xX]',
+                conv(left(regexp_extract(piece, '^&#[xX]0*([^;]+)'), 7), 16, 10),
+                btrim(piece, '&#;')
+            ) AS bigint
+        )),
+        {_DECODE_NUMBER}
+    )[0]
+    ELSE transform(
+        array(if(
+            endswith(piece, ';') AND contains(named, piece),
+            btrim(piece, ';'),
+            regexp_extract(piece, '^&(?:{_OPEN_ENDED})', 0)
+        )),
+        {_DECODE_NAME}
     )[0]
-    WHEN contains(named, piece)
-    THEN substring_index(substr(named, instr(named, piece) + length(piece), 2), ' ', 1)
-    ELSE piece
 END"""
 _DECODE_TEXT = f"""(text, named) -> if(
     contains(text, '&'),
@@ -46,6 +73,6 @@ _DECODE_TEXT = f"""(text, named) -> if(
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric and named entities once. What names no character stays as written."""
+    """Decode numeric and named entities once, exactly as `html.unescape` does."""
     arguments = [F.array(text), F.array(F.lit(_NAMED)), F.expr(_DECODE_TEXT)]
     return F.get(F.call_function("zip_with", *arguments), 0)

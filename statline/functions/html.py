@@ -5,13 +5,15 @@ attributes in any order and quoting, skip nested elements and tolerate unclosed
 outer loops are possessive, so a long page costs neither backtracking nor stack.
 
 Pass a page through `visible` once, cut it into `items`, then read each item's fields. `visible`
-leaves all tag names in lower case. Every other pattern can therefore begin with a fixed text,
-which the matcher finds in strides and not character by character.
+reads the page tag by tag, and leaves all tag names in lower case and no `<` inside any tag. Every
+other pattern can therefore begin with a fixed text, which the matcher finds in strides. Where
+elements nest, a counter finds their ends, at any depth.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,8 +22,6 @@ from pyspark.sql import functions as F
 from statline.functions.entities import decode_entities
 from statline.functions.text import empty_to_null
 
-# How deep elements of one name are followed into each other when looking for an end tag.
-_NESTING = 24
 # Elements without content, and elements that end where the next of their kind begins.
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _FLAT_TAGS = {"a", "button", "h1", "p"}
@@ -30,13 +30,57 @@ _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*"|'[^']*+'|[^\s>]*+)"""
 _TAG_REST = rf"(?:[^>=]+|=\s*+{_VALUE})*+>"
 _ANY_TAG = rf"</?[a-z]{_TAG_REST}"
-_TEXT = r"(?:[^<]+|<(?![a-z/!]))*+"
+_TEXT = r"(?:[^<]+|<(?![a-z/!]))++"
+_TAG_OR_TEXT = f"{_TEXT}|{_ANY_TAG}|<[^<>]*+>?+"
+
+# A page is made of runs that need no change, hidden parts, and tags that have to be rewritten.
+_RAW_TEXT_TAGS = "script|style"
+_PLAIN_VALUE = r"""(?:"[^"<]*"|'[^'<]*+'|(?!["'])[^\s<>]*+)"""
+_PLAIN_TAG = (
+    rf"<(?!(?:{_RAW_TEXT_TAGS}){_NAME_END})/?+[a-z][a-z0-9]*+(?![A-Z])"
+    rf"(?:[^<>=]+|=\s*+{_PLAIN_VALUE})*+>"
+)
+_PLAIN = f"(?:[^<]+|{_PLAIN_TAG}|<(?!/?[A-Za-z]|!--))"
 _HIDDEN = (
-    r"<(?:!--(?:[^-]++|-(?!->))*+(?:-->)?"
-    rf"|(script|style){_NAME_END}(?:[^<]+|<(?!/\1))*+(?:</\1[^>]*+>)?)"
+    r"<!--(?:[^-]++|-(?!->))*+(?:-->)?"
+    rf"|(?i:<({_RAW_TEXT_TAGS}){_NAME_END}(?:{_TAG_REST})?+(?:[^<]+|<(?!/\1))*+(?:</\1[^>]*+>)?)"
 )
-_HIDDEN_STARTS = ("<!--", "<script", "<style")
-_CAPITALISED_TAG = "</?(?:[a-z][a-z0-9]*+)?+[A-Z][A-Za-z0-9]*+"
+_PAGE_PART = f"{_PLAIN}++|{_HIDDEN}|</?[A-Za-z](?:{_TAG_REST}|(?s:.*))"
+_TAG_OPENING = "^</?[A-Za-z0-9]*"
+
+# The steps below are SQL lambdas because Spark parses one string much faster than Python builds
+# the same calls. This one folds pieces that each begin with a tag that may open or close an
+# element, and adds up their lengths until the first one's element is closed. The end of a list
+# item counts only outside inner lists.
+_UP_TO_END_TAG = """(at, piece) -> CASE
+    WHEN at.chars > 0 AND at.depth = 0 THEN at
+    WHEN NOT startswith(piece, '</') THEN (at.depth + 1 AS depth, at.chars + length(piece) AS chars)
+    WHEN at.depth = 1 THEN (0 AS depth, at.chars AS chars)
+    ELSE (at.depth - int(NOT startswith(piece, '</li')) AS depth, at.chars + length(piece) AS chars)
+END"""
+
+# This one folds the tags and texts after a start tag, and notes in `own` the places of the texts
+# and start tags that stand directly in its element. `name` is that of the child being skipped.
+_OWN_PLACES = """(at, token) -> CASE
+    WHEN at.depth < 0 THEN at
+    WHEN at.depth > 0 THEN (
+        at.depth + if(token.name = at.name, token.step, 0) AS depth, at.name AS name, at.own AS own
+    )
+    ELSE (
+        token.step AS depth,
+        token.name AS name,
+        if(token.wanted, array_append(at.own, token.place), at.own) AS own
+    )
+END"""
+_DESCRIBE_TOKEN = rf"""(token, place) -> (
+    place,
+    regexp_extract(token, r'^</?([a-z][^\s/>]*)') AS name,
+    CASE
+        WHEN token RLIKE r'^</?(?:{_VOID_TAGS}){_NAME_END}' OR token NOT RLIKE '^</?[a-z]' THEN 0
+        ELSE if(startswith(token, '</'), -1, 1)
+    END AS step,
+    {{}} AS wanted
+)"""
 
 
 @dataclass(frozen=True)
@@ -54,14 +98,14 @@ class Element:
         return f"<{self._name}"
 
     @property
-    def whole(self) -> str:
-        """Matches such an element from its start tag up to, but without, its end tag."""
-        return self._whole(guard="")
+    def flat(self) -> str:
+        """Matches such an element if it cannot nest, without its end tag."""
+        return f"{self.start}{_TAG_REST}(?:{_without(self.tag)})*+"
 
     @property
-    def item(self) -> str:
-        """Like `whole`, but ends at the latest where the next such element begins."""
-        return self._whole(guard=f"(?!{self._name})")
+    def stretch(self) -> str:
+        """Matches from such an element's start tag to where the next such element begins."""
+        return f"{self.start}{_TAG_REST}(?:[^<]+|<(?!{self._name}))*+"
 
     @property
     def _name(self) -> str:
@@ -91,55 +135,56 @@ def _up_to_value(name: str) -> str:
     return rf"(?:{other})*+\s*+(?i:{name})\s*+=\s*+"
 
 
-def _content(name: str, guard: str = "") -> str:
-    """Matches up to the end tag that closes an open element whose name matches `name`.
+def _without(names: str) -> str:
+    """Matches a bit of markup that is no start or end tag with one of these names."""
+    return f"[^<]+|<(?!/?(?:{names}){_NAME_END})"
 
-    It also ends before any tag at whose name the lookahead `guard` fails.
-    """
-    tag = name + _NAME_END
-    content = f"(?:[^<]+|<(?!/{tag}){guard})*+"
-    for _ in range(_NESTING):
-        nested = f"(?!/){content}(?:</[^>]*+>)?+"
-        content = f"(?:[^<]+|<{guard}(?:(?!/?{tag})|{nested}))*+"
-    return content
 
+def _from_start(markup: Column, element: Element) -> Column:
+    """The markup from the first such element to the end."""
+    return F.regexp_extract(markup, f"{element.start}{_TAG_REST}(?s:.*)", 0)
 
-def _list_item_content(guard: str) -> str:
-    """Matches up to the end of a list item, which the end of its list implies too."""
-    plain = f"[^<]+|<(?!/?(?:[ou]l|li){_NAME_END})"
-    inner_list = f"<[ou]l{_content('[ou]l', guard)}(?:</[^>]*+>)?+"
-    inner_item = rf"<{guard}li(?:{plain})*+(?:</li\s*+>)?+"
-    return f"(?:{plain}|{inner_list}|{inner_item})*+"
 
+def _cut_at_end_tags(stretches: Column, element: Element) -> Column:
+    """Shorten stretches of markup that each begin with such an element to that element."""
+    passed = _without(element.tag)
+    if element.tag == "li":
+        plain = _without("[ou]l|li")
+        passed = rf"{plain}|<li(?:{plain})*+(?:</li\s*+>)?+"
 
-def _child() -> str:
-    """Matches one element of any name. Its name is the pattern's first group."""
-    void = f"<(?:{_VOID_TAGS}){_NAME_END}{_TAG_REST}"
-    same_name = r"\1"
-    paired = rf"<([a-z][^\s/>]*+){_TAG_REST}{_content(same_name)}(?:</[^>]*+>)?+"
-    return f"(?:{void}|{paired})"
+    def cut(stretch: Column) -> Column:
+        pieces = F.regexp_extract_all(stretch, F.lit(f"<(?:{passed})*+"), 0)
+        start = F.expr("(0 AS depth, 0 AS chars)")
+        end = F.call_function("aggregate", pieces, start, F.expr(_UP_TO_END_TAG))
+        return F.substring(stretch, 1, end["chars"])
 
+    return F.transform(stretches, cut)
 
-def visible(page: Column) -> Column:
-    """Lower-case the tag names and blank out comments, scripts and styles.
 
-    Most pages need neither, and pass through after a quick look.
-    """
+def _with_own_places(content: Column, wanted: str, use: Callable[[Column, Column], Column]) -> Column:
+    """Hand `use` the tokens after a start tag, and the places of the `wanted` ones directly in it."""
 
-    def without_hidden(markup: Column) -> Column:
-        has_hidden = F.greatest(*[markup.contains(start) for start in _HIDDEN_STARTS])
-        return F.when(has_hidden, F.regexp_replace(markup, _HIDDEN, "<wbr>")).otherwise(markup)
+    def walk(tokens: Column) -> Column:
+        described = F.call_function("transform", tokens, F.expr(_DESCRIBE_TOKEN.format(wanted)))
+        start = F.expr("(0 AS depth, '' AS name, array()::array<int> AS own)")
+        return use(tokens, F.call_function("aggregate", described, start, F.expr(_OWN_PLACES))["own"])
 
-    lowered = F.transform(F.array(_with_lower_case_tags(page)), without_hidden)[0]
-    return F.when(page.rlike(_CAPITALISED_TAG), lowered).otherwise(without_hidden(page))
+    return F.transform(F.array(F.regexp_extract_all(content, F.lit(_TAG_OR_TEXT), 0)), walk)[0]
 
 
-def _with_lower_case_tags(page: Column) -> Column:
-    pieces = F.regexp_extract_all(page, F.lit("[^<]+|</?(?:[A-Za-z][A-Za-z0-9]*+)?+"), 0)
-    lowered = F.transform(
-        pieces, lambda piece: F.when(piece.startswith("<"), F.lower(piece)).otherwise(piece)
-    )
-    return F.array_join(lowered, "")
+def visible(page: Column) -> Column:
+    """Blank out comments, scripts and styles, lower-case tag names and escape `<` within tags."""
+
+    def rewritten(part: Column) -> Column:
+        opening = F.lower(F.regexp_extract(part, _TAG_OPENING, 0))
+        rest = F.replace(F.regexp_replace(part, _TAG_OPENING, ""), F.lit("<"), F.lit("&lt;"))
+        return (
+            F.when(part.rlike(f"^{_PLAIN}"), part)
+            .when(part.rlike(f"^(?:{_HIDDEN})"), "<wbr>")
+            .otherwise(F.concat(opening, rest))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(page, F.lit(_PAGE_PART), 0), rewritten), "")
 
 
 def contains(markup: Column, element: Element) -> Column:
@@ -152,24 +197,34 @@ def items(markup: Column, element: Element) -> Column:
 
     An unclosed element ends where the next one begins, so it never swallows its neighbours.
     """
-    return F.regexp_extract_all(markup, F.lit(element.item), 0)
+    if element.tag in _FLAT_TAGS:
+        return F.regexp_extract_all(markup, F.lit(element.flat), 0)
+    return _cut_at_end_tags(F.regexp_extract_all(markup, F.lit(element.stretch), 0), element)
 
 
 def first_item(markup: Column, element: Element) -> Column:
     """The first of `items`, empty if there is none."""
-    return F.regexp_extract(markup, element.item, 0)
+    return first(F.regexp_extract(markup, element.stretch, 0), element)
 
 
 def first(markup: Column, element: Element) -> Column:
     """The markup of the first such element, empty if there is none."""
-    return F.regexp_extract(markup, element.whole, 0)
+    if element.tag in _FLAT_TAGS:
+        return F.regexp_extract(markup, element.flat, 0)
+    return _cut_at_end_tags(F.array(_from_start(markup, element)), element)[0]
 
 
 def children(parent: Column, element: Element) -> Column:
     """The markup of those elements that stand directly in `parent`, itself a single element."""
+
+    def at_places(tokens: Column, places: Column) -> Column:
+        def child(place: Column) -> Column:
+            return first(F.array_join(F.slice(tokens, place + 1, F.size(tokens)), ""), element)
+
+        return F.transform(F.filter(places, lambda at: tokens[at].rlike(element.start)), child)
+
     content = F.regexp_replace(parent, rf"\A{_ANY_TAG}", "")
-    every_child = F.regexp_extract_all(content, F.lit(_child()), 0)
-    return F.filter(every_child, lambda child: child.rlike(rf"\A{element.start}"))
+    return _with_own_places(content, f"startswith(token, '<{element.tag}')", at_places)
 
 
 def attribute(markup: Column, element: Element, name: str) -> Column:
@@ -181,11 +236,19 @@ def attribute(markup: Column, element: Element, name: str) -> Column:
 
 def first_text(markup: Column, element: Element) -> Column:
     """The first text node directly in the first such element, null if there is none."""
-    written = F.regexp_extract(markup, f"{element.start}{_TAG_REST}{_child()}*+({_TEXT})", 2)
+
+    def own_text(content: Column) -> Column:
+        after_children = _with_own_places(
+            content, "token NOT RLIKE '^<[a-z/!]'", lambda tokens, at: F.get(tokens, F.get(at, 0))
+        )
+        return F.when(content.rlike("^<[a-z!]"), after_children).otherwise(content)
+
+    # Mostly the text comes at once. Only if a child comes first is the rest of the markup needed.
+    pattern = f"{element.start}{_TAG_REST}({_TEXT}|<[a-z!](?s:.*)|)"
+    written = F.transform(F.array(F.regexp_extract(markup, pattern, 1)), own_text)[0]
     return empty_to_null(decode_entities(written))
 
 
 def all_text(markup: Column, element: Element) -> Column:
-    """All text within such elements, joined in order with nothing put in for the tags."""
-    joined = F.array_join(F.regexp_extract_all(markup, F.lit(element.whole), 0), "")
-    return decode_entities(F.regexp_replace(joined, _ANY_TAG, ""))
+    """All text within the `items`, joined in order with nothing put in for the tags."""
+    return decode_entities(F.regexp_replace(F.array_join(items(markup, element), ""), _ANY_TAG, ""))

@@ -103,23 +103,16 @@ def test_keys_are_read_out_of_urls(check):
 
 
 def test_every_entity_decodes_as_in_the_standard_library(check):
-    written = [f"a&{name}b" for name in html5 if name.endswith(";")]
-    written += ["&#39;&#x1F3C0;&#X41;", "&amp;lt;", "Q&A; R & D&", "&unheard;"]
+    written = [f"a&{name}{after}" for name in html5 for after in ("b", "b;", ";")]
+    written += ["&#39;&#x1F3C0;&#X41;", "&amp;lt;", "Q&A; R & D&", "&unheard;", "&amp", "&#39s"]
     check(decode_entities, {entity: html.unescape(entity) for entity in written})
 
 
-def test_entities_that_name_no_character_stay(check):
-    kept = [
-        "&#0;",
-        "&#xD800;",
-        "&#x110000;",
-        "&#99999999999999999999;",
-        "&#x;",
-        "&#12ab;",
-        "",
-        None,
-    ]
-    check(decode_entities, {entity: entity for entity in kept})
+def test_odd_numbers_decode_as_in_the_standard_library(check):
+    codes = [*range(256), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1FFFF, 0x10FFFD, 0x110000, 10**25]
+    written = [form.format(code) for code in codes for form in ("&#{};", "&#x{:020x}", "&#0{}z")]
+    written += ["&#x;", "&#;", "&#12ab;", ""]
+    check(decode_entities, {None: None} | {entity: html.unescape(entity) for entity in written})
 
 
 def test_json_is_parsed_whole_or_not_at_all(check):

@@ -18,6 +18,7 @@ from tests.support import applied, given_tables, rows
 
 EPOCH = datetime(1970, 1, 1)
 BOX = Element("div", equals="box")
+LOOKS_LIKE_MARKUP = ["a > b", "<!--", "<script> tips", "</li>", "</p>", "</div>", "<li data-item-type=tweet>"]
 ITEM_FIELDS = [
     "fetch_id",
     "item_no",
@@ -89,6 +90,15 @@ def test_no_views_come_from_outside_a_video(tables):
     assert rows(found, "item_no", "tag", "views") == [(1, "回放", 290_100), (2, None, None)]
 
 
+def test_elements_may_nest_to_any_depth(tables):
+    deep = "<div>" * 5_000 + "x" + "</div>" * 5_000
+    item = video("7", tag=deep + "回放").replace('<div class="tag">', deep + '<div class="tag">')
+    bare = f'<div class="video-item">{deep}</div><span class="views">9</span>'
+    tables.add("game_pages", game_page(1, "m", item, bare))
+    found = videos.video_items(tables["game_pages"])
+    assert rows(found, "item_no", "tag", "views") == [(1, "回放", 7), (2, None, None)]
+
+
 def test_a_candidate_stands_directly_in_a_verified_box(spark):
     nested = account_box("Nested", "/n").replace("<a ", "<span><a ").replace("</a>", "</a></span>")
     page = account_box("Plain", "/p", verified=False) + nested + account_box("Owls", "/o")
@@ -99,7 +109,7 @@ def test_a_candidate_stands_directly_in_a_verified_box(spark):
 def untidy_item(chance: random.Random) -> str:
     def tag(name, content="", **attributes):
         pairs = [(key.replace("_", "-").strip("-"), value) for key, value in attributes.items()]
-        pairs += [("title", "a > b")] * chance.randrange(2)
+        pairs += [("title", chance.choice(LOOKS_LIKE_MARKUP))] * chance.randrange(2)
         chance.shuffle(pairs)
         mark, space = chance.choice("\"'"), chance.choice([" ", "\n  "])
         written = "".join(f"{space}{key}={mark}{value}{mark}" for key, value in pairs if value)
@@ -108,6 +118,7 @@ def untidy_item(chance: random.Random) -> str:
     def noise():
         pieces = ["Owls", " ", "\n", "&amp;lt;", "&nbsp;", "<br>", "<3 ", "<!-- </li> -->", "赢"]
         pieces += [tag("span", tag("span", "in") + "ner"), "<script>'</p></li>'</script>"]
+        pieces += [f'<IMG alt="{chance.choice(LOOKS_LIKE_MARKUP)}">']
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
     def button(element):
