@@ -56,7 +56,9 @@ class BoostedTrees:
     def margins(self, rows: np.ndarray) -> np.ndarray:
         """The uncalibrated log odds of each row."""
         total, index = np.full(len(rows), self.bias), np.arange(len(rows))
-        for features, limits, leaves in zip(self.features, self.thresholds, self.leaves, strict=True):
+        for features, limits, leaves in zip(
+            self.features, self.thresholds, self.leaves, strict=True
+        ):
             nodes = np.zeros(len(rows), np.int64)
             for _ in range(len(limits).bit_length()):
                 nodes = 2 * nodes + 1 + (rows[index, features[nodes]] > limits[nodes])

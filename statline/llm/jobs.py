@@ -79,7 +79,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data, and count and digest the certain ones."""
 
     def written(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        parts = F.transform(
+            spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
@@ -103,7 +105,9 @@ def toxicity_scores(
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_labelled))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def language_model_scores(

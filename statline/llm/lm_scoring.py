@@ -258,7 +258,9 @@ def _train_phase(
         yield pa.record_batch([rows, trainer.updates[rows], *changes.T], ["row", "updates", *axes])
 
     schema = ", ".join(["row bigint, updates bigint", *(f"{axis} float" for axis in axes)])
-    means = [(F.sum(F.col(axis) * F.col("updates")) / F.sum("updates")).alias(axis) for axis in axes]
+    means = [
+        (F.sum(F.col(axis) * F.col("updates")) / F.sum("updates")).alias(axis) for axis in axes
+    ]
     averaged = texts.mapInArrow(train, schema).groupBy("row").agg(*means).toArrow()
     shared.unpersist()
     weights = network.weights.copy()

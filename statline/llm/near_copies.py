@@ -188,4 +188,6 @@ def _open_tiles(members: DataFrame, to_pivots: DataFrame, block_shingles: int) -
         "bucket", "band", "node", "label", block.alias("block"), F.explode(met).alias("met")
     )
     low, high = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
-    return dealt.select(F.struct("bucket", low, high).alias("cell"), "band", "node", "label", "block")
+    return dealt.select(
+        F.struct("bucket", low, high).alias("cell"), "band", "node", "label", "block"
+    )

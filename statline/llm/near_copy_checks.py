@@ -70,8 +70,9 @@ def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     partner_counts = np.bincount(np.concatenate(ones), minlength=len(nodes))
     partners = np.concatenate(others)
     is_needed = (partner_counts + np.bincount(partners, minlength=len(nodes))) > 0
-    listed = tile.select(["cell", "node", "label"])
-    return listed.append_column("partners", as_lists(nodes[partners], partner_counts)).filter(is_needed)
+    listed = as_lists(nodes[partners], partner_counts)
+    members = tile.select(["cell", "node", "label"])
+    return members.append_column("partners", listed).filter(is_needed)
 
 
 def verify(cell: pa.Table, similarity: Similarity) -> pa.Table:

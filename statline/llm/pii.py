@@ -196,5 +196,7 @@ def _redacted(text: Column, spans: Column) -> Column:
         rest = between(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    both = F.struct(F.encode(text, "UTF-32").alias("encoded"), _covered_before(spans).alias("covered"))
+    both = F.struct(
+        F.encode(text, "UTF-32").alias("encoded"), _covered_before(spans).alias("covered")
+    )
     return bind(both, lambda found: rebuilt(found["encoded"], found["covered"]))

@@ -107,7 +107,9 @@ GENERATORS = (
     Generator("card", "digit", r"[2-6](?<![\d-].)\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"),
     Generator("phone", "digit", r"[(\d](?<!\w.)\d{1,4}\)?(?:[ ./-]?\d{2,4}){2,4}(?!\w)"),
     Generator("national_id", "digit", r"\d(?<!\w.)\d\d([ -]?)\d\d\1\d{4}(?!\w)"),
-    Generator("bank_account", "digit", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
+    Generator(
+        "bank_account", "digit", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"
+    ),
     Generator("birth_date", "digit", r"\d(?<!\w.)\d{0,3}([./-])\d\d?\1\d{1,4}(?!\w)"),
     Generator("address", "digit", rf"\d(?<!\w.)\d{{0,4}} (?:[A-Za-z]++ ){{1,3}}(?i:{_STREETS})\b"),
     Generator("secret", "digit", r"(?<![\w+-])(?=[\w+-]{20})[A-Za-z_+-]*+\d[\w+-]*+"),

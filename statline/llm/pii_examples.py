@@ -39,7 +39,9 @@ class _Recipe(NamedTuple):
 
 _RECIPES = (
     _Recipe("email", "~~~~.##@~~~~~.example|~~~~~~@~~~#.example.org", "|contact |mail to "),
-    _Recipe("email", "~~~~~ [at] ~~~~ [dot] org|~~~.~~~(at)~~~~~.de|~~~~ at ~~~~ dot com", "|mail "),
+    _Recipe(
+        "email", "~~~~~ [at] ~~~~ [dot] org|~~~.~~~(at)~~~~~.de|~~~~ at ~~~~ dot com", "|mail "
+    ),
     _Recipe("ip", "1##.%#.#.1##|%#.1##.%#.%#", "|host |from ip "),
     _Recipe("ip", "2001:db8:&&&:&&&&::&&&&|fe80::&&&&:&&&:&&&&|&&:&&:&&:&&:&&:&&", "|client "),
     _Recipe("card", "4##############!|5### #### #### ###!|4###-####-####-###!", "|card |visa "),
@@ -50,7 +52,9 @@ _RECIPES = (
     _Recipe("national_id", "%##-##-####", "|SSN |social security number "),
     _Recipe("national_id", "#########|### ## ####", "SSN: |passport no. |tax id "),
     _Recipe("bank_account", "DE## #### #### #### #### ##|GB##^^^^##############", "|IBAN |konto "),
-    _Recipe("birth_date", "19##-0%-1#|1#.0%.19##|%/2#/19##", "born on |date of birth: |geboren am "),
+    _Recipe(
+        "birth_date", "19##-0%-1#|1#.0%.19##|%/2#/19##", "born on |date of birth: |geboren am "
+    ),
     _Recipe("address", "%## M~~~~ Street|%# O~~ H~~~ Road|%### E~~~~~ Ave", "|lives at |ship to "),
     _Recipe("secret", f"AKIA{'^' * 16}|ghp_{'*' * 35}#|sk-#{'*' * 31}", "|key |token: "),
     _Recipe("secret", f"{'&' * 18}|{'&' * 40}|{'*' * 12}|~~~~~~##", "password=|pwd: |api_key="),
@@ -88,17 +92,23 @@ def made_up_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFram
         return F.array_join(F.transform(F.split(mask, ""), fill), "")
 
     number = (F.col("id") % len(_RECIPES)).cast("int")
-    kind, masks, leads, tails = (F.lit(list(field))[number] for field in zip(*_RECIPES, strict=True))
+    kind, masks, leads, tails = (
+        F.lit(list(field))[number] for field in zip(*_RECIPES, strict=True)
+    )
     parts = with_once(
         spark.range(count, numPartitions=4),
-        before=F.concat(filled("filler", F.lit(list(_FILLERS))), filled("lead", F.split(leads, "[|]"))),
+        before=F.concat(
+            filled("filler", F.lit(list(_FILLERS))), filled("lead", F.split(leads, "[|]"))
+        ),
         value=filled("value", F.split(masks, "[|]")),
         after=F.concat(filled("tail", F.split(tails, "[|]")), filled("end", F.lit(list(_ENDINGS)))),
     )
     check_digit = (10 - luhn_remainder(F.concat(digits_of(F.col("value")), F.lit("0")))) % 10
     value = F.replace("value", F.lit("!"), check_digit.cast("string"))
     start = F.length("before")
-    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length("value")).alias("end"))
+    span = F.struct(
+        kind.alias("kind"), start.alias("start"), (start + F.length("value")).alias("end")
+    )
     return parts.select(
         F.concat("before", value, "after").alias("text"),
         F.when(kind.isNotNull(), F.array(span)).otherwise(F.array()).alias("spans"),

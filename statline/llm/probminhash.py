@@ -31,7 +31,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Shingles:
-        """The runs of `width` lower-cased words. A shorter text, or an empty one, is one shingle."""
+        """The runs of `width` lower-cased words. A shorter text, even empty, is one shingle."""
         words = Words.of(texts)
         hashes, counts = words.window_hashes(string_hashes(pc.utf8_lower(words.distinct)), width)
         mask = (np.uint64(1) << _HASH_BITS) - np.uint64(1)

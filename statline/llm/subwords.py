@@ -50,7 +50,9 @@ class Tokenizer:
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
         """The encoder and decoder for single strings."""
-        return tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=self._ids, special_tokens={})
+        return tiktoken.Encoding(
+            "own", pat_str=_SPLIT, mergeable_ranks=self._ids, special_tokens={}
+        )
 
     @cached_property
     def opens_word(self) -> np.ndarray:

@@ -129,7 +129,9 @@ def _byte_ranges(spark: SparkSession, folder: str, range_bytes: int) -> tuple[Da
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes)))
     ranges, found = materialize_measuring(
         files.where(size > 0)
-        .select(F.col("_metadata.file_path").alias("path"), size.alias("size"), starts.alias("start"))
+        .select(
+            F.col("_metadata.file_path").alias("path"), size.alias("size"), starts.alias("start")
+        )
         .withColumn("stop", F.least(F.col("start") + range_bytes, F.col("size"))),
         count=F.count("*"),
         last_start=F.max("start"),

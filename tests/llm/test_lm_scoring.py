@@ -86,7 +86,9 @@ def test_held_out_sentences_score_above_their_shuffled_words(spark, tmp_path):
     texts = [sentences() for _ in range(1_500)]
     for number in held[::2]:
         chance.shuffle(texts[number])
-    numbered(spark, list(map(" ".join, texts))).coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    numbered(spark, list(map(" ".join, texts))).coalesce(2).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     scored = jobs.language_model_scores(spark, str(tmp_path)).where("held_out").toArrow()
     scores = dict(rows(scored, "doc_id", "score"))
     assert sorted(scores) == held

@@ -38,7 +38,9 @@ def test_what_exceeds_a_limit_is_shared_again_until_none_does(spark):
 def test_a_deep_tree_misses_no_target_by_more_than_half_a_document(spark):
     chance = random.Random(0)
     sources = chance.choices(["hot", "b", "c", None], [6, 1, 2, 1], k=900)
-    docs = documents(spark, [doc(n, "w " * chance.randrange(41), source=s) for n, s in enumerate(sources)])
+    docs = documents(
+        spark, [doc(n, "w " * chance.randrange(41), source=s) for n, s in enumerate(sources)]
+    )
     plan = mix_plan(docs, cyclic_weights(docs), block_size=10).toArrow()
     taken, copies = Counter(), defaultdict(set)
     for row in plan.to_pylist():
@@ -57,7 +59,9 @@ def test_the_mix_repeats_odd_rows_as_planned(odd_docs, no_docs):
     )
     mixed = mix_documents(odd_docs, cyclic_weights(odd_docs))
     assert mixed.columns == odd_docs.columns
-    planned = [(doc_id,) for doc_id, copies in rows(plan, "doc_id", "copies") for _ in range(copies)]
+    planned = [
+        (doc_id,) for doc_id, copies in rows(plan, "doc_id", "copies") for _ in range(copies)
+    ]
     assert rows(mixed, "doc_id") == planned
     assert planned.count((-20,)) == 3
     assert mix_plan(no_docs, cyclic_weights(no_docs)).isEmpty()

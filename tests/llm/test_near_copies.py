@@ -76,5 +76,7 @@ def test_classes_equal_those_of_all_pairs_however_buckets_are_split(spark, block
 def test_one_of_each_class_of_odd_rows_stays(odd_docs, no_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert [n for (n,) in rows(kept, "doc_id")] == [None, -22, -22, -21, -20, -8, -7, -6, -5, -4, -3]
+    assert [n for (n,) in rows(kept, "doc_id")] == [
+        None, -22, -22, -21, -20, -8, -7, -6, -5, -4, -3
+    ]
     assert near_copy_classes(no_docs).isEmpty()

@@ -35,7 +35,9 @@ def test_cutting_texts_into_pieces_changes_no_token(tokenizer):
 
 def test_shards_are_packed_tightly_without_overlap_whatever_the_layout(spark):
     sizes = np.random.default_rng(0).lognormal(6, 1.3, 3_000).astype(int) + 1
-    sized = frame(spark, "doc_id long, text_hash long, size long", [(n, 0, s) for n, s in enumerate(sizes)])
+    sized = frame(
+        spark, "doc_id long, text_hash long, size long", [(n, 0, s) for n, s in enumerate(sizes)]
+    )
     packed = pack_sizes(sized, pieces_per_shard=1_000).toArrow()
     assert rows(packed) == rows(pack_sizes(sized.repartition(3), pieces_per_shard=1_000))
 
@@ -52,7 +54,9 @@ def test_shards_are_packed_tightly_without_overlap_whatever_the_layout(spark):
 
 def test_sequences_hold_every_token_of_every_odd_row(odd_docs, no_docs, tokenizer):
     packed = pack_documents(odd_docs, tokenizer)
-    sequences = dict(token_sequences(odd_docs, packed, tokenizer).select("sequence_id", "tokens").collect())
+    sequences = dict(
+        token_sequences(odd_docs, packed, tokenizer).select("sequence_id", "tokens").collect()
+    )
     tokens = defaultdict(list)
     for row in packed.orderBy("token_start").collect():
         piece = sequences[row.sequence_id][row.offset : row.offset + row.n_tokens]

@@ -27,7 +27,9 @@ def certain_spans(text: str) -> list[str]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, _: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda _, only: 14 <= len(only) <= 19 and passes_luhn(only)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda _, only: 14 <= len(only) <= 19 and passes_luhn(only)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, only: 10 <= len(only) <= 15),
     }
     found = [

@@ -54,7 +54,11 @@ def test_distances_equal_those_of_an_exact_estimate_and_unmask_a_cluster(spark):
     for _ in range(30):
         nearest = points[np.argsort(squared_distances(nearest))[:750]]
 
-    vectors = frame(spark, "n int, kind string, vector array<double>", [(n, None, list(p)) for n, p in enumerate(points)])
+    vectors = frame(
+        spark,
+        "n int, kind string, vector array<double>",
+        [(n, None, list(p)) for n, p in enumerate(points)],
+    )
     placed = with_robust_distance(vectors.repartition(3), ["kind"], [1e-3] * 2, F.lit(True))
     found = np.array([distance for _, distance in rows(placed, "n", "distance")])
     ratios = found / np.sqrt(squared_distances(nearest))

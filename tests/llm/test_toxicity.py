@@ -68,12 +68,16 @@ def test_held_out_abuse_is_found_by_learnt_stems_and_by_whom_it_addresses(spark,
     labels = [(n, None, int((n % 5 < 2) != (n in held))) for n in range(1_000)]
     numbered(spark, list(map(text, range(1_000)))).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, TABLES["labels"], labels).write.parquet(f"{tmp_path}/labels.parquet")
-    found = rows(jobs.toxicity_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted")
+    found = rows(
+        jobs.toxicity_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"
+    )
     assert {n for n, _ in found} == held
     assert np.mean([predicted == (n % 5 < 2) for n, predicted in found]) > 0.97
 
 
-@pytest.mark.parametrize("labels", [[], [(-1, 1), (-4, 0), (-4, 1), (-21, None), (None, 1), (-8, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(-1, 1), (-4, 0), (-4, 1), (-21, None), (None, 1), (-8, 0)]]
+)
 def test_odd_rows_and_labels_give_every_row_a_score(spark, odd_docs, no_docs, labels):
     model = fit_toxicity(odd_docs, frame(spark, "doc_id long, toxic int", labels))
     scores = [score for (score,) in rows(score_toxicity(odd_docs, model), "score")]

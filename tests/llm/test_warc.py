@@ -24,13 +24,17 @@ def record(name: str, block: bytes, compress: bool) -> bytes:
 @pytest.mark.parametrize("compress", [False, True])
 def test_an_archive_inside_a_payload_gives_no_records(spark, tmp_path, compress):
     inner = b"".join(record(f"inner {n}", b"x" * 40, compress) for n in range(12))
-    blocks = {"a": b"", "b": inner, "c": b"WARC/1.1\r\n\x1f\x8b\x08" * 30, "d": inner[:-4], "e": b"e"}
+    blocks = {
+        "a": b"", "b": inner, "c": b"WARC/1.1\r\n\x1f\x8b\x08" * 30, "d": inner[:-4], "e": b"e"
+    }
     file = tmp_path / "a b%20" / f"nested.warc{'.gz' * compress}"
     file.parent.mkdir()
     file.write_bytes(b"".join(record(*pair, compress) for pair in blocks.items()))
 
     size = file.stat().st_size
-    whole = frame(spark, "path string, size long, start long, stop long", [(file.as_uri(), size, 0, size)])
+    whole = frame(
+        spark, "path string, size long, start long, stop long", [(file.as_uri(), size, 0, size)]
+    )
     assert boundary_candidates(whole).count() > 25
     found = read_warc(spark, str(tmp_path), range_bytes=301)
     assert rows(found, "record_id", "payload") == list(blocks.items())

@@ -26,7 +26,9 @@ def by_definition(text: str, gram: int, window: int) -> list[dict]:
         for token in (tokens[start : start + gram] + [0] * gram)[:gram]:
             value = (value << 1 | value >> 63) % 2**64 ^ token
         hashes.append(value - (value >> 63 << 64))
-    windows = [range(len(hashes))[at : at + window] for at in range(max(1, len(hashes) - window + 1))]
+    windows = [
+        range(len(hashes))[at : at + window] for at in range(max(1, len(hashes) - window + 1))
+    ]
     chosen = {min(places, key=lambda at: (hashes[at], -at)) for places in windows if tokens}
     return [{"hash": hashes[at], "position": at} for at in sorted(chosen)]
 
