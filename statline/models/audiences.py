@@ -8,9 +8,13 @@ from statline.plans.games.results import results
 
 
 class Attendance(EffectsForecast):
-    """The crowd. Arenas differ far more than their nights do, so hosts are hardly shrunk."""
+    """The crowd. Arenas differ far more than their nights do, so they are hardly shrunk.
 
-    terms = {"home": 0.01, "visitor": 2.0, "weekday": 2.0}
+    A visitor or a weekday fills a share of the seats, and so counts for more in a larger arena.
+    """
+
+    terms = {"arena": 0.01, "visitor": 2.0, "weekday": 2.0}
+    scaled = True
     baseline_key = "home"
 
     @staticmethod
@@ -19,6 +23,7 @@ class Attendance(EffectsForecast):
         return results(games).select(
             "game_id",
             "home",
+            F.concat_ws(" ", "league_id", "home").alias("arena"),
             "visitor",
             F.col("game_date").alias("day"),
             F.weekday("game_date").alias("weekday"),

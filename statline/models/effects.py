@@ -1,8 +1,9 @@
 """An additive model of categories with any number of levels.
 
 The estimate is the overall mean plus one effect per term, such as the host, the visitor and the
-weekday. Each effect is the mean of what the earlier terms leave unexplained, drawn towards 0
-where there are few examples. A level that training has not seen has no effect.
+weekday. Each effect is the mean of what the other terms leave unexplained, drawn towards 0 where
+there are few examples, and the terms are fitted in turn until the error settles. A level that
+training has not seen has no effect.
 """
 
 from __future__ import annotations
@@ -10,42 +11,74 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.operators.lookups import look_up
-from statline.operators.reuse import materialize
+from statline.operators.reuse import materialize_measuring
 from statline.sources.store import Store, Write, replace
 
+# Fitting ends once a turn of all terms lowers the squared error by less than this share.
+_SETTLED = 0.01
+
 
 @dataclass(frozen=True)
 class Effects:
-    """The overall mean, and per term a table of levels and their effects."""
+    """The overall mean, and per term a table of levels and their effects.
+
+    In a `scaled` model the later effects are shares of the level that the first term gives.
+    """
 
     mean: float
     tables: Mapping[str, DataFrame]
+    scaled: bool = False
 
     @classmethod
-    def fit(cls, examples: DataFrame, terms: Mapping[str, float]) -> Effects:
+    def fit(cls, examples: DataFrame, terms: Mapping[str, float], scaled: bool = False) -> Effects:
         """Learn `label`. Each term comes with the number of examples that its prior weighs."""
-        model = cls(examples.agg(F.avg("label")).first()[0] or 0.0, {})
-        for term, prior in terms.items():
-            effect = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + prior)
-            table = model.apply(examples).groupBy(term).agg(effect.alias(f"{term}_effect"))
-            model = cls(model.mean, {**model.tables, term: materialize(table)})
-        return model
+        model, last_error = cls(examples.agg(F.avg("label")).first()[0] or 0.0, {}, scaled), None
+        while True:
+            for term, prior in terms.items():
+                model, error = model._refitted(examples, term, prior)
+            if len(terms) == 1 or last_error is not None and error >= last_error * (1 - _SETTLED):
+                return model
+            last_error = error
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the column `estimate`."""
-        joined, estimate = rows, F.lit(self.mean)
+        return self._with_effects(rows).select(*rows.columns, self._estimate().alias("estimate"))
+
+    def _refitted(self, examples: DataFrame, term: str, prior: float) -> tuple[Effects, float]:
+        """The model with one term fitted to what the others leave, and its squared error."""
+        slope, rest = self._slope(term), F.col("label") - self._estimate(without=term)
+        pull, weight = F.sum(slope * rest), F.sum(slope * slope)
+        effect = F.zeroifnull(F.try_divide(pull, weight * (1 + prior / F.count("*"))))
+        error = F.sum(rest * rest) - effect * (2 * pull - effect * weight)
+        levels = self._with_effects(examples).groupBy(term)
+        table, found = materialize_measuring(
+            levels.agg(effect.alias(f"{term}_effect"), error.alias("error")), error=F.sum("error")
+        )
+        tables = {**self.tables, term: table.drop("error")}
+        return Effects(self.mean, tables, self.scaled), max(0.0, found["error"] or 0.0)
+
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
         for term, table in self.tables.items():
-            joined = look_up(joined, table, [term], "left")
-            estimate += F.zeroifnull(f"{term}_effect")
-        return joined.select(*rows.columns, estimate.alias("estimate"))
+            rows = look_up(rows, table, [term], "left")
+        return rows
+
+    def _estimate(self, without: str | None = None) -> Column:
+        terms = [term for term in self.tables if term != without]
+        effects = (self._slope(term) * F.zeroifnull(f"{term}_effect") for term in terms)
+        return sum(effects, F.lit(self.mean))
+
+    def _slope(self, term: str) -> Column:
+        first = next(iter(self.tables), term)
+        is_share = self.scaled and term != first
+        return self.mean + F.zeroifnull(f"{first}_effect") if is_share else F.lit(1.0)
 
     def marks(self) -> dict[str, object]:
         """What `load` needs besides the tables of `writes`."""
-        return {"mean": self.mean, "terms": list(self.tables)}
+        return {"mean": self.mean, "terms": list(self.tables), "scaled": self.scaled}
 
     def writes(self) -> dict[str, Write]:
         """The effect tables as parts of a commit."""
@@ -55,4 +88,5 @@ class Effects:
     def load(cls, store: Store) -> Effects:
         """The model that was committed to a store."""
         marks = store.marks
-        return cls(marks["mean"], {term: store.read(f"{term}_effects") for term in marks["terms"]})
+        tables = {term: store.read(f"{term}_effects") for term in marks["terms"]}
+        return cls(marks["mean"], tables, marks["scaled"])

@@ -75,9 +75,10 @@ class EffectsForecast(Forecast):
     """A forecast that is an additive model of `terms` and nothing else."""
 
     terms: ClassVar[Mapping[str, float]]
+    scaled: ClassVar[bool] = False
 
     def train(self, training: DataFrame, store: Store, marks: dict[str, object]) -> None:
-        effects = Effects.fit(training, self.terms)
+        effects = Effects.fit(training, self.terms, self.scaled)
         store.commit(marks | effects.marks(), **effects.writes())
 
     def score(self, examples: DataFrame, store: Store) -> DataFrame:

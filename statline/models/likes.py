@@ -9,6 +9,7 @@ from statline.functions.text import attachments, words
 from statline.functions.times import HOUR, hour_of
 from statline.models.effects import Effects
 from statline.models.holdout import Forecast, fitted_path, save_fitted
+from statline.operators.reuse import materialize
 from statline.plans.engagement.around_games import with_last_game
 from statline.plans.posts.records import POST_KEY, dated_posts
 from statline.sources.store import Store
@@ -30,19 +31,23 @@ class Likes(Forecast):
 
     @staticmethod
     def examples(posts: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
-        """One example per current post with a valid time and readable likes."""
-        liked = dated_posts(posts).where(F.col("likes").isNotNull())
-        kept = liked.select(*POST_KEY, "posted_at", "day", "likes", "txt")
-        timed = with_last_game(kept, teams, games)
-        text, hours = F.coalesce("txt", F.lit("")), F.floor(F.col("seconds_since") / HOUR)
-        game = F.concat_ws(":", F.lit("game"), hours, F.when(hours >= GAME_HOURS, F.col("won")))
+        """One example per current post with a valid time and readable likes.
+
+        A text becomes hashed cues where it is read, and only keys and times go to find the game.
+        """
+        text = F.coalesce("txt", F.lit(""))
+        carried = F.transform(attachments(text), lambda name: F.hash(F.lit("has"), name))
+        wording = F.concat(F.transform(words(text), lambda word: F.hash(word)), carried)
+        liked = materialize(dated_posts(posts, wording=wording).where(F.col("likes").isNotNull()))
+        timed = with_last_game(liked.select(*POST_KEY, "posted_at"), teams, games)
+        hours = F.floor(F.col("seconds_since") / HOUR)
+        game = F.hash(F.lit("game"), hours, F.when(hours >= GAME_HOURS, F.col("won")))
         circumstances = F.array(
-            F.concat_ws(":", F.lit("hour"), hour_of(F.col("posted_at"))),
+            F.hash(F.lit("hour"), hour_of(F.col("posted_at"))),
             F.when(hours < AFTERGLOW_HOURS, game),
         )
-        carried = F.transform(attachments(text), lambda name: F.concat(F.lit("has:"), name))
-        cues = F.concat(words(text), carried, F.array_compact(circumstances))
-        return timed.select(
+        cues = F.concat("wording", F.array_compact(circumstances))
+        return liked.join(timed.drop("posted_at"), POST_KEY).select(
             *POST_KEY, "day", "likes", F.log1p("likes").alias("label"), cues.alias("cues")
         )
 

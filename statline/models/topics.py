@@ -1,80 +1,64 @@
-"""The themes that teams post about, found by latent Dirichlet allocation."""
+"""The themes that teams post about, found by spherical k-means over all posts and all words.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A post is short enough to have one theme. Words are hashed into features, so no vocabulary is ever
+gathered, and a theme is named afterwards from a count of the words in its posts.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.text import words
-from statline.operators.reuse import materialize_measuring
+from statline.operators.lookups import look_up
+from statline.operators.picking import top_by
+from statline.operators.reuse import materialize, materialize_measuring
 from statline.plans.posts.records import COUNTS, POST_KEY, current_posts
 from statline.plans.roster import with_team
 
 TOPICS = 12
 TERMS_PER_LABEL = 6
 STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
-
-# The model knows this many of the most widely used words, each from at least so many posts.
-VOCABULARY_SIZE = 5_000
-MIN_POSTS_PER_WORD = 3
-
-# Online training takes this many steps, each over a random batch of about this many posts.
-TRAINING_STEPS = 30
-POSTS_PER_STEP = 4_000
+FEATURES = 1 << 16
 
 _SEED = 7
 
 
 def with_topic(posts: DataFrame, teams: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Every current team post with its likeliest `topic` and that topic's leading `terms`.
+    """Every current team post with its nearest `topic` and that topic's leading `terms`.
 
-    Both are null for a post that has none of the model's words.
+    Both are null for a post that has nothing but stop words.
     """
-    worded = with_team(current_posts(posts), teams).withColumn(
-        "all_words", words(F.coalesce("txt", F.lit("")))
-    )
     stop_words = [
         word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)
     ]
     remover = StopWordsRemover(
         inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
     )
-    kept = [*POST_KEY, "team_name", *COUNTS]
+    worded = remover.transform(current_posts(posts, all_words=words(F.coalesce("txt", F.lit("")))))
+    kept, has_words = [*POST_KEY, "team_name", *COUNTS], F.size("words") > 0
     documents, found = materialize_measuring(
-        remover.transform(worded).select(*kept, "words"), post_cnt=F.count("*")
+        with_team(worded, teams).select(*kept, "words"), worded_cnt=F.count_if(has_words)
     )
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
-        nothing = F.lit(None)
-        return documents.select(
-            *kept, nothing.cast("int").alias("topic"), nothing.cast("string").alias("terms")
+    assigned = documents.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
+    if found["worded_cnt"]:
+        hashing = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features")
+        vectors = hashing.transform(documents.where(has_words))
+        means = KMeans(k=topics, seed=_SEED, distanceMeasure="cosine", predictionCol="topic")
+        assigned = assigned.union(
+            materialize(means.fit(vectors).transform(vectors).drop("features"))
         )
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = counter.transform(documents)
-    model = LDA(
-        k=topics,
-        seed=_SEED,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, POSTS_PER_STEP / found["post_cnt"]),
-        learningOffset=4.0,
-    ).fit(vectors)
-    labels = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(TERMS_PER_LABEL).collect())
-    ]
-    mixed = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    strongest = F.array_max("mix")
-    topic = F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int")
-    assigned = mixed.select(*kept, topic.alias("topic"))
-    return assigned.withColumn("terms", F.get(F.lit(labels), F.col("topic")))
+    return look_up(assigned.drop("words"), _labels(assigned), ["topic"], "left")
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(VOCABULARY_SIZE)]
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Each topic's `terms`: the words that it uses most, weighted by how much they are its own."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    weighted = counts.count().withColumn("weight", F.col("count") * own_share)
+    leading = top_by(weighted, ["topic"], [F.desc("weight"), F.col("word")], TERMS_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("terms"))
 
 
 def topic_engagement(assigned: DataFrame) -> DataFrame:

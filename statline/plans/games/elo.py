@@ -1,24 +1,26 @@
 """Elo ratings, game by game.
 
-A rating depends on all earlier games of its league. Leagues of ordinary size are therefore
-replayed in order, many at a time. A larger league is split up by team: each team replays its
-own games against the latest estimate of its opponents, until no estimate moves any more.
+A rating depends on all earlier games of its league. Every league is therefore cut into successive
+stretches of bounded length, and only the teams' ratings are carried from one stretch to the next.
+All leagues advance side by side, and games that do not wait for each other are rated together.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
+import math
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statline.operators.lookups import look_up
+from statline.operators.ordered import with_preceding
+from statline.operators.picking import greatest_by
 from statline.operators.reuse import materialize, materialize_measuring
-from statline.operators.sizing import by_group_size
-from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides
-
-logger = logging.getLogger(__name__)
+from statline.plans.games.results import PLAY_ORDER, results
+from statline.shipping import ship_package
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 100.0
@@ -27,127 +29,83 @@ SCALE = 400.0
 # The most points that one game can move.
 K_FACTOR = 20.0
 
-# The largest league that one task replays, which takes it a few seconds.
-MAX_GAMES_IN_TASK = 1_000_000
+GAMES_PER_STRETCH = 100_000
 
-_SETTLED = 1e-10
+_SIDES = ("home", "visitor")
+_FIGURES = ("home_before", "visitor_before", "home_expected", "home_after", "visitor_after")
 
 
-def rating_history(games: DataFrame, max_games_in_task: int = MAX_GAMES_IN_TASK) -> DataFrame:
+def rating_history(games: DataFrame, games_per_stretch: int = GAMES_PER_STRETCH) -> DataFrame:
     """Both teams' ratings before and after every result, and the home team's chance in it."""
-    rated = by_group_size(
-        materialize(results(games).drop("start_at", "attendance")),
-        ["league_id"],
-        is_large=F.count("*") > max_games_in_task,
-        small=_replay_by_league,
-        large=_replay_by_team,
-    )
-    home, visitor = F.col("home_before"), F.col("visitor_before")
-    expected = _chance()(home + HOME_ADVANTAGE - visitor)
-    gain = K_FACTOR * (F.col("home_won").cast("int") - expected)
-    return rated.select(
-        "game_id",
-        "league_id",
-        home,
-        visitor,
-        expected.alias("home_expected"),
-        (home + gain).alias("home_after"),
-        (visitor - gain).alias("visitor_after"),
+    ship_package(games.sparkSession)
+    played = results(games).select("league_id", *PLAY_ORDER, *_SIDES, "home_won")
+    block = F.struct("game_date", F.floor(F.col("game_id") / games_per_stretch))
+    numbered = with_preceding(played, ["league_id"], PLAY_ORDER, block, {"turn": F.lit(1)})
+    # A name may occur in several leagues.
+    teams = {side: F.concat_ws(" ", "league_id", side) for side in _SIDES}
+    stretch = F.floor(F.col("turn") / games_per_stretch)
+    queued, found = materialize_measuring(
+        numbered.withColumns({**teams, "stretch": stretch}),
+        games=F.count("*"),
+        last=F.max("stretch"),
     )
-
-
-def _chance() -> Callable:
-    """The chance of winning with a lead in rating, for numbers and columns alike.
-
-    As a closure it travels with the tasks, which then need no copy of this package.
-    """
-    return lambda lead: 1 / (1 + 10 ** (-lead / SCALE))
-
-
-def _replay_by_league(played: DataFrame) -> DataFrame:
-    chance = _chance()
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_league, ratings = None, {}
-        for batch in batches:
-            hosts, guests = [], []
-            columns = batch.select(["league_id", "home", "visitor", "home_won"]).to_pydict()
-            for league, home, visitor, home_won in zip(*columns.values(), strict=True):
-                if league != current_league:
-                    current_league, ratings = league, {}
-                host, guest = ratings.get(home, START_RATING), ratings.get(visitor, START_RATING)
-                gain = K_FACTOR * (home_won - chance(host + HOME_ADVANTAGE - guest))
-                ratings[home], ratings[visitor] = host + gain, guest - gain
-                hosts.append(host)
-                guests.append(guest)
-            yield (
-                batch.select(["game_id", "league_id", "home_won"])
-                .append_column("home_before", pa.array(hosts, pa.float64()))
-                .append_column("visitor_before", pa.array(guests, pa.float64()))
-            )
-
-    in_order = played.repartition("league_id").sortWithinPartitions("league_id", *PLAY_ORDER)
-    return in_order.mapInArrow(
-        replay,
-        "game_id bigint, league_id bigint, home_won boolean, "
-        "home_before double, visitor_before double",
+    shard = F.pmod(
+        F.xxhash64("league_id"), F.lit(math.ceil(found["games"] / games_per_stretch) or 1)
     )
-
-
-def _replay_by_team(played: DataFrame) -> DataFrame:
-    at_home = F.col("advantage") > 0
-    state = sides(played).select(
-        *TEAM_KEY,
-        *PLAY_ORDER,
-        "opponent",
-        "won",
-        F.when(F.col("side") == "home", HOME_ADVANTAGE)
-        .otherwise(-HOME_ADVANTAGE)
-        .alias("advantage"),
-        F.lit(START_RATING).alias("own"),
-        F.lit(START_RATING).alias("other"),
+    schema = queued.withColumns(dict.fromkeys(_FIGURES, F.lit(None).cast("double"))).schema
+
+    rated, ratings = [], None
+    for number in range((found["last"] or 0) + 1):
+        if rated:
+            rated[-1] = materialize(rated[-1])
+            ratings = materialize(_latest_ratings(rated[-1], ratings))
+        ready = _with_ratings(queued.where(F.col("stretch") == number), ratings)
+        rated.append(ready.groupBy(shard).applyInArrow(_replay, schema))
+    return reduce(DataFrame.union, rated).select("game_id", "league_id", *_FIGURES)
+
+
+def _with_ratings(games: DataFrame, ratings: DataFrame | None) -> DataFrame:
+    """Add the ratings with which both teams enter the stretch."""
+    for side in _SIDES:
+        if ratings is None:
+            games = games.withColumn(f"{side}_before", F.lit(START_RATING))
+        else:
+            known = ratings.select("team", "rating").toDF(side, f"{side}_before")
+            games = look_up(games, known, [side], "left").fillna({f"{side}_before": START_RATING})
+    return games
+
+
+def _latest_ratings(rated: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    sides = [rated.select(side, "turn", f"{side}_after") for side in _SIDES]
+    known = reduce(DataFrame.union, sides if earlier is None else [*sides, earlier])
+    return greatest_by(known.toDF("team", "turn", "rating"), ["team"], ["turn"])
+
+
+def _replay(games: pa.Table) -> pa.Table:
+    """Rate games in waves. A game is due once both its teams have played their earlier ones."""
+    games, count = games.sort_by("turn"), games.num_rows
+    # Seat n is the host's in game n, and seat count + n the visitor's.
+    names = pa.concat_arrays([games[side].combine_chunks() for side in _SIDES])
+    teams = names.dictionary_encode().indices.to_numpy()
+    by_team = np.lexsort((np.arange(2 * count) % count, teams))
+    continues = np.flatnonzero(np.diff(teams[by_team]) == 0)
+    next_seat, is_known = np.full(2 * count, -1), np.ones(2 * count, bool)
+    next_seat[by_team[continues]] = by_team[continues + 1]
+    is_known[by_team[continues + 1]] = False
+
+    before = np.concatenate([games[f"{side}_before"] for side in _SIDES])
+    after, expected, home_won = np.empty(2 * count), np.empty(count), games["home_won"].to_numpy()
+    due = np.arange(count)
+    while len(due := due[is_known[due] & is_known[due + count]]):
+        lead = before[due] + HOME_ADVANTAGE - before[due + count]
+        expected[due] = 1 / (1 + 10 ** (-lead / SCALE))
+        gain, seats = K_FACTOR * (home_won[due] - expected[due]), np.append(due, due + count)
+        after[seats] = before[seats] + np.append(gain, -gain)
+        seats = seats[next_seat[seats] >= 0]
+        before[next_seat[seats]], is_known[next_seat[seats]] = after[seats], True
+        due = np.unique(next_seat[seats] % count)
+
+    figures = dict(
+        zip(_FIGURES, [*np.split(before, 2), expected, *np.split(after, 2)], strict=True)
     )
-    while True:
-        replayed, moved = materialize_measuring(
-            _replay_own_games(state), most=F.max(F.abs(F.col("revised") - F.col("own")))
-        )
-        logger.info("largest revision of a rating: %s", moved["most"])
-        # Each row changes hands and so tells the opponent the revised rating.
-        state = replayed.select(
-            "league_id",
-            F.col("opponent").alias("team_name"),
-            *PLAY_ORDER,
-            F.col("team_name").alias("opponent"),
-            (~F.col("won")).alias("won"),
-            (-F.col("advantage")).alias("advantage"),
-            F.col("other").alias("own"),
-            F.col("revised").alias("other"),
-        )
-        if moved["most"] <= _SETTLED:
-            return state.where(at_home).select(
-                "game_id",
-                "league_id",
-                F.col("won").alias("home_won"),
-                F.col("own").alias("home_before"),
-                F.col("other").alias("visitor_before"),
-            )
-
-
-def _replay_own_games(state: DataFrame) -> DataFrame:
-    """Add `revised`, the team's rating before each game if its opponents stand at `other`."""
-    chance = _chance()
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_team, rating = None, START_RATING
-        for batch in batches:
-            revised = []
-            columns = batch.select(["won", "advantage", "other", *TEAM_KEY]).to_pydict()
-            for won, advantage, other, *team in zip(*columns.values(), strict=True):
-                if team != current_team:
-                    current_team, rating = team, START_RATING
-                revised.append(rating)
-                rating += K_FACTOR * (won - chance(rating + advantage - other))
-            yield batch.append_column("revised", pa.array(revised, pa.float64()))
-
-    in_order = state.repartition(*TEAM_KEY).sortWithinPartitions(*TEAM_KEY, *PLAY_ORDER)
-    return in_order.mapInArrow(replay, state.withColumn("revised", F.col("own")).schema)
+    return pa.table({name: games[name] for name in games.column_names} | figures)

@@ -127,7 +127,8 @@ def test_elo_ratings_match_a_replay_of_the_season(spark, season):
         expected.append(
             (game_id, league, host, guest, chance, ratings[league, home], ratings[league, visitor])
         )
-    found = rows(elo.rating_history(read_table(spark, data_dir, "games"), *limit))
+    stretch = 16 if limit else elo.GAMES_PER_STRETCH
+    found = rows(elo.rating_history(read_table(spark, data_dir, "games"), stretch))
     assert found == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
 
 

@@ -1,6 +1,8 @@
 """Held-out accuracy of the models, and that no model sees what it is scored on."""
 
 import random
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -167,3 +169,29 @@ def test_planted_themes_are_found_with_their_engagement(spark, tables):
         (1.0, 1, set()),
         (1.5, 100, set(themes[300].split())),
     ]
+
+
+def test_a_theme_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark, tables):
+    common = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)]
+    rare = "overtime buzzer thriller comeback clutch finish"
+    texts = [" ".join(common)] * 12 + [rare] * 10
+    tables.add("teams", team("Owls", "owls"))
+    tables.add("posts", *[post("owls", n, None, txt=text) for n, text in enumerate(texts)])
+    found = dict(rows(jobs.post_topics(spark, tables.path, count=2), "post_cnt", "terms"))
+    assert set(found[10].split()) == set(rare.split())
+
+
+def test_crowds_are_forecast_well_with_a_third_of_all_games_at_one_host(spark, tables, out_dir):
+    chance = random.Random(3)
+    seats = [chance.randrange(2_000, 40_000) for _ in range(30)]
+    appeal = [chance.uniform(0.8, 1.0) for _ in range(30)]
+    lines = []
+    for number in range(1_800):
+        host, guest = chance.sample(range(1, 30), 2)
+        host *= number % 3 > 0
+        crowd = round(seats[host] * appeal[guest] * chance.gauss(1, 0.06))
+        played = str(day("2018-11-01") + timedelta(days=number // 11))
+        lines.append(game(number, played, f"T{host}", f"T{guest}", attendance=str(crowd)))
+    tables.add("games", *lines)
+    jobs.attendance_forecast(spark, tables.path, out_dir)
+    assert Store(spark, out_dir).read("errors").first().rmse_ratio < 0.8
