@@ -94,6 +94,11 @@ def game(game_id, played, home, visitor, score=(1, 0), **fields) -> dict:
     }
 
 
+def calendar_line(sheet: str, label: str, flag: int | None, name="Owls") -> dict:
+    cells = {"team_names": [name], "flags": [flag]}
+    return {"league_id": 1, "sheet": sheet, "day_label": label, **cells}
+
+
 def post_item(post_id, time: str | None = "2019-03-01", text="", likes="", author="Owls") -> str:
     identity = "" if post_id is None else f' data-item-id="{post_id}"'
     seconds = time and int(at(time).replace(tzinfo=UTC).timestamp())
