@@ -31,6 +31,11 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_CSV_RECORD), 1), "")
 
 
+def has_csv_width(record: Column, width: int) -> Column:
+    """Whether a record has exactly so many fields."""
+    return record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z")
+
+
 def csv_fields(record: Column) -> Column:
     """The unquoted fields of a record of any width, empty ones as null."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)

@@ -119,15 +119,6 @@ class Element:
             return name
         return f"{name}(?={_up_to_value(self.attribute)}{forms})"
 
-    def _whole(self, guard: str) -> str:
-        if self.tag in _FLAT_TAGS:
-            content = f"(?:[^<]+|<(?!/?{self.tag}{_NAME_END}))*+"
-        elif self.tag == "li":
-            content = _list_item_content(guard)
-        else:
-            content = _content(self.tag, guard)
-        return f"{self.start}{_TAG_REST}{content}"
-
 
 def _up_to_value(name: str) -> str:
     """Matches a start tag's attributes up to the value of the one called `name`."""
@@ -161,13 +152,16 @@ def _cut_at_end_tags(stretches: Column, element: Element) -> Column:
     return F.transform(stretches, cut)
 
 
-def _with_own_places(content: Column, wanted: str, use: Callable[[Column, Column], Column]) -> Column:
-    """Hand `use` the tokens after a start tag, and the places of the `wanted` ones directly in it."""
+def _with_own_places(
+    content: Column, wanted: str, use: Callable[[Column, Column], Column]
+) -> Column:
+    """Hand `use` the tokens after a start tag, and the places of its own `wanted` ones."""
 
     def walk(tokens: Column) -> Column:
         described = F.call_function("transform", tokens, F.expr(_DESCRIBE_TOKEN.format(wanted)))
         start = F.expr("(0 AS depth, '' AS name, array()::array<int> AS own)")
-        return use(tokens, F.call_function("aggregate", described, start, F.expr(_OWN_PLACES))["own"])
+        walked = F.call_function("aggregate", described, start, F.expr(_OWN_PLACES))
+        return use(tokens, walked["own"])
 
     return F.transform(F.array(F.regexp_extract_all(content, F.lit(_TAG_OR_TEXT), 0)), walk)[0]
 
@@ -184,7 +178,8 @@ def visible(page: Column) -> Column:
             .otherwise(F.concat(opening, rest))
         )
 
-    return F.array_join(F.transform(F.regexp_extract_all(page, F.lit(_PAGE_PART), 0), rewritten), "")
+    parts = F.regexp_extract_all(page, F.lit(_PAGE_PART), 0)
+    return F.array_join(F.transform(parts, rewritten), "")
 
 
 def contains(markup: Column, element: Element) -> Column:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,3 +32,15 @@ def with_membership(
     """Add the column `name`, which tells whether `members` has a row with the same keys."""
     known = members.select(*keys).distinct().withColumn(name, F.lit(True))
     return look_up(rows, known, keys, "left").fillna({name: False})
+
+
+def probably_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose key `members` has, and some others; the fewer members, the fewer others.
+
+    The members' hashes go into a bitmap of fixed size, so that large rows can be sifted where they
+    are read. An exact join on what is kept of them must follow.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(_BITMAP_BITS)).cast("int")
+    bitmap = members.agg(F.bitmap_construct_agg(bit)).scalar()
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, bit % 8) == 1)

@@ -33,13 +33,13 @@ def with_bucket(
         sized = rows.join(F.broadcast(rows.groupBy(day).agg(bucket_cnt)), day, "left")
     else:
         sized = rows.withColumn("_buckets", rows.agg(bucket_cnt).scalar())
-    return sized.select(*rows.columns, _bucket(F.col(key), F.col("_buckets")).alias("bucket"))
+    return sized.select(*rows.columns, bucket_of(F.col(key), F.col("_buckets")).alias("bucket"))
 
 
 def in_bucket_of(key: str) -> Column:
     """A filter with which a scan skips all folders but those that can hold this key."""
     bucket_cnt = F.substring_index("bucket", "-", -1).cast("bigint")
-    return F.col("bucket") == _bucket(F.lit(key), bucket_cnt)
+    return F.col("bucket") == bucket_of(F.lit(key), bucket_cnt)
 
 
 def by_folder(rows: DataFrame, *folder: str) -> DataFrame:
@@ -47,5 +47,6 @@ def by_folder(rows: DataFrame, *folder: str) -> DataFrame:
     return rows.hint("rebalance", *folder)
 
 
-def _bucket(key: Column, bucket_cnt: Column) -> Column:
+def bucket_of(key: Column, bucket_cnt: Column) -> Column:
+    """The name of a key's bucket among so many."""
     return F.concat_ws("-of-", F.pmod(F.xxhash64(key), bucket_cnt), bucket_cnt)

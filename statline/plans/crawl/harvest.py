@@ -14,23 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.times import format_time
-from statline.operators.lookups import look_up
+from statline.operators.lookups import look_up, probably_among
 from statline.operators.reuse import cached, materialize, side_by_side
 from statline.plans.crawl import profiles, season_search, timelines
 from statline.plans.crawl.markup import quarantined
 from statline.plans.posts import files
-from statline.sources.store import Store, Write, append, upsert
+from statline.sources.keyed import Slice, read_keyed, upsert
+from statline.sources.store import Store, Write, append
 
-# The state of a profile fetch that begins no crawl.
-_NOT_STARTED = "not_started"
+_CRAWL = "profile_id bigint, cutoff date, fetches bigint"
 
 
 def harvest_season(store: Store, season_pages: DataFrame) -> None:
     """Append the new fetches' posts to `posts` and `post_files`, and the rest to `quarantine`."""
     fresh = store.unlisted("harvested", season_pages, ["fetch_id"])
     with cached(season_search.page_items(fresh)) as items:
+        posts = season_search.posts(items)
         store.commit(
-            **_post_writes(season_search.posts(items)),
+            posts=append(posts),
+            post_files=_exported(posts),
             quarantine=append(quarantined(items, "season_pages")),
             harvested=append(_fetch_ids(items)),
         )
@@ -59,16 +61,24 @@ def harvest_timelines(
 ) -> None:
     """Append the statistics and the posts back to `cutoff` of the accounts, given by `url`.
 
-    `crawls` keeps how far each crawl was taken. Neither finished crawls nor those of other accounts
-    are parsed, and an open one adds only the pages that have landed since.
+    `crawls` notes the cutoff and the fetches that each crawl was walked with. A crawl is walked
+    again once either has changed, and its rows in `posts` are replaced, so they always equal those
+    of a fresh run. `post_files` only grows, by the records that `posts` did not hold before.
     """
-    known = store.read("crawls", like="profile_id bigint, state string, page_cnt int")
-    finished = known.where(F.col("state") != timelines.OPEN)
+    known = read_keyed(store, "crawls", like=_CRAWL)
     listed = look_up(profile_pages, accounts.select("url").distinct(), ["url"], "left_semi")
-    wanted = materialize(listed.select("profile_id").join(finished, "profile_id", "left_anti"))
+    fetches = timeline_pages.groupBy("profile_id").agg(
+        F.bit_xor(F.xxhash64("fetch_id")).alias("fetches")
+    )
+    current = listed.join(fetches, "profile_id", "left").select(
+        "profile_id", F.lit(cutoff).alias("cutoff"), F.zeroifnull("fetches").alias("fetches")
+    )
+    stale = materialize(current.join(known, current.columns, "left_anti"))
+    wanted = stale.select("profile_id")
 
     def read(parse: Callable[[DataFrame], DataFrame], landed: DataFrame) -> DataFrame:
-        return materialize(parse(look_up(landed, wanted, ["profile_id"], "left_semi")))
+        """Pages are parsed in the task that reads them, so no join moves their bodies."""
+        return materialize(parse(probably_among(landed, wanted, "profile_id")))
 
     starts, items = side_by_side(
         store.spark,
@@ -77,33 +87,34 @@ def harvest_timelines(
             partial(read, timelines.page_items, timeline_pages),
         ],
     )
-    pages = timelines.page_summaries(items)
-    crawls = materialize(timelines.crawl_states(starts, pages, cutoff))
-    problems = quarantined(starts, "profile_pages", "profile_id").unionByName(
-        quarantined(items, "timeline_pages")
+    starts, pages = starts.join(wanted, "profile_id"), timelines.page_summaries(items)
+    crawls = timelines.crawl_states(starts, pages, cutoff)
+    walked = timelines.walked_posts(starts, items, pages, crawls)
+    problems = quarantined(starts, "profile_pages", "profile_id", ["profile_id"]).unionByName(
+        look_up(quarantined(items, "timeline_pages", kept=["profile_id"]), wanted, ["profile_id"])
     )
-    states = starts.join(crawls, "profile_id", "left").select(*known.columns)
     stats = profiles.account_stats(starts.join(known, "profile_id", "left_anti"))
-    with cached(_beyond(timelines.walked_posts(starts, items, pages, crawls), known)) as posts:
+    earlier = Slice(store, "posts", wanted, like=walked)
+    with cached(walked) as posts:
         store.commit(
-            **_post_writes(posts),
+            posts=earlier.replaced_by(posts),
+            post_files=_exported(_not_among(posts, earlier.rows)),
             account_files=profiles.appended_as_files(stats),
-            quarantine=upsert(problems, ["source", "page_id", "item_no"]),
-            crawls=upsert(states.fillna({"state": _NOT_STARTED}), ["profile_id"]),
+            quarantine=Slice(store, "quarantine", wanted, like=problems).replaced_by(problems),
+            crawls=upsert(store, "crawls", stale, ["profile_id"]),
             **reports,
         )
 
 
-def _beyond(posts: DataFrame, known: DataFrame) -> DataFrame:
-    """The posts of the pages that earlier runs have not walked."""
-    with_reach = look_up(posts, known.select("profile_id", "page_cnt"), ["profile_id"], "left")
-    return with_reach.where(F.col("page_no") > F.coalesce("page_cnt", F.lit(-1))).drop("page_cnt")
+def _not_among(posts: DataFrame, earlier: DataFrame) -> DataFrame:
+    place, content = [*timelines.PAGE_KEY, "item_no"], F.xxhash64(*posts.columns).alias("content")
+    seen = earlier.select(*place, content)
+    return posts.select("*", content).join(seen, seen.columns, "left_anti").drop("content")
 
 
 def _fetch_ids(items: DataFrame) -> DataFrame:
     return items.where(F.coalesce("item_no", F.lit(1)) == 1).select("fetch_id")
 
 
-def _post_writes(posts: DataFrame) -> dict[str, Write]:
-    records = posts.withColumn("post_time", format_time(F.col("posted_at")))
-    return {"posts": append(posts), **files.export_writes(records)}
+def _exported(posts: DataFrame) -> Write:
+    return files.as_export(posts.withColumn("post_time", format_time(F.col("posted_at"))))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from statline.operators.reuse import cached
 from statline.plans.crawl import (
+    drift,
     harvest,
     health,
     names,
     planning,
     profiles,
+    refreshing,
     searches,
     season_search,
     timelines,
@@ -21,6 +23,7 @@ from statline.plans.crawl import (
 from statline.plans.crawl.markup import quarantined
 from statline.season import LISTED_CUTOFF, OFFICIAL_CUTOFF, PAGE_SIZE, SEASON_END, SEASON_START
 from statline.sources.csv_files import WITH_HEADER, read_account_list
+from statline.sources.keyed import read_keyed
 from statline.sources.schemas import PAGE_TABLES
 from statline.sources.store import Store, replace
 from statline.sources.tables import read_table, read_tables, scan_table
@@ -95,7 +98,7 @@ def account_name_history(
     """
     store = Store(spark, out_dir)
     names.merge_fetches(store, read_table(spark, data_dir, "profile_pages"))
-    return store.read("name_history")
+    return read_keyed(store, "name_history")
 
 
 def season_post_harvest(
@@ -127,7 +130,7 @@ def official_account_harvest(
         accounts = searches.matches(found).select(F.col("account_link").alias("url"))
         review_list = replace(searches.unmatched(found), WITH_HEADER)
         harvest.harvest_timelines(store, accounts, *pages, cutoff, review_list=review_list)
-    return store.read("posts").drop("account", "run_day")
+    return read_keyed(store, "posts").drop("account", "run_day")
 
 
 def listed_account_harvest(
@@ -150,7 +153,7 @@ def listed_account_harvest(
     store = Store(spark, out_dir)
     pages = read_tables(spark, data_dir, "profile_pages", "timeline_pages")
     harvest.harvest_timelines(store, listed, *pages, cutoff)
-    return store.read("posts").drop("account", "run_day")
+    return read_keyed(store, "posts").drop("account", "run_day")
 
 
 def timeline_post_extract(
@@ -263,5 +266,39 @@ def roster_profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.roster_audit(*read_tables(spark, data_dir, "teams", "profile_pages"))
 
 
+def roster_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the roster's links, handles, names and followers, and tell what has changed.
+
+    A team's link is that of the latest search that found it by name. Its name and totals are the
+    latest that this link's pages give, each on its own. All else stays.
+
+    Harvests the statistics into the store `statistics`. Stores `refreshed_roster`, the teams with a
+    missing or shared handle as `unusable_handles`, and `roster_csv`, which `daily_engagement` and
+    `team_season_stats` can take as their roster. The hand-kept one is left alone.
+    """
+    store = Store(spark, out_dir)
+    stats = account_stats_harvest(spark, data_dir, f"{store.path}/statistics")
+    teams, searched = (scan_table(spark, data_dir, name) for name in ("teams", "account_searches"))
+    refreshed = store.stage(
+        "refreshed_roster",
+        refreshing.refreshed_roster(teams, account_match(spark, data_dir), searched, stats),
+    )
+    store.commit(
+        roster_csv=replace(refreshed.select(*teams.columns), WITH_HEADER),
+        unusable_handles=replace(refreshing.unusable_handles(refreshed), WITH_HEADER),
+    )
+    return refreshed
+
+
+def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track per source and day how often each field of a post is missing or unreadable.
+
+    The harvests fill in 0 for a missing count, so changed markup would otherwise go unnoticed.
+    `earlier_rate` is the share of failures on all earlier days together.
+    """
+    pages = read_tables(spark, data_dir, "profile_pages", "timeline_pages", "season_pages")
+    return drift.daily_failures(*pages)
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.candidates(*read_tables(spark, data_dir, "account_searches", "teams"))

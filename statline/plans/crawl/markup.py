@@ -1,5 +1,7 @@
 """The post items that first pages, JSON pages and profiles have in common."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,21 @@ def new_items(page: Column) -> Column:
     return F.filter(items, lambda _, position: position < page["new_latent_count"])
 
 
+def written_fields(item: Column) -> dict[str, Column]:
+    """The fields of a post item as the page has them: the text empty if missing, others null."""
+    labels = {
+        name: html.first_text(html.first(item, button), COUNT_LABEL)
+        for name, button in COUNT_BUTTONS.items()
+    }
+    return {
+        "post_id": html.attribute(item, POST_ITEM, "data-item-id"),
+        "seconds": html.attribute(item, TIMESTAMP, "data-time"),
+        "tweeter": html.first_text(item, AUTHOR),
+        "txt": html.all_text(html.first(item, TEXT_CONTAINER), Element("p")),
+        **labels,
+    }
+
+
 def post_items(pages: DataFrame, items: Column, problem: Column, kept: list[str]) -> DataFrame:
     """One row per element of `items` with the post's fields, and one for a page without any.
 
@@ -65,24 +82,21 @@ def post_items(pages: DataFrame, items: Column, problem: Column, kept: list[str]
         "problem",
         F.posexplode_outer(F.when(F.col("problem").isNull(), items)).alias("position", "item"),
     )
-    identified = with_once(
-        exploded,
-        post_id=html.attribute(item, POST_ITEM, "data-item-id"),
-        seconds=html.attribute(item, TIMESTAMP, "data-time"),
-    ).withColumn("posted_at", F.timestamp_seconds(whole_number(F.col("seconds"))))
+    fields = written_fields(item)
+    identified = with_once(exploded, post_id=fields["post_id"], seconds=fields["seconds"])
+    identified = identified.withColumn(
+        "posted_at", F.timestamp_seconds(whole_number(F.col("seconds")))
+    )
     is_incomplete = item.isNotNull() & ~is_post()
-    labels = [
-        F.coalesce(html.first_text(html.first(item, button), COUNT_LABEL), F.lit("0")).alias(name)
-        for name, button in COUNT_BUTTONS.items()
-    ]
+    labels = [F.coalesce(fields[name], F.lit("0")).alias(name) for name in COUNT_BUTTONS]
     return identified.select(
         *kept,
         (F.col("position") + 1).alias("item_no"),
         F.coalesce("problem", F.when(is_incomplete, INCOMPLETE_ITEM)).alias("problem"),
         "post_id",
         "posted_at",
-        html.first_text(item, AUTHOR).alias("tweeter"),
-        one_line(html.all_text(html.first(item, TEXT_CONTAINER), Element("p"))).alias("txt"),
+        fields["tweeter"].alias("tweeter"),
+        one_line(fields["txt"]).alias("txt"),
         *labels,
     )
 
@@ -92,8 +106,10 @@ def is_post() -> Column:
     return F.col("post_id").isNotNull() & F.col("posted_at").isNotNull()
 
 
-def quarantined(items: DataFrame, source: str, page_id: str = "fetch_id") -> DataFrame:
+def quarantined(
+    items: DataFrame, source: str, page_id: str = "fetch_id", kept: Sequence[str] = ()
+) -> DataFrame:
     """Point at the pages and items of the landed table `source` that gave no post, and say why."""
     return items.where(F.col("problem").isNotNull()).select(
-        F.lit(source).alias("source"), F.col(page_id).alias("page_id"), "item_no", "problem"
+        *kept, F.lit(source).alias("source"), F.col(page_id).alias("page_id"), "item_no", "problem"
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import trim
 from statline.functions.times import HOUR, time_slot
-from statline.operators.lookups import look_up
 from statline.operators.ordered import with_preceding, with_previous
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import materialize
 from statline.plans.crawl.profiles import profile_names
-from statline.sources.store import Store, append
+from statline.sources.keyed import Slice
+from statline.sources.store import Store
 
 VERSION_KEY = ["url", "version_no"]
 
@@ -20,12 +20,17 @@ def name_sightings(profile_pages: DataFrame) -> DataFrame:
     return profile_names(profile_pages).withColumn("account_name", trim(F.col("account_name")))
 
 
+def named_fetches(sightings: DataFrame) -> DataFrame:
+    """The sightings that have a name; of those of one url and time, that with the greatest id."""
+    named = sightings.where(F.col("account_name").isNotNull())
+    return greatest_by(named, ["url", "fetched_at"], ["profile_id"])
+
+
 def versions(sightings: DataFrame) -> DataFrame:
     """One row per run of fetches that show the same name. The last one of a url is open."""
     name, fetched_at = F.col("account_name"), F.col("fetched_at")
-    named = greatest_by(sightings.where(name.isNotNull()), ["url", "fetched_at"], ["profile_id"])
     in_order = (["url"], ["fetched_at"], time_slot(fetched_at, HOUR))
-    compared = with_previous(named, *in_order, previous_name=name)
+    compared = with_previous(named_fetches(sightings), *in_order, previous_name=name)
     opens = ~name.eqNullSafe(F.col("previous_name"))
     numbered = with_preceding(compared, *in_order, totals={"opened_before": opens.cast("int")})
 
@@ -55,11 +60,11 @@ def merge_fetches(store: Store, profile_pages: DataFrame) -> None:
     """
     unread = store.unlisted("name_sightings", profile_pages, ["profile_id"])
     fresh = materialize(name_sightings(unread))
-    known = store.read("name_sightings", like=fresh)
     touched = fresh.select("url").distinct()
-    sightings = look_up(known, touched, ["url"], "left_semi").unionByName(fresh)
-    history = materialize(versions(sightings))
+    known = Slice(store, "name_sightings", touched, like=fresh)
+    sightings = known.rows.unionByName(fresh)
+    history = versions(sightings)
     store.commit(
-        name_sightings=append(fresh),
-        name_history=store.rewritten("name_history", touched, history, VERSION_KEY),
+        name_sightings=known.replaced_by(sightings),
+        name_history=Slice(store, "name_history", touched, like=history).replaced_by(history),
     )

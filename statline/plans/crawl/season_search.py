@@ -1,6 +1,6 @@
 """The search for an account's posts of the season: an HTML page, then JSON pages by cursor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions import html, urls
@@ -36,10 +36,14 @@ def open_pages(season_pages: DataFrame) -> DataFrame:
     )
 
 
+def own_items() -> Column:
+    """The markup of the post items that a row of `open_pages` gives."""
+    return F.coalesce(new_items(F.col("page")), html.items(F.col("first_page"), POST_ITEM))
+
+
 def page_items(season_pages: DataFrame) -> DataFrame:
     """The post items of all pages, and the problem of every page and item that gives no post."""
     first_page, page = F.col("first_page"), F.col("page")
-    items = F.coalesce(new_items(page), html.items(first_page, POST_ITEM))
     is_readable = (
         page.isNotNull() | html.contains(first_page, STREAM) | html.contains(first_page, POST_ITEM)
     )
@@ -47,7 +51,7 @@ def page_items(season_pages: DataFrame) -> DataFrame:
         ~F.coalesce(is_readable, F.lit(False)), UNREADABLE_PAGE
     )
     kept = ["fetch_id", "account", "fetched_at"]
-    return post_items(open_pages(season_pages), items, problem, kept)
+    return post_items(open_pages(season_pages), own_items(), problem, kept)
 
 
 def posts(items: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statline.functions.times import day_of, parse_time
 from statline.operators.partitioning import by_folder, in_bucket_of, with_bucket
 from statline.operators.series import every_nth, full_moving_mean
 from statline.operators.statistics import describe
@@ -77,6 +78,15 @@ def team_series(posts: DataFrame, teams: DataFrame, calendars: DataFrame) -> Dat
     )
 
 
+def with_record_counts(series: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add to a series the sum of its posts' `record_cnt` on each day."""
+    day = day_of(parse_time(F.col("post_time")))
+    counts = posts.groupBy(F.col("account").alias("team_id"), day.alias("day")).agg(
+        F.sum("record_cnt").alias("record_cnt")
+    )
+    return series.join(counts, ["team_id", "day"], "left").fillna({"record_cnt": 0})
+
+
 def summary_stats(series: DataFrame) -> DataFrame:
     """Describe each measure of each team's series."""
     measures = [*DAY_MEASURES, "has_game", "win"]

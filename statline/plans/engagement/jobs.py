@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from statline.operators.reuse import side_by_side
 from statline.plans import roster
+from statline.plans.crawl import jobs as crawl
 from statline.plans.crawl import season_search
-from statline.plans.engagement import accounts, around_games, daily, leagues, sketches
+from statline.plans.engagement import accounts, around_games, daily, leagues, reposts, sketches
+from statline.plans.posts import files
 from statline.plans.posts.records import undated_rows
 from statline.sources.csv_files import WITH_HEADER
 from statline.sources.store import Store, replace
 from statline.sources.tables import read_table, read_tables
 
 
-def daily_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_engagement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, roster_csv: str | None = None
+) -> DataFrame:
     """Lay each team's daily engagement over its games and wins, with a moving mean of likes.
 
     A team with posts gets a row for every day that it posted on or that a calendar lists. Every
@@ -22,9 +29,11 @@ def daily_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = N
     successive rows have likes.
 
     Stores `daily_engagement`, sorted so that a filter on team_id skips the other teams, and what
-    could not be used as `unmatched_accounts` and `undated_posts`.
+    could not be used as `unmatched_accounts` and `undated_posts`. `roster_csv` takes the place of
+    `teams`.
     """
-    posts, teams, calendars = read_tables(spark, data_dir, "posts", "teams", "calendars")
+    posts, calendars = read_tables(spark, data_dir, "posts", "calendars")
+    teams = roster.read_teams(spark, data_dir, roster_csv)
     return Store(spark, out_dir).publish(
         "daily_engagement",
         daily.team_series(posts, teams, calendars).sortWithinPartitions("team_id", "day"),
@@ -33,6 +42,46 @@ def daily_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def harvest_files_engagement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, analysis_only: bool = False
+) -> DataFrame:
+    """Run the three post harvests, load their exported files again and give the daily engagement.
+
+    Crawls overlap, so each post counts once, by its record with the most likes. `record_cnt` counts
+    all records of a day's posts. The other columns are those of `daily_engagement`.
+
+    The harvests keep the stores `season`, `official` and `listed` in the output folder; with
+    `analysis_only` their files are used as they are. Stores `daily_engagement` and
+    `unmatched_accounts`.
+    """
+    store = Store(spark, out_dir)
+    harvests = {
+        f"{store.path}/season": crawl.season_post_harvest,
+        f"{store.path}/official": crawl.official_account_harvest,
+        f"{store.path}/listed": crawl.listed_account_harvest,
+    }
+    if not analysis_only:
+        side_by_side(spark, [partial(job, spark, data_dir, own) for own, job in harvests.items()])
+    exports = [files.read_export(Store(spark, folder)) for folder in harvests]
+    posts = store.stage("kept_records", files.best_records(reduce(DataFrame.union, exports)))
+    teams, calendars = read_tables(spark, data_dir, "teams", "calendars")
+    series = daily.with_record_counts(daily.team_series(posts, teams, calendars), posts)
+    return store.publish(
+        "daily_engagement",
+        series.sortWithinPartitions("team_id", "day"),
+        unmatched_accounts=replace(roster.unmatched_accounts(posts, teams), WITH_HEADER),
+    )
+
+
+def repost_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each team's own posts from those it passed on, and whose posts bring it how many likes.
+
+    A post is the team's own if its author bears the roster's name for the account, or any name that
+    the team's profile has ever shown. Its `origin` is otherwise repost, or unknown without author.
+    """
+    return reposts.likes_by_origin(*read_tables(spark, data_dir, "posts", "teams", "profile_pages"))
+
+
 def engagement_summary_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -37,6 +37,14 @@ def team_days(calendars: DataFrame) -> DataFrame:
     return calendar_cells(calendars).groupBy(*TEAM_DAY).agg(*flags)
 
 
+def fully_listed_teams(calendars: DataFrame) -> DataFrame:
+    """The names for which both sheets list at least one day."""
+    is_readable = F.col("sheet").isin(*SHEETS) & parse_day_label(F.col("day_label")).isNotNull()
+    headers = calendars.where(is_readable).select("sheet", "team_names").distinct()
+    listed = headers.select("sheet", F.explode("team_names").alias("team_name")).distinct()
+    return listed.groupBy("team_name").count().where(F.col("count") == len(SHEETS)).drop("count")
+
+
 def unreadable_lines(calendars: DataFrame) -> DataFrame:
     """The lines whose label is no date."""
     return calendars.where(parse_day_label(F.col("day_label")).isNull())

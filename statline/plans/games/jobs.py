@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.plans.games import calendars, crowds, elo, results, standings, strength
+from statline.plans.roster import read_teams
 from statline.season import NOMINAL_AWAY_GAMES
-from statline.sources.csv_files import WITH_HEADER, read_calendar_sheets, read_result_sheets
+from statline.sources.csv_files import (
+    WITH_HEADER,
+    read_calendar_sheets,
+    read_result_sheets,
+    with_index,
+)
 from statline.sources.store import Store, replace
 from statline.sources.tables import read_table, read_tables
 
@@ -15,14 +21,46 @@ from statline.sources.tables import read_table, read_tables
 def result_sheets_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV result sheets as typed games and say what is wrong with each line.
 
-    Stores `games` and, for review, `problem_games`.
+    Stores `games` and, for review, `problem_games` and `quarantined_sheets`.
     """
     store = Store(spark, out_dir)
-    games = store.stage("games", results.checked_games(read_result_sheets(spark, data_dir)))
-    store.commit(problem_games=replace(games.where(F.col("problem").isNotNull()), WITH_HEADER))
+    lines = store.stage("sheet_lines", read_result_sheets(spark, data_dir))
+    games = store.stage("games", results.checked_games(results.accepted_games(lines)))
+    store.commit(
+        problem_games=replace(games.where(F.col("problem").isNotNull()), WITH_HEADER),
+        quarantined_sheets=replace(results.rejected_sheets(lines), WITH_HEADER),
+    )
     return games
 
 
+def result_sheets_intake(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sheets: str | None = None,
+    index: bool = False,
+) -> DataFrame:
+    """Take in result sheets by their headers, sum each one up, and deliver the season table.
+
+    The sheets lie under `sheets`, by default `result_sheets` in the data folder. One that lacks a
+    required column goes to `quarantined_sheets`; the others make `games` and `season_stats_csv`.
+    With `index`, that file begins with an unnamed column of row numbers.
+    """
+    store = Store(spark, out_dir)
+    landed = read_result_sheets(spark, sheets or f"{data_dir}/result_sheets")
+    lines = store.stage("sheet_lines", landed)
+    games = results.accepted_games(lines)
+    teams = read_table(spark, data_dir, "teams")
+    stats = store.stage("season_stats", standings.season_stats(teams, games))
+    return store.publish(
+        "sheets",
+        results.sheet_summaries(lines),
+        games=replace(results.checked_games(games)),
+        season_stats_csv=replace(with_index(stats, "team_name") if index else stats, WITH_HEADER),
+        quarantined_sheets=replace(results.rejected_sheets(lines), WITH_HEADER),
+    )
+
+
 def calendar_sheets_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -71,18 +109,22 @@ def team_season_stats(
     data_dir: str,
     out_dir: str | None = None,
     away_games: int = NOMINAL_AWAY_GAMES,
+    roster_csv: str | None = None,
+    index: bool = False,
 ) -> DataFrame:
     """Put each team's wins, mean crowds and best-attended games beside its roster entry.
 
     Every line of the sheets counts, repeated and unfinished ones too. `visit_win` assumes
     `away_games` for every team, while `visit_win_counted` counts them.
 
-    Stores `season_stats` and, with a header, `season_stats_csv`.
+    `roster_csv` takes the place of `teams`. Stores `season_stats` and, with a header,
+    `season_stats_csv`, which with `index` begins with an unnamed column of row numbers.
     """
-    teams, games = read_tables(spark, data_dir, "teams", "games")
+    teams, games = read_teams(spark, data_dir, roster_csv), read_table(spark, data_dir, "games")
     store = Store(spark, out_dir)
     stats = store.stage("season_stats", standings.season_stats(teams, games, away_games))
-    store.commit(season_stats_csv=replace(stats, WITH_HEADER))
+    listed = with_index(stats, "team_name") if index else stats
+    store.commit(season_stats_csv=replace(listed, WITH_HEADER))
     return stats
 
 

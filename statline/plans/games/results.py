@@ -36,6 +36,36 @@ def checked_games(games: DataFrame) -> DataFrame:
     )
 
 
+def accepted_games(lines: DataFrame) -> DataFrame:
+    """The games on those sheets of `read_result_sheets` that have all required columns."""
+    accepted = lines.where(F.col("missing_column").isNull() & F.col("line_no").isNotNull())
+    return accepted.drop("file_path", "missing_column", "line_no")
+
+
+def rejected_sheets(lines: DataFrame) -> DataFrame:
+    """The sheets of `read_result_sheets` that lack a column, with its heading."""
+    return lines.select("file_path", "missing_column").dropna().distinct()
+
+
+def sheet_summaries(lines: DataFrame) -> DataFrame:
+    """Each sheet's lines, and unless it is rejected its home wins, mean crowd and best crowd."""
+    is_game = F.col("missing_column").isNull() & F.col("line_no").isNotNull()
+    crowd = F.when(is_game, F.col("attendance"))
+    game = F.struct("attendance", F.bitwise_not("game_id").alias("earliness"), "home", "visitor")
+    best, wins = F.max(F.when(crowd.isNotNull(), game)), F.count_if(is_game & F.col("home_won"))
+    return (
+        typed_games(lines)
+        .groupBy("file_path", "missing_column")
+        .agg(
+            F.count("line_no").alias("line_cnt"),
+            F.when(F.col("missing_column").isNull(), wins).alias("home_win_cnt"),
+            F.avg(crowd).alias("attend_mean"),
+            best["home"].alias("top_home"),
+            best["visitor"].alias("top_visitor"),
+        )
+    )
+
+
 def results(games: DataFrame) -> DataFrame:
     """The games that were played between two named teams; one entered twice counts once."""
     played = games.where(F.col("home") != F.col("visitor")).dropna(

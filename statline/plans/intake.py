@@ -20,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.reuse import side_by_side
+from statline.plans.games.results import accepted_games, rejected_sheets
 from statline.plans.posts.files import check_records
 from statline.sources import csv_files, landed
 from statline.sources.folders import Folder
 from statline.sources.schemas import PAGE_TABLES, columns_of
 from statline.sources.tables import table_path
 
-# The league of a roster that has no league column.
+# The league of a roster or result sheet that has no league column.
 ONLY_LEAGUE = 1
-# Where the records of post files go that give no row of `posts`.
+# Where the records of post files go that give no row of `posts`, and incomplete result sheets.
 REJECTED_RECORDS = "rejected_post_records"
+REJECTED_SHEETS = "rejected_result_sheets"
 
 
 def import_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> list[str]:
@@ -45,6 +47,9 @@ def import_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> li
     if "posts" in tables:
         records = _post_records(spark, f"{delivery_dir}/posts")
         tables[REJECTED_RECORDS] = records.where(F.col("problem").isNotNull())
+    if "games" in tables:
+        lines = csv_files.read_result_sheets(spark, f"{delivery_dir}/games")
+        tables[REJECTED_SHEETS] = rejected_sheets(lines)
     existing = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()}
     if taken := sorted(existing.intersection(tables)):
         raise FileExistsError(f"{data_dir} already holds {', '.join(taken)}")
@@ -61,7 +66,8 @@ def _teams(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _post_records(spark: SparkSession, path: str) -> DataFrame:
-    return check_records(csv_files.read_post_folder(spark, path), need_id=True)
+    records = csv_files.post_file_records(csv_files.read_post_files(spark, path))
+    return check_records(records, need_id=True)
 
 
 def _posts(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +78,8 @@ def _posts(spark: SparkSession, path: str) -> DataFrame:
 
 def _games(spark: SparkSession, path: str) -> DataFrame:
     """The sheets give a game's date but not the time of its start."""
-    sheets = csv_files.read_result_sheets(spark, path)
+    sheets = accepted_games(csv_files.read_result_sheets(spark, path))
+    sheets = sheets.fillna({"league_id": ONLY_LEAGUE})
     return sheets.withColumn("start_at", F.lit(None).cast("timestamp"))
 
 

@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.times import run_stamp
+from statline.functions.documents import csv_fields, csv_record
+from statline.functions.times import DAY, run_stamp
 from statline.functions.urls import fill, post_account
 from statline.operators.partitioning import by_folder, in_bucket_of, with_bucket
-from statline.plans.posts.records import COUNTS, typed_values
+from statline.plans.posts.records import COUNTS, POST_KEY, typed_values
 from statline.sources.csv_files import HEADERLESS, POST_FIELDS, in_subfolders
 from statline.sources.store import Store, Write, append, replace
 
@@ -22,7 +23,7 @@ from statline.sources.store import Store, Write, append, replace
 NAME_MARKER = " Tweets"
 FILE_NAME = "{}" + NAME_MARKER + " ({}).csv"
 
-_EXPORT_FOLDER = ("run_day", "bucket")
+_EXPORT_FOLDER = ("run_day", "bucket", "linked")
 
 
 def file_account(file_path: Column) -> Column:
@@ -58,36 +59,49 @@ def loaded_posts(checked: DataFrame) -> DataFrame:
     ).withColumnsRenamed(COUNTS)
 
 
-def export_writes(posts: DataFrame) -> dict[str, Write]:
+def as_export(posts: DataFrame) -> Write:
     """Append posts, which have an `account` and a `run_day`, to `post_files` as headerless CSV.
 
-    The few whose link does not name their account go to `unlinked_post_files`, which has the
-    account as a ninth field.
+    The few whose link does not name their account have the account and a comma before their link,
+    in files of their own under `linked=false`.
     """
-    filed = with_bucket(posts, "account", day="run_day")
-    is_linked = post_account(F.col("link")).eqNullSafe(F.col("account"))
-
-    def records(condition: Column, *fields: str) -> Write:
-        chosen = filed.where(condition).select(*fields, *_EXPORT_FOLDER)
-        layout = in_subfolders(HEADERLESS, *_EXPORT_FOLDER)
-        return append(by_folder(chosen, *_EXPORT_FOLDER), layout)
-
-    return {
-        "post_files": records(is_linked, *POST_FIELDS),
-        "unlinked_post_files": records(~is_linked, *POST_FIELDS, "account"),
-    }
+    filed = with_bucket(posts, "account", day="run_day").withColumn(
+        "linked", post_account(F.col("link")).eqNullSafe(F.col("account"))
+    )
+    link = F.when(F.col("linked"), F.col("link")).otherwise(csv_record(F.array("account", "link")))
+    records = filed.withColumn("link", link).select(*POST_FIELDS, *_EXPORT_FOLDER)
+    return append(by_folder(records, *_EXPORT_FOLDER), in_subfolders(HEADERLESS, *_EXPORT_FOLDER))
 
 
 def read_export(store: Store, account: str | None = None, run_day: date | None = None) -> DataFrame:
     """The exported records. Given an account or a run day, only its folders are read."""
-    linked = store.read("post_files").withColumn("account", post_account(F.col("link")))
+    link = F.col("link")
+    named = F.when(F.col("linked"), F.array(post_account(link), link)).otherwise(csv_fields(link))
     # CSV cannot tell an empty account from a missing one, and none is ever missing.
-    records = linked.unionByName(store.read("unlinked_post_files")).fillna({"account": ""})
+    records = store.read("post_files").withColumns(
+        {"account": F.coalesce(named[0], F.lit("")), "link": named[1]}
+    )
     if account is not None:
         records = records.where(in_bucket_of(account) & (F.col("account") == account))
     if run_day is not None:
         records = records.where(F.col("run_day") == run_day)
-    return records.drop("bucket")
+    return records.drop("bucket", "linked")
+
+
+def best_records(exported: DataFrame) -> DataFrame:
+    """Of each post's exported records, the counts and time of the highest, and their `record_cnt`.
+
+    Likes decide, then comments, retweets and the time. The result reads like the `posts` table.
+    """
+    typed = exported.withColumns(typed_values())
+    best = F.max(
+        F.struct("likes", "comments", "retweets", "posted_at", *COUNTS.values(), "post_time")
+    )
+    return typed.groupBy(*POST_KEY).agg(
+        *[best[name].alias(name) for name in (*COUNTS.values(), "post_time")],
+        F.timestamp_seconds(F.unix_date(F.max("run_day")).cast("bigint") * DAY).alias("scraped_at"),
+        F.count("*").alias("record_cnt"),
+    )
 
 
 def as_delivery(exported: DataFrame) -> Write:

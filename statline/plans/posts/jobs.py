@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.times import day_of, midnight
+from statline.operators.lookups import look_up
 from statline.operators.reuse import cached
 from statline.plans import roster
-from statline.plans.posts import files, merging, records, rollup
-from statline.plans.posts.records import POST_KEY, SCRAPE_KEY
+from statline.plans.posts import archive, files, gate, merging, records, rollup
 from statline.season import REFRESH_START
-from statline.sources.csv_files import post_file_records, read_post_folder
-from statline.sources.store import Store, append, replace, upsert
-from statline.sources.tables import read_table, read_tables
+from statline.sources.csv_files import post_file_records, read_post_files
+from statline.sources.keyed import read_keyed
+from statline.sources.store import Store, replace
+from statline.sources.tables import read_table, read_tables, unread_rows
 
 
 def clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +66,37 @@ def post_files_load(
         )
 
 
+def post_delivery_gate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Accept or reject each delivered file as a whole, and point to its first bad record.
+
+    The verdict is the first that applies of misnamed, no_team, no_calendar, empty, bad_record and
+    accepted. A record is bad unless it has eight fields with readable counts and time.
+
+    Every run judges the delivery as it now is, and replaces `verdicts`, `accepted_posts` and, with
+    their raw text, `rejected_files`. With `strict`, any rejection raises `RejectedDeliveryError`
+    and leaves them as they were.
+    """
+    store, delivered = Store(spark, out_dir), _delivered(spark, data_dir, folder)
+    teams, calendars = read_tables(spark, data_dir, "teams", "calendars")
+    with cached(files.check_records(post_file_records(delivered))) as checked:
+        verdicts = store.stage("verdicts", gate.file_verdicts(delivered, checked, teams, calendars))
+        if strict:
+            gate.require_accepted(verdicts)
+        is_accepted = F.col("verdict") == gate.ACCEPTED
+        accepted = look_up(checked, verdicts.where(is_accepted).select("file_path"), ["file_path"])
+        store.commit(
+            accepted_posts=replace(files.loaded_posts(accepted)),
+            rejected_files=replace(verdicts.where(~is_accepted).join(delivered, "file_path")),
+        )
+    return verdicts.drop("first_bad_value")
+
+
 def post_files_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -74,19 +106,19 @@ def post_files_merge(
     changes nothing. Keeps `post_counts` and stores `quarantined_records`.
     """
     store = Store(spark, out_dir)
-    scraped = merging.scraped_counts(read_table(spark, data_dir, "posts"))
-    unseen = merging.newer_counts(store.read("post_counts", like=scraped), scraped)
-    store.commit(post_counts=upsert(unseen, POST_KEY))
+    posts, read_files = unread_rows(store, "merged_files", data_dir, "posts")
+    with cached(merging.scraped_counts(posts)) as scraped:
+        store.commit(post_counts=merging.merged_counts(store, scraped), merged_files=read_files)
 
-    target = store.read("post_counts")
+    target = read_keyed(store, "post_counts")
     with cached(_delivered_records(spark, data_dir, folder, need_id=True)) as checked:
-        incoming = merging.delivered_counts(files.loaded_posts(checked))
+        delivered = merging.delivered_counts(files.loaded_posts(checked))
+        incoming = store.stage("delivered_counts", delivered)
         store.commit(
-            post_counts=upsert(merging.newer_counts(target, incoming), POST_KEY),
-            delivered_counts=replace(incoming),
+            post_counts=merging.merged_counts(store, incoming),
             quarantined_records=replace(checked.where(F.col("problem").isNotNull())),
         )
-    return merging.merge_outcomes(target, store.read("delivered_counts"))
+    return merging.merge_outcomes(target, incoming)
 
 
 def post_files_export(
@@ -94,22 +126,35 @@ def post_files_export(
 ) -> DataFrame:
     """Append scraped posts to CSV by run day and account, and count what reads back.
 
-    A later run adds only the scrapes that `exported_scrapes` does not list yet to `post_files`.
-    The accounts in `deliver` also get files of their own, one per run day, in `delivery`.
+    A later run adds to `post_files` the rows of the input files that have landed since. The
+    accounts in `deliver` also get files of their own, one per run day, in `delivery`.
     """
-    posts = read_table(spark, data_dir, "posts")
     store = Store(spark, out_dir)
-    fresh = store.unlisted("exported_scrapes", posts, SCRAPE_KEY)
-    store.commit(
-        **files.export_writes(fresh.withColumn("run_day", day_of(F.col("scraped_at")))),
-        exported_scrapes=append(fresh.select(*SCRAPE_KEY).distinct()),
-    )
+    fresh, read_files = unread_rows(store, "exported_files", data_dir, "posts")
+    dated = fresh.withColumn("run_day", day_of(F.col("scraped_at")))
+    store.commit(post_files=files.as_export(dated), exported_files=read_files)
     exported = files.read_export(store)
     if deliver:
         store.commit(delivery=files.as_delivery(exported.where(F.col("account").isin(deliver))))
     return files.manifest(exported)
 
 
+def export_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Fold the appended CSV export into a monthly `archive` and drop its repeated records.
+
+    The export is the output folder `export_dir` of an earlier export or harvest. Without one, the
+    posts are first exported to the store `export`. Only months with new records are written again.
+    """
+    store = Store(spark, out_dir)
+    if export_dir is None:
+        export_dir = f"{store.path}/export"
+        post_files_export(spark, data_dir, export_dir)
+    archive.compact(Store(spark, export_dir), store)
+    return archive.monthly_contents(store.read(archive.ARCHIVE))
+
+
 def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the scrapes, month by month, into `post_store`, one up-to-date row per post.
 
@@ -122,34 +167,36 @@ def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     merging.merge_by_month(store, posts)
     if merging.POST_STORE not in store:
         merging.merge_scrapes(store, posts)
-    return store.read(merging.POST_STORE)
+    return read_keyed(store, merging.POST_STORE)
 
 
 def daily_rollup_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = REFRESH_START
 ) -> DataFrame:
-    """Apply the scrapes from `since` on to `daily_rollup` and tell which days this run changed.
+    """Apply newly landed scrapes to `daily_rollup` and tell which days that changed.
 
     Only the days that these scrapes touch are computed again. `change` is added, removed, changed
-    or same; a day is removed when all its posts turn out to belong to other days.
+    or same; a day is removed when all its posts turn out to belong to other days. A run without new
+    input changes nothing and repeats the last report.
 
-    An empty output folder is first filled from the earlier scrapes.
+    An empty output folder is first filled from the scrapes before `since`.
     """
-    posts = read_table(spark, data_dir, "posts")
-    is_later = F.col("scraped_at") >= midnight(since)
     store = Store(spark, out_dir)
+    posts, read_files = unread_rows(store, "applied_files", data_dir, "posts")
     if "daily_rollup" not in store:
+        is_later = F.col("scraped_at") >= midnight(since)
         rollup.start_rollup(store, posts.where(~is_later))
-    old = store.read("daily_rollup")
-    rollup.refresh_rollup(store, posts.where(is_later))
-    return rollup.changes(old, store.read("daily_rollup"))
+        posts = posts.where(is_later)
+    if "changed_days" not in store or posts.inputFiles():
+        rollup.refresh_rollup(store, posts, applied_files=read_files)
+    return rollup.with_last_changes(store)
 
 
 def _delivered_records(
     spark: SparkSession, data_dir: str, folder: str | None, need_id: bool = False
 ) -> DataFrame:
-    if folder:
-        records = read_post_folder(spark, folder)
-    else:
-        records = post_file_records(read_table(spark, data_dir, "post_files"))
-    return files.check_records(records, need_id)
+    return files.check_records(post_file_records(_delivered(spark, data_dir, folder)), need_id)
+
+
+def _delivered(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return read_post_files(spark, folder) if folder else read_table(spark, data_dir, "post_files")

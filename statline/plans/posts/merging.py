@@ -11,7 +11,8 @@ from statline.functions.times import day_of, midnight
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import materialize
 from statline.plans.posts.records import COUNTS, POST_KEY, current_posts, typed_posts
-from statline.sources.store import Store, upsert
+from statline.sources.keyed import Slice
+from statline.sources.store import Store, Write
 
 POST_STORE = "post_store"
 
@@ -46,8 +47,9 @@ def merge_scrapes(store: Store, posts: DataFrame) -> None:
 
 
 def _merge_batch(store: Store, batch: DataFrame, marks: dict[str, object]) -> None:
-    known = store.within(POST_STORE, batch.select(*POST_KEY).distinct(), like=batch)
-    store.commit(marks, **{POST_STORE: upsert(_one_per_post(known.unionByName(batch)), POST_KEY)})
+    known = Slice(store, POST_STORE, batch.select(*POST_KEY).distinct(), like=batch)
+    merged = _one_per_post(known.rows.unionByName(batch))
+    store.commit(marks, **{POST_STORE: known.replaced_by(merged)})
 
 
 def _as_stored(posts: DataFrame) -> DataFrame:
@@ -83,13 +85,10 @@ def delivered_counts(loaded: DataFrame) -> DataFrame:
     return greatest_by(records.select(*POST_KEY, *_SIGHTING), POST_KEY, order)
 
 
-def merge_outcomes(target: DataFrame, incoming: DataFrame, how: str = "full") -> DataFrame:
-    """Decide for each post whose counts stand: incoming ones must be strictly newer.
-
-    With `how="right"` the untouched posts are left out.
-    """
+def merge_outcomes(target: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Decide for each post whose counts stand: incoming ones must be strictly newer."""
     both = target.select(*POST_KEY, F.struct(*_SIGHTING).alias("stored")).join(
-        incoming.select(*POST_KEY, F.struct(*_SIGHTING).alias("offered")), POST_KEY, how
+        incoming.select(*POST_KEY, F.struct(*_SIGHTING).alias("offered")), POST_KEY, "full"
     )
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
@@ -104,7 +103,7 @@ def merge_outcomes(target: DataFrame, incoming: DataFrame, how: str = "full") ->
     )
 
 
-def newer_counts(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows that change the target."""
-    offered = merge_outcomes(target, incoming, "right")
-    return offered.where(F.col("outcome") != "stale").drop("outcome")
+def merged_counts(store: Store, incoming: DataFrame) -> Write:
+    """Merge cached or stored counts, one row per post, into `post_counts`."""
+    known = Slice(store, "post_counts", incoming.select(*POST_KEY), like=incoming)
+    return known.replaced_by(merge_outcomes(known.rows, incoming).drop("outcome"))

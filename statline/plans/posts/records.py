@@ -38,9 +38,8 @@ def dated_rows(posts: DataFrame) -> DataFrame:
 
 
 def undated_rows(posts: DataFrame) -> DataFrame:
-    """The key and raw values of the rows that `dated_rows` leaves out. No text is read for it."""
-    undated = posts.where(parse_time(F.col("post_time")).isNull())
-    return undated.select(*SCRAPE_KEY, *COUNTS.values(), "post_time")
+    """The rows that `dated_rows` leaves out, whole and as they were scraped."""
+    return posts.where(parse_time(F.col("post_time")).isNull())
 
 
 def current_posts(posts: DataFrame, **from_text: Column) -> DataFrame:

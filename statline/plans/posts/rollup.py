@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize
 from statline.plans.posts.records import POST_KEY, current_posts
-from statline.sources.store import Store, upsert
+from statline.sources.keyed import Slice, read_keyed, upsert
+from statline.sources.store import Store, Write, replace
 
 DAY_KEY = ["account", "day"]
 
@@ -30,32 +31,44 @@ def daily_likes(posts: DataFrame) -> DataFrame:
 
 def start_rollup(store: Store, posts: DataFrame) -> None:
     """Store `daily_rollup`, and in `rolled_posts` what each post contributes to it."""
-    store.commit(rolled_posts=upsert(_contributions(posts), POST_KEY))
-    store.commit(daily_rollup=upsert(daily_likes(store.read("rolled_posts")), DAY_KEY))
+    rolled = upsert(store, "rolled_posts", _contributions(posts), POST_KEY)
+    days = daily_likes(store.stage("rolled_posts", rolled))
+    store.commit(daily_rollup=upsert(store, "daily_rollup", days, DAY_KEY))
 
 
-def refresh_rollup(store: Store, posts: DataFrame) -> None:
+def refresh_rollup(store: Store, posts: DataFrame, **others: Write) -> None:
     """Replace the days that newer scrapes add a post to, change it in or take it from.
 
-    Rows that are no newer than what the store holds change nothing.
+    Rows that are no newer than what the store holds change nothing. The same commit notes what
+    became of these days in `changed_days`.
     """
-    rolled = store.read("rolled_posts")
-    before = rolled.select(
+    offered = materialize(_contributions(posts))
+    accounts = Slice(store, "rolled_posts", offered.select("account").distinct(), like=offered)
+    before = accounts.rows.select(
         *POST_KEY, F.col("scraped_at").alias("known_at"), F.col("day").alias("known_day")
     )
     is_newer = F.col("known_at").isNull() | (F.col("scraped_at") > F.col("known_at"))
-    changed = materialize(_contributions(posts).join(before, POST_KEY, "left").where(is_newer))
+    changed = materialize(offered.join(before, POST_KEY, "left").where(is_newer))
+    current = materialize(accounts.overlaid(changed.select(*offered.columns), POST_KEY))
+
     either_day = F.explode(F.array("day", "known_day")).alias("day")
     affected = changed.select("account", either_day).distinct()
-    newer = changed.select(*rolled.columns)
-    unchanged = look_up(rolled, affected, DAY_KEY, "left_semi").join(changed, POST_KEY, "left_anti")
-    days = materialize(daily_likes(unchanged.unionByName(newer)))
+    days = materialize(daily_likes(look_up(current, affected, DAY_KEY, "left_semi")))
+    stored_days = Slice(store, "daily_rollup", affected, like=days)
     store.commit(
-        rolled_posts=upsert(newer, POST_KEY),
-        daily_rollup=store.rewritten("daily_rollup", affected, days, DAY_KEY),
+        rolled_posts=accounts.replaced_by(current),
+        daily_rollup=stored_days.replaced_by(days),
+        changed_days=replace(changes(stored_days.rows, days).select(*DAY_KEY, "change")),
+        **others,
     )
 
 
+def with_last_changes(store: Store) -> DataFrame:
+    """The stored rollup, and the days just removed from it, with the last refresh's `change`."""
+    days = read_keyed(store, "daily_rollup").join(store.read("changed_days"), DAY_KEY, "full")
+    return days.fillna({"change": "same"})
+
+
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new rollup with each day marked added, removed, same or changed."""
     both = old.select(*DAY_KEY, F.struct(*_MEASURES).alias("old")).join(

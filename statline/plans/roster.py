@@ -1,11 +1,13 @@
 """From account handles to roster teams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.text import ascii_lower
 from statline.operators.lookups import look_up, with_membership
 from statline.operators.picking import unambiguous
+from statline.sources.csv_files import read_roster
+from statline.sources.tables import read_table
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -14,6 +16,11 @@ class UnmatchedAccountsError(ValueError):
     """Some account with posts does not belong to exactly one team."""
 
 
+def read_teams(spark: SparkSession, data_dir: str, roster_csv: str | None = None) -> DataFrame:
+    """The roster in a CSV file or folder with a header, or else the table `teams`."""
+    return read_roster(spark, roster_csv) if roster_csv else read_table(spark, data_dir, "teams")
+
+
 def team_accounts(teams: DataFrame) -> DataFrame:
     """The accounts that have a team: the handles that exactly one roster row bears."""
     handles = teams.select(

@@ -10,6 +10,7 @@ from statline.functions.times import parse_date
 from statline.operators.lookups import look_up
 from statline.operators.picking import greatest_by
 from statline.operators.reuse import cached, with_once
+from statline.sources.keyed import merge, read_keyed
 from statline.sources.store import Store, append
 
 # The feed's form, and its match type for games of the regular season.
@@ -103,9 +104,12 @@ def _one_per_game(listed: DataFrame) -> DataFrame:
 
 def merge_pulls(store: Store, feeds: DataFrame) -> None:
     """Merge the pulls that `pulls` does not list yet into `schedule`, in any order."""
-    with cached(parsed_feeds(store.unlisted("pulls", feeds, ["feed_id"]))) as parsed:
+    with (
+        cached(parsed_feeds(store.unlisted("pulls", feeds, ["feed_id"]))) as parsed,
+        cached(scheduled_games(parsed)) as games,
+    ):
         store.commit(
-            schedule=store.merged("schedule", scheduled_games(parsed), ["mid"], _one_per_game),
+            schedule=merge(store, "schedule", games, ["mid"], _one_per_game),
             pulls=append(parsed.select(*_PULL, F.col("days").isNotNull().alias("readable"))),
             quarantined_feeds=append(unreadable(parsed)),
         )
@@ -115,7 +119,7 @@ def stored_schedule(store: Store) -> DataFrame:
     """The merged games, marked if they changed their date or left their league's latest pull."""
     latest = greatest_by(store.read("pulls").where("readable"), ["league_id"], PULL_ORDER)
     latest_ids = latest.select("league_id", F.col("feed_id").alias("latest_feed_id"))
-    return look_up(store.read("schedule"), latest_ids, ["league_id"]).select(
+    return look_up(read_keyed(store, "schedule"), latest_ids, ["league_id"]).select(
         "mid",
         "feed_id",
         "league_id",

@@ -1,17 +1,22 @@
 """The CSV files that the project exchanges: their dialect, their layouts and their readers.
 
-Columns are always taken by position, so repeated or oddly spelt headers do no harm.
+Result sheets are read by the names in their headers. All other columns are taken by position.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from statline.functions.documents import csv_fields, csv_records
-from statline.functions.text import empty_to_null
+from statline.functions.documents import csv_fields, csv_records, has_csv_width
+from statline.functions.text import trim
+from statline.operators.ordered import with_preceding
 from statline.operators.partitioning import has_idle_cores, over_all_cores
-from statline.sources.landed import file_modified_at, file_path
+from statline.operators.reuse import with_once
+from statline.sources.landed import folder_number, read_documents
 from statline.sources.schemas import TABLES
 from statline.sources.store import Layout
 
@@ -42,14 +47,20 @@ POST_FIELDS = (
 )
 ACCOUNT_FIELDS = ("followers_cnt", "link", "account_name", "tweets_cnt")
 ACCOUNT_LIST_SCHEMA = "account string, team_name string"
-RESULT_SHEET_SCHEMA = """
-    game_id bigint, league_id bigint, game_date date, visitor string, visitor_pts int,
-    home string, home_pts int, attendance string
-"""
 
-_POST_RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*POST_FIELDS, "malformed"))
-# Spark counts a record's fields only if it parses all of them.
-_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed", "columnPruning": "false"}
+# The required columns of a result sheet with their headings. The first `PTS` is the visitor's.
+RESULT_HEADINGS = {
+    "game_id": "Id",
+    "game_date": "Date",
+    "visitor": "Visitor/Neutral",
+    "visitor_pts": "PTS",
+    "home": "Home/Neutral",
+    "home_pts": "PTS",
+    "attendance": "Attend.",
+}
+LEAGUE_HEADING = "League"
+
+_POST_RECORD_SCHEMA = ", ".join(f"{name} string" for name in POST_FIELDS)
 
 
 def in_subfolders(layout: Layout, *columns: str) -> Layout:
@@ -68,37 +79,79 @@ def read_account_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_result_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Result sheets, whose first `PTS` column is the visitor's and whose second is the host's."""
-    return _read(spark, path, RESULT_SHEET_SCHEMA, header=True)
+    """The lines of all result sheets in a folder tree, each sheet read by its own header.
 
-
-def read_post_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all post files in a folder tree, shaped like `post_file_records`.
-
-    Files are read record by record, so they may be of any length. One file may mix LF and CRLF,
-    so a carriage return that ends the last field is taken as part of the line end.
+    Gives the columns of `games` but the start, after `file_path`, the first `missing_column` of
+    the sheet, if any, and `line_no`, which is null in the one row of a sheet without lines. Other
+    columns are ignored. The league is that of the column `League`, or of a folder `league_id=<id>`.
     """
-    records = _read(spark, path, _POST_RECORD_SCHEMA, header=False, lineSep="\n", **_KEEP_MALFORMED)
-    is_blank = F.col("malformed").isin("", "\r")
-    return (
-        records.select(file_path(), file_modified_at(), *POST_FIELDS, "malformed")
-        .withColumn("txt", empty_to_null(F.regexp_replace("txt", r"\r\z", "")))
-        .where(F.col("malformed").isNull() | ~is_blank)
+    records = csv_records(F.ltrim("text", F.lit("\N{BYTE ORDER MARK}")))
+    sheets = with_once(read_documents(spark, path), records=records)
+    headings = F.transform(csv_fields(F.coalesce(F.get("records", 0), F.lit(""))), trim)
+    places, missing, seen = {}, [], Counter()
+    for name, heading in {**RESULT_HEADINGS, "league_id": LEAGUE_HEADING}.items():
+        places[name] = _place(F.col("headings"), heading, seen[heading])
+        missing.append(F.when(places[name].isNull(), heading))
+        seen[heading] += 1
+    located = with_once(
+        with_once(sheets, headings=headings), missing_column=F.coalesce(*missing[:-1]), **places
+    )
+    lines = located.select(
+        "file_path", "missing_column", *places, F.posexplode_outer(_after_first(F.col("records")))
+    )
+    values = {
+        field.name: F.get("cells", F.col(field.name)).try_cast(field.dataType)
+        for field in StructType.fromDDL(TABLES["games"])
+        if field.name in places
+    }
+    values["league_id"] = F.coalesce(values["league_id"], folder_number("league_id"))
+    return with_once(lines, cells=csv_fields(F.col("col"))).select(
+        "file_path",
+        "missing_column",
+        (F.col("pos") + 1).alias("line_no"),
+        *[value.alias(name) for name, value in values.items()],
     )
 
 
+def _place(headings: Column, heading: str, occurrence: int) -> Column:
+    places = F.transform(headings, lambda written, place: F.when(written == heading, place))
+    return F.get(F.array_compact(places), occurrence)
+
+
+def with_index(rows: DataFrame, order: str) -> DataFrame:
+    """Put an unnamed column first that numbers the rows from 0, in the order of a text column."""
+    block = F.substring(order, 1, 3)
+    numbered = with_preceding(rows, [], [order], block, totals={"_index": F.lit(1)})
+    return numbered.orderBy("_index").select(F.col("_index").alias(""), *rows.columns)
+
+
+def read_post_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder tree as the `post_files` table."""
+    return read_documents(spark, path).withColumnRenamed("text", "csv_text")
+
+
 def post_file_records(post_files: DataFrame) -> DataFrame:
-    """The records of post files that arrive as a scan of table rows, one row per file.
+    """The records of a scan of `post_files`, numbered from 1 within each file in `record_no`.
 
-    `malformed` holds the text of a record that has too few or too many fields. One file can be a
-    large part only of a table with few splits, whose records are therefore dealt out to all cores.
+    `malformed` holds the text of a record that has too few or too many fields, however many; only
+    the others are parsed. One file can be a large part only of a table with few splits, whose
+    records are therefore dealt out to all cores.
     """
-    options = {**DIALECT, **_KEEP_MALFORMED, "multiLine": "false"}
-    records = post_files.withColumn("record", F.explode(csv_records(F.col("csv_text"))))
+    numbered = F.posexplode(csv_records(F.col("csv_text"))).alias("position", "record")
+    records = post_files.select("file_path", "modified_at", numbered)
     if has_idle_cores(post_files):
-        records = over_all_cores(records.drop("csv_text"))
-    parsed = F.from_csv("record", _POST_RECORD_SCHEMA, options)
-    return records.select("file_path", "modified_at", F.inline(F.array(parsed)))
+        records = over_all_cores(records)
+    record, fits = F.col("record"), F.col("fits")
+    parsed = F.from_csv(
+        F.when(fits, record), _POST_RECORD_SCHEMA, {**DIALECT, "multiLine": "false"}
+    )
+    return with_once(records, fits=has_csv_width(record, len(POST_FIELDS))).select(
+        "file_path",
+        "modified_at",
+        (F.col("position") + 1).cast("bigint").alias("record_no"),
+        F.inline(F.array(parsed)),
+        F.when(~fits, record).alias("malformed"),
+    )
 
 
 def read_calendar_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -128,6 +181,6 @@ def _after_first(array: Column) -> Column:
     return F.slice(array, 2, F.size(array))
 
 
-def _read(spark: SparkSession, path: str, schema: str, header: bool, **options: str) -> DataFrame:
-    reader = spark.read.schema(schema).options(**DIALECT, **options)
+def _read(spark: SparkSession, path: str, schema: str, header: bool) -> DataFrame:
+    reader = spark.read.schema(schema).options(**DIALECT)
     return reader.csv(path, header=header, recursiveFileLookup=True)

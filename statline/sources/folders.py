@@ -65,13 +65,18 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing one is never replaced."""
-        draft, final = self._path(f"draft-{uuid.uuid4().hex}"), self._path(name)
-        stream = self._files.create(draft, False)
+        draft = f"draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that nothing has yet."""
+        final = self._path(new_name)
+        if self._files.exists(final) or not self._files.rename(self._path(name), final):
             raise FileExistsError(f"{final.toString()} was written by another run")
 
     def _path(self, name: str):

@@ -38,7 +38,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Pulls saved in folders `league_id=<id>` as the `schedule_feeds` table."""
     return read_documents(spark, path).select(
         _file_id().alias("feed_id"),
-        _folder_number("league_id").alias("league_id"),
+        _required_number("league_id").alias("league_id"),
         F.col("modified_at").alias("fetched_at"),
         F.col("text").alias("body"),
     )
@@ -48,8 +48,8 @@ def read_chart_files(spark: SparkSession, path: str) -> DataFrame:
     """Chart data saved in folders `league_id=<id>/edition=<year>` as `valuation_charts`."""
     charts = read_documents(spark, path).select(
         _file_id().alias("chart_id"),
-        _folder_number("league_id").alias("league_id"),
-        _folder_number("edition").cast("int").alias("edition"),
+        _required_number("league_id").alias("league_id"),
+        _required_number("edition").cast("int").alias("edition"),
         "text",
     )
     return chart_grids(charts)
@@ -59,11 +59,14 @@ def _file_id() -> Column:
     return F.xxhash64("file_path")
 
 
-def _folder_number(name: str) -> Column:
-    """The number in the folder `<name>=<number>` above a file, which must lie in one."""
-    number = whole_number(capture(F.col("file_path"), f"/{name}=([^/]*)/"))
+def folder_number(name: str) -> Column:
+    """The number in the folder `<name>=<number>` above a file, null if it lies in none."""
+    return whole_number(capture(F.col("file_path"), f"/{name}=([^/]*)/"))
+
+
+def _required_number(name: str) -> Column:
     complaint = F.concat("file_path", F.lit(f" is in no folder {name}=<number>"))
-    return F.coalesce(number, F.raise_error(complaint))
+    return F.coalesce(folder_number(name), F.raise_error(complaint))
 
 
 def chart_grids(charts: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Every commit writes new folders with Spark's own writers and then publishes one small file that
 lists the folders which now make up each table. A job that stops half-way therefore leaves the
 previous state readable, and records cannot land without the note of which input they came from.
-Nothing is ever deleted or overwritten; `Store.superseded` names what may be cleared away.
 
-One job at a time may write to a store.
+Nothing is ever deleted; `Store.superseded` names what may be cleared away. A CSV report is meant
+for other tools, so it always lies directly in the folder of its name, and its predecessor is kept
+under `_superseded`. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -13,28 +14,21 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statline.operators.lookups import look_up
 from statline.operators.reuse import side_by_side
 from statline.sources.folders import Folder, new_folder
 
 logger = logging.getLogger(__name__)
 
-# A keyed table is written out afresh once its changes are spread over this many folders.
-MAX_KEYED_FOLDERS = 16
-
 _COMMIT = "commit"
-_REMOVED = "is_removed"
-
-# Reduces rows to one per key.
-Combine = Callable[[DataFrame], DataFrame]
+_SUPERSEDED = "_superseded"
 
 
 @dataclass(frozen=True)
@@ -51,12 +45,17 @@ PARQUET = Layout()
 
 @dataclass(frozen=True)
 class Write:
-    """One table's part in a commit. Build it with `replace`, `append` or `upsert`."""
+    """One table's part in a commit. Build it with `replace`, `append` or `replace_parts`."""
 
     rows: DataFrame
     keeps_earlier: bool
     layout: Layout = PARQUET
-    keys: Sequence[str] = ()
+    replaced_parts: Collection[str] | None = None
+
+    @property
+    def is_report(self) -> bool:
+        """Whether this replaces a table that is meant for other tools."""
+        return self.layout.format != PARQUET.format and not self.keeps_earlier
 
 
 def replace(rows: DataFrame, layout: Layout = PARQUET) -> Write:
@@ -69,13 +68,9 @@ def append(rows: DataFrame, layout: Layout = PARQUET) -> Write:
     return Write(rows, keeps_earlier=True, layout=layout)
 
 
-def upsert(rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> Write:
-    """Insert or update `rows`, one per key, and take out the keys of `removed`."""
-    changes = rows.withColumn(_REMOVED, F.lit(False))
-    if removed is not None:
-        markers = removed.select(*keys, F.lit(True).alias(_REMOVED))
-        changes = changes.unionByName(markers, allowMissingColumns=True)
-    return Write(changes, keeps_earlier=True, keys=keys)
+def replace_parts(rows: DataFrame, column: str, parts: Collection[str]) -> Write:
+    """Put `rows` in the place of the subfolders for these values of a column; the others stay."""
+    return Write(rows, True, Layout(partition_by=[column]), frozenset(parts))
 
 
 class Store:
@@ -105,35 +100,40 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's current files."""
-        return [self._folder(table, commit) for commit in self._state["tables"][table]["commits"]]
+        return [f"{self.path}/{folder}" for folder in self._state["tables"][table]["folders"]]
+
+    def parts(self, table: str) -> dict[str, str]:
+        """The folder of each value of a table that `replace_parts` writes, if it exists."""
+        return {_part(folder): folder for folder in self.folders(table)} if table in self else {}
 
     def superseded(self) -> list[str]:
         """The folders of replaced and unfinished commits. Ask while no job is writing."""
-        found = []
-        for table in self.tables:
-            root = f"{self.path}/{table}"
-            present = {f"{root}/{name}" for name in Folder(self.spark, root).names()}
-            found += sorted(present.difference(self.folders(table)))
-        return found
+        current = {folder for table in self.tables for folder in self.folders(table)}
+        shared = {folder.rpartition("/")[0] for folder in current}
+        roots = {f"{self.path}/{name}" for name in (*self.tables, _SUPERSEDED)}
+        present = {
+            f"{parent}/{name}"
+            for parent in (roots | shared) - current - {self.path}
+            for name in Folder(self.spark, parent).names()
+            if not name.startswith(("_", "."))
+        }
+        return sorted(present - current - shared)
 
-    def read(self, table: str, like: DataFrame | str | None = None) -> DataFrame:
-        """A table as it is now; later commits do not change the result.
+    def read(
+        self, table: str, like: DataFrame | str | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table as it is now; unless it is a CSV report, later commits do not change the result.
 
-        With `like`, a frame or a DDL schema, a table that was never written reads as empty.
+        With `like`, a frame or a DDL schema, a table that was never written reads as empty. With
+        `parts`, no other subfolders of a table that `replace_parts` writes are even listed.
         """
-        if table not in self:
-            if like is None:
-                raise LookupError(f"{self.path} holds no table {table}")
-            schema = StructType.fromDDL(like) if isinstance(like, str) else like.schema
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        entry = self._state["tables"][table]
-        rows, keys = self._scan(table, entry), entry["keys"]
-        if not keys:
-            return rows.drop(_COMMIT)
-        if len(self.folders(table)) > 1:
-            rows = _newest(rows, keys)
-        return rows.where(~F.col(_REMOVED)).drop(_COMMIT, _REMOVED)
+        if table in self:
+            return self._scan(table, self._state["tables"][table], parts)
+        if like is None:
+            raise LookupError(f"{self.path} holds no table {table}")
+        schema = StructType.fromDDL(like) if isinstance(like, str) else like.schema
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(1).select(*nulls).where(F.lit(False))
 
     def unlisted(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys a table does not list yet.
@@ -147,51 +147,21 @@ class Store:
         least_new = rows.join(listed, list(keys), "left_anti").agg(F.min(rising)).scalar()
         return rows.where(F.col(rising) >= least_new).join(listed, list(keys), "left_anti")
 
-    def within(self, table: str, scope: DataFrame, like: DataFrame) -> DataFrame:
-        """The stored rows that `scope` names. It has distinct rows of some of the key columns."""
-        return look_up(self.read(table, like), scope, scope.columns, "left_semi")
+    def stage(self, table: str, rows: DataFrame | Write) -> DataFrame:
+        """Write a Parquet table's part in the next commit, by default all its rows, and read it.
 
-    def folded(
-        self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
-    ) -> DataFrame:
-        """Fold into `incoming`, which has one row per key, a keyed table's rows with its keys."""
-        if table not in self:
-            return incoming
-        known = self.within(table, incoming.select(*keys), incoming)
-        return combine(known.unionByName(incoming))
-
-    def merged(
-        self, table: str, incoming: DataFrame, keys: Sequence[str], combine: Combine
-    ) -> Write:
-        """The upsert of `folded` rows. Only the keys that `incoming` names are written."""
-        return upsert(self.folded(table, incoming, keys, combine), keys)
-
-    def overlaid(
-        self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
-    ) -> DataFrame:
-        """What a keyed table will hold within `scope` once `rows` are upserted."""
-        stored = self.within(table, scope, rows)
-        return _without(stored, rows, keys).unionByName(rows)
-
-    def rewritten(
-        self, table: str, scope: DataFrame, rows: DataFrame, keys: Sequence[str]
-    ) -> Write:
-        """The upsert after which `rows` are all that a keyed table holds within `scope`."""
-        stored = self.within(table, scope, rows)
-        return upsert(rows, keys, removed=_without(stored, rows, keys))
-
-    def stage(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write what replaces a Parquet table with the next commit, and read it back.
-
-        Copies and reports of the result then come from these files and compute nothing again.
+        Copies, reports and checks then come from these files and compute nothing again.
         """
-        self._staged[table] = self._write(table, replace(rows))
-        return self._scan(table, self._staged[table]).drop(_COMMIT)
+        self._staged[table] = self._write(table, rows if isinstance(rows, Write) else replace(rows))
+        return self._scan(table, self._staged[table])
 
     def commit(self, marks: Mapping[str, object] | None = None, **writes: Write) -> None:
         """Write the tables side by side, then publish them, staged ones and `marks` in one step."""
         tasks = [partial(self._write, table, write) for table, write in writes.items()]
         written = self._staged | dict(zip(writes, side_by_side(self.spark, tasks), strict=True))
+        for table, write in writes.items():
+            if write.is_report:
+                written[table]["folders"] = [self._put_in_place(table, *written[table]["folders"])]
         number = self._state["number"] + 1
         state = {
             "number": number,
@@ -209,41 +179,41 @@ class Store:
 
     def _write(self, table: str, write: Write) -> dict:
         commit = f"{self._state['number'] + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows, layout = write.rows, write.layout
+        layout, folder = write.layout, f"{table}/{_COMMIT}={commit}"
+        if write.is_report:
+            folder = f"{_SUPERSEDED}/{table}-{commit}"
+        writer = write.rows.write.format(layout.format).options(**layout.options)
+        writer.partitionBy(*layout.partition_by).save(f"{self.path}/{folder}")
+
         keeps_earlier = write.keeps_earlier and table in self
-        earlier = self._state["tables"][table]["commits"] if keeps_earlier else []
-        if write.keys and len(earlier) >= MAX_KEYED_FOLDERS:
-            stored = self._scan(table, self._state["tables"][table])
-            history = stored.unionByName(rows.withColumn(_COMMIT, F.lit(commit)))
-            rows = _newest(history, write.keys).where(~F.col(_REMOVED)).drop(_COMMIT)
-            earlier = []
-        writer = rows.write.format(layout.format).options(**layout.options)
-        writer.partitionBy(*layout.partition_by).save(self._folder(table, commit))
+        earlier, added = self._state["tables"][table]["folders"] if keeps_earlier else [], [folder]
+        if write.replaced_parts is not None:
+            earlier = [kept for kept in earlier if _part(kept) not in write.replaced_parts]
+            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            added = [f"{folder}/{name}" for name in names if "=" in name]
         return {
-            "schema": rows.schema.jsonValue(),
+            "schema": write.rows.schema.jsonValue(),
             "format": layout.format,
             "options": dict(layout.options),
-            "keys": list(write.keys),
-            "commits": [*earlier, commit],
+            "folders": earlier + added,
         }
 
-    def _scan(self, table: str, entry: dict) -> DataFrame:
-        folders = [self._folder(table, commit) for commit in entry["commits"]]
-        schema = StructType.fromJson(entry["schema"]).add(_COMMIT, "string")
-        reader = self.spark.read.format(entry["format"]).options(**entry["options"]).schema(schema)
-        rows = reader.option("basePath", f"{self.path}/{table}").load(folders)
-        return rows.select(*schema.names)
-
-    def _folder(self, table: str, commit: str) -> str:
-        return f"{self.path}/{table}/{_COMMIT}={commit}"
+    def _put_in_place(self, table: str, draft: str) -> str:
+        root = Folder(self.spark, self.path)
+        if table in root.names():
+            root.move(table, f"{draft}-predecessor")
+        root.move(draft, table)
+        return table
 
-
-def _without(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key `rows` lacks. Null is a key like any other."""
-    return stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
+    def _scan(self, table: str, entry: dict, parts: Collection[str] | None = None) -> DataFrame:
+        folders = [one for one in entry["folders"] if parts is None or _part(one) in parts]
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.format(entry["format"]).options(**entry["options"]).schema(schema)
+        rows = reader.load(
+            [f"{self.path}/{one}" for one in folders], basePath=f"{self.path}/{table}"
+        )
+        return rows.select(*[f"`{name}`" for name in schema.names])
 
 
-def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(_COMMIT))
-    ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") == 1).drop("_age")
+def _part(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statline.operators.partitioning import has_idle_cores, over_all_cores
+from statline.operators.reuse import materialize
 from statline.sources.folders import Folder
 from statline.sources.schemas import DOCUMENT_TABLES, TABLES
+from statline.sources.store import Store, Write, append
 
 # Stored types that read as another without loss. A time without a zone is taken as UTC.
 _READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
@@ -41,6 +45,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def unread_rows(store: Store, ledger: str, data_dir: str, name: str) -> tuple[DataFrame, Write]:
+    """The rows in those files of a table that `ledger` does not list, and the write that adds them.
+
+    A file is known by its name and size, and is not expected to change once it has landed.
+    """
+    spark = store.spark
+    listed = spark.read.load(table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    files = listed.select(
+        "path", "length", F.substring_index("path", f"/{name}.parquet", -1).alias("file")
+    )
+    fresh = materialize(files.join(store.read(ledger, files), ["file", "length"], "left_anti"))
+    # Every scan is planned from such a list of its files.
+    paths = [re.sub(r"[\\*?[\]{}]", r"\\\g<0>", path) for (path,) in fresh.select("path").collect()]
+    return spark.read.schema(TABLES[name]).parquet(*paths), append(fresh)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.operators.reuse import materialize
 from statline.plans.crawl import season_search
 from statline.plans.engagement.daily import account_days
 from statline.plans.posts.records import undated_rows
 from statline.plans.posts.rollup import DAY_KEY
 from statline.plans.viewership import feeds, videos
+from statline.sources.keyed import read_keyed
 from statline.sources.store import Store
 from statline.sources.tables import read_table, scan_table, stream_table
 from statline.streaming import pages, posts
@@ -58,10 +58,10 @@ def stream_daily_engagement(
     rows = stream_table(spark, data_dir, "posts", pace.files_per_batch)
     days, quarantine = account_days(rows), Store(spark, f"{store.path}/quarantine")
     await_streams(
-        start_stream(days, store, mirror_in("account_days", DAY_KEY), pace),
+        start_stream(days, store, mirror_in(store, "account_days", DAY_KEY), pace),
         start_stream(undated_rows(rows), quarantine, append_to("undated_posts"), pace),
     )
-    return store.read("account_days", like=days)
+    return read_keyed(store, "account_days", like=days)
 
 
 def stream_account_totals(
@@ -71,7 +71,7 @@ def stream_account_totals(
     store = Store(spark, out_dir)
     counts = posts.scraped_counts(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(counts, store, partial(posts.apply_to_totals, store), pace)
-    return store.read("account_totals", like=posts.TOTALS_SCHEMA)
+    return read_keyed(store, "account_totals", like=posts.TOTALS_SCHEMA)
 
 
 def stream_scrape_monitor(
@@ -84,7 +84,7 @@ def stream_scrape_monitor(
     store = Store(spark, out_dir)
     scrapes = posts.new_scrapes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(scrapes, store, partial(posts.apply_to_hours, store), pace)
-    return store.read("scrape_hours", like=posts.scrape_hours(scrapes))
+    return read_keyed(store, "scrape_hours", like=posts.scrape_hours(scrapes))
 
 
 def stream_viral_alerts(
@@ -97,7 +97,7 @@ def stream_viral_alerts(
     store, teams = Store(spark, out_dir), read_table(spark, data_dir, "teams")
     likes = posts.scraped_likes(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(likes, store, partial(posts.apply_to_alerts, store, teams), pace)
-    return store.read("alerts", like=posts.viral_alerts(likes, teams))
+    return read_keyed(store, "alerts", like=posts.viral_alerts(likes, teams))
 
 
 def stream_posting_bursts(
@@ -110,7 +110,7 @@ def stream_posting_bursts(
     store = Store(spark, out_dir)
     events = posts.new_events(stream_table(spark, data_dir, "posts", pace.files_per_batch))
     run_stream(events, store, partial(posts.apply_to_bursts, store), pace)
-    return store.read("bursts", like=posts.bursts(posts.posting_slots(events)))
+    return read_keyed(store, "bursts", like=posts.bursts(posts.posting_slots(events)))
 
 
 def stream_crawl_progress(
@@ -125,17 +125,21 @@ def stream_crawl_progress(
     landed = stream_table(spark, data_dir, "season_pages", pace.files_per_batch)
     cursors = season_search.cursor_states(landed)
     run_stream(cursors, store, partial(pages.apply_to_progress, store), pace)
-    return store.read("progress", like=season_search.progress(cursors))
+    return read_keyed(store, "progress", like=season_search.progress(cursors))
 
 
 def stream_game_viewership(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the replay figures of each regular-season game in `viewership` as its pages land."""
-    parsed = feeds.parsed_feeds(read_table(spark, data_dir, "schedule_feeds"))
-    wanted = materialize(feeds.regular_entries(parsed).select("mid").distinct())
+    """Keep the replay figures of each game in `viewership` as its pages land.
+
+    The result has the regular-season games. Others are stored too, as a later feed may list them.
+    """
     replays = videos.page_replays(stream_table(spark, data_dir, "game_pages", pace.files_per_batch))
-    latest = videos.latest_of(replays).join(wanted, "mid", "left_semi")
-    store = Store(spark, out_dir)
-    run_stream(latest, store, mirror_in("viewership", ["mid"]), pace)
-    return store.read("viewership", like=latest)
+    latest, store = videos.latest_of(replays), Store(spark, out_dir)
+    run_stream(latest, store, mirror_in(store, "viewership", ["mid"]), pace)
+    wanted = feeds.regular_entries(
+        feeds.parsed_feeds(read_table(spark, data_dir, "schedule_feeds"))
+    )
+    stored = read_keyed(store, "viewership", like=latest)
+    return stored.join(wanted.select("mid").distinct(), "mid", "left_semi")

@@ -9,7 +9,8 @@ from statline.operators.reuse import cached
 from statline.plans.crawl import season_search, timelines
 from statline.plans.crawl.markup import POST_COLUMNS, quarantined
 from statline.plans.crawl.season_search import CURSOR_KEY
-from statline.sources.store import Store, append, upsert
+from statline.sources.keyed import Slice
+from statline.sources.store import Store, Write, append
 from statline.streaming.runner import Commit
 
 
@@ -49,13 +50,16 @@ def apply_to_progress(store: Store, cursors: DataFrame, commit: Commit) -> None:
     """Store changed `cursors`, and update `open_cursors` and their accounts' `progress`."""
     with cached(cursors):
         accounts = cursors.select("account").distinct()
-        current = store.overlaid("cursors", accounts, cursors, CURSOR_KEY)
+        known = Slice(store, "cursors", accounts, like=cursors)
+        current = known.overlaid(cursors, CURSOR_KEY)
+
+        def derived(table: str, rows: DataFrame) -> Write:
+            return Slice(store, table, accounts, like=rows).replaced_by(rows)
+
         commit(
-            cursors=upsert(cursors, CURSOR_KEY),
-            open_cursors=upsert(
-                season_search.frontier(cursors), CURSOR_KEY, removed=cursors.where("landed")
-            ),
-            progress=upsert(season_search.progress(current), ["account"]),
+            cursors=known.replaced_by(current),
+            open_cursors=derived("open_cursors", season_search.frontier(current)),
+            progress=derived("progress", season_search.progress(current)),
         )
 
 

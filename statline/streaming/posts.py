@@ -10,7 +10,8 @@ from statline.operators.picking import greatest_by, least_by
 from statline.operators.reuse import cached
 from statline.plans.posts.records import COUNTS, POST_KEY, SCRAPE_KEY, dated_rows, typed_posts
 from statline.plans.roster import with_team
-from statline.sources.store import Store, upsert
+from statline.sources.keyed import Slice, merge
+from statline.sources.store import Store
 from statline.streaming.runner import Commit, first_arrivals
 
 # A scrape is late if it comes more than this long after the post.
@@ -57,7 +58,7 @@ def apply_to_hours(store: Store, scrapes: DataFrame, commit: Commit) -> None:
         return rows.groupBy("hour_start").agg(*sums, longest)
 
     with cached(scrape_hours(scrapes)) as hours:
-        commit(scrape_hours=store.merged("scrape_hours", hours, ["hour_start"], add_up))
+        commit(scrape_hours=merge(store, "scrape_hours", hours, ["hour_start"], add_up))
 
 
 def scraped_likes(posts: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def apply_to_alerts(store: Store, teams: DataFrame, likes: DataFrame, commit: Co
     account's join partition only in a query without state of its own.
     """
     with cached(viral_alerts(likes, teams)) as alerts:
-        commit(alerts=store.merged("alerts", alerts, POST_KEY, _earliest))
+        commit(alerts=merge(store, "alerts", alerts, POST_KEY, _earliest))
 
 
 def _earliest(alerts: DataFrame) -> DataFrame:
@@ -105,13 +106,10 @@ def total_changes(newer: DataFrame) -> DataFrame:
 
 
 def newer_scrapes(counts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each post's latest scrape if it is newer than the stored one, which becomes `known`."""
+    """The scrapes, one per post, that are newer than the stored one, which becomes `known`."""
     known = stored.select(*POST_KEY, F.struct("scraped_at", *COUNTS).alias("known"))
-    return (
-        greatest_by(counts, POST_KEY, ["scraped_at"])
-        .join(known, POST_KEY, "left")
-        .where(F.col("known").isNull() | (F.col("scraped_at") > F.col("known.scraped_at")))
-    )
+    is_newer = F.col("known").isNull() | (F.col("scraped_at") > F.col("known.scraped_at"))
+    return counts.join(known, POST_KEY, "left").where(is_newer)
 
 
 def apply_to_totals(store: Store, counts: DataFrame, commit: Commit) -> None:
@@ -121,9 +119,12 @@ def apply_to_totals(store: Store, counts: DataFrame, commit: Commit) -> None:
         sums = [F.sum(name).alias(name) for name in ["post_cnt", *_SUMS.values()]]
         return rows.groupBy("account").agg(*sums, F.max("last_scraped_at").alias("last_scraped_at"))
 
-    with cached(newer_scrapes(counts, store.read("post_counts", like=counts))) as newer:
-        totals = store.merged("account_totals", total_changes(newer), ["account"], add_up)
-        commit(post_counts=upsert(newer.drop("known"), POST_KEY), account_totals=totals)
+    with cached(greatest_by(counts, POST_KEY, ["scraped_at"])) as latest:
+        known = Slice(store, "post_counts", latest.select(*POST_KEY), like=latest)
+        with cached(newer_scrapes(latest, known.rows)) as newer:
+            totals = merge(store, "account_totals", total_changes(newer), ["account"], add_up)
+            current = known.overlaid(newer.drop("known"), POST_KEY)
+            commit(post_counts=known.replaced_by(current), account_totals=totals)
 
 
 def new_events(posts: DataFrame) -> DataFrame:
@@ -177,13 +178,12 @@ def bursts(slots: DataFrame) -> DataFrame:
 
 def apply_to_bursts(store: Store, events: DataFrame, commit: Commit) -> None:
     """Add `new_events` to `slots`, and replace their accounts' `bursts`, which may have merged."""
-    with (
-        cached(posting_slots(events)) as added,
-        cached(store.folded("slots", added, _SLOT_KEY, _one_per_slot)) as slots,
-    ):
-        accounts = slots.select("account").distinct()
-        with cached(bursts(store.overlaid("slots", accounts, slots, _SLOT_KEY))) as current:
+    with cached(posting_slots(events)) as added:
+        accounts = added.select("account").distinct()
+        known = Slice(store, "slots", accounts, like=added)
+        with cached(_one_per_slot(known.rows.unionByName(added))) as slots:
+            current = bursts(slots)
             commit(
-                slots=upsert(slots, _SLOT_KEY),
-                bursts=store.rewritten("bursts", accounts, current, ["account", "started_at"]),
+                slots=known.replaced_by(slots),
+                bursts=Slice(store, "bursts", accounts, like=current).replaced_by(current),
             )

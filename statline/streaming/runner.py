@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statline.sources.store import Store, append, upsert
+from statline.operators.reuse import cached
+from statline.sources.keyed import upsert
+from statline.sources.store import Store, append
 
 # Takes the writes of one batch, by table name.
 Commit = Callable[..., None]
@@ -91,9 +93,14 @@ def run_stream(changes: DataFrame, store: Store, apply: Apply, pace: Pace) -> No
     await_streams(start_stream(changes, store, apply, pace))
 
 
-def mirror_in(table: str, keys: Sequence[str]) -> Apply:
-    """Keep a streaming aggregate in a keyed table, writing only the rows that a batch changes."""
-    return lambda batch, commit: commit(**{table: upsert(batch, keys)})
+def mirror_in(store: Store, table: str, keys: Sequence[str]) -> Apply:
+    """Keep a streaming aggregate in a keyed table, writing only the buckets that change."""
+
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        with cached(batch):
+            commit(**{table: upsert(store, table, batch, keys)})
+
+    return apply
 
 
 def append_to(table: str) -> Apply:

@@ -5,6 +5,7 @@ import pytest
 from statline.plans.crawl import jobs
 from statline.plans.posts.files import read_export
 from statline.sources.csv_files import ACCOUNT_FIELDS, POST_FIELDS
+from statline.sources.keyed import read_keyed
 from statline.sources.store import Store
 from tests.made_up import (
     SITE,
@@ -180,7 +181,8 @@ def test_an_open_crawl_continues_where_the_last_harvest_ended(spark, tables, out
     assert rows(store.read("account_files"), *ACCOUNT_FIELDS) == [
         (12, f"{SITE}/owls", " Owls", None)
     ]
-    assert rows(store.read("quarantine")) == [("timeline_pages", 2, None, "unreadable_page")]
+    problems = read_keyed(store, "quarantine")
+    assert rows(problems) == [(1, "timeline_pages", 2, None, "unreadable_page")]
 
 
 def test_the_official_harvest_reports_searches_without_an_account(spark, tables, out_dir):

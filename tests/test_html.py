@@ -18,7 +18,9 @@ from tests.support import applied, given_tables, rows
 
 EPOCH = datetime(1970, 1, 1)
 BOX = Element("div", equals="box")
-LOOKS_LIKE_MARKUP = ["a > b", "<!--", "<script> tips", "</li>", "</p>", "</div>", "<li data-item-type=tweet>"]
+LOOKS_LIKE_MARKUP = [
+    "a > b", "<!--", "<script> tips", "</li>", "</p>", "</div>", "<li data-item-type=tweet>"
+]
 ITEM_FIELDS = [
     "fetch_id",
     "item_no",

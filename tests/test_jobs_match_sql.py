@@ -13,7 +13,7 @@ from tests.roughen import roughen
 from tests.support import assert_same_rows, given_tables, sql_rows
 
 # These take a folder of CSV sheets, not of tables.
-JOBS = {name: job for name, job in all_jobs().items() if not name.endswith("_sheets_load")}
+JOBS = {name: job for name, job in all_jobs().items() if "_sheets_" not in name}
 
 
 def statement(name: str) -> str | None:

@@ -8,6 +8,7 @@ from statline.plans.posts import jobs, merging
 from statline.plans.posts.files import read_export
 from statline.plans.roster import UnmatchedAccountsError
 from statline.sources.csv_files import POST_FIELDS
+from statline.sources.keyed import read_keyed
 from statline.sources.store import Store
 from statline.sources.tables import read_table
 from tests.made_up import SITE, at, day, post, team, write_files
@@ -59,6 +60,7 @@ def test_files_load_by_position_and_the_rest_is_quarantined(
         "run 1/a+b Tweets Tweets (0105).csv": '#,8,0,l,0,,"",C:\\dir 5" wide\n,,,,,,,',
         "owls Tweets/backup.csv": "1,9,1,l,1,t,a,b\n",
         "empty Tweets (0105).csv": "",
+        "wide Tweets (0105).csv": "x," * 30_000,
     }
     write_files(tmp_path / "exports", files)
     tables.add(
@@ -72,7 +74,7 @@ def test_files_load_by_position_and_the_rest_is_quarantined(
         ("owls", "7", 30_000, None, "Owls", ' a,"b"\\\nc\r\nd '),
     ]
     quarantine = Store(spark, out_dir).read("quarantined_records")
-    assert rows(quarantine, "problem") == [("field_count",), ("field_count",), ("file_name",)]
+    assert rows(quarantine, "problem") == [*[("field_count",)] * 3, ("file_name",)]
 
 
 def test_a_folder_tree_loads_like_the_table_of_its_files(spark, tmp_path):
@@ -106,7 +108,7 @@ def test_stale_files_never_overwrite_and_a_second_merge_changes_nothing(spark, t
     ]
     jobs.post_files_merge(spark, tables.path, out_dir)
     store = Store(spark, out_dir)
-    assert_same_rows(store.read("post_counts"), merged.drop("outcome"))
+    assert_same_rows(read_keyed(store, "post_counts"), merged.drop("outcome"))
     assert rows(store.read("quarantined_records"), "problem") == [("post_id",)]
 
 
@@ -133,15 +135,15 @@ def test_an_export_reads_back_exactly_and_grows_by_appending(spark, tables, out_
     assert rows(read_export(store), *columns) == rows(tables["posts"], *columns)
     assert read_export(store, "Owls", day("2019-03-20")).count() == len(texts)
     assert all(file.read_bytes() == content for file, content in earlier.items())
-    linked = [record for file in csv_files(out_dir, "post_files") for record in file]
-    assert {len(record) for record in linked} == {len(POST_FIELDS)}
+    linked = csv_files(out_dir, "post_files/**/linked=true")
+    assert {len(record) for file in linked for record in file} == {len(POST_FIELDS)}
     delivered = [{record[7] or None for record in file} for file in csv_files(out_dir, "delivery")]
     assert delivered == [set(texts)] * len(accounts)
 
 
 def csv_files(out_dir: str, table: str) -> list[list[list[str]]]:
     """The records of each of a table's files, as the standard library reads them."""
-    texts = [file.read_bytes().decode() for file in Path(out_dir, table).rglob("*.csv")]
+    texts = [file.read_bytes().decode() for file in Path(out_dir).glob(f"{table}/**/*.csv")]
     return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
 
 
@@ -162,9 +164,9 @@ def test_the_post_store_resumes_after_a_stop_in_mid_batch(spark, tables, out_dir
         ("2", at("2019-02-01"), 7, at(NOON), None),
     ]
     store = Store(spark, out_dir)
-    assert len(store.folders("post_store")) == 2
+    assert store.marks == {"2019-01-01": 1, "2019-02-01": 2}
     merging.merge_scrapes(store, tables["posts"].where("txt = 'first'"))
-    assert_same_rows(store.read("post_store"), stored)
+    assert_same_rows(read_keyed(store, "post_store"), stored)
 
 
 def test_a_refresh_moves_posts_between_days_once(spark, tables, out_dir):
@@ -184,4 +186,5 @@ def test_a_refresh_moves_posts_between_days_once(spark, tables, out_dir):
         (5, "same"),
         (5, "added"),
     ]
+    tables.add("posts", on(2, "grown", 9, "2019-04-01"))
     assert rows(jobs.daily_rollup_refresh(spark, tables.path, out_dir), "change") == [("same",)] * 4

@@ -1,15 +1,17 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from statline.sources import store as store_module
+from statline.sources import keyed
 from statline.sources.csv_files import HEADERLESS, in_subfolders
 from statline.sources.folders import shared_folder
-from statline.sources.store import Store, append, replace, upsert
+from statline.sources.keyed import Slice, read_keyed, upsert
+from statline.sources.store import Store, append, replace
 from tests.made_up import frame
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @pytest.fixture
@@ -46,17 +48,39 @@ def test_a_staged_table_becomes_current_only_with_the_commit(spark, out_dir, pai
     assert rows(later.read("result")) == rows(later.read("copy")) == [("a", 1)]
 
 
-def test_upserts_and_removals_survive_compaction(spark, out_dir, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_FOLDERS", 2)
-    store = Store(spark, out_dir)
-    store.commit(t=upsert(pairs(("a", 1), ("b", 1), ("c", 1)), ["key"]))
-    first = store.read("t")
-    store.commit(t=upsert(pairs(("a", None)), ["key"], removed=pairs(("b", 0))))
-    assert rows(store.read("t")) == [("a", None), ("c", 1)]
-    store.commit(t=upsert(pairs(("d", 3)), ["key"], removed=pairs(("c", 0))))
-    assert len(store.folders("t")) == 1
-    assert rows(store.read("t")) == [("a", None), ("d", 3)]
-    assert rows(first) == [("a", 1), ("b", 1), ("c", 1)]
+def test_a_report_keeps_its_path_and_its_predecessor(spark, out_dir, pairs):
+    for value in (1, 2):
+        Store(spark, out_dir).commit(report=replace(pairs(("a", value)), HEADERLESS))
+    assert rows(spark.read.csv(f"{out_dir}/report")) == [("a", "2")]
+    assert rows(spark.read.csv(Store(spark, out_dir).superseded())) == [("a", "1")]
+
+
+def test_a_change_by_key_reads_and_writes_only_its_own_buckets(spark, out_dir, pairs):
+    store, many = Store(spark, out_dir), [(str(n), 1) for n in range(50)]
+    store.commit(t=upsert(store, "t", pairs(*many, (None, 1)), ["key"]))
+    first, folders = read_keyed(store, "t"), set(store.folders("t"))
+
+    one = Slice(store, "t", pairs(("7", 0)).select("key"), like=first)
+    assert len({Path(file).parent for file in one.rows.inputFiles()}) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*key_bucket", plan_of(one.rows))
+    assert "Window" not in plan_of(one.rows)
+    store.commit(t=one.replaced_by(pairs()))
+    assert store.superseded() == list(folders - set(store.folders("t")))
+    assert len(store.superseded()) == 1
+
+    store.commit(t=upsert(store, "t", pairs((None, 2), ("new", 2)), ["key"]))
+    assert rows(read_keyed(store, "t")) == [(None, 2), *sorted(many[:7] + many[8:]), ("new", 2)]
+    assert first.count() == 51
+
+
+def test_a_keyed_table_gets_more_buckets_as_it_grows(spark, out_dir, pairs, monkeypatch):
+    store, many = Store(spark, out_dir), [(f"{n:04d}", n) for n in range(2_000)]
+    store.commit(t=upsert(store, "t", pairs(*many), ["key"]))
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 1_500)
+    for _ in range(2):
+        store.commit(t=upsert(store, "t", pairs(("0000", -1)), ["key"]))
+    assert len(store.folders("t")) > keyed.FIRST_BUCKETS
+    assert rows(read_keyed(store, "t")) == [("0000", -1), *many[1:]]
 
 
 def test_a_second_writer_is_turned_away(spark, out_dir, pairs):
