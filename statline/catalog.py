@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +26,11 @@ SUBJECTS = (
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job. Each takes a session and a data folder first, and returns its result."""
-    modules = [import_module(f"statline.{subject}.jobs") for subject in SUBJECTS]
+    return jobs_in(*[import_module(f"statline.{subject}.jobs") for subject in SUBJECTS])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
     return {
         name: job
         for module in modules

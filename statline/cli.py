@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from statline.session import build_session
 from statline.sources.store import Store
 from statline.streaming.runner import Pace
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's settings."""
     parser = argparse.ArgumentParser(prog="statline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -32,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     lister.add_argument("out_dir", help="the job's output folder")
     lister.add_argument("--superseded", action="store_true", help="list what is no longer used")
 
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(run=_run_job, job=job)
@@ -61,9 +63,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(flag, nargs="+" if takes_several else None)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Jobs | None = None,
+) -> None:
+    """Run the command that the arguments name. `jobs` takes the place of the catalog."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("statline").setLevel(logging.INFO)
     name = f"statline {options['job'].__name__}" if "job" in options else "statline"

@@ -10,13 +10,13 @@ from statline.plans.games.results import PLAY_ORDER, TEAM_KEY, results, sides
 
 def with_streak(played: DataFrame) -> DataFrame:
     """Add to each side of a result the `streak` it comes in on: wins above 0, losses below."""
-    date = F.col("game_date")
-    numbered = with_preceding(played, TEAM_KEY, PLAY_ORDER, date, totals={"games_before": F.lit(1)})
+    week = F.trunc("game_date", "week")
+    numbered = with_preceding(played, TEAM_KEY, PLAY_ORDER, week, totals={"games_before": F.lit(1)})
     number, won = F.col("games_before") + 1, F.col("won")
     last = {"last_win": F.when(won, number), "last_loss": F.when(~won, number)}
     # One of the two is the previous game, so their distance is the length of its run.
     streak = F.zeroifnull("last_win") - F.zeroifnull("last_loss")
-    return with_preceding(numbered, TEAM_KEY, PLAY_ORDER, date, latest=last).select(
+    return with_preceding(numbered, TEAM_KEY, PLAY_ORDER, week, latest=last).select(
         *played.columns, streak.cast("int").alias("streak")
     )
 

@@ -71,7 +71,7 @@ def league_table(games: DataFrame) -> DataFrame:
         sides(results(games)),
         TEAM_KEY,
         PLAY_ORDER,
-        block=F.col("game_date"),
+        block=F.trunc("game_date", "week"),
         totals={"losses_before": (~won).cast("int")},
     )
     runs = played.groupBy(*TEAM_KEY, "losses_before").agg(

@@ -39,6 +39,10 @@ class Folder:
         self._root = self._hadoop.Path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The folder's full name: an absolute path if it is local, else with its file system."""
+        return self._files.makeQualified(self._root).toString().removeprefix("file:")
+
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it does not exist."""
         if not self._files.exists(self._root):

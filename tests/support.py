@@ -23,6 +23,8 @@ from tests.made_up import frame
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -44,10 +46,10 @@ def applied(spark: SparkSession, function: Callable, values: list, kind: str = "
     return [_plain(value) for value in outputs["output"].to_pylist()]
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after `collect`, the one that was run."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from statline.catalog import all_jobs
 from statline.plans.crawl.markup import AUTHOR, COUNT_LABEL
@@ -26,6 +27,16 @@ READ_POST_TEXTS = {
     "post_format_lift",
     "input_audit",
 }
+# Jobs whose work is in what they write, and whether that has the posts' texts in a new order.
+STORING = {
+    "daily_engagement": False,
+    "game_viewership": False,
+    "team_mart": False,
+    "post_likes_model": False,
+    "daily_rollup_refresh": False,
+    "season_post_harvest": True,
+    "official_account_harvest": True,
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +57,41 @@ def test_a_report_has_no_bottleneck_and_reads_no_needless_text(large, name):
     assert ("txt#" in plan) == (name in READ_POST_TEXTS)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all that is written during a test, node by node."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(plan_of(writer._df, "formatted"))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+def shuffled_by_key(plans: list[str]) -> str:
+    return " ".join(re.findall(r"Exchange\nInput(.*)\nArguments: hashpartitioning", "".join(plans)))
+
+
+@pytest.mark.parametrize("name", STORING)
+def test_a_job_that_stores_pairs_nothing_up_and_joins_no_page(large, written, name):
+    written.append(plan_of(all_jobs()[name](large, given_tables("sf0.001")), "formatted"))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", "".join(written))
+    assert shuffled_by_key(written)
+    assert not re.search(r"\b(body|html)#", shuffled_by_key(written))
+    assert ("txt#" in shuffled_by_key(written)) == STORING[name]
+
+
+def test_an_export_reads_the_texts_once(large, written):
+    all_jobs()["post_files_export"](large, given_tables("sf0.001"))
+    assert len(re.findall("ReadSchema:.*txt:", "".join(written))) == 1
+
+
 def test_fields_that_a_job_does_not_use_are_not_extracted(spark):
     plan = plan_of(jobs.season_search_engagement(spark, given_tables("sf0.001")))
     assert re.escape(COUNT_LABEL.equals) in plan
