@@ -5,5 +5,7 @@ them to the tables of a data folder. Unless an operator says otherwise:
 
 - a null text is an empty one, and a *word* is a run of anything but ASCII white space;
 - rows are not assumed to be unique, and a null id is an id like any other;
-- columns that an operator does not name are ignored, or passed on where it returns documents.
+- an empty table gives an empty result;
+- columns that an operator does not name are ignored, or passed on where it returns documents,
+  whatever they are called.
 """

@@ -22,7 +22,7 @@ from statline.llm.url_filter import ALLOW, BLOCK, SiteRule
 from statline.llm.warc_reader import read_warc, with_originals
 from statline.llm.warc_writer import write_warc
 from statline.operators.reuse import materialize
-from statline.sources.folders import new_folder
+from statline.sources.folders import Folder, new_folder
 
 SITE_RULES = (
     SiteRule(ALLOW, "org", "/"),
@@ -35,7 +35,7 @@ SITE_RULES = (
 
 def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC files, and list each record's payload as it reads back."""
-    folder = out_dir or new_folder(spark, "warc")
+    folder = Folder(spark, out_dir or new_folder(spark, "warc")).location()
     write_warc(read_corpus(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder).select(
         F.try_element_at("headers", F.lit("warc-page-id")).cast("bigint").alias("page_id"),

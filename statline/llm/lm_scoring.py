@@ -162,6 +162,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_tokens` counts a text's words and its end, `n_known` those seen in training, and
     `n_subwords` what the network has predicted. `base_score` is the log10 probability of the
     tokens by their smoothed frequency among the `train_tokens`.
+
+    A null or empty text is scored as its end alone, and a long one in full. Null ids and repeated
+    rows stay, and other columns are ignored.
     """
     vocabulary = model.vocabulary
     network = docs.sparkSession.sparkContext.broadcast(model.network)

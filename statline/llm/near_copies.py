@@ -45,7 +45,8 @@ def near_copy_classes(
     """One row for each row of `docs`: its `doc_id`, and as `class_id` the least id of its class.
 
     Case and white space do not count. Texts shorter than a shingle match only their equals, so
-    all null and empty texts form one class.
+    all null and empty texts form one class. Rows that share an id are classed by their own texts,
+    and a null id names a class only if it has no other. Other columns are ignored.
     """
     classes = _with_keepers(docs, similarity, block_shingles)
     return classes.select("key.doc_id", F.col("keeper.doc_id").alias("class_id"))

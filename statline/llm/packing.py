@@ -42,7 +42,8 @@ def pack_documents(
 
     Gives a row per piece: `doc_id`, `text_hash`, `copy` (repeated rows are numbered from 0 and
     all packed), `token_start` and `n_tokens` within the document, and `sequence_id`, `offset` and
-    `sequence_length`. An empty or null text is packed as its end mark alone.
+    `sequence_length`. An empty or null text is packed as its end mark alone. Pieces of equal
+    length are placed in the order of their ids, null last. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     sized = measure_texts(

@@ -101,7 +101,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, its `chance`, and whether
     its format alone makes it `certain`. Spans are ordered by start and then as in `KINDS`. They may
-    overlap, but one that is not certain is left out if it lies within another.
+    overlap, but one that is not certain is left out if it lies within another; of equal ones the
+    likeliest stays. Null ids and repeated rows stay, and other columns are ignored.
     """
     return _with_spans(docs.select("doc_id", "text"), model).select("doc.doc_id", "spans")
 
@@ -109,7 +110,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """All rows and columns of `docs`, with every span of `text` replaced by a mark like `[EMAIL]`.
 
-    A text without spans, or a null one, stays as it is.
+    A text without spans, or a null or empty one, stays as it is. Overlapping spans leave a mark
+    each and none of their characters.
     """
     spans = F.col("spans")
     text = F.when(F.size(spans) > 0, _redacted(F.col("text"), spans)).otherwise(F.col("doc.text"))

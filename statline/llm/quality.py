@@ -63,7 +63,8 @@ def judge_quality(
 
     `distance` is measured within `group`: the language and source, or if they have too few
     documents the language, or else the corpus. Where even that is too small, it is null and only
-    the fixed limits apply.
+    the fixed limits apply. A null language or source is one of its own. Repeated rows get the same
+    verdict, other columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, false_alarm_rate, min_group_size)
     return judged.select("key.doc_id", *COUNTS, "base_failed", "kept", "distance", "group")

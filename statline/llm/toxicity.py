@@ -88,7 +88,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row for each row of `docs`: its `doc_id`, and as `score` the chance that it is toxic.
 
-    The score depends on nothing but the `text`. Null and empty texts get one too.
+    The score depends on nothing but the `text`. Null and empty texts get one too, as do null ids
+    and repeated rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -67,7 +67,10 @@ _JUDGEMENT = ("host", "path", "rule", "verdict", "canonical_url", "pattern")
 def judge_urls(
     pages: DataFrame, sites: Sequence[SiteRule] = (), globs: Sequence[GlobRule] = DEFAULT_GLOBS
 ) -> DataFrame:
-    """One row for each row of `pages`: its `page_id` and the fields of `judgement`."""
+    """One row for each row of `pages`: its `page_id` and the fields of `judgement`.
+
+    Null ids and repeated rows stay, other columns are ignored, and no rows give no rows.
+    """
     judged = pages.select("page_id", judgement(F.col("url"), sites, globs).alias("found"))
     return judged.select("page_id", "found.*")
 

@@ -26,7 +26,10 @@ _STRETCH = 16
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """One row for each row of `docs`: its `doc_id` and the `fingerprints` of its `text`."""
+    """One row for each row of `docs`: its `doc_id` and the `fingerprints` of its `text`.
+
+    Null ids and repeated rows stay, other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", fingerprints(F.col("text"), gram, window).alias("fingerprints"))
 
 

@@ -69,9 +69,9 @@ def test_distances_equal_those_of_an_exact_estimate_and_unmask_a_cluster(spark):
 
 def test_what_is_normal_in_one_source_is_rejected_in_another(spark):
     def table(seed):
-        return prose(seed).replace(" ", " | ")
+        return prose(seed, 60 + seed).replace(" ", " | ")
 
-    given = [doc(n, prose(n), source="news") for n in range(150)]
+    given = [doc(n, prose(n, 60 + n), source="news") for n in range(150)]
     given += [doc(200 + n, table(n), source="tables") for n in range(40)]
     given += [doc(300, table(77), source="news"), doc(301, prose(9).upper(), source="small")]
     given += [doc(302, prose(10), "fr", None)]
