@@ -47,6 +47,10 @@ def document_key(*content: Column | str) -> Column:
 
 
 def matching(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents with the `key` of decisions. Each is packed in `doc`, so no names clash."""
+    """Join documents with the `key` of decisions. Each is packed in `doc`, so no names clash.
+
+    Decisions grow with the corpus, so they are never broadcast. They are tiny beside the texts of
+    their partition, though, and a hash join spares sorting those.
+    """
     packed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    return look_up(packed, decisions, ["key"], how)
+    return look_up(packed, decisions.hint("shuffle_hash"), ["key"], how)
