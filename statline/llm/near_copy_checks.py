@@ -51,7 +51,8 @@ def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     signatures = packed.view("<u2").reshape(tile.num_rows, -1)
     nodes, labels, blocks = (tile[name].to_numpy() for name in ("node", "label", "block"))
     lefts, rights = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-    band, width = tile["band"][0].as_py(), similarity.band_slots
+    # Should buckets of two bands have the same hash, the earlier band leaves out fewer pairs.
+    band, width = int(tile["band"].to_numpy().min()), similarity.band_slots
 
     ones, others = [], []
     step = max(1, _COMPARISONS_AT_ONCE // signatures[rights].size)
