@@ -99,8 +99,8 @@ class Element:
 
     @property
     def flat(self) -> str:
-        """Matches such an element if it cannot nest, without its end tag."""
-        return f"{self.start}{_TAG_REST}(?:{_without(self.tag)})*+"
+        """Matches such an element up to its end tag, or up to the first one nested in it."""
+        return f"{self.start}{_TAG_REST}{_level_content(self.tag)}"
 
     @property
     def stretch(self) -> str:
@@ -131,20 +131,19 @@ def _without(names: str) -> str:
     return f"[^<]+|<(?!/?(?:{names}){_NAME_END})"
 
 
-def _from_start(markup: Column, element: Element) -> Column:
-    """The markup from the first such element to the end."""
-    return F.regexp_extract(markup, f"{element.start}{_TAG_REST}(?s:.*)", 0)
+def _level_content(tag: str) -> str:
+    """Matches markup up to the next tag that may open or close an element like `tag`."""
+    if tag != "li":
+        return f"(?:{_without(tag)})*+"
+    plain = _without("[ou]l|li")
+    return rf"(?:{plain}|<li(?:{plain})*+(?:</li\s*+>)?+)*+"
 
 
 def _cut_at_end_tags(stretches: Column, element: Element) -> Column:
     """Shorten stretches of markup that each begin with such an element to that element."""
-    passed = _without(element.tag)
-    if element.tag == "li":
-        plain = _without("[ou]l|li")
-        passed = rf"{plain}|<li(?:{plain})*+(?:</li\s*+>)?+"
 
     def cut(stretch: Column) -> Column:
-        pieces = F.regexp_extract_all(stretch, F.lit(f"<(?:{passed})*+"), 0)
+        pieces = F.regexp_extract_all(stretch, F.lit(f"<{_level_content(element.tag)}"), 0)
         start = F.expr("(0 AS depth, 0 AS chars)")
         end = F.call_function("aggregate", pieces, start, F.expr(_UP_TO_END_TAG))
         return F.substring(stretch, 1, end["chars"])
@@ -206,7 +205,9 @@ def first(markup: Column, element: Element) -> Column:
     """The markup of the first such element, empty if there is none."""
     if element.tag in _FLAT_TAGS:
         return F.regexp_extract(markup, element.flat, 0)
-    return _cut_at_end_tags(F.array(_from_start(markup, element)), element)[0]
+    # The rest of the markup is needed only if a start tag comes before the end tag.
+    pattern = f"{element.flat}(?:<(?!/)(?s:.*))?+"
+    return _cut_at_end_tags(F.array(F.regexp_extract(markup, pattern, 0)), element)[0]
 
 
 def children(parent: Column, element: Element) -> Column:

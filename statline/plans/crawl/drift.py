@@ -37,7 +37,7 @@ def daily_failures(
         ),
         _items(season_search.open_pages(season_pages), "season_pages", season_search.own_items()),
     ]
-    written = with_once(reduce(DataFrame.union, items), **written_fields(F.col("item")))
+    written = with_once(reduce(DataFrame.union, items), **written_fields())
     days = written.groupBy("source", "day").agg(
         F.count("*").alias("item_cnt"), F.array(*map(_failures, FIELDS)).alias("fields")
     )

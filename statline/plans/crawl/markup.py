@@ -1,6 +1,7 @@
 """The post items that first pages, JSON pages and profiles have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,10 @@ def new_items(page: Column) -> Column:
     return F.filter(items, lambda _, position: position < page["new_latent_count"])
 
 
-def written_fields(item: Column) -> dict[str, Column]:
-    """The fields of a post item as the page has them: the text empty if missing, others null."""
+@cache
+def written_fields() -> Mapping[str, Column]:
+    """The fields of the post in `item` as written: the text empty if missing, the others null."""
+    item = F.col("item")
     labels = {
         name: html.first_text(html.first(item, button), COUNT_LABEL)
         for name, button in COUNT_BUTTONS.items()
@@ -82,7 +85,7 @@ def post_items(pages: DataFrame, items: Column, problem: Column, kept: list[str]
         "problem",
         F.posexplode_outer(F.when(F.col("problem").isNull(), items)).alias("position", "item"),
     )
-    fields = written_fields(item)
+    fields = written_fields()
     identified = with_once(exploded, post_id=fields["post_id"], seconds=fields["seconds"])
     identified = identified.withColumn(
         "posted_at", F.timestamp_seconds(whole_number(F.col("seconds")))

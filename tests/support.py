@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -20,6 +21,8 @@ from statline.sources.folders import Folder
 from statline.sources.schemas import TABLES
 from tests.made_up import frame
 
+_PRINTING = Lock()
+
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale, such as `sf0.01`."""
@@ -48,7 +51,7 @@ def applied(spark: SparkSession, function: Callable, values: list, kind: str = "
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after `collect`, the one that was run."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue()
 
