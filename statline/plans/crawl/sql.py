@@ -4,7 +4,7 @@ The patterns here expect the site's usual markup, with double quotes and closed
 jobs accept far more, which the tests check against a tree-building HTML parser.
 """
 
-from statline.functions.sql import captured, decoded, trimmed, utc, whole
+from statline.functions.sql import captured, count, decoded, trimmed, utc, whole
 from statline.plans.sql import CURRENT_POSTS
 
 _POST_START = '<li[^>]*data-item-type="tweet"'
@@ -15,25 +15,27 @@ _PAGING = "include_available_features=1&include_entities=1&max_position="
 
 def _label(button: str) -> str:
     inside = captured("item", f"(?s)<button[^>]*{button}[^>]*>(.*?)</button>")
-    label = captured(inside, 'class="ProfileTweet-actionCountForPresentation"[^>]*>([^<]+)')
-    return f"coalesce({label}, '0')"
+    return captured(inside, 'class="ProfileTweet-actionCountForPresentation"[^>]*>([^<]+)')
 
 
 def _items(pages: str) -> str:
     """The post items in the column `markup` of `pages`, at most `item_limit` of each."""
     paragraph = captured("item", r'(?s)class="js-tweet-text-container">\s*<p[^>]*>(.*?)</p>')
-    text = trimmed(decoded(f"regexp_replace({paragraph}, '<[^>]*>', '', 'g')"))
+    text = decoded(f"regexp_replace({paragraph}, '<[^>]*>', '', 'g')")
     timestamp = captured("item", '(<span[^>]*class="[^"]*_timestamp[^>]*>)')
     return f"""(
         SELECT *, {captured("item", '^[^>]*data-item-id="([^"]+)"')} AS post_id,
-               make_timestamp(1000000 * {whole(captured(timestamp, 'data-time="([^"]*)"'))})
-                   AS posted_at,
+               {captured(timestamp, 'data-time="([^"]*)"')} AS seconds,
+               make_timestamp(1000000 * {whole("seconds")}) AS posted_at,
                {decoded(captured("item", "<strong[^>]*fullname show-popup-with-id[^>]*>([^<]+)"))}
                    AS tweeter,
-               coalesce(replace({text}, chr(10), ' '), '') AS txt,
-               {_label('"ProfileTweet-reply"')} AS comment_cnt,
-               {_label('"ProfileTweet-retweet"')} AS retweet_cnt,
-               {_label(' js-actionFavorite"')} AS liked_cnt
+               {text} AS written_text,
+               coalesce(replace({trimmed("written_text")}, chr(10), ' '), '') AS txt,
+               {_label('"ProfileTweet-reply"')} AS comment_label,
+               {_label('"ProfileTweet-retweet"')} AS retweet_label,
+               {_label(' js-actionFavorite"')} AS like_label,
+               coalesce(comment_label, '0') AS comment_cnt,
+               coalesce(retweet_label, '0') AS retweet_cnt, coalesce(like_label, '0') AS liked_cnt
         FROM (
             SELECT * EXCLUDE (items), unnest(items) AS item,
                    generate_subscripts(items, 1)::INT AS item_no
@@ -377,3 +379,70 @@ SELECT account, count(*) FILTER (inside) AS inside_cnt, count(*) FILTER (NOT ins
        gap_start
 FROM placed LEFT JOIN gaps USING (account) GROUP BY account, gap, gap_start
 """
+
+ROSTER_REFRESH = f"""
+WITH found AS (
+    SELECT team_name, first(account_link ORDER BY fetched_at DESC, search_id DESC) AS found_link
+    FROM ({ACCOUNT_MATCH}) JOIN account_searches USING (search_id)
+    WHERE is_searched_team AND account_link IS NOT NULL GROUP BY team_name
+), shown AS (
+    SELECT link AS shown_link, max(fetched_at) AS stats_at,
+           any_value(account_name ORDER BY fetched_at DESC, profile_id DESC) AS shown_name,
+           any_value(followers_cnt ORDER BY fetched_at DESC, profile_id DESC) AS shown_followers,
+           any_value(tweets_cnt ORDER BY fetched_at DESC, profile_id DESC) AS tweets_cnt
+    FROM ({ACCOUNT_STATS_HARVEST}) GROUP BY link
+), renewed AS (
+    SELECT *, coalesce({trimmed("shown_name")}, account_name) AS new_name,
+           coalesce(string_split(found_link, '/')[-1], team_id) AS new_id,
+           coalesce(found_link, link) AS new_link,
+           coalesce(shown_followers, follower_cnt) AS new_followers
+    FROM teams LEFT JOIN found USING (team_name)
+    LEFT JOIN shown ON shown_link = coalesce(found_link, link)
+)
+SELECT team_name, new_name AS account_name, new_id AS team_id, team_city, new_link AS link,
+       liked_cnt, new_followers AS follower_cnt, nnn, league_id, tweets_cnt, stats_at,
+       concat_ws(',', if(new_name IS DISTINCT FROM renewed.account_name, 'account_name', NULL),
+                 if(new_id IS DISTINCT FROM renewed.team_id, 'team_id', NULL),
+                 if(new_link IS DISTINCT FROM renewed.link, 'link', NULL),
+                 if(new_followers IS DISTINCT FROM renewed.follower_cnt, 'follower_cnt', NULL)
+       ) AS changed
+FROM renewed
+"""
+
+_ALL_POST_PAGES = f"""(
+    SELECT 'profile_pages' AS source, fetched_at, html AS markup, NULL AS item_limit
+    FROM profile_pages
+    UNION ALL
+    SELECT 'timeline_pages', fetched_at, items_html, new_items
+    FROM {_json_pages("timeline_pages")} WHERE readable
+    UNION ALL
+    SELECT 'season_pages', fetched_at, items_html, new_items
+    FROM {_json_pages("season_pages")} WHERE readable AND contains(url, 'max_position=')
+    UNION ALL
+    SELECT 'season_pages', fetched_at, body, NULL
+    FROM season_pages WHERE NOT contains(url, 'max_position=')
+)"""
+
+MARKUP_DRIFT = f"""
+WITH fields AS (
+    SELECT source, {utc("fetched_at")}::DATE AS day,
+           unnest(['id', 'time', 'author', 'text', 'comments', 'retweets', 'likes']) AS field,
+           unnest([
+               post_id, seconds, tweeter, written_text, comment_label, retweet_label, like_label
+           ]) AS written
+    FROM {_items(_ALL_POST_PAGES)}
+), days AS (
+    SELECT source, day, field, count(*) AS item_cnt,
+           count(*) FILTER (coalesce(written, '') = '') AS missing_cnt,
+           count(*) FILTER (written <> '' AND CASE
+               WHEN field = 'time' THEN {whole("written")} IS NULL
+               WHEN field IN ('comments', 'retweets', 'likes') THEN {count("written")} IS NULL
+           END) AS unreadable_cnt
+    FROM fields GROUP BY ALL
+)
+SELECT *, (missing_cnt + unreadable_cnt) / item_cnt AS fail_rate,
+       sum(missing_cnt + unreadable_cnt) OVER earlier / sum(item_cnt) OVER earlier AS earlier_rate
+FROM days WINDOW earlier AS (
+    PARTITION BY source, field ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+"""

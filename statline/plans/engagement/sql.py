@@ -1,6 +1,13 @@
 """What the engagement jobs return, in DuckDB's SQL."""
 
-from statline.plans.crawl.sql import PROFILES, SEASON_POST_HARVEST
+from statline.functions.sql import count, trimmed
+from statline.plans.crawl.sql import (
+    ACCOUNT_NAME_HISTORY,
+    LISTED_ACCOUNT_HARVEST,
+    OFFICIAL_ACCOUNT_HARVEST,
+    PROFILES,
+    SEASON_POST_HARVEST,
+)
 from statline.plans.games.sql import CALENDAR_LONG
 from statline.plans.sql import (
     CURRENT_POSTS,
@@ -46,6 +53,53 @@ WITH posts AS (
 FROM ({DAILY_ENGAGEMENT})
 """
 
+_RECORD = "account, post_id, comment_cnt, liked_cnt, retweet_cnt, txt, posted_at"
+
+HARVEST_FILES_ENGAGEMENT = f"""
+WITH records AS (
+    SELECT {_RECORD} FROM ({SEASON_POST_HARVEST})
+    UNION ALL
+    SELECT {_RECORD} FROM (({OFFICIAL_ACCOUNT_HARVEST}) UNION ALL ({LISTED_ACCOUNT_HARVEST}))
+    JOIN (SELECT profile_id, account FROM {PROFILES}) USING (profile_id)
+), posts AS MATERIALIZED (
+    SELECT * EXCLUDE (posted_at), posted_at::VARCHAR AS post_time, now() AS scraped_at,
+           count(*) OVER (PARTITION BY account, post_id) AS copies
+    FROM records
+    QUALIFY row_number() OVER (
+        PARTITION BY account, post_id ORDER BY {count("liked_cnt")} DESC NULLS LAST,
+        {count("comment_cnt")} DESC NULLS LAST, {count("retweet_cnt")} DESC NULLS LAST,
+        posted_at DESC
+    ) = 1
+)
+SELECT days.*, coalesce(total, 0) AS record_cnt
+FROM ({DAILY_ENGAGEMENT}) AS days LEFT JOIN (
+    SELECT account AS team_id, post_time::DATE AS day, sum(copies)::BIGINT AS total
+    FROM posts GROUP BY ALL
+) USING (team_id, day)
+"""
+
+REPOST_SOURCES = f"""
+WITH current AS (
+    SELECT account, nullif({trimmed("tweeter")}, '') AS writer, {count("liked_cnt")} AS likes
+    FROM posts
+    QUALIFY row_number() OVER (PARTITION BY account, post_id ORDER BY scraped_at DESC) = 1
+), own AS (
+    SELECT team_name, {trimmed("account_name")} AS writer, 'own' AS origin FROM teams
+    UNION
+    SELECT team_name, history.account_name, 'own'
+    FROM teams JOIN ({ACCOUNT_NAME_HISTORY}) AS history ON url = link
+), sourced AS (
+    SELECT * REPLACE (if(writer IS NULL, 'unknown', coalesce(origin, 'repost')) AS origin)
+    FROM current JOIN {TEAM_ACCOUNTS} USING (account) LEFT JOIN own USING (team_name, writer)
+)
+SELECT *, like_sum / nullif(sum(like_sum) OVER (PARTITION BY team_name), 0) AS like_share
+FROM (
+    SELECT team_name, origin, if(origin = 'repost', writer, NULL) AS author, count(*) AS post_cnt,
+           coalesce(sum(likes), 0)::BIGINT AS like_sum, avg(likes) AS like_avg
+    FROM sourced GROUP BY ALL
+)
+"""
+
 ENGAGEMENT_SUMMARY_STATS = f"""
 SELECT team_id, measure, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,

@@ -1,7 +1,8 @@
 """What the post jobs return, in DuckDB's SQL."""
 
 from statline.functions.sql import count, utc, valid_time
-from statline.plans.sql import CURRENT_POSTS, TYPED_POSTS
+from statline.plans.games.sql import CALENDAR_LONG
+from statline.plans.sql import CURRENT_POSTS, TEAM_ACCOUNTS, TYPED_POSTS
 
 CLEAN_POSTS = f"""
 SELECT DISTINCT account, post_id, scraped_at, comments AS comment_cnt, likes AS liked_cnt,
@@ -28,28 +29,64 @@ LEFT JOIN (
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,\r\n]*)'
 
-_FILE_POSTS = rf"""(
-    WITH records AS (
-        SELECT file_path, modified_at, string_split(file_path, '/')[-1] AS file_name,
-               unnest(regexp_extract_all(csv_text, '({_FIELD}(?:,{_FIELD})*)(?:\r?\n|$)', 1))
-                   AS line
+_FILE_RECORDS = rf"""(
+    WITH files AS (
+        SELECT file_path, modified_at, string_split(file_path, '/')[-1] AS file_name, list_filter(
+            regexp_extract_all(csv_text, '({_FIELD}(?:,{_FIELD})*)(?:\r?\n|$)', 1),
+            lambda line: line <> ''
+        ) AS lines
         FROM post_files
-    ), fields AS (
-        SELECT *, [
-            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)
-        ] AS f
-        FROM records
     )
+    SELECT * EXCLUDE (lines), [
+        nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+        FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)
+    ] AS f
+    FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS record_no FROM files)
+)"""
+
+_FILE_POSTS = f"""(
     SELECT file_path, string_split(file_name, ' Tweets')[1] AS account, f[2] AS post_id,
            {count("f[1]")} AS comment_cnt, {count("f[3]")} AS liked_cnt,
            {count("f[5]")} AS retweet_cnt, f[4] AS link, {valid_time("f[6]")} AS posted_at,
            f[7] AS tweeter, f[8] AS txt, {utc("modified_at")} AS seen_at
-    FROM fields WHERE len(f) = 8 AND contains(file_name, ' Tweets')
+    FROM {_FILE_RECORDS} WHERE len(f) = 8 AND contains(file_name, ' Tweets')
 )"""
 
 POST_FILES_LOAD = f"SELECT * EXCLUDE (seen_at) FROM {_FILE_POSTS}"
 
+_LISTED_TEAMS = " INTERSECT ".join(
+    f"""(
+        WITH calendars AS (FROM main.calendars WHERE sheet = '{sheet}')
+        SELECT team_name FROM ({CALENDAR_LONG})
+    )"""
+    for sheet in ("game", "win")
+)
+
+POST_DELIVERY_GATE = f"""
+WITH faults AS (
+    SELECT file_path, record_no,
+           CASE WHEN len(f) <> 8 THEN 'fields' WHEN {count("f[1]")} IS NULL THEN 'comment_cnt'
+                WHEN {count("f[3]")} IS NULL THEN 'liked_cnt'
+                WHEN {count("f[5]")} IS NULL THEN 'retweet_cnt'
+                WHEN {valid_time("f[6]")} IS NULL THEN 'post_time' END AS fault
+    FROM {_FILE_RECORDS}
+), named AS (
+    SELECT file_path, if(len(parts) > 1, parts[1], NULL) AS account
+    FROM (
+        SELECT *, string_split(string_split(file_path, '/')[-1], ' Tweets') AS parts FROM post_files
+    )
+)
+SELECT file_path, account, count(record_no) AS record_cnt, count(fault) AS bad_cnt,
+       min(record_no) FILTER (fault IS NOT NULL) AS first_bad_no,
+       any_value(fault ORDER BY record_no) AS first_fault,
+       CASE WHEN account IS NULL THEN 'misnamed' WHEN team_name IS NULL THEN 'no_team'
+            WHEN team_name NOT IN ({_LISTED_TEAMS}) THEN 'no_calendar'
+            WHEN record_cnt = 0 THEN 'empty' WHEN bad_cnt > 0 THEN 'bad_record'
+            ELSE 'accepted' END AS verdict
+FROM named LEFT JOIN {TEAM_ACCOUNTS} USING (account) LEFT JOIN faults USING (file_path)
+GROUP BY file_path, account, team_name
+"""
+
 POST_FILES_MERGE = f"""
 WITH incoming AS (
     FROM {_FILE_POSTS} WHERE post_id IS NOT NULL
@@ -78,6 +115,18 @@ FROM (SELECT *, {utc("scraped_at")}::DATE AS run_day FROM posts)
 GROUP BY account, run_day
 """
 
+EXPORT_COMPACTION = f"""
+WITH kept AS (
+    SELECT account, post_id, {utc("scraped_at")}::DATE AS run_day, count(*) AS copies,
+           coalesce(COLUMNS(* EXCLUDE (account, post_id, scraped_at)), '')
+    FROM posts GROUP BY ALL
+)
+SELECT account, date_trunc('month', run_day)::DATE AS month_start, count(*) AS record_cnt,
+       count(DISTINCT run_day) AS run_cnt, count(DISTINCT post_id) AS post_cnt,
+       sum(length(txt))::BIGINT AS txt_chars, sum(copies - 1)::BIGINT AS dropped_cnt
+FROM kept GROUP BY ALL
+"""
+
 POST_STORE_UPSERT = f"""
 SELECT account, post_id, first_scraped_at, scraped_at AS last_scraped_at, comments AS comment_cnt,
        likes AS liked_cnt, retweets AS retweet_cnt, posted_at, txt
