@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from statline.plans.crawl.sql import SEASON_FRONTIER
+from statline.sources.keyed import read_keyed
 from statline.sources.store import Store
 from statline.streaming import jobs, sql
 from statline.streaming.runner import Pace
@@ -70,7 +71,7 @@ def test_shuffled_batches_and_two_crashes_change_nothing(spark, tables, out_dir,
     land(2)
     assert_same_rows(run(), sql_rows(tables.path, getattr(sql, name.upper())))
     if name == "stream_crawl_progress":
-        open_cursors = Store(spark, out_dir).read("open_cursors")
+        open_cursors = read_keyed(Store(spark, out_dir), "open_cursors")
         assert_same_rows(open_cursors, sql_rows(tables.path, SEASON_FRONTIER))
 
 
