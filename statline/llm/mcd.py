@@ -25,7 +25,8 @@ from statline.operators.reuse import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
-SUPPORT = 0.75
+# Low enough that a third of a group, such as one text's near copies, cannot move its estimate.
+SUPPORT = 0.6
 MIN_GROUP_SIZE = 100
 
 _MAX_STEPS = 50
@@ -40,16 +41,16 @@ def with_robust_distance(
     rows: DataFrame,
     keys: Sequence[str],
     resolution: Sequence[float],
-    fitted: Column,
+    sample_id: Column,
     support: float = SUPPORT,
     min_group_size: int = MIN_GROUP_SIZE,
 ) -> DataFrame:
     """Add the Mahalanobis `distance` of each row's `vector` from the bulk of its `group`.
 
-    Estimates rest on the share `support` of the different vectors of the rows for which `fitted`
-    holds, so a mass of copies counts once. A group of `keys`, null being a value, with fewer than
-    `min_group_size` of them gives way to the group without the last key, and so on. If all rows
-    together are too few, the distance is null.
+    Rows with the same `sample_id` and vector are one point, and those with a null id are measured
+    but not learnt from. An estimate rests on the share `support` of its group's points. A group of
+    `keys`, null being a value, with fewer than `min_group_size` points gives way to the group
+    without the last key, and so on. If all points together are too few, the distance is null.
 
     `resolution` is the least standard deviation of each coordinate. It keeps the covariance
     regular where most rows agree exactly. `rows` is read twice, so it should be a stored table.
@@ -59,7 +60,8 @@ def with_robust_distance(
     narrow_to_wide = [_group_name(keys[:count]) for count in range(len(keys), -1, -1)]
     placed = rows.withColumns({"point": F.array(*scaled), "groups": F.array(*narrow_to_wide)})
 
-    distinct = materialize(placed.where(fitted).select("groups", "point").distinct())
+    samples = placed.where(sample_id.isNotNull()).select("groups", "point", sample_id).distinct()
+    distinct = materialize(samples.select("groups", "point"))
     points = distinct.select(F.explode("groups").alias("group"), "point")
     large = points.groupBy("group").count().where(F.col("count") >= min_group_size)
     offers = placed.select("groups").distinct().select("*", F.posexplode("groups"))

@@ -59,7 +59,7 @@ def judge_quality(
     Counts the words, their code points, the characters of `#*$%&|<>`, the lines with a word that
     equal an earlier line, and the words in windows of eight that the text has more than once.
     `base_failed` marks a text with under 20 words, such as a null one, or with over 30% of them in
-    such windows. It is rejected and takes no part in the estimates.
+    such windows. It is rejected and takes no part in the estimates, and equal texts count once.
 
     `distance` is measured within `group`: the language and source, or if they have too few
     documents the language, or else the corpus. Where even that is too small, it is null and only
@@ -96,7 +96,7 @@ def _judged(docs: DataFrame, false_alarm_rate: float, min_group_size: int) -> Da
         materialize(measured),
         ["lang", "source"],
         list(RESOLUTION.values()),
-        fitted=~fails,
+        sample_id=F.when(~fails, F.col("key.content")),
         min_group_size=min_group_size,
     )
     limit = math.sqrt(chi_square_quantile(1 - false_alarm_rate, len(RESOLUTION)))

@@ -59,7 +59,7 @@ def test_distances_equal_those_of_an_exact_estimate_and_unmask_a_cluster(spark):
         "n int, kind string, vector array<double>",
         [(n, None, list(p)) for n, p in enumerate(points)],
     )
-    placed = with_robust_distance(vectors.repartition(3), ["kind"], [1e-3] * 2, F.lit(True))
+    placed = with_robust_distance(vectors.repartition(3), ["kind"], [1e-3] * 2, F.col("n"), 0.75)
     found = np.array([distance for _, distance in rows(placed, "n", "distance")])
     ratios = found / np.sqrt(squared_distances(nearest))
     assert np.quantile(ratios, 0.95) < 1.05 * np.quantile(ratios, 0.05)
