@@ -18,7 +18,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from statline.sources.folders import Folder
-from statline.sources.schemas import TABLES
 from tests.made_up import frame
 
 _PRINTING = Lock()
@@ -34,11 +33,10 @@ def given_tables(scale: str) -> str:
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             if path.is_file() or any(path.glob("*.parquet")):
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
