@@ -5,6 +5,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from statline.llm import jobs
+from statline.llm.tables import read_corpus
 from statline.llm.winnowing import (
     GRAM,
     WINDOW,
@@ -15,7 +17,7 @@ from statline.llm.winnowing import (
 )
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.made_up import frame
-from tests.support import applied, plan_of, rows
+from tests.support import applied, given_tables, plan_of, rows
 
 
 def by_definition(text: str, gram: int, window: int) -> list[dict]:
@@ -73,6 +75,13 @@ def test_texts_without_spaces_are_cut_into_characters(spark):
     assert len(applied(spark, fingerprints, [text])[0]) > 10
 
 
+def test_equal_texts_among_the_given_documents_have_equal_fingerprints(spark):
+    data = given_tables("sf0.001")
+    found = jobs.document_fingerprints(spark, data).join(read_corpus(spark, data), "doc_id")
+    texts = found.select("text").distinct().count()
+    assert found.select("text", "fingerprints").distinct().count() == texts < found.count()
+
+
 def test_odd_rows_and_an_empty_table_need_neither_python_nor_a_shuffle(odd_docs, no_docs):
     found = fingerprint_documents(odd_docs)
     sizes = rows(found.select("doc_id", F.size("fingerprints")))
