@@ -26,6 +26,7 @@ READ_POST_TEXTS = {
     "approx_top_hashtags",
     "post_format_lift",
     "input_audit",
+    "markup_drift",
 }
 # Jobs whose work is in what they write, and whether that has the posts' texts in a new order.
 STORING = {
