@@ -66,7 +66,7 @@ def fit_pii_model(
             whole = F.greatest(found["end"], span["end"]) - F.least(found["start"], span["start"])
             return (span["kind"] == found["kind"]) & (shared >= _MIN_OVERLAP * whole)
 
-        return F.coalesce(F.exists("doc.spans", coincides), F.lit(False))
+        return F.coalesce(F.exists("spans", coincides), F.lit(False))
 
     one = F.col("one")
     sample = (
@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     overlap, but one that is not certain is left out if it lies within another; of equal ones the
     likeliest stays. Null ids and repeated rows stay, and other columns are ignored.
     """
-    return _with_spans(docs.select("doc_id", "text"), model).select("doc.doc_id", "spans")
+    return _with_spans(docs.select("doc_id", "text"), model).select("doc_id", "spans")
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -113,10 +113,12 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     A text without spans, or a null or empty one, stays as it is. Overlapping spans leave a mark
     each and none of their characters.
     """
+    # The other columns travel under numbers, so that no name of theirs can clash.
+    names = [name if name == "text" else f"column{n}" for n, name in enumerate(docs.columns)]
     spans = F.col("spans")
-    text = F.when(F.size(spans) > 0, _redacted(F.col("text"), spans)).otherwise(F.col("doc.text"))
-    changed = _with_spans(docs, model).select(F.col("doc").withField("text", text).alias("doc"))
-    return changed.select("doc.*")
+    text = F.when(F.size(spans) > 0, _redacted(F.col("content"), spans)).otherwise(F.col("text"))
+    found = _with_spans(docs.toDF(*names), model)
+    return found.withColumn("text", text).select(*names).toDF(*docs.columns)
 
 
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
@@ -130,9 +132,10 @@ def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: floa
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
-    texts = with_once(docs.select(F.struct("*").alias("doc")), text=whole_text("doc.text"))
-    marked = with_once(texts, triggers=pii_candidates.triggers(F.col("text")))
-    return with_once(marked, candidates=pii_candidates.candidates(F.col("text"), F.col("triggers")))
+    content = F.col("content")
+    texts = with_once(docs, content=whole_text())
+    marked = with_once(texts, triggers=pii_candidates.triggers(content))
+    return with_once(marked, candidates=pii_candidates.candidates(content, F.col("triggers")))
 
 
 def _with_spans(docs: DataFrame, model: PiiModel) -> DataFrame:
