@@ -37,6 +37,7 @@ from statline.llm.columns import whole_text
 from statline.llm.subwords import Tokenizer, spell_out
 from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize
+from statline.shipping import ship_package
 
 SMOOTHING = 0.1
 
@@ -122,6 +123,7 @@ def train_language_model(
     Without rows, the network gives all subwords about the same chance. Its weights depend on how
     the rows are split over tasks; the counts do not.
     """
+    ship_package(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     word_counts = materialize(
         texts.select("text")

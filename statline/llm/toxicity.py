@@ -36,6 +36,7 @@ from statline.llm.chunks import (
 )
 from statline.llm.columns import whole_text
 from statline.operators.reuse import materialize
+from statline.shipping import ship_package
 
 MAX_LABELLED = 25_000
 
@@ -63,6 +64,7 @@ def fit_toxicity(
     At most `max_labelled` of them are used, chosen by a hash of the id. Equal texts count once,
     and are toxic if any label says so. Without a toxic example, the model scores everything 0.
     """
+    ship_package(docs.sparkSession)
     examples = _examples(docs, labels, max_labelled)
     lexicon = abuse_terms.learn_lexicon(examples)
 

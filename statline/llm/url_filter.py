@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from statline.llm.columns import whole_text
 from statline.llm.globs import GlobAutomaton, escape
+from statline.shipping import ship_package
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -71,6 +72,7 @@ def judge_urls(
 
     Null ids and repeated rows stay, other columns are ignored, and no rows give no rows.
     """
+    ship_package(pages.sparkSession)
     judged = pages.select("page_id", judgement(F.col("url"), sites, globs).alias("found"))
     return judged.select("page_id", "found.*")
 
@@ -79,6 +81,7 @@ def allowed_pages(
     pages: DataFrame, sites: Sequence[SiteRule] = (), globs: Sequence[GlobRule] = DEFAULT_GLOBS
 ) -> DataFrame:
     """The rows of `pages`, with all their columns, whose `url` is allowed."""
+    ship_package(pages.sparkSession)
     return pages.where(judgement(F.col("url"), sites, globs)["verdict"] == ALLOW)
 
 

@@ -25,6 +25,7 @@ from statline.llm import warc_records
 from statline.llm.warc_records import GZIP_MAGIC, PLAIN_MAGIC, NoRecord, Record
 from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize, materialize_measuring
+from statline.shipping import ship_package
 
 RANGE_BYTES = 8 << 20
 
@@ -100,6 +101,7 @@ def boundary_candidates(ranges: DataFrame) -> DataFrame:
             columns = [list(exits), [successors[offset] for offset in exits], list(exits.values())]
             yield pa.record_batch([[part.path] * len(exits), *columns], _CANDIDATE)
 
+    ship_package(ranges.sparkSession)
     return ranges.mapInArrow(scan, from_arrow_schema(_CANDIDATE))
 
 

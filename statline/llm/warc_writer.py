@@ -18,6 +18,7 @@ from statline.llm.columns import whole_text
 from statline.llm.warc_records import encode_record
 from statline.operators.lookups import look_up
 from statline.operators.reuse import materialize
+from statline.shipping import ship_package
 
 # Below this size a revisit record would save next to nothing.
 MIN_REVISIT_BYTES = 1000
@@ -67,6 +68,7 @@ def write_warc(
             files.move(draft, f"{root}/{name}")
             yield pa.record_batch({"name": [name], "records": [count], "bytes": [size]})
 
+    ship_package(pages.sparkSession)
     marked = _with_originals(pages, min_revisit_bytes)
     return materialize(marked.mapInArrow(write, "name string, records bigint, bytes bigint"))
 
