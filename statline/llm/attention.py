@@ -19,12 +19,12 @@ import numpy as np
 
 from statline.llm.chunks import ranges, starts_of
 
-# Scores are exponents of 2. They are clipped to this, which spares a pass for their maximum.
-_SCORE_LIMIT = 40
+_LARGEST_TOTAL = 2.0**50
 _LN_2 = math.log(2)
 # Attention has to sharpen more slowly than the embeddings grow, or it fixes on one place for good.
 _QUERY_SCALE = 1 / 4
 _TOKENS_PER_BATCH = 4096
+_REMEMBERED_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,20 @@ class _Layers(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """A matrix per window. All but `keys` have a column per token, which numpy scales fastest.
+
+    `attention` and `odds` are not divided by their totals; the narrower results are instead.
+    """
+
+    keys: np.ndarray
     embedded: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
     attention: np.ndarray
+    attention_totals: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    odds_totals: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -74,7 +81,7 @@ class AttentionModel:
     weights: np.ndarray
     class_of: np.ndarray
     class_shares: np.ndarray
-    log_share_in_class: np.ndarray
+    log_shares: np.ndarray
 
     @classmethod
     def untrained(
@@ -94,7 +101,7 @@ class AttentionModel:
             weights.astype(np.float32),
             class_of,
             class_shares.astype(np.float32),
-            np.log(shares / class_shares[class_of]),
+            np.log(shares),
         )
 
     def log_likelihoods(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -134,66 +141,73 @@ class AttentionModel:
 
     def token_log_chances(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log probability of each target, given the inputs of its window up to its place."""
-        odds, classes = self._forward(inputs).odds, self.class_of[targets].ravel()
-        chosen = odds[classes, np.arange(len(classes))] * self.class_shares[classes]
-        of_class = np.log(chosen / (self.class_shares @ odds))
-        return of_class.reshape(targets.shape) + self.log_share_in_class[targets]
+        found = self._forward(inputs)
+        odds = found.odds.take(self._cells(self.class_of.take(targets)))
+        return np.log(np.maximum(odds / found.odds_totals, 1e-37)) + self.log_shares.take(targets)
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of `weights` that a batch touches, and its log loss' gradient for them."""
         layers, found = self._layers, self._forward(batch.inputs)
-        embedded, attention = found.embedded, found.attention
-        shape, width = embedded.shape, self.architecture.width
-        counted = batch.counted.ravel().astype(embedded.dtype) * _LN_2
-
-        d_logits = found.odds
-        d_logits *= counted / (self.class_shares @ d_logits)
-        d_logits *= self.class_shares[:, None]
-        d_logits[self.class_of[batch.targets].ravel(), np.arange(len(counted))] -= counted
-        d_hidden = d_logits.T @ layers.output
-
-        d_attended = d_hidden @ layers.value.T
-        scaled = d_attended * _LN_2
-        d_scores = scaled.reshape(shape) @ found.keys
-        d_scores -= np.einsum("nw,nw->n", scaled, found.attended).reshape(*shape[:2], 1)
-        d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(-1, width)
-
-        d_embedded = attention.mT @ d_attended.reshape(shape)
-        d_embedded += d_scores.mT @ found.queries
-        d_embedded += (d_queries @ (layers.query.T * _QUERY_SCALE) + d_hidden).reshape(shape)
+        classes, shares = self.class_of.take(batch.targets), self.class_shares[:, None]
+
+        # The gradient of the logits is this, times each class' share and each token's scale.
+        errors = found.odds
+        errors.ravel()[self._cells(classes)] -= found.odds_totals / self.class_shares.take(classes)
+        scales = (batch.counted * (_LN_2 / found.odds_totals))[:, None]
+        d_hidden = _transposed(layers.output * shares) @ errors
+        d_hidden *= scales
+
+        d_mixed = _transposed(layers.value) @ d_hidden
+        d_mixed /= found.attention_totals[:, None]
+        scaled = d_mixed * _LN_2
+        d_scores = found.keys @ scaled
+        d_scores -= np.einsum("bwt,bwt->bt", scaled, found.attended)[:, None]
+        d_scores *= found.attention
+        d_queries = found.embedded @ d_scores
+
+        d_embedded = _transposed(layers.query * _QUERY_SCALE) @ d_queries
+        d_embedded += d_hidden
+        d_keys = found.attention @ _transposed(d_mixed)
+        d_keys += d_scores @ _transposed(found.queries)
+        d_keys += d_embedded.mT
 
         inputs = batch.inputs.astype(np.min_scalar_type(len(self.class_of))).ravel()
         order = np.argsort(inputs, kind="stable")
         firsts = np.append(0, np.flatnonzero(np.diff(inputs[order])) + 1)
+        by_token = d_keys.reshape(len(inputs), -1).take(order, axis=0)
         gradient = _Layers(
-            positions=d_embedded.sum(axis=0),
-            query=embedded.reshape(-1, width).T @ d_queries * _QUERY_SCALE,
-            value=found.attended.T @ d_hidden,
-            output=d_logits @ found.hidden,
-            embeddings=np.add.reduceat(d_embedded.reshape(-1, width).take(order, axis=0), firsts),
+            positions=d_keys.sum(axis=0),
+            query=(d_queries @ found.keys).sum(axis=0) * _QUERY_SCALE,
+            value=(d_hidden @ found.attended.mT).sum(axis=0),
+            output=(errors @ (found.hidden * scales).mT).sum(axis=0) * shares,
+            embeddings=np.add.reduceat(by_token, firsts),
         )
         dense = len(self.weights) - len(self.class_of)
         rows = np.append(np.arange(dense), dense + inputs[order[firsts]].astype(np.int64))
         return rows, np.concatenate(gradient, dtype=self.weights.dtype)
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
-        layers, width = self._layers, self.architecture.width
-        embedded = layers.embeddings.take(inputs, axis=0)
-        embedded += layers.positions
-        flat = embedded.reshape(-1, width)
+        layers = self._layers
+        keys = layers.embeddings.take(inputs, axis=0)
+        keys += layers.positions
+        embedded = _transposed(keys)
         # With one head, the query and key projections amount to a single matrix.
-        queries = (flat @ (layers.query * _QUERY_SCALE)).reshape(embedded.shape)
-        keys = np.ascontiguousarray(embedded.mT)
-        attention = _exponential(queries @ keys)
-        attention *= self._causal_mask
-        rows = attention.reshape(len(flat), -1)
-        rows *= (1 / (rows @ self._causal_mask[-1]))[:, None]
-        attended = (attention @ embedded).reshape(-1, width)
-        hidden = attended @ layers.value
-        hidden += flat
-        odds = _exponential(layers.output @ hidden.T)
-        return _Activations(embedded, queries, keys, attention, attended, hidden, odds)
+        queries = (layers.query * _QUERY_SCALE) @ embedded
+        attention, totals = _softmax_terms(keys, queries, self._causal_mask[0], self._causal_mask)
+        attended = embedded @ attention
+        attended /= totals[:, None]
+        hidden = layers.value @ attended
+        hidden += embedded
+        odds, odds_totals = _softmax_terms(layers.output, hidden, self.class_shares)
+        return _Activations(
+            keys, embedded, queries, attention, totals, attended, hidden, odds, odds_totals
+        )
+
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where the odds of a class for each token lie among all odds."""
+        count, context = classes.shape
+        rows = classes + np.arange(count)[:, None] * self.architecture.classes
+        return rows * context + np.arange(context)
 
     @property
     def _layers(self) -> _Layers:
@@ -203,7 +217,7 @@ class AttentionModel:
 
     @cached_property
     def _causal_mask(self) -> np.ndarray:
-        return np.tri(self.architecture.context, dtype=np.float32)
+        return _transposed(np.tri(self.architecture.context, dtype=np.float32))
 
 
 class Trainer:
@@ -219,16 +233,36 @@ class Trainer:
         """Take every token of some texts once, in batches of shuffled windows."""
         for batch in self.model.windows(ids, counts, 0, self._shuffler):
             rows, gradient = self.model.gradient(batch)
-            self.updates[rows] += 1
-            square = np.einsum("rw,rw->r", gradient, gradient) / gradient.shape[1]
-            memory = np.minimum(self.updates[rows], 50)
-            self._squares[rows] += (square - self._squares[rows]) / memory
-            gradient *= (self._rate / np.sqrt(self._squares[rows] + 1e-12))[:, None]
-            self.model.weights[rows] -= gradient
-
-
-def _exponential(scores: np.ndarray) -> np.ndarray:
-    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+            updates, squares = self.updates.take(rows) + 1, self._squares.take(rows)
+            latest = np.vecdot(gradient, gradient) / gradient.shape[1]
+            squares += (latest - squares) / np.minimum(updates, _REMEMBERED_STEPS)
+            gradient *= (self._rate / np.sqrt(squares + 1e-12))[:, None]
+            self.model.weights[rows] = self.model.weights.take(rows, axis=0) - gradient
+            self.updates[rows], self._squares[rows] = updates, squares
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _softmax_terms(
+    left: np.ndarray, right: np.ndarray, weights: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of `left @ right`, up to a factor per column, and the weighted column sums.
+
+    Taking out each column's maximum costs two more passes, so it is done only where it is needed.
+    """
+    terms = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp2(terms, out=terms)
+        if mask is not None:
+            terms *= mask
+        totals = weights @ terms
+    if 1 / _LARGEST_TOTAL < totals.min() and totals.max() < _LARGEST_TOTAL:
+        return terms, totals
+    scores = np.where(weights[:, None] if mask is None else mask, left @ right, -np.inf)
+    terms = np.exp2(scores - scores.max(axis=1, keepdims=True))
+    return terms, weights @ terms
 
 
 def _even_bins(shares: np.ndarray, count: int) -> np.ndarray:

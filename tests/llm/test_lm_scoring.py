@@ -31,6 +31,14 @@ def test_the_chances_of_all_next_tokens_sum_to_one_and_ignore_later_ones(model):
     assert changed.tolist() == [False] * 5 + [True] * 3
 
 
+def test_scores_that_would_overflow_still_give_a_distribution(model):
+    extreme = replace(model, weights=model.weights.astype(np.float32) * 20)
+    inputs, targets = np.meshgrid(np.arange(8), np.arange(IDS))
+    found = extreme.token_log_chances(inputs, targets)
+    assert np.isfinite(found).all()
+    assert np.exp(found).sum(axis=0) == pytest.approx(1, abs=1e-5)
+
+
 def test_overlapping_windows_score_each_token_once(model):
     chance, end = np.random.default_rng(1), IDS - 1
     texts = [chance.integers(0, end, size).tolist() for size in (0, 1, 7, 8, 9, 12, 13, 0, 40)]
@@ -67,7 +75,7 @@ def test_attention_learns_what_only_earlier_tokens_tell():
     marks = np.random.default_rng(3).integers(1, 5, 100_000)
     ids = np.outer(marks, [1, 0, 1, 0, 1, 0, 1]).ravel()
     counts = np.append(np.bincount(ids), len(marks))
-    trainer = Trainer(AttentionModel.untrained(counts, counts > 0, SMALL), rate=0.03, seed=0)
+    trainer = Trainer(AttentionModel.untrained(counts, counts > 0, SMALL), rate=0.02, seed=0)
     trainer.learn(ids, np.full(len(marks), 7))
     kept, changed = trainer.model.log_likelihoods(
         np.array([2, 0, 2, 0, 2, 0, 2, 2, 0, 3, 0, 1, 0, 4]), np.array([7, 7])
