@@ -22,7 +22,7 @@ from statline.operators.reuse import materialize, materialize_measuring
 from statline.shipping import ship_package
 
 MAX_COPIES = 3
-BLOCK_SIZE = 10_000
+BLOCK_SIZE = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]++"
 _ROUNDING_NOISE = 1e-9
