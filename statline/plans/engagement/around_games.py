@@ -39,9 +39,11 @@ def outcome_lift(posts: DataFrame, teams: DataFrame, calendars: DataFrame) -> Da
         .when(F.col("game_flag") > 0, "game")
         .otherwise("off")
     )
+    # Spark sizes the team days by the calendars' files, which are hundreds of times smaller, and
+    # would gather them all on the driver for a broadcast.
     kinds = (
         with_team(days, teams)
-        .join(team_days(calendars), TEAM_DAY, "left")
+        .join(team_days(calendars).hint("merge"), TEAM_DAY, "left")
         .groupBy("team_name", day_kind.alias("day_kind"))
         .agg(
             F.count("*").alias("day_cnt"),

@@ -11,7 +11,7 @@ from statline.plans.crawl.markup import AUTHOR, COUNT_LABEL
 from statline.plans.engagement import daily, jobs
 from statline.sources.store import Store, append
 from statline.sources.tables import scan_table
-from tests.made_up import season_page
+from tests.made_up import calendar_line, post, season_page, team
 from tests.support import given_tables, plan_of, rows
 
 # The jobs that store nothing, and whose work is therefore in the plan that they return.
@@ -58,6 +58,17 @@ def test_a_report_has_no_bottleneck_and_reads_no_needless_text(large, name):
     assert ("txt#" in plan) == (name in READ_POST_TEXTS)
 
 
+@pytest.mark.parametrize("name", ["game_outcome_lift", "engagement_chart_series"])
+def test_team_days_are_not_broadcast_however_small_the_calendar_files(spark, tables, name):
+    tables.add("teams", team("Owls", "owls"))
+    tables.add("posts", post("owls", 1, "2019-01-01 12:00:00"))
+    tables.add("calendars", calendar_line("win", "1-Jan-19", 1))
+    report = REPORTS[name](spark, tables.path)
+    assert len(report.collect()) == 1
+    joins = re.findall(r"(\w+Join) \[team_name#\d+, day#\d+\]", plan_of(report))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The plans of all that is written during a test, node by node."""
