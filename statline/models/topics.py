@@ -4,6 +4,8 @@ A post is short enough to have one theme. Words are hashed into features, so no
 gathered, and a theme is named afterwards from a count of the words in its posts.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +22,12 @@ TOPICS = 12
 TERMS_PER_LABEL = 6
 STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
 FEATURES = 1 << 16
+# About how much of the posts' vectors one task holds while k-means runs.
+VECTOR_BYTES_PER_TASK = 64 << 20
 
 _SEED = 7
+# What a sparse vector takes on the heap: its objects, and an index and a value for each word.
+_BYTES_PER_POST, _BYTES_PER_WORD = 96, 12
 
 
 def with_topic(posts: DataFrame, teams: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -38,17 +44,34 @@ def with_topic(posts: DataFrame, teams: DataFrame, topics: int = TOPICS) -> Data
     worded = remover.transform(current_posts(posts, all_words=words(F.coalesce("txt", F.lit("")))))
     kept, has_words = [*POST_KEY, "team_name", *COUNTS], F.size("words") > 0
     documents, found = materialize_measuring(
-        with_team(worded, teams).select(*kept, "words"), worded_cnt=F.count_if(has_words)
+        with_team(worded, teams).select(*kept, "words"),
+        worded_cnt=F.count_if(has_words),
+        word_cnt=F.sum(F.size("words")),
     )
     assigned = documents.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
     if found["worded_cnt"]:
         hashing = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features")
         vectors = hashing.transform(documents.where(has_words))
+        training = _in_shares(documents.where(has_words).select("words"), **found)
         means = KMeans(k=topics, seed=_SEED, distanceMeasure="cosine", predictionCol="topic")
-        assigned = assigned.union(
-            materialize(means.fit(vectors).transform(vectors).drop("features"))
-        )
-    return look_up(assigned.drop("words"), _labels(assigned), ["topic"], "left")
+        model = means.fit(hashing.transform(training))
+        assigned = assigned.union(materialize(model.transform(vectors).drop("features")))
+    # One row per topic is broadcast, so that the posts are not shuffled by so few keys.
+    return look_up(assigned.drop("words"), F.broadcast(_labels(assigned)), ["topic"], "left")
+
+
+def _in_shares(scan: DataFrame, worded_cnt: int, word_cnt: int) -> DataFrame:
+    """All posts of a scan, dealt out anew if their vectors call for more tasks than it has splits.
+
+    Stored words are many times smaller than the vectors that k-means keeps and reads in every
+    step, so splits that are cut by the size of the files hold too many posts.
+    """
+    vector_bytes = worded_cnt * _BYTES_PER_POST + word_cnt * _BYTES_PER_WORD
+    tasks = math.ceil(vector_bytes / VECTOR_BYTES_PER_TASK)
+    if tasks <= scan.rdd.getNumPartitions():
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(math.ceil(tasks / cores) * cores)
 
 
 def _labels(assigned: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
-from statline.models import jobs, teams
+from statline.models import jobs, teams, topics
 from statline.plans.marts.sql import TEAM_MART
 from statline.plans.sql import CURRENT_POSTS, RESULTS
 from statline.plans.viewership.sql import GAME_VIEWER_RECORDS
@@ -181,6 +183,31 @@ def test_a_theme_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark,
     assert set(found[10].split()) == set(rare.split())
 
 
+@pytest.mark.parametrize(
+    ("post_cnt", "word_cnt", "posts_per_task"), [(400, 4, 110), (1_200, 4, 110), (80, 100, 12)]
+)
+def test_themes_are_learnt_from_all_posts_in_tasks_of_bounded_size(
+    spark, tables, monkeypatch, post_cnt, word_cnt, posts_per_task
+):
+    # Two themes of words that are made up for the test.
+    words = ["".join(letters) for letters in product("bcdfgh", repeat=4)]
+    texts = [" ".join(words[:word_cnt]), " ".join(words[-word_cnt:])]
+    tables.add("teams", team("Owls", "owls"))
+    tables.add("posts", *[post("owls", n, None, txt=texts[n % 2]) for n in range(post_cnt)])
+    shares, fit = [], KMeans.fit
+
+    def recording(means, vectors):
+        shares.extend(size for _, size in rows(vectors.groupBy(F.spark_partition_id()).count()))
+        return fit(means, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", recording)
+    monkeypatch.setattr(topics, "VECTOR_BYTES_PER_TASK", 16_000)
+    found = rows(jobs.post_topics(spark, tables.path, count=2), "post_cnt")
+    assert found == [(post_cnt // 2,)] * 2
+    assert sum(shares) == post_cnt
+    assert max(shares) <= posts_per_task
+
+
 def test_crowds_are_forecast_well_with_a_third_of_all_games_at_one_host(spark, tables, out_dir):
     chance = random.Random(3)
     seats = [chance.randrange(2_000, 40_000) for _ in range(30)]

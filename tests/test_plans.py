@@ -99,6 +99,15 @@ def test_a_job_that_stores_pairs_nothing_up_and_joins_no_page(large, written, na
     assert ("txt#" in shuffled_by_key(written)) == STORING[name]
 
 
+def test_posts_are_not_shuffled_by_their_few_topics(large, tables, written):
+    texts = ["overtime buzzer thriller", "tickets store jackets"]
+    tables.add("teams", team("Owls", "owls"))
+    tables.add("posts", *[post("owls", n, None, txt=text) for n, text in enumerate(texts)])
+    all_jobs()["post_topics"](large, tables.path, count=2)
+    of_posts = r"Exchange\nInput.*post_id#.*\nArguments: hashpartitioning\((\w+)#"
+    assert set(re.findall(of_posts, "".join(written))) == {"account"}
+
+
 def test_an_export_reads_the_texts_once(large, written):
     all_jobs()["post_files_export"](large, given_tables("sf0.001"))
     assert len(re.findall("ReadSchema:.*txt:", "".join(written))) == 1
