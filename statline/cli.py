@@ -42,7 +42,8 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
         command.add_argument("--out-dir", help="the folder that keeps the job's tables")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.default is not parameter.empty and parameter.name != "out_dir":
+            is_setting = parameter.kind != parameter.KEYWORD_ONLY and parameter.name != "out_dir"
+            if is_setting and parameter.default is not parameter.empty:
                 _add_option(command, parameter)
     return parser
 

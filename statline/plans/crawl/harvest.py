@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ from statline.sources.store import Store, Write, append
 _CRAWL = "profile_id bigint, cutoff date, fetches bigint"
 
 
+class ParsedCrawls(NamedTuple):
+    """Some crawls' profiles, timeline items and page summaries, and what of them gave no post."""
+
+    starts: DataFrame
+    items: DataFrame
+    pages: DataFrame
+    problems: DataFrame
+
+
+# Takes and returns what `parse_crawls` does.
+Parser = Callable[[DataFrame, DataFrame, DataFrame], ParsedCrawls]
+
+
 def harvest_season(store: Store, season_pages: DataFrame) -> None:
     """Append the new fetches' posts to `posts` and `post_files`, and the rest to `quarantine`."""
     fresh = store.unlisted("harvested", season_pages, ["fetch_id"])
@@ -51,12 +65,59 @@ def harvest_account_stats(store: Store, profile_pages: DataFrame) -> None:
         )
 
 
+def parse_crawls(
+    wanted: DataFrame, profile_pages: DataFrame, timeline_pages: DataFrame
+) -> ParsedCrawls:
+    """Parse into work tables the pages of the crawls that `wanted` lists, and of some others."""
+
+    def read(parse: Callable[[DataFrame], DataFrame], landed: DataFrame) -> DataFrame:
+        """Pages are parsed in the task that reads them, so no join moves their bodies."""
+        return materialize(parse(probably_among(landed, wanted, "profile_id")))
+
+    starts, items = side_by_side(
+        wanted.sparkSession,
+        [
+            partial(read, profiles.with_first_post, profile_pages),
+            partial(read, timelines.page_items, timeline_pages),
+        ],
+    )
+    problems = quarantined(starts, "profile_pages", "profile_id", ["profile_id"]).unionByName(
+        quarantined(items, "timeline_pages", kept=["profile_id"])
+    )
+    return ParsedCrawls(starts, items, materialize(timelines.page_summaries(items)), problems)
+
+
+def with_one_parse(first: Callable[..., object], second: Callable[..., object]) -> None:
+    """Run two timeline harvests of one data folder, and parse the pages for both in one pass.
+
+    When `first` asks for its pages, `second` runs and parses them along with its own. As it lists
+    the landed files later, it misses no fetch that `first` is going to note as walked.
+    """
+    shared = None
+
+    def share_of(wanted: DataFrame) -> ParsedCrawls:
+        return shared._replace(items=probably_among(shared.items, wanted, "profile_id"))
+
+    def parse_for_second(also_wanted: DataFrame, wanted: DataFrame, *landed: DataFrame):
+        nonlocal shared
+        parsed = parse_crawls(wanted.union(also_wanted), *landed)
+        shared = parsed._replace(problems=materialize(parsed.problems))
+        return share_of(wanted)
+
+    def parse_for_first(wanted: DataFrame, *_landed: DataFrame):
+        second(parser=partial(parse_for_second, wanted))
+        return share_of(wanted)
+
+    first(parser=parse_for_first)
+
+
 def harvest_timelines(
     store: Store,
     accounts: DataFrame,
     profile_pages: DataFrame,
     timeline_pages: DataFrame,
     cutoff: date,
+    parser: Parser = parse_crawls,
     **reports: Write,
 ) -> None:
     """Append the statistics and the posts back to `cutoff` of the accounts, given by `url`.
@@ -76,23 +137,10 @@ def harvest_timelines(
     stale = materialize(current.join(known, current.columns, "left_anti"))
     wanted = stale.select("profile_id")
 
-    def read(parse: Callable[[DataFrame], DataFrame], landed: DataFrame) -> DataFrame:
-        """Pages are parsed in the task that reads them, so no join moves their bodies."""
-        return materialize(parse(probably_among(landed, wanted, "profile_id")))
-
-    starts, items = side_by_side(
-        store.spark,
-        [
-            partial(read, profiles.with_first_post, profile_pages),
-            partial(read, timelines.page_items, timeline_pages),
-        ],
-    )
-    starts, pages = starts.join(wanted, "profile_id"), timelines.page_summaries(items)
+    starts, items, pages, problems = parser(wanted, profile_pages, timeline_pages)
+    starts, problems = starts.join(wanted, "profile_id"), look_up(problems, wanted, ["profile_id"])
     crawls = timelines.crawl_states(starts, pages, cutoff)
     walked = timelines.walked_posts(starts, items, pages, crawls)
-    problems = quarantined(starts, "profile_pages", "profile_id", ["profile_id"]).unionByName(
-        look_up(quarantined(items, "timeline_pages", kept=["profile_id"]), wanted, ["profile_id"])
-    )
     stats = profiles.account_stats(starts.join(known, "profile_id", "left_anti"))
     earlier = Slice(store, "posts", wanted, like=walked)
     with cached(walked) as posts:

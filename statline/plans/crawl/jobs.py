@@ -115,7 +115,12 @@ def season_post_harvest(
 
 
 def official_account_harvest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = OFFICIAL_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = OFFICIAL_CUTOFF,
+    *,
+    parser: harvest.Parser = harvest.parse_crawls,
 ) -> DataFrame:
     """Append the statistics and the posts back to `cutoff` of the accounts that searches found.
 
@@ -129,7 +134,7 @@ def official_account_harvest(
     with cached(_candidates(spark, data_dir)) as found:
         accounts = searches.matches(found).select(F.col("account_link").alias("url"))
         review_list = replace(searches.unmatched(found), WITH_HEADER)
-        harvest.harvest_timelines(store, accounts, *pages, cutoff, review_list=review_list)
+        harvest.harvest_timelines(store, accounts, *pages, cutoff, parser, review_list=review_list)
     return read_keyed(store, "posts").drop("account", "run_day")
 
 
@@ -139,6 +144,8 @@ def listed_account_harvest(
     out_dir: str | None = None,
     accounts: list[str] | None = None,
     cutoff: date = LISTED_CUTOFF,
+    *,
+    parser: harvest.Parser = harvest.parse_crawls,
 ) -> DataFrame:
     """Append the statistics and the posts back to `cutoff` of a list of profile urls.
 
@@ -152,7 +159,7 @@ def listed_account_harvest(
         listed = spark.createDataFrame([(url,) for url in accounts], "url string")
     store = Store(spark, out_dir)
     pages = read_tables(spark, data_dir, "profile_pages", "timeline_pages")
-    harvest.harvest_timelines(store, listed, *pages, cutoff)
+    harvest.harvest_timelines(store, listed, *pages, cutoff, parser)
     return read_keyed(store, "posts").drop("account", "run_day")
 
 

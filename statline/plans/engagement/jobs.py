@@ -10,6 +10,7 @@ from statline.operators.reuse import side_by_side
 from statline.plans import roster
 from statline.plans.crawl import jobs as crawl
 from statline.plans.crawl import season_search
+from statline.plans.crawl.harvest import with_one_parse
 from statline.plans.engagement import accounts, around_games, daily, leagues, reposts, sketches
 from statline.plans.posts import files
 from statline.plans.posts.records import undated_rows
@@ -61,7 +62,8 @@ def harvest_files_engagement(
         f"{store.path}/listed": crawl.listed_account_harvest,
     }
     if not analysis_only:
-        side_by_side(spark, [partial(job, spark, data_dir, own) for own, job in harvests.items()])
+        season, *timelines = [partial(job, spark, data_dir, own) for own, job in harvests.items()]
+        side_by_side(spark, [season, partial(with_one_parse, *timelines)])
     exports = [files.read_export(Store(spark, folder)) for folder in harvests]
     posts = store.stage("kept_records", files.best_records(reduce(DataFrame.union, exports)))
     teams, calendars = read_tables(spark, data_dir, "teams", "calendars")

@@ -1,11 +1,19 @@
 """From harvests and deliveries to analyses, on made-up pages and files, some broken on purpose."""
 
 import csv
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from statline.plans.crawl.jobs import markup_drift, roster_refresh
+from statline.plans.crawl import harvest, profiles, timelines
+from statline.plans.crawl.jobs import (
+    listed_account_harvest,
+    markup_drift,
+    official_account_harvest,
+    roster_refresh,
+)
 from statline.plans.engagement.jobs import (
     daily_engagement,
     harvest_files_engagement,
@@ -31,7 +39,7 @@ from tests.made_up import (
     timeline_page,
     write_files,
 )
-from tests.support import rows, stopped_before_commit
+from tests.support import assert_same_rows, rows, stopped_before_commit
 
 
 def test_overlapping_harvests_count_a_post_once_by_its_exported_records(spark, tables, out_dir):
@@ -54,6 +62,52 @@ def test_overlapping_harvests_count_a_post_once_by_its_exported_records(spark, t
     assert rows(alone, *columns) == expected
 
 
+def test_timeline_harvests_share_one_parse_and_store_what_they_do_alone(spark, tables, out_dir):
+    # Owls are searched and listed, Foxes only searched, Elks only listed.
+    tables.add("teams", team("Owls", "owls"), team("Foxes"), team("Elks", "elks"))
+    tables.add(
+        "account_searches",
+        search_page(1, "Owls", account_box("Owls", "/owls")),
+        search_page(2, "Foxes", account_box("Foxes", "/foxes")),
+    )
+    handles = ["owls", "foxes", "elks", "strays"]
+    starts = [profile_page(n, who, who, post_item(n)) for n, who in enumerate(handles)]
+    tables.add("profile_pages", *starts, starts[0], starts[1] | {"profile_id": 4, "html": None})
+    bodies = [json_body(post_item(who), post_item(None)) for who in handles]
+    pages = [timeline_page(n, n, 1, body) for n, body in enumerate(bodies)]
+    odd = [pages[0], pages[2] | {"fetch_id": 1}, pages[3] | {"profile_id": None}]
+    tables.add("timeline_pages", *pages, *odd, timeline_page(5, 2, 2, None))
+
+    with (
+        patch.object(profiles, "with_first_post", wraps=profiles.with_first_post) as read,
+        patch.object(timelines, "page_items", wraps=timelines.page_items) as cut_up,
+    ):
+        harvest_files_engagement(spark, tables.path, out_dir)
+    assert (read.call_count, cut_up.call_count) == (1, 1)
+    for name, job in (("official", official_account_harvest), ("listed", listed_account_harvest)):
+        job(spark, tables.path, f"{out_dir}-{name}")
+        together, alone = Store(spark, f"{out_dir}/{name}"), Store(spark, f"{out_dir}-{name}")
+        assert together.tables == alone.tables
+        for table in alone.tables:
+            assert_same_rows(together.read(table), alone.read(table))
+
+
+def test_a_page_that_lands_between_two_harvests_is_exported_once_by_each(spark, tables, out_dir):
+    tables.add("teams", team("Owls", "owls"))
+    tables.add("profile_pages", profile_page(1, "owls", "Owls", post_item("a")))
+    folders = [f"{out_dir}/first", f"{out_dir}/second"]
+    first, second = [partial(listed_account_harvest, spark, tables.path, own) for own in folders]
+
+    def after_a_landing(**options):
+        tables.add("timeline_pages", timeline_page(1, 1, 1, json_body(post_item("b"))))
+        second(**options)
+
+    harvest.with_one_parse(first, after_a_landing)
+    harvest.with_one_parse(first, second)
+    for folder in folders:
+        assert rows(Store(spark, folder).read("post_files"), "post_id") == [("a",), ("b",)]
+
+
 def test_the_roster_takes_each_latest_value_and_serves_other_jobs(spark, tables, out_dir):
     kept = team("Foxes", "new", account_name="FOXES", follower_cnt=3) | {"link": None}
     tables.add("teams", team("Owls", "old", follower_cnt=9), kept, team("Elks"), team("Voles", "v"))
