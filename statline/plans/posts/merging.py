@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from statline.functions.times import day_of, midnight
@@ -23,7 +23,7 @@ def merge_by_month(store: Store, posts: DataFrame) -> None:
     """Merge one batch per calendar month of scraped_at, oldest first, each in its own commit.
 
     A commit notes its month's row count, so months that have not grown since are skipped. One
-    pass over `posts` prepares all the other batches.
+    pass over `posts` prepares all the other batches and gauges how many accounts each names.
     """
     scrapes = _as_stored(posts).withColumn(
         "month", F.trunc(day_of(F.col("last_scraped_at")), "month").cast("string")
@@ -35,10 +35,15 @@ def merge_by_month(store: Store, posts: DataFrame) -> None:
     # Unlike the month, a constant bound on the time lets the scan skip old files.
     is_recent = F.col("last_scraped_at") >= midnight(date.fromisoformat(pending[0]))
     wanted = scrapes.where(is_recent & F.col("month").isin(pending))
-    batches = materialize(wanted, folders=["month"])
+    spreads = Observation()
+    accounts = [
+        F.approx_count_distinct(F.when(F.col("month") == month, F.col("account"))).alias(month)
+        for month in pending
+    ]
+    batches = materialize(wanted.observe(spreads, *accounts), folders=["month"])
     for month in pending:
         batch = batches.where(F.col("month") == month).drop("month")
-        _merge_batch(store, batch, {month: sizes[month]})
+        _merge_batch(store, batch, {month: sizes[month]}, spreads.get[month])
 
 
 def merge_scrapes(store: Store, posts: DataFrame) -> None:
@@ -46,8 +51,8 @@ def merge_scrapes(store: Store, posts: DataFrame) -> None:
     _merge_batch(store, _as_stored(posts), {})
 
 
-def _merge_batch(store: Store, batch: DataFrame, marks: dict[str, object]) -> None:
-    known = Slice(store, POST_STORE, batch.select(*POST_KEY).distinct(), like=batch)
+def _merge_batch(store: Store, batch: DataFrame, marks: dict[str, object], spread: int = 0) -> None:
+    known = Slice(store, POST_STORE, batch.select(*POST_KEY).distinct(), like=batch, spread=spread)
     merged = _one_per_post(known.rows.unionByName(batch))
     store.commit(marks, **{POST_STORE: known.replaced_by(merged)})
 

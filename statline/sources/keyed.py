@@ -24,19 +24,29 @@ BUCKET_BYTES = 128 << 20
 
 _BUCKETS_MEASURED = 3
 
+# With so many keys to a bucket on average, only one bucket in 20,000 gets none.
+_KEYS_TO_FILL_A_BUCKET = 10
+
 
 class Slice:
     """The stored rows that `scope` names. It has distinct values of the table's first key columns.
 
     Null is a key like any other. `scope` is read more than once, so it should be cached or stored.
+
+    `spread` tells about how many values the leading key has in `scope`. If they far outnumber the
+    buckets, all buckets are taken and `scope` is not scanned for them. No result depends on it.
     """
 
-    def __init__(self, store: Store, table: str, scope: DataFrame, like: DataFrame | str):
+    def __init__(
+        self, store: Store, table: str, scope: DataFrame, like: DataFrame | str, spread: int = 0
+    ):
         self._store, self._table, self._keys = store, table, scope.columns
         self._parts = store.parts(table)
         self._count = next((int(part.rpartition("-")[2]) for part in self._parts), FIRST_BUCKETS)
-        buckets = scope.select(self._bucket(self._count)).distinct()
-        self._touched = {bucket for (bucket,) in buckets.collect()} if self._parts else set()
+        self._touched = set(self._parts)
+        if self._parts and spread < _KEYS_TO_FILL_A_BUCKET * self._count:
+            buckets = scope.select(self._bucket(self._count)).distinct()
+            self._touched = {bucket for (bucket,) in buckets.collect()}
         self._scope = scope.select(F.struct("*").alias("_key"))
         self._nearby = store.read(table, like, self._touched)
         if table in store:

@@ -1,6 +1,7 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -169,6 +170,33 @@ def test_the_post_store_resumes_after_a_stop_in_mid_batch(spark, tables, out_dir
     assert_same_rows(read_keyed(store, "post_store"), stored)
 
 
+def test_only_a_batch_of_few_accounts_is_scanned_for_its_buckets(spark, tables, out_dir):
+    def upsert_and_count_scans() -> int:
+        kind = type(tables["posts"])
+        with patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+            jobs.post_store_upsert(spark, tables.path, out_dir)
+        return sum("month=" in str(call.args[0].inputFiles()) for call in collect.call_args_list)
+
+    accounts = [None, "", *[f"team{n:03d}" for n in range(100)]]
+    january = [post(who, 1, NOON, 5, scraped="2019-01-09", txt="first") for who in accounts]
+    february = [post(who, 1, None, "?", scraped="2019-02-09") for who in accounts[:-1]]
+    tables.add("posts", *january, *february, *february)
+    assert upsert_and_count_scans() == 0
+    before = set(Store(spark, out_dir).folders("post_store"))
+
+    tables.add("posts", post(None, 1, NOON, 7, scraped="2019-03-09"))
+    assert upsert_and_count_scans() == 1
+    store = Store(spark, out_dir)
+    assert len(before - set(store.folders("post_store"))) == 1
+    stored = read_keyed(store, "post_store")
+    assert set(rows(stored, "first_scraped_at")) == {(at("2019-01-09"),)}
+    assert rows(stored, "account", "liked_cnt", "txt") == [
+        (None, 7, None),
+        *[(who, None, None) for who in accounts[1:-1]],
+        (accounts[-1], 5, "first"),
+    ]
+
+
 def test_a_refresh_moves_posts_between_days_once(spark, tables, out_dir):
     def on(date, post_id, likes, scraped="2019-03-20"):
         return post("owls", post_id, f"2019-01-0{date} 10:00:00", likes, scraped)
