export_compaction: read the export and the archive once each

Symptom: The CSV export and the new archive were each read a second time, only to compare their record counts.
Evidence: At ten times sf0.1 the two counting scans read 1,334,280 and 1,308,117 rows, a third of all rows read, and the first parsed every CSV file again.
Fix: The export's records are counted by month while they are compacted. The archive's counts come from the monthly contents that the job returns, read back before publishing. Only if the two disagree or are empty is the export counted again.
Effect: at 1 GB of input CPU 851 -> 853 s, shuffle 5.58 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3644 -> 3683 s, shuffle 34.34 -> 34.35 GB, spill 0.00 -> 0.00 GB, read 37.23 -> 21.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 871 -> 959 s, shuffle 5.59 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from statline.operators.reuse import materialize_measuring
 from statline.plans.posts.files import read_export
 from statline.sources.csv_files import POST_FIELDS
 from statline.sources.folders import Folder
@@ -19,11 +20,14 @@ class ArchiveMismatchError(RuntimeError):
     """The records of a new archive do not add up to those of the export."""
 
 
-def compact(export: Store, store: Store) -> None:
+def compact(export: Store, store: Store) -> DataFrame:
     """Archive afresh the months that the export has gained records in since the last time.
 
     Equal records of one account and run day are kept once, with their number of `copies`. A month's
     files are sized by the data and ordered by account, so a filter on either skips the rest.
+
+    Returns the archive's `monthly_contents`. Those of the new months are read back before they are
+    published, and must add up to the export's records.
     """
     batches = export.folders("post_files")
     days = {
@@ -36,16 +40,36 @@ def compact(export: Store, store: Store) -> None:
     is_touched = F.col("month_start").cast("string").isin(months)
     records = read_export(export).withColumn("month_start", F.trunc("run_day", "month"))
     records, order = records.where(is_touched), ["month_start", "account", "post_id"]
-    kept = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    seen = Observation()
+    counts = [total.alias(name) for name, total in _totals(F.lit(1), months).items()]
+    counted = records.observe(seen, *counts)
+    kept = counted.groupBy(*records.columns).agg(F.count("*").alias("copies"))
     ordered = kept.repartitionByRange(*order).sortWithinPartitions(*order)
     columns = ["account", "run_day", *POST_FIELDS, "copies", "month_start"]
     staged = store.stage(ARCHIVE, replace_parts(ordered.select(*columns), "month_start", months))
 
-    archived = dict(staged.where(is_touched).groupBy("month_start").sum("copies").collect())
-    exported = dict(records.groupBy("month_start").count().collect())
-    if archived != exported:
-        raise ArchiveMismatchError(f"records by month: {archived} archived, {exported} exported")
+    contents, archived = materialize_measuring(
+        monthly_contents(staged.where(is_touched)),
+        **_totals(F.col("record_cnt") + F.col("dropped_cnt"), months),
+    )
+    # Spark may observe nothing of an empty scan, and a repeated task twice. In doubt, count again.
+    if not archived["all"] or archived != seen.get:
+        exported = records.agg(*counts).first().asDict()
+        if archived != exported:
+            raise ArchiveMismatchError(
+                f"records by month: {archived} archived, {exported} exported"
+            )
     store.commit({"archived_batches": len(batches)})
+    return contents.unionByName(monthly_contents(staged.where(~is_touched)))
+
+
+def _totals(records: Column, months: list[str]) -> dict[str, Column]:
+    """The sum of `records` in each of the months, and in `all` rows."""
+    by_month = {
+        month: F.sum(F.when(F.col("month_start") == F.lit(month).try_cast("date"), records))
+        for month in months
+    }
+    return {**by_month, "all": F.sum(records)}
 
 
 def monthly_contents(archive: DataFrame) -> DataFrame:

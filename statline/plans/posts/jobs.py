@@ -151,8 +151,7 @@ def export_compaction(
     if export_dir is None:
         export_dir = f"{store.path}/export"
         post_files_export(spark, data_dir, export_dir)
-    archive.compact(Store(spark, export_dir), store)
-    return archive.monthly_contents(store.read(archive.ARCHIVE))
+    return archive.compact(Store(spark, export_dir), store)
 
 
 def post_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

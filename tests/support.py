@@ -54,6 +54,13 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession) -> int:
+    """How many rows a local session's tasks have read from files and caches so far."""
+    context = spark.sparkContext._jsc.sc()
+    source = context.env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter("recordsRead").getCount()
+
+
 @contextmanager
 def stopped_before_commit(number: int) -> Iterator[None]:
     """Expect the block's job to die when commit `number` is written but not yet published."""

@@ -3,9 +3,10 @@
 import csv
 from functools import partial
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import PropertyMock, patch
 
 import pytest
+from pyspark.sql import Observation
 
 from statline.plans.crawl import harvest, profiles, timelines
 from statline.plans.crawl.jobs import (
@@ -20,9 +21,10 @@ from statline.plans.engagement.jobs import (
     repost_sources,
 )
 from statline.plans.games.jobs import result_sheets_intake
+from statline.plans.posts import archive
 from statline.plans.posts.gate import RejectedDeliveryError
-from statline.plans.posts.jobs import export_compaction, post_delivery_gate
-from statline.sources.store import Store
+from statline.plans.posts.jobs import export_compaction, post_delivery_gate, post_files_export
+from statline.sources.store import Store, replace_parts
 from tests.made_up import (
     SITE,
     account_box,
@@ -39,7 +41,7 @@ from tests.made_up import (
     timeline_page,
     write_files,
 )
-from tests.support import assert_same_rows, rows, stopped_before_commit
+from tests.support import assert_same_rows, rows, rows_read, stopped_before_commit
 
 
 def test_overlapping_harvests_count_a_post_once_by_its_exported_records(spark, tables, out_dir):
@@ -224,6 +226,47 @@ def test_compaction_sheds_repeats_and_leaves_other_months_alone(spark, tables, o
     assert [after[month] == before[month] for month in sorted(after)] == [True, False]
 
 
+def test_compaction_reads_the_export_and_the_archive_once_each(spark, tables, out_dir):
+    tables.add("posts", *[post("owls", n, None) for n in range(100)])
+    post_files_export(spark, tables.path, out_dir)
+    before = rows_read(spark)
+    assert rows(export_compaction(spark, tables.path, export_dir=out_dir), "record_cnt") == [(100,)]
+    assert rows_read(spark) - before == 100 + 100 + 1
+
+
+def test_an_archive_that_lacks_records_is_not_published(spark, tables, out_dir):
+    tables.add("posts", post("owls", 1, None), post("owls", 2, None, scraped="2019-04-01"))
+    for left in ("post_id = '1'", "false"):
+
+        def losing(records, *parts, left=left):
+            return replace_parts(records.where(left), *parts)
+
+        with (
+            patch.object(archive, "replace_parts", losing),
+            pytest.raises(archive.ArchiveMismatchError),
+        ):
+            export_compaction(spark, tables.path, out_dir)
+        assert "archive" not in Store(spark, out_dir)
+
+
+def test_records_that_a_repeated_task_saw_twice_fail_no_archive(spark, tables, out_dir):
+    class Doubled(Observation):
+        get = PropertyMock(return_value={"2019-03-01": 2, "all": 2})
+
+    tables.add("posts", post("owls", 1, None))
+    with patch.object(archive, "Observation", Doubled):
+        assert rows(export_compaction(spark, tables.path, out_dir), "record_cnt") == [(1,)]
+
+
+def test_compaction_takes_an_empty_export_and_missing_keys(spark, tables, out_dir):
+    assert rows(export_compaction(spark, tables.path, out_dir)) == []
+    nameless = post(None, 1, None) | {"post_id": None}
+    tables.add("posts", nameless, nameless, post("owls", 1, None) | {"scraped_at": None})
+    assert rows(export_compaction(spark, tables.path, out_dir)) == [
+        ("", day("2019-03-01"), 1, 1, 1, 0, 1)
+    ]
+
+
 def test_any_name_that_a_profile_has_shown_is_the_teams_own(spark, tables):
     tables.add("teams", team("Owls", "owls", account_name=" Owls "))
     tables.add("profile_pages", profile_page(1, "owls", "Old Owls"), profile_page(2, "x", "League"))
