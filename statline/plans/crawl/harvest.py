@@ -42,7 +42,8 @@ Parser = Callable[[DataFrame, DataFrame, DataFrame], ParsedCrawls]
 def harvest_season(store: Store, season_pages: DataFrame) -> None:
     """Append the new fetches' posts to `posts` and `post_files`, and the rest to `quarantine`."""
     fresh = store.unlisted("harvested", season_pages, ["fetch_id"])
-    with cached(season_search.page_items(fresh)) as items:
+    # A cache alone keeps the lineage, and every write below would carry the parser's large plan.
+    with cached(materialize(season_search.page_items(fresh))) as items:
         posts = season_search.posts(items)
         store.commit(
             posts=append(posts),

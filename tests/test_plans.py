@@ -11,7 +11,7 @@ from statline.plans.crawl.markup import AUTHOR, COUNT_LABEL
 from statline.plans.engagement import daily, jobs
 from statline.sources.store import Store, append
 from statline.sources.tables import scan_table
-from tests.made_up import calendar_line, post, season_page, team
+from tests.made_up import calendar_line, json_body, post, post_item, season_page, team
 from tests.support import given_tables, plan_of, rows
 
 # The jobs that store nothing, and whose work is therefore in the plan that they return.
@@ -113,6 +113,14 @@ def test_an_export_reads_the_texts_once(large, written):
     assert len(re.findall("ReadSchema:.*txt:", "".join(written))) == 1
 
 
+def test_only_one_write_of_the_season_harvest_carries_the_parser(spark, tables, written):
+    body = json_body(post_item(1), post_item(None))
+    pages = [season_page(1, "owls", "A", body), season_page(2, "owls", "B", None)]
+    tables.add("season_pages", *pages, *pages)
+    assert rows(all_jobs()["season_post_harvest"](spark, tables.path), "post_id") == [("1",)] * 2
+    assert sum(re.escape(COUNT_LABEL.equals) in plan for plan in written) == 1
+
+
 def test_fields_that_a_job_does_not_use_are_not_extracted(spark):
     plan = plan_of(jobs.season_search_engagement(spark, given_tables("sf0.001")))
     assert re.escape(COUNT_LABEL.equals) in plan
